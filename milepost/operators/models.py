@@ -1,0 +1,107 @@
+"""Fit linear models with MLlib and hand them back as plain column expressions and numbers."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from milepost.functions.quoting import identifier
+from milepost.sources.storage import checkpoint_measured
+
+# Just enough shrinkage to keep weights finite when a feature separates the classes.
+_RIDGE_PENALTY = 1e-4
+
+
+@dataclass(frozen=True)
+class ScoreQuality:
+    """How well probabilities fit known outcomes. Measures are None where the rows cannot give them."""
+
+    rows: int
+    positive_share: float | None
+    mean_probability: float | None
+    area_under_roc: float | None
+
+
+@dataclass(frozen=True)
+class LeastSquaresFit:
+    """An ordinary least-squares fit. `coefficients` has one entry per predictor and one for `intercept`."""
+
+    rows: int
+    coefficients: dict[str, float | None]
+    r_squared: float | None
+
+
+def fit_probability(training: DataFrame, outcome: Column, features: Sequence[str]) -> Column:
+    """Learn the chance of a true `outcome` by logistic regression, from the rows where it is known.
+
+    `features` are numeric SQL expressions. A null one counts as its training mean, so the expression that
+    comes back scores any row of a table with the same columns, and depends on nothing but that row.
+    """
+    names = [f"feature_{index}" for index in range(len(features))]
+    values = [F.expr(f"double({feature}) AS {name}") for name, feature in zip(names, features)]
+    examples, means = checkpoint_measured(
+        training.select(outcome.cast("double").alias("label"), *values).where("label IS NOT NULL"),
+        **{name: F.avg(name) for name in ["label", *names]},
+    )
+    if means["label"] in (None, 0.0, 1.0):
+        return F.lit(0.5 if means["label"] is None else means["label"])
+
+    def centred(value: str, name: str) -> str:
+        return f"coalesce(double({value}) - ({means[name] or 0.0}D), 0D)"
+
+    vector = F.expr(f"array({', '.join(centred(name, name) for name in names)})")
+    model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-5).fit(
+        examples.select("label", array_to_vector(vector).alias("features"))
+    )
+    terms = zip(model.coefficients.toArray().tolist(), features, names)
+    margin = " + ".join(f"({weight}D) * {centred(feature, name)}" for weight, feature, name in terms)
+    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {margin})))")
+
+
+def assess_probability(scored: DataFrame, outcome: Column, probability: str) -> ScoreQuality:
+    """Compare a column of probabilities with the outcome, over the rows where that is known."""
+    known, seen = checkpoint_measured(
+        scored.select(outcome.cast("double").alias("label"), probability).where("label IS NOT NULL"),
+        rows=F.count("*"),
+        positive_share=F.avg("label"),
+        mean_probability=F.avg(probability),
+    )
+    if seen["positive_share"] in (None, 0.0, 1.0):
+        return ScoreQuality(**seen, area_under_roc=None)
+    return ScoreQuality(**seen, area_under_roc=BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(known))
+
+
+def fit_least_squares(rows: DataFrame, target: str, predictors: Mapping[str, Column]) -> LeastSquaresFit:
+    """Regress `target` on the predictors, with an intercept, over the rows that have them all."""
+    columns = {"label": F.col(target), **predictors}
+    examples, seen = checkpoint_measured(
+        rows.select(*(value.cast("double").alias(name) for name, value in columns.items())).dropna(),
+        rows=F.count("*"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
+        **{f"least {name}": F.min(name) for name in predictors},
+        **{f"varies {name}": F.min(name) < F.max(name) for name in predictors},
+        mean=F.avg("label"),
+    )
+    if not seen["rows"]:
+        return LeastSquaresFit(0, dict.fromkeys(["intercept", *predictors]), None)
+    coefficients = {"intercept": seen["mean"], **dict.fromkeys(predictors, 0.0)}
+    if seen["lowest"] == seen["highest"]:
+        return LeastSquaresFit(seen["rows"], coefficients, None)
+    # The normal equations work on raw moments, so each predictor is measured from its least value.
+    origins = {name: seen[f"least {name}"] for name in predictors if seen[f"varies {name}"]}
+    if not origins:
+        return LeastSquaresFit(seen["rows"], coefficients, 0.0)
+    vector = F.expr(f"array({', '.join(f'{identifier(name)} - ({least}D)' for name, least in origins.items())})")
+    model = LinearRegression(solver="normal", tol=1e-12).fit(
+        examples.select("label", array_to_vector(vector).alias("features"))
+    )
+    slopes = dict(zip(origins, model.coefficients.toArray().tolist()))
+    intercept = model.intercept - math.fsum(slopes[name] * origins[name] for name in origins)
+    return LeastSquaresFit(seen["rows"], {**coefficients, **slopes, "intercept": intercept}, model.summary.r2)
