@@ -1,8 +1,9 @@
 """Find cells, records and open quotes in CSV text.
 
 A cell that starts with a quote runs to its closing quote and may hold separators, line breaks and doubled
-quotes. Any other quote is plain text. All repeats are possessive, so matching takes linear time and no
-stack however long a cell is. Separators are single ASCII characters.
+quotes. Any other quote is plain text. Most lines quote no cell or every cell, and plain string functions deal
+with those several times faster than a regular expression. In the expressions for the rest all repeats are
+possessive, so matching takes linear time and no stack however long a cell is.
 """
 
 from collections.abc import Sequence
@@ -35,39 +36,54 @@ def is_record(column: str) -> Column:
     return F.expr(f"ltrim({identifier(column)}) != ''")
 
 
-def ends_inside_quotes(column: str, separator: str, *, starts_inside: bool) -> Column:
-    """Whether a quoted cell is open at the end of a line, given whether one was at its start."""
-    line = identifier(column)
-    mark = _escaped(separator)
-    closed = literal(rf"\A{_cell(mark)}(?:{mark}{_cell(mark)})*+\z")
-    text = f"""'"' || {line}""" if starts_inside else line
-    return F.expr(f"""IF(contains({line}, '"'), ({text}) NOT RLIKE {closed}, {starts_inside})""")
+def count_cells(column: str, separator: str) -> Column:
+    """The number of cells in a record; null for a line that ends inside a quoted cell."""
+    line, between = identifier(column), literal(f'"{separator}"')
+    outside_quotes = f"regexp_replace({line}, {literal(_quoted_cell(separator))}, '')"
 
+    def occurrences(text: str, part: str) -> str:
+        return f"int((octet_length({text}) - octet_length(replace({text}, {part}))) DIV length({part}))"
 
-def split_records(column: str, separator: str) -> Column:
-    """The lines of a text without their ends, where a line break inside quotes ends no line."""
-    mark = _escaped(separator)
-    cell = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^{mark}\r\n]++|\r(?!\n))*+'
-    record = literal(rf"(?!\z)({cell}(?:{mark}{cell})*+)(?:\r?\n|\z)")
-    return F.expr(f"regexp_extract_all({identifier(column)}, {record}, 1)")
+    return F.expr(
+        f"""CASE WHEN NOT contains({line}, '"') THEN {occurrences(line, literal(separator))} + 1
+                 WHEN {_is_all_quoted(line, separator)} THEN {occurrences(_unwrapped(line), between)} + 1
+                 WHEN {_is_closed(line, separator)} THEN {occurrences(outside_quotes, literal(separator))} + 1
+            END"""
+    )
 
 
-def count_cells(column: str, separator: str) -> Column:
-    """The number of cells in a record."""
-    record = identifier(column)
-    separators = f"octet_length({record}) - octet_length(replace({record}, {literal(separator)}))"
-    return F.expr(f"IF({_is_simple(record, separator)}, {separators} + 1, size({_cells(record, separator)}))")
+def stays_inside_quotes(column: str, separator: str, cell_count: str) -> Column:
+    """Whether a line that starts inside a quoted cell also ends inside one, given its `count_cells`."""
+    line, mark = identifier(column), _escaped(separator)
+    # After such a first cell the line reads the same from either state.
+    resynchronises = literal(rf'\A"[^"{mark}]++"{mark}')
+    reopened = f"""concat('"', {line})"""
+    return F.expr(
+        f"""CASE WHEN NOT contains({line}, '"') THEN true
+                 WHEN {line} RLIKE {resynchronises} THEN {identifier(cell_count)} IS NULL
+                 ELSE NOT {_is_closed(reopened, separator)} END"""
+    )
+
+
+def split_records(column: str, separator: str) -> Column:
+    """The lines of a text, each with its line end, where a line break inside quotes ends no line."""
+    record = literal(rf'(?!\z)(?:[^"\n]++|{_quoted_cell(separator)}|")*+\n?')
+    return F.expr(f"regexp_extract_all({identifier(column)}, {record}, 0)")
 
 
 def split_cells(column: str, separator: str) -> Column:
     """The cells of a record, unquoted and otherwise unchanged."""
-    record = identifier(column)
+    line, between = identifier(column), literal(f'"{separator}"')
     parts = literal(rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)')
     unquoted = f"""replace(regexp_extract(cell, {parts}, 1), '""', '"') || regexp_extract(cell, {parts}, 2)"""
+    # Java splits at one character, escaped or not, without starting its regex engine.
+    at_separator, at_line_feed = literal("\\" + separator), literal("\n")
     return F.expr(
-        f"""IF({_is_simple(record, separator)},
-               split(replace({record}, '"'), {literal(_split_pattern(separator))}),
-               transform({_cells(record, separator)}, cell -> IF(startswith(cell, '"'), {unquoted}, cell)))"""
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, {at_separator})
+                 WHEN {_is_all_quoted(line, separator)} AND NOT contains({line}, {at_line_feed})
+                     THEN split(replace({_unwrapped(line)}, {between}, {at_line_feed}), {at_line_feed})
+                 ELSE transform({_raw_cells(line, separator)},
+                                cell -> IF(startswith(cell, '"'), {unquoted}, cell)) END"""
     )
 
 
@@ -80,23 +96,30 @@ def _escaped(separator: str) -> str:
     return rf"\x{ord(separator):02x}"
 
 
-def _split_pattern(separator: str) -> str:
-    # Java splits on a backslash and one punctuation character without starting its regex engine.
-    return "\\" + separator
+def _quoted_cell(separator: str) -> str:
+    """A pattern for a quote at the start of a cell and all up to its closing quote."""
+    return rf'"(?<![^{_escaped(separator)}\n]"){_INSIDE_QUOTES}"'
+
 
+def _raw_cells(line: str, separator: str) -> str:
+    mark = _escaped(separator)
+    cell = literal(rf'{mark}((?:"{_INSIDE_QUOTES}")?+[^{mark}]*+)')
+    return f"regexp_extract_all({literal(separator)} || {line}, {cell}, 1)"
 
-def _cell(mark: str) -> str:
-    return rf'(?>"{_INSIDE_QUOTES}"|(?!"))[^{mark}]*+'
 
+def _is_closed(line: str, separator: str) -> str:
+    plain_quote = rf'(?<=[^{_escaped(separator)}])"'
+    closed = literal(rf'\A(?:[^"]++|{_quoted_cell(separator)}|{plain_quote})*+\z')
+    return f"{line} RLIKE {closed}"
 
-def _cells(record: str, separator: str) -> str:
-    mark = _escaped(separator)
-    return f"regexp_extract_all({literal(separator)} || {record}, {literal(f'{mark}({_cell(mark)})')}, 1)"
 
+def _unwrapped(line: str) -> str:
+    """SQL for a line without its first and last byte."""
+    return f"string(substr(binary({line}), 2, octet_length({line}) - 2))"
 
-def _is_simple(record: str, separator: str) -> str:
-    """SQL for the usual case: quotes, if any, only wrap cells that hold no separator and no quote."""
-    mark = _escaped(separator)
-    cell = rf'(?>"[^"{mark}]*+"|[^"{mark}]*+)'
-    simple = literal(rf"\A{cell}(?:{mark}{cell})*+\z")
-    return f"""(NOT contains({record}, '"') OR {record} RLIKE {simple})"""
+
+def _is_all_quoted(line: str, separator: str) -> str:
+    """SQL for whether every cell is quoted and none holds a quote."""
+    between = literal(f'"{separator}"')
+    return f"""{line} LIKE '"%' AND {line} LIKE '%"' AND {line} != '"'
+               AND NOT contains(replace({_unwrapped(line)}, {between}), '"')"""

@@ -39,12 +39,13 @@ def find_hot_keys(
 ) -> DataFrame | None:
     """The keys that `salted_join` should cut up, with `_left_slices` and `_right_slices`; None if none.
 
-    The inputs hold only the key columns, of `share` of each side's rows. The two slice counts are chosen so
-    that as few rows as possible are copied.
+    The inputs hold only the key columns, of `share` of each side's rows. A key with few right rows is cut
+    on the left only; otherwise the two slice counts are chosen so that as few rows as possible are copied.
     """
     spark, keys = left_keys.sparkSession, left_keys.columns
     most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = left_keys.selectExpr("*", "true AS _left").unionByName(right_keys.selectExpr("*", "false AS _left"))
+    cheap_to_copy, balanced = f"_n <= least(_m, {rows_per_slice} / 10)", "ceil(sqrt(_slices * _m / _n))"
     hottest = (
         both.groupBy(keys)
         .agg(
@@ -52,11 +53,11 @@ def find_hot_keys(
             F.expr(f"greatest(count_if(NOT _left) / {share}D, 1) AS _n"),
         )
         .where(f"_m * _n > {rows_per_slice}")
-        .orderBy(F.expr("_m * _n").desc())
-        .limit(MAX_HOT_KEYS)
         .selectExpr("*", f"least(ceil(_m * _n / {rows_per_slice}), {most_slices}) AS _slices")
-        .selectExpr("*", "int(least(ceil(sqrt(_slices * _m / _n)), _slices)) AS _left_slices")
+        .selectExpr("*", f"int(IF({cheap_to_copy}, _slices, least({balanced}, _slices))) AS _left_slices")
+        .orderBy(F.expr("_m * _n").desc())
         .selectExpr(*map(identifier, keys), "_left_slices", "int(ceil(_slices / _left_slices)) AS _right_slices")
+        .limit(MAX_HOT_KEYS)
     )
     return _as_local_table(hottest)
 

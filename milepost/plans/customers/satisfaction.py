@@ -1,5 +1,6 @@
 """How satisfied customers are, by group, and what goes with it."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,9 +92,12 @@ def regress_satisfaction(valid: DataFrame) -> DataFrame:
     """One row per term of a least-squares fit of the score on the attributes and memberships."""
     predictors = {name: F.col(name) for name in ATTRIBUTES} | {name: F.col(name) == YES for name in MEMBERSHIPS}
     fit = fit_least_squares(valid, SCORE, predictors)
-    terms = [(term, coefficient, fit.rows, fit.r_squared) for term, coefficient in fit.coefficients.items()]
+    terms = [
+        {"term": term, "coefficient": coefficient, "customers": fit.rows, "r_squared": fit.r_squared}
+        for term, coefficient in fit.coefficients.items()
+    ]
     schema = "term string, coefficient double, customers bigint, r_squared double"
-    return valid.sparkSession.createDataFrame(terms, schema)
+    return valid.sparkSession.createDataFrame(pa.Table.from_pylist(terms), schema)
 
 
 def analyze_satisfaction(segmented: DataFrame) -> dict[str, DataFrame]:

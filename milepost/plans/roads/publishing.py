@@ -1,6 +1,7 @@
 """The jobs that turn delivery folders into published tables, the accident enrichment above all."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,7 @@ from milepost.operators.enrichment import (
     with_match_rate,
 )
 from milepost.operators.keys import read_join_key
-from milepost.plans.roads.deliveries import open_deliveries, open_folders, warn_of_missing_columns
+from milepost.plans.roads.deliveries import open_deliveries, warn_of_missing_columns
 from milepost.schemas import ACCIDENTS, FEEDS, JOIN_KEY, SURVEYS, Feed
 from milepost.session import concurrently
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
@@ -32,13 +33,22 @@ log = logging.getLogger(__name__)
 ENRICHED_NAME = "enriched_accidents"
 
 
+@dataclass(frozen=True)
+class PreparedFolder:
+    """A side's clean rows with typed keys, what became of each of its files, and what cleaning removed."""
+
+    rows: DataFrame
+    files: DataFrame
+    cleaning: dict[str, int]
+
+
 @dataclass(frozen=True)
 class EnrichmentRun:
-    """What a run published and what it counted on the way. `files` and `cleaning` are keyed by side."""
+    """What a run published, from what, and how much of it found a survey."""
 
     rows: DataFrame
-    files: dict[str, DataFrame]
-    cleaning: dict[str, dict[str, int]]
+    accidents: PreparedFolder
+    surveys: PreparedFolder
     joined_rows: int
     matched_rows: int
     match_rate_pct: float | None
@@ -61,19 +71,13 @@ def run_enrichment(
     with one of its join key columns. A rerun replaces that one output.
     """
     protect_inputs(spark, [accident_folder, survey_folder], output, [name])
-    folders = open_folders(spark, accident_folder, survey_folder, dialect)
-    absent = concurrently(spark, *(partial(_inspect, folders[feed], feed) for feed in FEEDS))
-    for feed, missing in zip(FEEDS, absent):
-        if folders[feed].loaded_files:
-            require_columns(set(feed.columns) - set(missing), feed.key, feed.name)
-
     # Staged, each side is parsed and cleaned once, though both the search for hot keys and the join read it.
-    cleaning = {feed: Observation() for feed in FEEDS}
-    prepared = [prepare_feed(folders[feed].rows(feed.columns), feed, cleaning[feed]) for feed in FEEDS]
-    sides = concurrently(spark, *(partial(stage, rows) for rows in prepared))
-    for feed in FEEDS:
-        _log_cleaning(feed, cleaning[feed].get)
-
+    accidents, surveys = concurrently(
+        spark,
+        partial(_prepare, spark, accident_folder, ACCIDENTS, dialect, stage, ACCIDENTS.key),
+        partial(_prepare, spark, survey_folder, SURVEYS, dialect, stage, SURVEYS.key),
+    )
+    sides = accidents.rows, surveys.rows
     matching = Observation()
     joined, matched = F.count("*"), F.count(SURVEYS.date)
     enriched = attach_surveys(*sides, find_hot_places(*sides), match_null_keys=match_null_keys).observe(
@@ -84,26 +88,16 @@ def run_enrichment(
     )
     published = write_csv(enriched, output, name, separator)
     log.info("%(matched_rows)d of %(joined_rows)d rows found a survey: %(match_rate_pct)s%%", matching.get)
-    return EnrichmentRun(
-        published,
-        {feed.name: folders[feed].files.select(*FILE_REPORT) for feed in FEEDS},
-        {feed.name: cleaning[feed].get for feed in FEEDS},
-        **matching.get,
-    )
+    return EnrichmentRun(published, accidents, surveys, **matching.get)
 
 
 def prepare_folder(
     spark: SparkSession, location: str, feed: Feed, output: str, dialect: Dialect = ROAD_FILES
-) -> DataFrame:
+) -> PreparedFolder:
     """Publish one side's folder as the table `<output>/prepared_<side>`, clean and with typed keys."""
     name = f"prepared_{feed.name}"
     protect_inputs(spark, [location], output, [name])
-    folder = CsvFolder.open(spark, location, dialect)
-    _inspect(folder, feed)
-    counts = Observation()
-    prepared = write_table(prepare_feed(folder.rows(feed.columns), feed, counts), output, name)
-    _log_cleaning(feed, counts.get)
-    return prepared
+    return _prepare(spark, location, feed, dialect, partial(write_table, folder=output, name=name))
 
 
 def count_run(accidents: CsvFolder, surveys: CsvFolder) -> DataFrame:
@@ -143,12 +137,14 @@ def enrichment_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_accident_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accident files as one clean table with typed keys; copies collapse across files."""
-    return prepare_folder(spark, table_path(data_dir, ACCIDENTS.archive), ACCIDENTS, output_folder(spark, output))
+    location = table_path(data_dir, ACCIDENTS.archive)
+    return prepare_folder(spark, location, ACCIDENTS, output_folder(spark, output)).rows
 
 
 def prepare_survey_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The survey files as one clean table with typed keys; copies collapse only within a file."""
-    return prepare_folder(spark, table_path(data_dir, SURVEYS.archive), SURVEYS, output_folder(spark, output))
+    location = table_path(data_dir, SURVEYS.archive)
+    return prepare_folder(spark, location, SURVEYS, output_folder(spark, output)).rows
 
 
 def survey_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -157,14 +153,22 @@ def survey_csv_export(spark: SparkSession, data_dir: str, output: str | None = N
     return write_csv(surveys, output_folder(spark, output), "survey_export")
 
 
-def _inspect(folder: CsvFolder, feed: Feed) -> list[str]:
-    folder.log_files()
-    return warn_of_missing_columns(folder, feed)
-
-
-def _log_cleaning(feed: Feed, counts: dict[str, int]) -> None:
+def _prepare(
+    spark: SparkSession,
+    location: str,
+    feed: Feed,
+    dialect: Dialect,
+    write: Callable[[DataFrame], DataFrame],
+    required: Sequence[str] = (),
+) -> PreparedFolder:
+    folder = CsvFolder.open(spark, location, dialect)
+    _, missing = concurrently(spark, folder.log_files, partial(warn_of_missing_columns, folder, feed))
+    if folder.loaded_files:
+        require_columns(set(feed.columns) - set(missing), required, feed.name)
+    counts = Observation()
+    rows = write(prepare_feed(folder.rows(feed.columns), feed, counts))
     log.info(
-        "%s: %d rows read, %d blank and %d repeated rows removed, %d kept",
-        feed.name,
-        *(counts[name] for name in CLEANING_COUNTS),
+        "%(side)s: %(rows_in)d rows read, %(blank_rows)d blank and %(repeated_rows)d repeated rows removed",
+        {"side": feed.name, **counts.get},
     )
+    return PreparedFolder(rows, folder.files.select(*FILE_REPORT), counts.get)

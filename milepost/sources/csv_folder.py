@@ -18,7 +18,14 @@ from milepost.functions.quoting import identifier, literals
 from milepost.schemas import SOURCE_FILE
 from milepost.sources.dialects import ROAD_FILES, Dialect
 from milepost.sources.lines import is_csv_file, read_lines
-from milepost.sources.records import BLOCK, line_texts, record_measures, stitch_records, summarize_blocks
+from milepost.sources.records import (
+    BLOCK,
+    line_texts,
+    record_measures,
+    stitch_records,
+    summarize_blocks,
+    with_cell_count,
+)
 from milepost.sources.storage import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
@@ -65,7 +72,7 @@ class CsvFolder:
             chosen = chosen.hint("broadcast" if seen["count"] <= MAX_BROADCAST_ROWS else "shuffle_hash")
             stitched = checkpoint(stitch_records(lines, chosen, dialect))
             texts = texts.unionByName(stitched.selectExpr("*", "true AS multiline"))
-            remeasured = stitched.groupBy("file_name").agg(*record_measures(dialect))
+            remeasured = with_cell_count(stitched, dialect).groupBy("file_name").agg(*record_measures())
             parts = parts.unionByName(remeasured.selectExpr("*", "true AS measured"), True)
         files, counts = checkpoint_measured(
             _judge_files(parts, dialect),
@@ -109,15 +116,14 @@ class CsvFolder:
         if columns is None:
             columns = [*(name for name in self.column_names() if name != SOURCE_FILE), SOURCE_FILE]
         slots = f"transform(array({literals(columns)}), name -> int(array_position(names, name)) - 1) AS slots"
-        values = {
-            name: cells.null_if_missing(f"get(cells, slots[{index}])", self.dialect.missing_tokens)
-            for index, name in enumerate(columns)
-        }
+        cell = cells.null_if_missing("get(cells, slot)", self.dialect.missing_tokens)
+        aligned = self.records(slots).selectExpr("*", f"explode(array(transform(slots, slot -> {cell}))) AS aligned")
+        values = {name: f"aligned[{index}]" for index, name in enumerate(columns)}
         if SOURCE_FILE in values:
             values[SOURCE_FILE] = "file_name"
         if position:
             values[position] = "position"
-        return self.records(slots).selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in values.items()))
+        return aligned.selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in values.items()))
 
     def column_names(self) -> list[str]:
         """The columns that loadable files name, in order of first appearance."""

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.sources.directory import LineSource, ListingSource
-from milepost.sources.storage import qualified
+from milepost.sources.storage import qualified, size_in_bytes
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_bytes binary"
 BLOCK_LINES = 1 << 14
 BLOCK_BYTES = 1 << 22
 SPLIT_BYTES = 1 << 25
+_ARCHIVE_BYTES_WORTH_A_TASK = 1 << 18
 
 
 def read_lines(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
@@ -53,6 +54,10 @@ def read_archive(
     lines = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
     if only is not None:
         lines = lines.join(only, "file_name", "left_semi")
+    # Lines compress well and are costly to parse, so an archive too small to be split is dealt out instead.
+    tasks, cores = size_in_bytes(spark, path) // _ARCHIVE_BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism
+    if 1 < tasks < 8 * cores:
+        lines = lines.repartition(min(tasks, cores), "file_name", "line_no")
     return lines.selectExpr(
         "file_name",
         "line_no AS position",

@@ -24,12 +24,17 @@ def line_texts(lines: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
-def record_measures(dialect: Dialect) -> list[Column]:
-    """Aggregates over `text` that tell whether a file loads: its records, the widest and the first."""
+def with_cell_count(texts: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add `cell_count`, which is null for a line that leaves a quoted cell open."""
+    return texts.withColumn("cell_count", cells.count_cells("text", dialect.separator))
+
+
+def record_measures() -> list[Column]:
+    """Aggregates that tell whether a file loads: its records, the widest and the first."""
     is_record = cells.is_record("text")
     return [
         F.count_if(is_record).alias("records"),
-        F.max(cells.count_cells("text", dialect.separator)).alias("most_cells"),
+        F.max("cell_count").alias("most_cells"),
         F.min(F.when(is_record, F.struct("position", "text"))).alias("first_record"),
     ]
 
@@ -41,16 +46,9 @@ def summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
     - `open_quote`: the file ends inside quotes;
     - `carry_until`: lines up to this position continue a record that began in block `carry_to`.
     """
-    marked = (
-        line_texts(lines, dialect)
-        .withColumn("text", F.when(is_csv_file(), F.col("text")))
-        .withColumns(
-            {
-                "opens": cells.ends_inside_quotes("text", dialect.separator, starts_inside=False),
-                "stays_open": cells.ends_inside_quotes("text", dialect.separator, starts_inside=True),
-            }
-        )
-    )
+    texts = line_texts(lines, dialect).withColumn("text", F.when(is_csv_file(), F.col("text")).otherwise(""))
+    stays_open = cells.stays_inside_quotes("text", dialect.separator, "cell_count")
+    marked = with_cell_count(texts, dialect).withColumns({"opens": F.isnull("cell_count"), "stays_open": stays_open})
     # A line that ends alike from either state resets the state. From there on, each opening line flips it.
     blocks = marked.groupBy(BLOCK).agg(
         F.expr("sum(size_bytes) AS size_bytes"),
@@ -58,7 +56,7 @@ def summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
         F.expr("max(IF(opens = stays_open, position, NULL)) AS last_reset"),
         F.expr("min(IF(NOT stays_open, position, NULL)) AS first_close"),
         F.expr("max(position) AS last_line"),
-        *record_measures(dialect),
+        *record_measures(),
     )
     return _trace_quotes(blocks)
 
@@ -77,8 +75,11 @@ def stitch_records(lines: DataFrame, blocks: DataFrame, dialect: Dialect) -> Dat
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
         .selectExpr(*BLOCK, "lines[0].position AS start", "array_join(lines.text, '') AS passage")
     )
-    records = F.posexplode(cells.split_records("passage", dialect.separator)).alias("ordinal", "text")
-    return passages.select(*BLOCK, "start", records).selectExpr(*BLOCK, "start + ordinal AS position", "text")
+    found = F.posexplode(cells.split_records("passage", dialect.separator)).alias("ordinal", "record")
+    records = passages.select(*BLOCK, "start", found).selectExpr(
+        *BLOCK, "start + ordinal AS position", "binary(record) AS text"
+    )
+    return records.withColumn("text", cells.without_line_end("text").cast("string"))
 
 
 def _trace_quotes(blocks: DataFrame) -> DataFrame:
