@@ -1,4 +1,4 @@
-"""Standardise labels and repair text that was decoded with the wrong character set."""
+"""Standardise labels, repair text that was decoded with the wrong character set, and fingerprint rows."""
 
 import re
 import unicodedata
@@ -26,12 +26,17 @@ def read_label(column: str, labels: Sequence[str]) -> Column:
     return F.expr(f"CASE WHEN {cell} IN ({literals(labels)}) THEN {cell} {respelled} END")
 
 
-def repaired_text(column: str) -> Column:
+def repaired_text(cell: Column) -> Column:
     """What a cell said before its UTF-8 bytes were read as Latin-1; null if it is not garbled that way."""
-    cell = identifier(column)
-    suspect = f"octet_length({cell}) > length({cell}) AND {cell} NOT RLIKE {literal(_BEYOND_LATIN_1)}"
-    reread = f"try_validate_utf8(CAST(encode({cell}, 'ISO-8859-1') AS STRING))"
-    return F.expr(f"CASE WHEN {suspect} THEN {reread} END")
+    suspect = (F.octet_length(cell) > F.length(cell)) & ~cell.rlike(_BEYOND_LATIN_1)
+    return F.when(suspect, F.try_validate_utf8(F.encode(cell, "ISO-8859-1").cast("string")))
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """The SHA-256 of a row's cells as text, which stands in for a wide row wherever rows are only compared."""
+    # UTF-8 never has the bytes FE and FF, so they can mark nulls and the ends of cells.
+    cells = ", ".join(f"coalesce(string({identifier(name)}), string(X'FE'))" for name in columns)
+    return F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {cells}), 256))")
 
 
 def _any_spelling(label: str) -> str:

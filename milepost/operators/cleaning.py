@@ -1,4 +1,4 @@
-"""Remove blank and repeated rows, and count what goes.
+"""Remove incomplete, blank and repeated rows, and count what goes.
 
 Rows compare as they are, nulls equal. Spark drops copies in each task before it shuffles, so even a row
 that makes up much of a table costs one row per task.
@@ -10,12 +10,27 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import identifier
+from milepost.functions.text import fingerprint
 from milepost.schemas import SOURCE_FILE
 
-COPIES = "_copies"
 CLEANING_COUNTS = ("rows_in", "blank_rows", "repeated_rows", "rows_kept")
 
 
+def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
+    """`where`, for a condition on columns that are costly to compute or on very many columns.
+
+    The optimizer pushes a filter down by copying the columns' expressions into it, which parses each cell
+    several times. And from a filter on n columns that are later renamed it derives 2^n constraints, which at
+    32 columns exhausts its memory. It does neither to a generator that gives a row once or not at all.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def keep_complete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """`keep_rows` that have no null in `columns`, by default in any column."""
+    return keep_rows(rows, F.expr(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in columns or rows.columns)))
+
+
 def is_blank(columns: Sequence[str]) -> Column:
     """Whether a row is null in all of `columns` but its source file. A space is not null."""
     checks = [f"{identifier(name)} IS NULL" for name in columns if name != SOURCE_FILE]
@@ -23,11 +38,8 @@ def is_blank(columns: Sequence[str]) -> Column:
 
 
 def drop_blank_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows that hold any value beside their source file, in `columns` or else in any column."""
-    # A generator, not a filter: for a filter over n columns that are later renamed, the optimizer derives
-    # 2^n constraints, and at 32 columns it runs out of memory.
-    once_if_filled = F.explode(F.when(~is_blank(columns or rows.columns), F.array(F.lit(True))))
-    return rows.withColumn("_filled", once_if_filled).drop("_filled")
+    """The rows that hold a value beside their source file, in `columns` or else in any column."""
+    return keep_rows(rows, ~is_blank(columns or rows.columns))
 
 
 def drop_repeated_rows(rows: DataFrame) -> DataFrame:
@@ -39,21 +51,26 @@ def clean_rows(rows: DataFrame, counts: Observation | None = None) -> DataFrame:
     """The distinct rows that are not blank. The action that runs this fills `counts`, at no extra pass."""
     if counts is None:
         return drop_repeated_rows(drop_blank_rows(rows))
-    return drop_blank_rows(count_copies(rows).observe(counts, *cleaning_measures(rows.columns)).drop(COPIES))
+    tally = _tally(rows, [is_blank(rows.columns).alias("_blank"), *map(identifier, rows.columns)])
+    return keep_rows(tally.observe(counts, *cleaning_measures()), F.expr("NOT _blank")).drop("_blank", "_copies")
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, blank ones too, each with its number of `COPIES`."""
-    return rows.groupBy(*map(identifier, rows.columns)).agg(F.count("*").alias(COPIES))
+def tally_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """One narrow row per distinct row, for counting: only `columns`, `_blank` and its number of `_copies`."""
+    marks = [is_blank(rows.columns).alias("_blank"), fingerprint(rows.columns).alias("_fingerprint")]
+    return _tally(rows, [*marks, *columns]).drop("_fingerprint")
 
 
-def cleaning_measures(columns: Sequence[str]) -> list[Column]:
-    """The `CLEANING_COUNTS` as aggregates over the result of `count_copies`."""
-    blank, copies = is_blank(columns), F.col(COPIES)
-    amounts = (copies, F.when(blank, copies), F.when(~blank, copies - 1), F.when(~blank, 1))
-    return [F.zeroifnull(F.sum(amount)).alias(name) for name, amount in zip(CLEANING_COUNTS, amounts)]
+def cleaning_measures() -> list[Column]:
+    """The `CLEANING_COUNTS` as aggregates over `tally_rows`; the last three add up to the first."""
+    amounts = ("_copies", "IF(_blank, _copies, 0)", "IF(_blank, 0, _copies - 1)", "IF(_blank, 0, 1)")
+    return [F.expr(f"zeroifnull(sum({amount})) AS {name}") for name, amount in zip(CLEANING_COUNTS, amounts)]
 
 
 def count_cleaning(rows: DataFrame) -> DataFrame:
-    """One row with the `CLEANING_COUNTS`; the last three add up to the first."""
-    return count_copies(rows).agg(*cleaning_measures(rows.columns))
+    """One row with the `CLEANING_COUNTS`."""
+    return tally_rows(rows).agg(*cleaning_measures())
+
+
+def _tally(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    return rows.groupBy(*by).agg(F.expr("count(*) AS _copies"))

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import identifier
+from milepost.operators.cleaning import keep_complete
 from milepost.session import concurrently
 from milepost.sources.storage import checkpoint_measured
 
-# In standard deviations. Taking a row for its cell's mean moves it by 0.07 per column on average.
-_CELL_WIDTH = 0.25
+# In standard deviations. Taking a row for its cell's mean moves it by about 0.14 in each column.
+_CELL_WIDTH = 0.5
 _CELLS_PER_TASK = 200_000
 # Settled means that at most this share of rows is nearer to the mean of another cluster than to its own.
 _UNSETTLED_SHARE = 0.005
@@ -58,7 +59,7 @@ def fit_clusters(
     There are fewer clusters only if there are fewer distinct rows.
     """
     points, spread = checkpoint_measured(
-        rows.selectExpr(*(f"double({identifier(name)}) AS {identifier(name)}" for name in columns)).dropna(),
+        keep_complete(rows.selectExpr(*(f"double({identifier(name)}) AS {identifier(name)}" for name in columns))),
         count=F.count("*"),
         **{f"mean {name}": F.avg(name) for name in columns},
         **{f"deviation {name}": F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns},
@@ -80,7 +81,7 @@ def _best_start(points: DataFrame, model: Clustering, clusters: int, restarts: i
         return tuple(sorted(tuple(cell["mean"]) for cell in cells.collect()))
     weighted = cells.select(array_to_vector(F.col("mean")).alias("features"), "weight")
     weighted = weighted.coalesce(count // _CELLS_PER_TASK + 1)
-    learner = partial(KMeans, k=clusters, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=0.005)
+    learner = partial(KMeans, k=clusters, weightCol="weight", initSteps=1, maxIter=_MAX_ITERATIONS, tol=0.01)
     fits = concurrently(points.sparkSession, *(partial(learner(seed=seed).fit, weighted) for seed in range(restarts)))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return tuple(tuple(centre.tolist()) for centre in best.clusterCenters())

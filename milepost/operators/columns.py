@@ -5,8 +5,7 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.names import is_placeholder, name_columns, repair_name, snake_case
 from milepost.functions.quoting import identifier, literals
@@ -17,7 +16,7 @@ log = logging.getLogger(__name__)
 # Spark's CSV reader calls a column under an empty header cell `_c<position>`.
 _EMPTY_HEADER = re.compile(r"_c[0-9]+")
 # A byte-order mark, decoded rightly and decoded as Latin-1.
-_BYTE_ORDER_MARK = re.compile("﻿|ï»¿")
+_BYTE_ORDER_MARK = re.compile("\ufeff|ï»¿")
 
 
 class MissingColumnError(KeyError):
@@ -48,15 +47,6 @@ def select_existing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(identifier(name) for name in columns if name in present))
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """`select` for costly expressions that a filter follows.
-
-    Spark pushes a filter below a projection by copying the expressions into it, which would parse each cell
-    again. It leaves a filter above the generator used here.
-    """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
-
-
 def drop_unnamed_columns(rows: DataFrame) -> DataFrame:
     """Drop index columns and columns under an empty header cell."""
     return _rename(rows, [None if _is_unnamed(name) else name for name in rows.columns])

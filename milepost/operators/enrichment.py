@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from milepost.functions.measures import rounded_percent
-from milepost.operators.cleaning import clean_rows
+from milepost.operators.cleaning import clean_rows, drop_blank_rows, keep_complete, tally_rows
 from milepost.operators.columns import require_columns, select_existing, suffix_collisions, union_by_name
 from milepost.operators.joins import PROBED_SHARE, find_hot_keys, salted_join
 from milepost.operators.keys import coerce_keys, read_join_key, standardize_keys
@@ -24,9 +24,14 @@ def prepare_feed(rows: DataFrame, feed: Feed, counts: Observation | None = None)
     return standardize_keys(clean_feed(rows, feed, counts), feed.date)
 
 
+def cleaned_cells(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
+    """Some columns of `clean_feed`, without shuffling the others."""
+    return tally_rows(drop_blank_rows(select_existing(rows, feed.columns)), *columns).select(*columns)
+
+
 def cleaned_keys(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
-    """The join key, and any further `columns`, of each cleaned row."""
-    return clean_feed(rows, feed).select(*read_join_key(feed), *columns)
+    """The typed join key, and any further `columns`, of each cleaned row."""
+    return cleaned_cells(rows, feed, *feed.key, *columns).select(*read_join_key(feed), *columns)
 
 
 def enrich_accidents(accidents: DataFrame, surveys: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
@@ -67,7 +72,7 @@ def attach_surveys(
     `match_null_keys=False` a row whose key is incomplete matches nothing, which is safer for real data.
     """
     if not match_null_keys:
-        surveys = surveys.dropna(subset=SURVEYS.key)
+        surveys = keep_complete(surveys, SURVEYS.key)
     taken = set(accidents.columns) - set(PLACE)
     left = accidents.withColumn("key_date", F.col(ACCIDENTS.date))
     right = suffix_collisions(surveys.withColumn("key_date", F.col(SURVEYS.date)), taken, SURVEY_SUFFIX)

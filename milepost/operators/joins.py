@@ -30,6 +30,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def without_partner(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not among the distinct `keys`, a table of just the key columns.
+
+    This is an outer join and a filter, because the optimizer moves an anti join below the steps that parse
+    its keys and remove copies, and those should come first.
+    """
+    marked = null_safe_join(rows, keys.withColumn("_met", F.lit(True)), keys.columns, "left")
+    return marked.where("_met IS NULL").drop("_met")
+
+
 def find_hot_keys(
     left_keys: DataFrame,
     right_keys: DataFrame,
@@ -102,7 +112,7 @@ def _cut_only_existing_rows(hot_keys: DataFrame, right: DataFrame, keys: Sequenc
     cut = hot_keys.where("_right_slices > 1")
     if cut.isEmpty():
         return hot_keys
-    found = null_safe_join(right.select(*keys), F.broadcast(cut), keys, "left_semi").distinct()
+    found = null_safe_join(right.select(*keys), F.broadcast(cut.select(*keys)), keys, "inner").distinct()
     checked = null_safe_join(hot_keys, found.withColumn("_found", F.lit(True)), keys, "left")
     slices = {
         "_left_slices": F.expr("IF(_found, _left_slices, _left_slices * _right_slices)"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import identifier
+from milepost.operators.cleaning import keep_complete
 from milepost.sources.storage import checkpoint_measured
 
 # Just enough shrinkage to keep weights finite when a feature separates the classes.
@@ -74,14 +75,15 @@ def assess_probability(scored: DataFrame, outcome: Column, probability: str) ->
     )
     if seen["positive_share"] in (None, 0.0, 1.0):
         return ScoreQuality(**seen, area_under_roc=None)
-    return ScoreQuality(**seen, area_under_roc=BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(known))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
+    return ScoreQuality(**seen, area_under_roc=evaluator.evaluate(known))
 
 
 def fit_least_squares(rows: DataFrame, target: str, predictors: Mapping[str, Column]) -> LeastSquaresFit:
     """Regress `target` on the predictors, with an intercept, over the rows that have them all."""
     columns = {"label": F.col(target), **predictors}
     examples, seen = checkpoint_measured(
-        rows.select(*(value.cast("double").alias(name) for name, value in columns.items())).dropna(),
+        keep_complete(rows.select(*(value.cast("double").alias(name) for name, value in columns.items()))),
         rows=F.count("*"),
         lowest=F.min("label"),
         highest=F.max("label"),

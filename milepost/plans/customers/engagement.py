@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.measures import correlation, exact_mean, percent
+from milepost.operators.cleaning import keep_complete, keep_rows
 from milepost.operators.quantiles import exact_median
 from milepost.operators.reports import by_dimensions
 from milepost.plans.customers.preparation import read_valid_customers
@@ -50,7 +51,7 @@ def transactions_by(valid: DataFrame, column: str) -> DataFrame:
 
 def correlate_app_with_transactions(valid: DataFrame) -> DataFrame:
     """One row: the point-biserial correlation of app use with monthly transactions, and both group means."""
-    pairs = valid.selectExpr(f"int({APP} = '{YES}') AS uses_app", TRANSACTIONS).dropna()
+    pairs = keep_complete(valid.selectExpr(f"int({APP} = '{YES}') AS uses_app", TRANSACTIONS))
     return pairs.agg(
         F.count("*").alias("pairs"),
         correlation("uses_app", TRANSACTIONS).alias("correlation"),
@@ -62,7 +63,7 @@ def correlate_app_with_transactions(valid: DataFrame) -> DataFrame:
 def find_migration_candidates(valid: DataFrame, identity: Sequence[str] = (CUSTOMER_ID,)) -> DataFrame:
     """The non-users with more transactions than the median customer, named by their `identity` columns."""
     median = F.lit(exact_median(valid, TRANSACTIONS)).cast("double")
-    return valid.where((F.col(APP) == NO) & (F.col(TRANSACTIONS) > median)).select(
+    return keep_rows(valid, (F.col(APP) == NO) & (F.col(TRANSACTIONS) > median)).select(
         *identity, "idade", "tipo_conta", TRANSACTIONS, median.alias("median_transactions")
     )
 

@@ -23,6 +23,7 @@ from milepost.session import concurrently
 from milepost.sources.csv_folder import CsvFolder
 from milepost.sources.dialects import CUSTOMER_FILES
 from milepost.sources.sinks import output_folder, protect_inputs, write_table
+from milepost.sources.storage import checkpoint
 from milepost.sources.tables import read_customers, table_path
 
 log = logging.getLogger(__name__)
@@ -177,7 +178,7 @@ def customer_violation_counts(spark: SparkSession, data_dir: str, output: str |
 
 def impute_customer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with missing and invalid values replaced by each column's median or commonest label."""
-    return impute(read_valid_customers(spark, data_dir))
+    return impute(checkpoint(read_valid_customers(spark, data_dir)))
 
 
 def _within_bounds(name: str, kind: Number) -> str:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import literal
-from milepost.operators.columns import select_once
 from milepost.operators.models import ScoreQuality, assess_probability, fit_probability
 from milepost.plans.customers.preparation import read_valid_customers
 from milepost.schemas import CUSTOMER_CATEGORIES, CUSTOMER_COLUMNS, CUSTOMER_ID, YES
+from milepost.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def score_customers(
     """
     attributes = [name for name in CUSTOMER_COLUMNS if name != target and name not in unused]
     held_out = F.expr(f"{CUSTOMER_ID} % {HOLD_OUT_ONE_IN} = 0 AS held_out")
-    customers = select_once(valid, CUSTOMER_ID, held_out, target, *attributes)
+    customers = checkpoint(valid.select(CUSTOMER_ID, held_out, target, *attributes))
     outcome = F.col(target) == YES
     chance = fit_probability(customers.where("NOT held_out"), outcome, _features(attributes))
     scored = customers.select(CUSTOMER_ID, "held_out", target, chance.alias(probability))

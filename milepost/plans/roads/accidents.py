@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import read_date
 from milepost.functions.measures import percent
 from milepost.functions.numbers import read_number
-from milepost.operators.columns import select_once, union_by_name
+from milepost.operators.cleaning import keep_complete
+from milepost.operators.columns import union_by_name
 from milepost.operators.joins import null_safe_join
 from milepost.operators.keys import read_join_key, read_place
 from milepost.schemas import ACCIDENTS, JOIN_KEY, PLACE, SURVEYS
@@ -14,8 +15,8 @@ from milepost.sources.tables import read_accidents, read_road_tables
 
 
 def is_flagged(column: str) -> Column:
-    """Whether a casualty column such as `mortos` holds a number above zero; never null."""
-    return F.coalesce(read_number(column) > 0, F.lit(False))
+    """Whether a casualty column such as `mortos` holds a number above zero. The usual `0` is not parsed."""
+    return F.coalesce((F.col(column) != "0") & (read_number(column) > 0), F.lit(False))
 
 
 def summarize_accidents(accidents: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -29,13 +30,12 @@ def summarize_accidents(accidents: DataFrame, surveys: DataFrame) -> DataFrame:
     facts = [
         null_safe_join(_accident_keys(rows), conditions, JOIN_KEY, "left").select("id", "key_date", "icm"),
         rows.select("id", "id_veiculo").distinct(),
-        rows.select("id", "causa_acidente").distinct(),
         rows.groupBy("id", "pesid").agg(
             F.bool_or(is_flagged("mortos")).alias("killed"),
             F.bool_or(is_flagged("feridos_graves")).alias("badly_hurt"),
         ),
     ]
-    return (
+    counts = (
         union_by_name(facts)
         .groupBy("id")
         .agg(
@@ -44,10 +44,12 @@ def summarize_accidents(accidents: DataFrame, surveys: DataFrame) -> DataFrame:
             F.expr("count(pesid) AS people"),
             F.expr("count(pesid) FILTER (WHERE killed) AS killed"),
             F.expr("count(pesid) FILTER (WHERE badly_hurt) AS badly_hurt"),
-            F.expr("sort_array(collect_list(causa_acidente)) AS causes"),
             F.expr("max(icm) AS max_icm"),
         )
     )
+    # Gathered apart, because a list among the aggregates would make Spark sort all the facts.
+    causes = rows.groupBy("id").agg(F.expr("sort_array(collect_list(DISTINCT causa_acidente)) AS causes"))
+    return counts.join(causes, "id").select(*counts.columns[:-1], "causes", "max_icm")
 
 
 def relate_severity_to_condition(accidents: DataFrame, surveys: DataFrame, band_width: int = 10) -> DataFrame:
@@ -85,7 +87,7 @@ def total_by_highway(accidents: DataFrame) -> DataFrame:
 
 def rank_places(accidents: DataFrame, surveys: DataFrame, places_per_state: int = 10) -> DataFrame:
     """Each state's places with the most accidents, and on how many days each was surveyed."""
-    located = select_once(accidents.where("id IS NOT NULL"), "id", "uf", *read_place()).dropna(subset=PLACE)
+    located = keep_complete(accidents.select("id", "uf", *read_place()), ["id", *PLACE])
     # Spark turns a rank with a filter into a limit per task, so no state's places are gathered in full.
     busiest_first = Window.partitionBy("uf").orderBy(F.desc("accidents"), *PLACE)
     top = (
@@ -95,11 +97,11 @@ def rank_places(accidents: DataFrame, surveys: DataFrame, places_per_state: int
         .where(f"place_rank <= {places_per_state}")
     )
     visits = (
-        select_once(surveys, *read_join_key(SURVEYS))
+        surveys.select(*read_join_key(SURVEYS))
         .groupBy(*PLACE)
         .agg(F.count_distinct("key_date").alias("survey_days"), F.max("key_date").alias("last_survey_date"))
     )
-    return top.join(visits, list(PLACE), "left").selectExpr(
+    return null_safe_join(top, visits, PLACE, "left").selectExpr(
         "uf", "place_rank", *PLACE, "accidents", "zeroifnull(survey_days) AS survey_days", "last_survey_date"
     )
 
@@ -135,7 +137,7 @@ def estimate_distinct_counts(accidents: DataFrame, sketch_bits: int = 14) -> Dat
 
 def find_frequent_places(accidents: DataFrame, one_in: int = 1000) -> DataFrame:
     """The places that hold at least one in `one_in` of the rows with a place. The counts are exact."""
-    counts = select_once(accidents, *read_place()).dropna().groupBy(*PLACE).agg(F.count("*").alias("estimated_rows"))
+    counts = keep_complete(accidents.select(*read_place())).groupBy(*PLACE).agg(F.count("*").alias("estimated_rows"))
     total = counts.agg(F.sum("estimated_rows")).scalar()
     return counts.withColumn("total_rows", total).where(f"estimated_rows * {one_in} >= total_rows")
 
@@ -177,4 +179,4 @@ def _accident_keys(rows: DataFrame) -> DataFrame:
 
 def _survey_readings(surveys: DataFrame) -> DataFrame:
     """The `icm` number of each survey row with a complete join key."""
-    return select_once(surveys, *read_join_key(SURVEYS), read_number("icm").alias("icm")).dropna(subset=JOIN_KEY)
+    return keep_complete(surveys.select(*read_join_key(SURVEYS), read_number("icm").alias("icm")), JOIN_KEY)

@@ -1,6 +1,7 @@
 """The steps that make loaded accident and survey rows ready for the join, each as a query of its own."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,17 @@ from milepost.operators.enrichment import clean_feed
 from milepost.operators.inference import infer_types
 from milepost.operators.keys import coerce_keys, standardize_keys
 from milepost.schemas import ACCIDENTS, FEEDS, PLACE, SURVEYS, Feed
+from milepost.session import concurrently
 from milepost.sources.tables import read_accidents, read_surveys, read_table
 
 
 def for_each_table(spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
     """One report over both loaded tables, told apart by a first column `source`."""
-    return union_by_name(
-        report(read_table(spark, data_dir, feed.table), feed).selectExpr(f"{literal(feed.table)} AS source", "*")
-        for feed in FEEDS
-    )
+
+    def labelled(feed: Feed) -> DataFrame:
+        return report(read_table(spark, data_dir, feed.table), feed).selectExpr(f"{literal(feed.table)} AS source", "*")
+
+    return union_by_name(concurrently(spark, *(partial(labelled, feed) for feed in FEEDS)))
 
 
 def keys_beside_text(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -90,8 +90,8 @@ def map_header_names(folder: CsvFolder, feed: Feed) -> DataFrame:
 def compare_with_schema(folder: CsvFolder, feed: Feed) -> DataFrame:
     """One row per schema column or named column, with how many loadable files have and lack it."""
     warn_of_missing_columns(folder, feed)
-    always = [name for name in feed.columns if name not in feed.content]
-    named = folder.loaded.selectExpr("file_name", f"explode(array_union(names, array({literals(always)}))) AS column_name")
+    always = literals(name for name in feed.columns if name not in feed.content)
+    named = folder.loaded.selectExpr("file_name", f"explode(array_union(names, array({always}))) AS column_name")
     return (
         union_by_name([named.dropna(), name_rows(named.sparkSession, "column_name", feed.columns)])
         .groupBy("column_name")

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import read_date
 from milepost.functions.measures import percent
 from milepost.functions.numbers import COORDINATE_DECIMALS, read_number
-from milepost.operators.cleaning import drop_blank_rows
-from milepost.operators.columns import select_once
+from milepost.operators.cleaning import drop_blank_rows, keep_rows
 from milepost.operators.enrichment import (
-    clean_feed,
+    cleaned_cells,
     cleaned_keys,
     count_by_key,
     enrich_accidents,
@@ -23,7 +22,7 @@ from milepost.operators.enrichment import (
     prepare_feed,
     with_match_rate,
 )
-from milepost.operators.joins import null_safe_join
+from milepost.operators.joins import null_safe_join, without_partner
 from milepost.operators.keys import read_join_key
 from milepost.schemas import ACCIDENTS, JOIN_KEY, PLACE, SOURCE_FILE, SURVEYS, Feed
 from milepost.sources.storage import checkpoint
@@ -58,15 +57,16 @@ def measure_match_rate_by_precision(
 
     def rounded_keys(rows: DataFrame, feed: Feed) -> DataFrame:
         numbers = [read_number(name).alias(name) for name in PLACE]
-        keys = select_once(clean_feed(rows, feed), *numbers, read_date(feed.date).alias("key_date"))
+        keys = cleaned_cells(rows, feed, *feed.key).select(*numbers, read_date(feed.date).alias("key_date"))
         is_place = " AND ".join(f"abs({name} * 1e{COORDINATE_DECIMALS}) < double('inf')" for name in PLACE)
         return (
-            keys.where(f"{is_place} AND key_date IS NOT NULL")
+            keep_rows(keys, F.expr(f"{is_place} AND key_date IS NOT NULL"))
             .withColumn("decimals", F.explode(F.lit(list(decimals))))
             .selectExpr("decimals", "key_date", *(f"rint({name} * pow(10, decimals)) AS {name}" for name in PLACE))
         )
 
-    by_key = count_by_key(rounded_keys(accidents, ACCIDENTS), rounded_keys(surveys, SURVEYS), key=["decimals", *JOIN_KEY])
+    sides = rounded_keys(accidents, ACCIDENTS), rounded_keys(surveys, SURVEYS)
+    by_key = count_by_key(*sides, key=["decimals", *JOIN_KEY])
     lines = [
         f"""struct(
             {digits} AS decimals,
@@ -113,7 +113,7 @@ def explain_unmatched_accidents(accidents: DataFrame, surveys: DataFrame) -> Dat
 def find_unmatched_surveys(accidents: DataFrame, surveys: DataFrame) -> DataFrame:
     """The prepared survey rows whose join key no accident row has."""
     accident_keys = _keys_of_filled_rows(accidents, ACCIDENTS).distinct().toDF(*SURVEYS.key)
-    return null_safe_join(prepare_feed(surveys, SURVEYS), accident_keys, SURVEYS.key, "left_anti")
+    return without_partner(prepare_feed(surveys, SURVEYS), accident_keys)
 
 
 def find_fanout_keys(accidents: DataFrame, surveys: DataFrame) -> DataFrame:

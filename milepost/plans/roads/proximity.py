@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import read_date
 from milepost.functions.geo import is_on_earth
 from milepost.functions.numbers import COORDINATE_DECIMALS, read_number
-from milepost.operators.columns import select_once
+from milepost.operators.cleaning import keep_complete, keep_rows
 from milepost.operators.joins import null_safe_join
 from milepost.operators.keys import read_place
 from milepost.operators.nearest import nearest_places
@@ -25,8 +25,8 @@ def highway_number(column: str) -> Column:
 def segment_readings(surveys: DataFrame, *columns: str) -> DataFrame:
     """The survey rows that name a segment and a day, as `uf`, `rodovia`, `km_from`, `km_to`, `data`, `icm`."""
     numbers = [read_number(name).alias(name) for name in ("km_inicial", "km_final", "icm")]
-    typed = select_once(surveys, "uf", "rodovia", read_date(SURVEYS.date).alias("data"), *numbers, *columns)
-    return typed.dropna(subset=["uf", "rodovia", "km_inicial", "km_final", "data"]).selectExpr(
+    typed = surveys.select("uf", "rodovia", read_date(SURVEYS.date).alias("data"), *numbers, *columns)
+    return keep_complete(typed, ["uf", "rodovia", "km_inicial", "km_final", "data"]).selectExpr(
         "uf",
         "rodovia",
         "least(km_inicial, km_final) AS km_from",
@@ -66,7 +66,7 @@ def attach_latest_segment_survey(accidents: DataFrame, surveys: DataFrame) -> Da
 
 def attach_nearest_surveyed_place(accidents: DataFrame, surveys: DataFrame, reach_m: float = 200.0) -> DataFrame:
     """One row per accident place with the nearest surveyed place within reach, or nulls."""
-    origins, targets = (select_once(rows, *read_place()).where(is_on_earth()) for rows in (accidents, surveys))
+    origins, targets = (keep_rows(rows.select(*read_place()), is_on_earth()) for rows in (accidents, surveys))
     return nearest_places(origins, targets, reach_m).toDF(*PLACE, "survey_latitude", "survey_longitude", "distance_m")
 
 
@@ -77,8 +77,7 @@ def find_black_spots(accidents: DataFrame, busy_from: int = 5, cell_units: int =
     """
     y, x = (f"int(floor(rint({name} * 1e{COORDINATE_DECIMALS}) / {cell_units}))" for name in PLACE)
     busy = (
-        select_once(accidents.where("id IS NOT NULL"), "id", *read_place())
-        .where(is_on_earth())
+        keep_rows(accidents.select("id", *read_place()), is_on_earth())
         .groupBy(F.expr(f"{y} AS cell_y"), F.expr(f"{x} AS cell_x"))
         .agg(F.count_distinct("id").alias("accidents"))
         .where(f"accidents >= {busy_from}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.measures import rounded_percent
-from milepost.operators.cleaning import CLEANING_COUNTS, cleaning_measures, count_copies
+from milepost.operators.cleaning import CLEANING_COUNTS, cleaning_measures, tally_rows
 from milepost.operators.columns import require_columns, union_by_name
 from milepost.operators.enrichment import (
     attach_surveys,
@@ -110,9 +110,9 @@ def count_run(accidents: CsvFolder, surveys: CsvFolder) -> DataFrame:
         totals.append(F.expr(f"{folder.skipped_files}L AS {side}_skipped_files"))
         totals.extend(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in row_counts[side])
     by_side = union_by_name(
-        count_copies(folder.rows(feed.columns))
+        tally_rows(folder.rows(feed.columns), *feed.key)
         .groupBy(*read_join_key(feed))
-        .agg(*cleaning_measures(feed.columns))
+        .agg(*cleaning_measures())
         .toDF(*JOIN_KEY, *row_counts[side])
         for side, (feed, folder) in sides.items()
     )

@@ -10,7 +10,7 @@ from milepost.functions.dates import read_date
 from milepost.functions.geo import COORDINATE_LIMITS
 from milepost.functions.numbers import read_coordinate
 from milepost.functions.text import repaired_text
-from milepost.operators.cleaning import drop_blank_rows
+from milepost.operators.cleaning import drop_blank_rows, keep_rows
 from milepost.operators.columns import name_rows, union_by_name
 from milepost.operators.enrichment import clean_feed
 from milepost.operators.keys import read_join_key
@@ -22,14 +22,16 @@ from milepost.sources.tables import read_accidents, read_surveys
 
 def quarantine_bad_keys(rows: DataFrame, feed: Feed) -> DataFrame:
     """The cleaned rows with a bad key, each once, with its `problems`: column, raw value and problem."""
-    problems = {name: _key_problem(name, feed) for name in feed.key}
+    typed = {f"_{name}": read_date(name) if name == feed.date else read_coordinate(name) for name in feed.key}
+    problems = {name: _key_problem(name, F.col(f"_{name}")) for name in feed.key}
     findings = [
         F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), problem.alias("problem"))
         for name, problem in problems.items()
     ]
     # Copies of a row share its problems, so only the few bad rows need to be shuffled for cleaning.
-    bad_rows = clean_feed(rows.where(F.coalesce(*problems.values()).isNotNull()), feed)
-    return bad_rows.withColumn("problems", F.filter(F.array(*findings), lambda found: found.problem.isNotNull()))
+    bad_rows = clean_feed(keep_rows(rows.withColumns(typed), F.coalesce(*problems.values()).isNotNull()), feed)
+    found = F.filter(F.array(*findings), lambda finding: finding.problem.isNotNull())
+    return bad_rows.withColumns(typed).withColumn("problems", found).drop(*typed)
 
 
 def count_key_failures(quarantined: DataFrame) -> DataFrame:
@@ -58,16 +60,20 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def repair_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows, with text that was UTF-8 but was read as Latin-1 restored in the given columns."""
-    return rows.withColumns({name: F.coalesce(repaired_text(name), name) for name in columns})
+    # One loop over the cells: an expression per column makes a method too long for the JVM to compile.
+    mended = F.transform(F.array(*columns), lambda cell: F.coalesce(repaired_text(cell), cell))
+    cells = {name: F.expr(f"_mended[{index}]") for index, name in enumerate(columns)}
+    return rows.withColumn("_mended", mended).withColumns(cells).drop("_mended")
 
 
 def list_repairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and garbled value, with its repair and the number of rows that hold it."""
+    repaired = repaired_text(F.col("garbled"))
     return (
         rows.unpivot([], list(columns), "column_name", "garbled")
-        .where(repaired_text("garbled").isNotNull())
+        .where(repaired.isNotNull())
         .groupBy("column_name", "garbled")
-        .agg(repaired_text("garbled").alias("repaired"), F.count("*").alias("row_count"))
+        .agg(repaired.alias("repaired"), F.count("*").alias("row_count"))
     )
 
 
@@ -137,8 +143,7 @@ def _quarantine_and_count(rows: DataFrame, feed: Feed, output: str) -> DataFrame
     return count_key_failures(write_table(quarantine_bad_keys(rows, feed), output, f"quarantined_{feed.table}"))
 
 
-def _key_problem(name: str, feed: Feed) -> Column:
-    value = read_date(name) if name == feed.date else read_coordinate(name)
+def _key_problem(name: str, value: Column) -> Column:
     problem = F.when(F.isnull(name), "missing").when(value.isNull(), "unreadable")
     if name in COORDINATE_LIMITS:
         return problem.when(F.abs(value) > COORDINATE_LIMITS[name], "out_of_range")

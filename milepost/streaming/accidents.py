@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.dates import read_date
-from milepost.operators.cleaning import drop_blank_rows
+from milepost.operators.cleaning import drop_blank_rows, keep_complete
 from milepost.operators.columns import require_columns, select_existing
 from milepost.operators.enrichment import attach_surveys, find_hot_places, prepare_feed
 from milepost.operators.keys import standardize_keys
@@ -13,8 +13,8 @@ from milepost.plans.roads.accidents import is_flagged
 from milepost.schemas import ACCIDENTS, SURVEYS
 from milepost.sources.batch_store import Batch, BatchStore
 from milepost.sources.storage import scratch_folder, stage
-from milepost.sources.tables import read_accidents, read_surveys, table_path
-from milepost.streaming.backfill import ARRIVAL, as_stream, pace_for
+from milepost.sources.tables import read_surveys, table_path
+from milepost.streaming.backfill import ARRIVAL, pace_for, table_as_stream
 from milepost.streaming.runner import CATCH_UP, Pace, flag_first_arrivals, start_stream
 
 ACCIDENT_TABLE = "accidents"
@@ -50,9 +50,8 @@ def start_daily_counts(accidents: DataFrame, store: BatchStore, pace: Pace = CAT
     """
     group = ["accident_date", "uf"]
     kinds = F.when(is_flagged("mortos"), F.lit([False, True])).otherwise(F.lit([False]))
-    sightings = accidents.select(
-        "id", "uf", ARRIVAL, read_date(ACCIDENTS.date).alias("accident_date"), F.explode(kinds).alias("as_fatal")
-    ).dropna(subset=["id", "accident_date"])
+    dated = keep_complete(accidents.withColumn("accident_date", read_date(ACCIDENTS.date)), ["id", "accident_date"])
+    sightings = dated.select(*group, "id", ARRIVAL, F.explode(kinds).alias("as_fatal"))
     entries = flag_first_arrivals(sightings, [*group, "id", "as_fatal"], F.max(ARRIVAL).alias("last_received_at"))
 
     def count(changed: DataFrame, batch: Batch) -> None:
@@ -75,15 +74,16 @@ def start_daily_counts(accidents: DataFrame, store: BatchStore, pace: Pace = CAT
 def stream_accident_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the streaming enrichment emits for the stored accident rows."""
     store = BatchStore(spark, scratch_folder(spark))
-    accidents = as_stream(select_existing(read_accidents(spark, data_dir), ACCIDENTS.columns))
-    pace = pace_for(spark, table_path(data_dir, ACCIDENTS.table))
-    start_enrichment(accidents, read_surveys(spark, data_dir), store, pace).awaitTermination()
+    table = table_path(data_dir, ACCIDENTS.table)
+    accidents = table_as_stream(spark, table, ACCIDENTS.columns)
+    start_enrichment(accidents, read_surveys(spark, data_dir), store, pace_for(spark, table)).awaitTermination()
     return store.appended(ENRICHED_TABLE)
 
 
 def stream_daily_accident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily accident counts per state once all stored accident rows have been streamed."""
     store = BatchStore(spark, scratch_folder(spark))
-    accidents = as_stream(read_accidents(spark, data_dir).select("id", "uf", ACCIDENTS.date, "mortos", ARRIVAL))
-    start_daily_counts(accidents, store, pace_for(spark, table_path(data_dir, ACCIDENTS.table))).awaitTermination()
+    table = table_path(data_dir, ACCIDENTS.table)
+    accidents = table_as_stream(spark, table, ["id", "uf", ACCIDENTS.date, "mortos", ARRIVAL])
+    start_daily_counts(accidents, store, pace_for(spark, table)).awaitTermination()
     return store.current(DAILY_TABLE)

@@ -9,25 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.dates import utc_year
-from milepost.operators.columns import union_by_name
+from milepost.operators.columns import select_existing, union_by_name
 from milepost.session import concurrently
 from milepost.sources.storage import child, scratch_folder, size_in_bytes
 from milepost.streaming.runner import Pace
 
 BATCHES = 3
 ARRIVAL = "received_at"
+_ROWS_WORTH_A_FILE = 10_000
 _STORED_BYTES_PER_STATE_PARTITION = 64 << 20
 
 
 def as_stream(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """A stream that gives the rows in about `batches` micro-batches, in no particular order."""
-    spark = rows.sparkSession
+    """A stream that gives a copy of the rows in about `batches` micro-batches, in no particular order."""
+    spark, count = rows.sparkSession, rows.count()
     inbox = child(scratch_folder(spark), "inbox")
-    files_wanted = batches * spark.sparkContext.defaultParallelism
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files_wanted)).parquet(inbox)
-    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.parquet(inbox)
+    files_per_batch = min(count // (batches * _ROWS_WORTH_A_FILE) + 1, spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", math.ceil(count / (batches * files_per_batch))).parquet(inbox)
+    return _stream_files(spark.read.schema(rows.schema).parquet(inbox), inbox, batches)
+
+
+def table_as_stream(spark: SparkSession, table: str, columns: Sequence[str], batches: int = BATCHES) -> DataFrame:
+    """`as_stream` for columns of a Parquet table, which is not copied if it has a file for every batch."""
+    stored = spark.read.parquet(table)
+    if len(stored.inputFiles()) < batches:
+        return as_stream(select_existing(stored, columns), batches)
+    return select_existing(_stream_files(stored, table, batches), columns)
 
 
 def pace_for(spark: SparkSession, table: str) -> Pace:
@@ -71,3 +78,8 @@ def yearly_batches(*tables: DataFrame) -> dict[int, list[DataFrame]]:
     # Plain bounds on the column let the scan skip the files of other years.
     periods = {year: f"{ARRIVAL} >= {new_year(year)} AND {ARRIVAL} < {new_year(year + 1)}" for year in years}
     return {year: [rows.where(period) for rows in tables] for year, period in periods.items()}
+
+
+def _stream_files(stored: DataFrame, folder: str, batches: int) -> DataFrame:
+    reader = stored.sparkSession.readStream.schema(stored.schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(len(stored.inputFiles()) / batches)).parquet(folder)

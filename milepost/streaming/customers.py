@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.plans.customers.preparation import validate
 from milepost.plans.customers.satisfaction import SCORE, detractors, net_promoter_score, promoters
+from milepost.schemas import CUSTOMER_TABLE
 from milepost.sources.batch_store import BatchStore
 from milepost.sources.storage import scratch_folder
-from milepost.sources.tables import read_customers
-from milepost.streaming.backfill import as_stream
+from milepost.sources.tables import table_path
+from milepost.streaming.backfill import table_as_stream
 from milepost.streaming.runner import CATCH_UP, Pace, start_stream
 
 SCORE_TABLE = "net_promoter_scores"
@@ -37,5 +38,6 @@ def start_nps(customers: DataFrame, store: BatchStore, pace: Pace = CATCH_UP) ->
 def stream_customer_nps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Net Promoter Scores once all stored customer records have been streamed."""
     store = BatchStore(spark, scratch_folder(spark))
-    start_nps(as_stream(read_customers(spark, data_dir).select(*GROUP, SCORE)), store).awaitTermination()
+    customers = table_as_stream(spark, table_path(data_dir, CUSTOMER_TABLE), [*GROUP, SCORE])
+    start_nps(customers, store).awaitTermination()
     return store.current(SCORE_TABLE)

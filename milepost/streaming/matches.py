@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.operators.columns import select_once
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.operators.cleaning import keep_complete
+from milepost.operators.joins import find_hot_keys, salted_join, without_partner
 from milepost.operators.keys import read_join_key
 from milepost.schemas import ACCIDENTS, JOIN_KEY, PLACE, SOURCE_FILE, SURVEYS, Feed
 from milepost.sources.batch_store import Batch, BatchStore
@@ -38,18 +38,19 @@ def start_matching(
     such pair came. Each stream must be in order of `received_at`; one may lag behind the other.
     """
     patience_us = patience // timedelta(microseconds=1)
+    period = F.expr(f"at - pmod(at, {patience_us}) AS period")
 
     def match(rows: DataFrame, batch: Batch) -> None:
         # Of the copies received within one period of `patience`, only the first and the last can decide
         # whether and when a match is made.
-        condensed = rows.groupBy("is_accident", "name", *JOIN_KEY, F.expr(f"floor(at / {patience_us}BD) AS period")).agg(
+        condensed = rows.groupBy("is_accident", "name", *JOIN_KEY, period).agg(
             F.min("at").alias("first"), F.max("at").alias("last")
         )
         seen = Observation()
         fresh = batch.append(SIGHTING_TABLE, condensed.observe(seen, F.expr("zeroifnull(min(first)) AS since")))
         recent = store.appended(SIGHTING_TABLE, like=fresh).where(f"last >= {seen.get['since'] - patience_us}")
         found = _pair_up(fresh, recent, patience_us)
-        batch.append(MATCH_TABLE, found.join(store.appended(MATCH_TABLE, like=found), list(MATCH), "left_anti"))
+        batch.append(MATCH_TABLE, without_partner(found, store.appended(MATCH_TABLE, like=found.select(*MATCH))))
 
     both = _sightings(accidents, ACCIDENTS, "id").unionByName(_sightings(surveys, SURVEYS, SOURCE_FILE))
     return start_stream(both, store, match, "append", pace)
@@ -71,7 +72,7 @@ def _sightings(rows: DataFrame, feed: Feed, name: str) -> DataFrame:
     """A side's rows with a complete key, as their `name` and the microsecond `at` which they came."""
     side = F.lit(feed is ACCIDENTS).alias("is_accident")
     at = F.unix_micros(ARRIVAL).alias("at")
-    return select_once(rows, side, F.col(name).alias("name"), *read_join_key(feed), at).dropna()
+    return keep_complete(rows.select(side, F.col(name).alias("name"), *read_join_key(feed), at))
 
 
 def _pair_up(fresh: DataFrame, recent: DataFrame, patience_us: int) -> DataFrame:

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.text import fingerprint
 from milepost.operators.cleaning import drop_blank_rows
 from milepost.operators.enrichment import attach_surveys, find_hot_places
-from milepost.operators.joins import null_safe_join
+from milepost.operators.joins import without_partner
 from milepost.operators.keys import standardize_keys
 from milepost.plans.roads.proximity import segment_readings
 from milepost.schemas import ACCIDENTS, SURVEYS, Feed
@@ -53,7 +54,7 @@ def read_enriched(store: BatchStore) -> DataFrame:
     replaced = rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct()
     flagged = rows.withColumn("unmatched", F.isnull(survey_arrival))
     return (
-        null_safe_join(flagged, replaced, replaced.columns, "left_anti")
+        without_partner(flagged, replaced)
         .withColumn("updated_at", F.greatest(accident_arrival, survey_arrival))
         .drop(accident_arrival, survey_arrival, "late", "unmatched")
     )
@@ -102,8 +103,8 @@ def _append_unseen(store: BatchStore, batch: Batch, rows: DataFrame, feed: Feed)
         drop_blank_rows(rows, feed.columns)
         .groupBy(*feed.columns)
         .agg(F.min(ARRIVAL).alias(_arrival(feed)))
-        .selectExpr("*", f"unhex(sha2(to_json(array({', '.join(feed.columns)})), 256)) AS fingerprint")
+        .withColumn("fingerprint", fingerprint(feed.columns))
     )
     stored = store.appended(feed.name, like=cleaned.select("fingerprint"))
-    unseen = standardize_keys(cleaned.join(stored, "fingerprint", "left_anti"), feed.date)
+    unseen = standardize_keys(without_partner(cleaned, stored), feed.date)
     return batch.append(feed.name, unseen).drop("fingerprint")

@@ -18,7 +18,7 @@ ARRIVALS = [
 ]
 
 # The garbled spellings here are deliberately corrupted text.
-TEXTS = [None, "", " ", "a", "A", "SÃO", "SÃ£o", "Ã", "Ã£😀", "￿", "😀", "NA", 'x"y', "p;q", "a\r\nb", "\\"]
+TEXTS = [None, "", " ", "a", "A", "SÃO", "SÃ£o", "Ã", "Ã£😀", "\uffff", "😀", "NA", 'x"y', "p;q", "a\r\nb", "\\"]
 DATES = ["2022-06-03", "03/06/2022", "3/6/2022", " 2022-6-3\t", "2022-06-01", "05/06/2022", "2023-01-31"] * 6 + [
     *(None, "", "31/02/2022", "29/02/2024", "0000-01-01", "0001-01-01", "31/12/9999", "1582-10-10"),
     *("2022-06-03 10:00", "3.6.22T7:05:09", "3-6-2022 24:00", "3/6-2022", "2022/6/3", "3/6/22", "٢٠٢٢-6-3"),
@@ -85,7 +85,7 @@ def customer_rows(chance: random.Random, count: int) -> list[dict]:
         if isinstance(kind, Category):
             label = chance.choice(kind.labels)
             # "NÃ£o" is deliberately garbled.
-            return chance.choice([label, label, label.upper(), f" {label}́\t", "nao", "NÃ£o", "S", "", None])
+            return chance.choice([label, label, label.upper(), f" {label}\u0301\t", "nao", "NÃ£o", "S", "", None])
         return chance.choice(INTEGERS if kind.data_type == "int" else AMOUNTS)
 
     return [{name: cell(name) for name in CUSTOMER_COLUMNS} for _ in range(count)] + [{}]
@@ -127,11 +127,12 @@ def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
 
 def _delivery(chance: random.Random, rows: list[dict], columns: Sequence[str], separator: str) -> dict[str, bytes]:
     def content(names: Sequence[str], *, quote_all: bool = False, end: str = "\n", spell=str) -> bytes:
+        def written(cell: str) -> str:
+            needs_quotes = quote_all or re.search(f'^"|[\r\n{separator}]', cell)
+            return '"' + cell.replace('"', '""') + '"' if needs_quotes else cell
+
         def line(cells) -> str:
-            cells = [cell or "" for cell in cells]
-            needs_quotes = re.compile(f'^"|[\r\n{separator}]').search
-            written = ('"' + cell.replace('"', '""') + '"' if quote_all or needs_quotes(cell) else cell for cell in cells)
-            return separator.join(written) + end
+            return separator.join(written(cell or "") for cell in cells) + end
 
         body = (line(map(row.get, names)) for row in chance.choices(rows, k=len(rows) // 3))
         return (line(map(spell, names)) + "".join(body)).encode()

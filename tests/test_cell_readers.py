@@ -7,9 +7,11 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.functions.dates import read_date, read_iso_date, read_moment, utc_year
 from milepost.functions.numbers import read_coordinate, read_decimal, read_integer, read_number
+from milepost.functions.quoting import identifier
 from milepost.functions.text import read_label, repaired_text
 from milepost.schemas import MONEY
 from milepost.session import temporary_settings
@@ -103,9 +105,9 @@ def test_decimals_round_away_from_zero_and_must_fit(read):
 def test_labels_ignore_only_blanks_case_and_accents(read):
     # "NÃ£o" is deliberately garbled text, made up for the test.
     expected = {
-        **dict.fromkeys(["Não", "NAO", " não\t", "Não", "ńào"], "Não"),
+        **dict.fromkeys(["Não", "NAO", " não\t", "Na\u0303o", "ńào"], "Não"),
         **dict.fromkeys(["SIM", "sím"], "Sim"),
-        **dict.fromkeys([None, "", "S", "NÃ£o", "N ão", "Sim ", "Ｓim", "Si​m"]),
+        **dict.fromkeys([None, "", "S", "NÃ£o", "N ão", "Sim\u00a0", "Ｓim", "Si\u200bm"]),
     }
     assert read(read_label(CELL, ["Sim", "Não"]), expected) == expected
 
@@ -118,4 +120,4 @@ def test_only_garbled_text_is_repaired_and_only_once(read):
         "ð\x9f\x98\x80": "😀",
         **dict.fromkeys([None, "", "plain", "SÃO", "Ã£€", "À\x80", "í\xa0\x80"]),
     }
-    assert read(repaired_text(CELL), expected) == expected
+    assert read(repaired_text(F.col(identifier(CELL))), expected) == expected

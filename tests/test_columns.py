@@ -7,7 +7,7 @@ from pyspark.sql import Observation
 
 from milepost.functions.names import name_columns
 from milepost.operators import columns
-from milepost.operators.cleaning import clean_rows
+from milepost.operators.cleaning import clean_rows, count_cleaning
 from milepost.operators.inference import infer_types
 from milepost.operators.keys import coerce_keys, standardize_keys
 from milepost.plans.roads.cleaning import infer_types_and_nulls
@@ -29,8 +29,8 @@ def numbered(spark, *names: str):
     [
         (misread("Extensão (km)"), "extensao_km"),
         ("Extensão (km)", "extenso_km"),
-        (misread("﻿UF"), "uf"),
-        (misread("Nº ﬁnal²"), "no_final2"),
+        (misread("\ufeffUF"), "uf"),
+        (misread("Nº\u00a0ﬁnal²"), "no_final2"),
         ("Km  Inicial", "km_inicial"),
         ("Km-Final", "kmfinal"),
         (" _I.C.C._ - _a\tb ", "icc_ab"),
@@ -49,7 +49,7 @@ def test_the_first_of_two_cells_with_one_name_wins():
 
 
 def test_headers_of_any_table_can_be_normalised_at_once_or_step_by_step(spark):
-    rows = numbered(spark, misread("﻿UF"), "_c1", "Unnamed: 2", misread("Observação"), "I.C.M.")
+    rows = numbered(spark, misread("\ufeffUF"), "_c1", "Unnamed: 2", misread("Observação"), "I.C.M.")
     named = columns.drop_unnamed_columns(rows)
     repaired = columns.repair_header_encoding(columns.strip_header_bom(named))
     assert columns.strip_header_bom(named).columns[0] == "UF"
@@ -75,13 +75,19 @@ def test_tables_unite_by_name(spark):
 
 def test_cleaning_counts_what_it_removes_and_can_be_repeated(spark):
     kept = [("-23,5", None, "a"), ("-23.5", None, "a"), ("-23,5", None, "b"), (None, " ", "a")]
-    rows = frame(spark, [*kept, kept[0], (None, None, "a"), (None, None, "a")], "x string, y string, arquivo_origem string")
+    blank = (None, None, "a")
+    rows = frame(spark, [*kept, kept[0], blank, blank], "x string, y string, arquivo_origem string")
     counts = Observation()
     assert_same_rows(tuples(clean_rows(rows, counts)), kept)
     assert counts.get == {"rows_in": 7, "blank_rows": 2, "repeated_rows": 1, "rows_kept": 4}
     assert_same_rows(tuples(clean_rows(clean_rows(rows))), kept)
 
 
+def test_rows_whose_cells_only_run_together_alike_are_counted_apart(spark):
+    rows = [("ab", ""), ("a", "b"), ("", "ab"), (None, "ab"), ("ab", None), ("þ", "ab"), ("aÿb", ""), ("a", "bÿ")]
+    assert tuples(count_cleaning(frame(spark, rows * 2, "x string, y string"))) == [(16, 0, 8, 8)]
+
+
 def test_a_wide_table_can_be_renamed_after_cleaning(spark):
     wide = spark.range(2).selectExpr(*(f"nullif(id, 0) + {index} AS c{index}" for index in range(40)))
     assert clean_rows(wide).toDF(*(f"d{index}" for index in range(40))).where("d0 > 0").count() == 1

@@ -8,7 +8,7 @@ import pytest
 
 from milepost.sources import csv_folder
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
-from milepost.sources.dialects import CUSTOMER_FILES, ROAD_FILES, UTF_8, Dialect
+from milepost.sources.dialects import CUSTOMER_FILES, UTF_8, Dialect
 from milepost.sources.lines import read_archive, read_directory
 from milepost.sources.sinks import write_csv
 from tests.awkward import archive, write_files
@@ -45,7 +45,7 @@ def read_slowly(text: str) -> tuple[str, list[list[str]]]:
 def noise() -> dict[str, bytes]:
     """Files of random pieces, deliberately corrupt and made up for the test."""
     chance = random.Random(3)
-    pieces = ['"', '"', '""', ";", ";", '";"', '"a";', "\n", "\n", '"\n"', "\r\n", "\r", " ", "\t", "a", "é", "\\", "\0"]
+    pieces = ['"', '"', '""', ";", ";", '";"', '"a";', "\n", "\n", '"\n"', "\r\n", *"\r \taé\\\0"]
     headers = ["", "a;b;c\n", "a" + ";" * 20 + "\r\n", "a" + ";" * 20 + "\n"]
     texts = (chance.choice(headers) + "".join(chance.choices(pieces, k=chance.randrange(50))) for _ in range(1500))
     return {f"{number}.csv": text.encode("latin-1") for number, text in enumerate(texts)}
@@ -96,7 +96,11 @@ def test_files_align_by_name_and_only_visible_csv_files_count(spark, tmp_path):
     assert folder.rows().columns == ["b", "a", "c", "arquivo_origem"]
     assert_same_rows(
         tuples(folder.rows(["a", "b", "d", "arquivo_origem"])),
-        [(" São ", None, None, "x y+ç 100%.csv"), ("na", None, None, "x y+ç 100%.csv"), ("2", "1", None, "_resent.csv")],
+        [
+            (" São ", None, None, "x y+ç 100%.csv"),
+            ("na", None, None, "x y+ç 100%.csv"),
+            ("2", "1", None, "_resent.csv"),
+        ],
     )
     assert ("sub/y.csv", "ignored", 0, 8) in tuples(folder.files.select(*FILE_REPORT))
 
@@ -111,12 +115,12 @@ def test_files_without_a_header_take_the_dialects_and_bad_bytes_are_replaced(spa
     # The byte 0xFF is deliberately corrupt, made up for the test.
     location = write_files(tmp_path, {"a.csv": b'1,"x,\xff"\n2\n', "empty.csv": b""})
     folder = CsvFolder.open(spark, location, replace(CUSTOMER_FILES, header=("N", "Text")))
-    assert_same_rows(tuples(folder.rows(["n", "text"])), [("1", "x,�"), ("2", None)])
+    assert_same_rows(tuples(folder.rows(["n", "text"])), [("1", "x,\ufffd"), ("2", None)])
 
 
 def test_published_csv_gives_back_any_text_to_both_readers(spark, tmp_path):
     chance = random.Random(5)
-    pieces = ['"', ";", "\\", "\n", "\r", "\r\n", " ", "\t", "é", "\0", "﻿", "#", " ", "😀", "NA", "null"]
+    pieces = ['"', ";", "\\", "\n", "\r", "\r\n", " ", "\t", "é", "\0", "\ufeff", "#", "\u2028", "😀", "NA", "null"]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in "abc") for _ in range(3000)]
     expected = [tuple(cell or None for cell in row) for row in rows]
     written = write_csv(frame(spark, rows, "a string, b string, c string"), str(tmp_path / "new"), "out")

@@ -31,7 +31,8 @@ def assert_near_share(value, ordered: list, share: float) -> None:
 @pytest.mark.parametrize("count", [1, 2, 3, 3000])
 def test_exact_quantiles_equal_those_of_a_sorted_list(spark, count):
     chance = random.Random(count)
-    cents = [chance.choice([0, 150_000, -(10**9), 10**16 - 10**7]) + chance.choice([0, chance.randrange(10**7)]) for _ in range(count)]
+    common = [0, 150_000, -(10**9), 10**16 - 10**7]
+    cents = [chance.choice(common) + chance.choice([0, chance.randrange(10**7)]) for _ in range(count)]
     rows = [(Decimal(amount).scaleb(-2), chance.randrange(-(2**31), 2**31), None) for amount in cents]
     table = frame(spark, [*rows, (None, None, None)], "amount decimal(16,2), whole int, nothing int")
     shares = [Fraction(1, 100), Fraction(1, 3), Fraction(1, 2), Fraction(2, 3), Fraction(9, 10), Fraction(1)]
@@ -82,7 +83,8 @@ def test_distinct_counts_are_within_five_percent(spark, request, data):
 
 def test_distinct_counts_depend_on_neither_order_nor_repeats(spark):
     rows = spark.range(120_000, numPartitions=1).selectExpr(
-        "string(floor(log(3, id + 1))) AS uf", *(f"string(id) AS {name}" for name in ("id", "id_veiculo", "latitude", "longitude"))
+        "string(floor(log(3, id + 1))) AS uf",
+        *(f"string(id) AS {name}" for name in ("id", "id_veiculo", "latitude", "longitude")),
     )
     once = tuples(estimate_distinct_counts(rows))
     assert all(abs(estimate - row[2]) <= 0.05 * row[2] for row in once for estimate in row[3:])

@@ -25,7 +25,7 @@ ACCIDENT_FILES = {
     "cut.csv": b'id;uf\n3;"S',
 }
 SURVEY_FILES = {
-    "june.csv": 'UF;Data;Latitude;Longitude;Observacao\nsp;03/06/2022;-23.55052;-46.6;"obra; ""já""\nfeita"\n'.encode("latin-1")
+    "june.csv": b'UF;Data;Latitude;Longitude;Observacao\nsp;03/06/2022;-23.55052;-46.6;"obra; ""j\xe1""\nfeita"\n',
 }
 
 

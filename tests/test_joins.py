@@ -86,12 +86,14 @@ def test_the_match_rate_is_over_output_rows(spark):
 
 def test_tables_prepared_elsewhere_join_with_their_own_columns(spark):
     day = date(2022, 6, 3)
-    accidents = frame(spark, [("x", day, None, 2.000001)], "note string, data_inversa date, latitude double, longitude double")
-    surveys = frame(spark, [("y", "2022-06-03", "?", "2")] * 2, "note string, data string, latitude string, longitude string")
+    accident, survey = ("x", day, None, 2.000001), ("y", "2022-06-03", "?", "2")
+    accidents = frame(spark, [accident], "note string, data_inversa date, latitude double, longitude double")
+    surveys = frame(spark, [survey, survey], "note string, data string, latitude string, longitude string")
     joined = join_by_place_and_day(accidents, surveys)
     assert joined.columns == [*accidents.columns, "note_dnit", "data"]
     assert tuples(joined) == [("x", day, None, 2.0, "y", day)] * 2
-    assert tuples(join_by_place_and_day(accidents, surveys, match_null_keys=False)) == [("x", day, None, 2.0, None, None)]
+    strictly_joined = join_by_place_and_day(accidents, surveys, match_null_keys=False)
+    assert tuples(strictly_joined) == [("x", day, None, 2.0, None, None)]
 
 
 @pytest.mark.parametrize("join", [enrich_accidents, join_by_place_and_day])

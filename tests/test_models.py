@@ -89,7 +89,8 @@ def test_clusters_are_good_on_hard_data(spark, shape):
     if shape == "one_third_alike":
         values[:1000] = values[0]
     rows = spark.createDataFrame(pd.DataFrame(values, columns=list("abcd")))
-    labelled = np.array(tuples(rows.withColumn("cluster", fit_clusters(rows, rows.columns, 3, numbered_by="b").cluster())))
+    clustering = fit_clusters(rows, rows.columns, 3, numbered_by="b")
+    labelled = np.array(tuples(rows.withColumn("cluster", clustering.cluster())))
     assert_good_clusters(labelled[:, :4], labelled[:, 4].astype(int), numbered_by=1)
 
 
@@ -129,8 +130,10 @@ def test_degenerate_regressions_still_give_their_fit(spark, rows, r_squared):
     assert fit.r_squared == (None if r_squared is None else pytest.approx(r_squared))
 
 
-@pytest.mark.parametrize(("query", "target"), [(churn_risk_scores, "churn"), (app_adoption_propensity, "usa_app_mobile")])
-def test_scores_do_as_well_as_a_plain_logistic_regression_on_held_out_customers(spark, larger_data, caplog, query, target):
+@pytest.mark.parametrize(
+    ("query", "target"), [(churn_risk_scores, "churn"), (app_adoption_propensity, "usa_app_mobile")]
+)
+def test_held_out_scores_are_as_good_as_a_plain_logistic_regression(spark, larger_data, caplog, query, target):
     with caplog.at_level(logging.INFO, "milepost"):
         scores = query(spark, larger_data).toPandas().set_index("cliente_id").iloc[:, -1]
     known = valid_values(larger_data).dropna(subset=target)
@@ -140,8 +143,8 @@ def test_scores_do_as_well_as_a_plain_logistic_regression_on_held_out_customers(
     for _ in range(20):
         chance = 1 / (1 + np.exp(-x @ weights))
         weights += np.linalg.solve((x.T * chance * (1 - chance)) @ x, x.T @ (y - chance))
-    ours = scores[known.index[held_out]]
-    assert area_under_roc(ours, positive[held_out]) >= area_under_roc(design[held_out] @ weights, positive[held_out]) - 0.01
+    ours, plain = scores[known.index[held_out]], design[held_out] @ weights
+    assert area_under_roc(ours, positive[held_out]) >= area_under_roc(plain, positive[held_out]) - 0.01
     assert abs(ours.mean() - positive[held_out].mean()) <= 0.05
     assert f"rows={held_out.sum()}" in caplog.text and "area_under_roc=0." in caplog.text
 

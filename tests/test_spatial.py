@@ -28,13 +28,15 @@ def test_points_get_the_latest_reading_among_stretches_of_any_length(spark):
     points = [(chance.choice("abc"), chance.randrange(-40, 16000) / 8, day()) for _ in range(1500)]
     expected = []
     for road, at, on in set(points):
-        found = [(when, value or 0) for name, low, high, when, value in readings if name == road and low <= at < high and when <= on]
+        covering = (row[3:] for row in readings if row[0] == road and row[1] <= at < row[2])
+        found = [(when, value or 0) for when, value in covering if when <= on]
         if found:
             expected.append((road, at, on, max(found)[0], max(found)[1] or None))
 
+    incomplete = [(None, 1.0, day()), ("a", None, day()), ("a", 1.0, None)]
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         answers = latest_covering_reading(
-            frame(spark, [*points, (None, 1.0, day()), ("a", None, day()), ("a", 1.0, None)], "road string, at double, day date"),
+            frame(spark, points + incomplete, "road string, at double, day date"),
             frame(spark, readings, "road string, start double, end double, day date, value double"),
             ["road"],
         )

@@ -81,7 +81,13 @@ def test_a_watched_directory_gives_each_file_once(spark, tmp_path):
     store = catch_up({})
     rows = store.appended(survey_folder.SURVEY_TABLE).select("uf", "icm", "arquivo_origem")
     assert_same_rows(tuples(rows), [("SP", "1", "m.csv"), ("SP", "1", "_a.csv")])
-    statuses = {"m.csv": "loaded", "_a.csv": "loaded", "cut.csv": "open_quote", "empty.csv": "no_header", "notes.txt": "ignored"}
+    statuses = {
+        "m.csv": "loaded",
+        "_a.csv": "loaded",
+        "cut.csv": "open_quote",
+        "empty.csv": "no_header",
+        "notes.txt": "ignored",
+    }
     assert_same_rows(tuples(store.appended(survey_folder.FILE_TABLE).select("file_name", "status")), statuses.items())
 
 
