@@ -17,7 +17,7 @@ from milepost.schemas import FEEDS
 from milepost.session import build_session
 from milepost.sources.batch_store import BatchStore
 from milepost.sources.dialects import LATIN_1, ROAD_FILES, UTF_8, Dialect
-from milepost.sources.lines import watch_directory
+from milepost.sources.lines import Directory
 from milepost.sources.sinks import protect_inputs, write_table, write_tables
 from milepost.streaming.runner import Pace
 from milepost.streaming.survey_folder import start_survey_loader
@@ -83,7 +83,7 @@ def _customers(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add each file that lands in the survey folder to a stored table."""
-    arrivals, store = watch_directory(spark, options.folder), BatchStore(spark, options.store)
+    arrivals, store = Directory(spark, options.folder).arrivals(), BatchStore(spark, options.store)
     pace = Pace(every=options.every)
     start_survey_loader(arrivals, options.folder, store, pace, _road_dialect(options)).awaitTermination()
 
@@ -97,7 +97,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _road_dialect(options: argparse.Namespace) -> Dialect:
-    return replace(ROAD_FILES, encoding=options.encoding)
+    return replace(ROAD_FILES, encoding=options.encoding, title_lines=options.title_lines)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -112,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         if reads_road_files:
             added.add_argument("--encoding", choices=[LATIN_1, UTF_8], default=LATIN_1, help="of the road files")
+            added.add_argument("--title-lines", type=int, default=0, help="above each road file's header")
         return added
 
     enrich = command(_enrich, "accident_folder", "survey_folder", "output")

@@ -26,9 +26,15 @@ def read_label(column: str, labels: Sequence[str]) -> Column:
     return F.expr(f"CASE WHEN {cell} IN ({literals(labels)}) THEN {cell} {respelled} END")
 
 
+def may_be_garbled(text: Column) -> Column:
+    """A quick test that all garbled text passes and nearly all proper text fails."""
+    # Garbled text has a character from U+0080 to U+00BF, and only those start with the byte C2 in UTF-8.
+    return text.contains(F.expr("string(X'C2')"))
+
+
 def repaired_text(cell: Column) -> Column:
     """What a cell said before its UTF-8 bytes were read as Latin-1; null if it is not garbled that way."""
-    suspect = (F.octet_length(cell) > F.length(cell)) & ~cell.rlike(_BEYOND_LATIN_1)
+    suspect = may_be_garbled(cell) & ~cell.rlike(_BEYOND_LATIN_1)
     return F.when(suspect, F.try_validate_utf8(F.encode(cell, "ISO-8859-1").cast("string")))
 
 

@@ -7,6 +7,7 @@ clusters the cells from several starts. The best result is then settled on the r
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import cycle
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -24,6 +25,8 @@ _CELLS_PER_TASK = 200_000
 # Settled means that at most this share of rows is nearer to the mean of another cluster than to its own.
 _UNSETTLED_SHARE = 0.005
 _MAX_ITERATIONS = 50
+# The first kind of start tends to give outliers a cluster of their own and the second not. Either may be best.
+_STARTS = ("k-means||", "random")
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,12 @@ class Clustering:
         """The number of the nearest centre; null for a row that lacks any of the columns."""
         if not self.centres:
             return F.lit(None).cast("int")
-        distances = ", ".join(
-            " + ".join(f"pow({value} - ({target}D), 2)" for value, target in zip(self.standardised(), centre))
-            for centre in self.centres
-        )
-        return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+        choices = []
+        for number, centre in enumerate(self.centres):
+            terms = (f"pow({value} - ({part}D), 2)" for value, part in zip(self.standardised(), centre))
+            choices.append(f"struct({' + '.join(terms)} AS distance, {number} AS number)")
+        complete = " AND ".join(f"{identifier(name)} IS NOT NULL" for name in self.columns)
+        return F.expr(f"IF({complete}, array_min(array({', '.join(choices)})).number, NULL)")
 
 
 def fit_clusters(
@@ -81,8 +85,9 @@ def _best_start(points: DataFrame, model: Clustering, clusters: int, restarts: i
         return tuple(sorted(tuple(cell["mean"]) for cell in cells.collect()))
     weighted = cells.select(array_to_vector(F.col("mean")).alias("features"), "weight")
     weighted = weighted.coalesce(count // _CELLS_PER_TASK + 1)
-    learner = partial(KMeans, k=clusters, weightCol="weight", initSteps=1, maxIter=_MAX_ITERATIONS, tol=0.01)
-    fits = concurrently(points.sparkSession, *(partial(learner(seed=seed).fit, weighted) for seed in range(restarts)))
+    learner = partial(KMeans, k=clusters, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=0.01)
+    learners = [learner(seed=seed, initMode=start) for seed, start in zip(range(restarts), cycle(_STARTS))]
+    fits = concurrently(points.sparkSession, *(partial(learner.fit, weighted) for learner in learners))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return tuple(tuple(centre.tolist()) for centre in best.clusterCenters())
 

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -43,13 +42,12 @@ def fit_probability(training: DataFrame, outcome: Column, features: Sequence[str
 
     `features` are numeric SQL expressions. A null one counts as its training mean, so the expression that
     comes back scores any row of a table with the same columns, and depends on nothing but that row.
+    `training` is read three times, so it should be stored or checkpointed.
     """
     names = [f"feature_{index}" for index in range(len(features))]
     values = [F.expr(f"double({feature}) AS {name}") for name, feature in zip(names, features)]
-    examples, means = checkpoint_measured(
-        training.select(outcome.cast("double").alias("label"), *values).where("label IS NOT NULL"),
-        **{name: F.avg(name) for name in ["label", *names]},
-    )
+    examples = training.select(outcome.cast("double").alias("label"), *values).where("label IS NOT NULL")
+    means = examples.selectExpr(*(f"avg({name}) AS {name}" for name in examples.columns)).first()
     if means["label"] in (None, 0.0, 1.0):
         return F.lit(0.5 if means["label"] is None else means["label"])
 
@@ -66,17 +64,24 @@ def fit_probability(training: DataFrame, outcome: Column, features: Sequence[str
 
 
 def assess_probability(scored: DataFrame, outcome: Column, probability: str) -> ScoreQuality:
-    """Compare a column of probabilities with the outcome, over the rows where that is known."""
-    known, seen = checkpoint_measured(
-        scored.select(outcome.cast("double").alias("label"), probability).where("label IS NOT NULL"),
-        rows=F.count("*"),
-        positive_share=F.avg("label"),
-        mean_probability=F.avg(probability),
+    """Compare a column of probabilities with the outcome, over the rows where that is known.
+
+    The ROC curve comes from counts per thousandth of probability, which spares a sort of all rows.
+    """
+    steps = (
+        scored.where(outcome.isNotNull())
+        .groupBy(F.round(probability, 3))
+        .agg(F.count_if(outcome).alias("yes"), F.count_if(~outcome).alias("no"), F.sum(probability).alias("total"))
+        .collect()
     )
-    if seen["positive_share"] in (None, 0.0, 1.0):
-        return ScoreQuality(**seen, area_under_roc=None)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
-    return ScoreQuality(**seen, area_under_roc=evaluator.evaluate(known))
+    yes = no = rightly_ordered = 0
+    for step in sorted(steps):
+        rightly_ordered += step.yes * (no + step.no / 2)
+        yes, no = yes + step.yes, no + step.no
+    if not (rows := yes + no):
+        return ScoreQuality(0, None, None, None)
+    area = rightly_ordered / (yes * no) if yes and no else None
+    return ScoreQuality(rows, yes / rows, sum(step.total for step in steps) / rows, area)
 
 
 def fit_least_squares(rows: DataFrame, target: str, predictors: Mapping[str, Column]) -> LeastSquaresFit:

@@ -88,7 +88,7 @@ def _descend(searches: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _measure(searches: DataFrame, targets: DataFrame, reach_m: float) -> DataFrame:
     """Each search with the targets of its cube as `candidate`, which sorts best first or is null."""
-    pairs = searches.join(targets.select("cube", *PLACE).toDF("cube", *NEAREST_PLACE), "cube", "left")
+    pairs = null_safe_join(searches, targets.select("cube", *PLACE).toDF("cube", *NEAREST_PLACE), ["cube"], "left")
     candidate = f"struct(floor(distance_m * 1000 + 0.5) AS millimetres, {', '.join(NEAREST_PLACE)}, distance_m)"
     return pairs.withColumn("distance_m", great_circle_distance(PLACE, NEAREST_PLACE)).selectExpr(
         *PLACE, f"IF(distance_m <= {reach_m}, {candidate}, NULL) AS candidate"

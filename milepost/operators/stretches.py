@@ -7,6 +7,7 @@ row grows only with the logarithm of a stretch's length, however many stretches
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from milepost.operators.columns import union_by_name
 from milepost.operators.joins import null_safe_join
-from milepost.sources.storage import checkpoint, checkpoint_measured
+from milepost.session import concurrently
+from milepost.sources.storage import checkpoint, checkpoint_measured, stage
 
 _BITS_PER_LEVEL = 4
 
@@ -26,9 +28,12 @@ def latest_covering_reading(points: DataFrame, readings: DataFrame, line: Sequen
     and `value`. A reading covers a point if `start <= at < end` and it is not from a later day. Of several
     on the latest day, the greatest value counts. Rows with a null in any column but `value` take no part.
     """
-    points = checkpoint(points.select(*line, "at", "day").distinct()).dropna()
-    readings = checkpoint(readings.groupBy(*line, "start", "end", "day").agg(F.max("value").alias("value")))
-    readings = readings.dropna(subset=[*line, "day"]).where("start < end")
+    points, readings = concurrently(
+        points.sparkSession,
+        partial(stage, points.select(*line, "at", "day").distinct()),
+        partial(stage, readings.groupBy(*line, "start", "end", "day").agg(F.max("value").alias("value"))),
+    )
+    points, readings = points.dropna(), readings.dropna(subset=[*line, "day"]).where("start < end")
     slots = _number_slots(points, readings, line)
 
     def with_slot(rows: DataFrame, mark: str, name: str) -> DataFrame:
@@ -76,7 +81,7 @@ def _number_slots(points: DataFrame, readings: DataFrame, line: Sequence[str]) -
     offsets = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
     before_part = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[part]")
     within_part = F.sum("ends").over(Window.partitionBy("part").orderBy(*line, "mark"))
-    return checkpoint(ordered.select(*line, "mark", (before_part + within_part).alias("slot")))
+    return stage(ordered.select(*line, "mark", (before_part + within_part).alias("slot")))
 
 
 def _whole_runs() -> Column:

@@ -111,7 +111,7 @@ def impute(valid: DataFrame) -> DataFrame:
 
 
 def open_export(spark: SparkSession, location: str) -> CsvFolder:
-    """Judge the files of a customer export and log what becomes of each."""
+    """Check the files of a customer export and log what becomes of each."""
     folder = CsvFolder.open(spark, location, CUSTOMER_FILES)
     folder.log_files()
     return folder

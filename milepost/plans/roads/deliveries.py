@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def open_folders(
     spark: SparkSession, accident_folder: str, survey_folder: str, dialect: Dialect = ROAD_FILES
 ) -> dict[Feed, CsvFolder]:
-    """Judge the files of both folders side by side."""
+    """Check the files of both folders side by side."""
     openings = [partial(CsvFolder.open, spark, folder, dialect) for folder in (accident_folder, survey_folder)]
     return dict(zip(FEEDS, concurrently(spark, *openings)))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import read_date
 from milepost.functions.geo import COORDINATE_LIMITS
 from milepost.functions.numbers import read_coordinate
-from milepost.functions.text import repaired_text
+from milepost.functions.quoting import identifier
+from milepost.functions.text import may_be_garbled, repaired_text
 from milepost.operators.cleaning import drop_blank_rows, keep_rows
 from milepost.operators.columns import name_rows, union_by_name
 from milepost.operators.enrichment import clean_feed
@@ -61,16 +62,17 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def repair_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows, with text that was UTF-8 but was read as Latin-1 restored in the given columns."""
     # One loop over the cells: an expression per column makes a method too long for the JVM to compile.
-    mended = F.transform(F.array(*columns), lambda cell: F.coalesce(repaired_text(cell), cell))
-    cells = {name: F.expr(f"_mended[{index}]") for index, name in enumerate(columns)}
-    return rows.withColumn("_mended", mended).withColumns(cells).drop("_mended")
+    repairs = F.when(may_be_garbled(F.concat_ws("", *columns)), F.transform(F.array(*columns), repaired_text))
+    cells = {name: F.expr(f"coalesce(_repairs[{index}], {identifier(name)})") for index, name in enumerate(columns)}
+    return rows.withColumn("_repairs", repairs).withColumns(cells).drop("_repairs")
 
 
 def list_repairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and garbled value, with its repair and the number of rows that hold it."""
     repaired = repaired_text(F.col("garbled"))
     return (
-        rows.unpivot([], list(columns), "column_name", "garbled")
+        keep_rows(rows, may_be_garbled(F.concat_ws("", *columns)))
+        .unpivot([], list(columns), "column_name", "garbled")
         .where(repaired.isNotNull())
         .groupBy("column_name", "garbled")
         .agg(repaired.alias("repaired"), F.count("*").alias("row_count"))

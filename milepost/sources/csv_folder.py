@@ -1,8 +1,8 @@
 """Load a folder of CSV files whose headers drift and some of which are damaged.
 
 `spark.read.csv` binds all files to one header by position and keeps the good rows of a broken file. Here a
-first pass judges each file and reads its header; rows then find their columns through a join with that
-verdict. The plan is the same for any number of files and layouts.
+first pass checks each file and reads its header; rows then find their columns through a join with what it
+found. The plan is the same for any number of files and layouts.
 """
 
 import logging
@@ -17,9 +17,10 @@ from milepost.functions.names import column_names
 from milepost.functions.quoting import identifier, literals
 from milepost.schemas import SOURCE_FILE
 from milepost.sources.dialects import ROAD_FILES, Dialect
-from milepost.sources.lines import is_csv_file, read_lines
+from milepost.sources.lines import Archive, Directory, is_csv_file, locate_folder
 from milepost.sources.records import (
     BLOCK,
+    blank_out_titles,
     line_texts,
     record_measures,
     stitch_records,
@@ -34,52 +35,61 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_ROWS = 400_000
 FILE_REPORT = ("file_name", "status", "rows_loaded", "size_bytes")
 
+_NEEDS_STITCHING = "multiline AND NOT open_quote"
+
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """A folder whose files have been judged.
+    """A folder whose files have been checked.
 
     `files` has one row per file: the `FILE_REPORT` columns, its raw `header` cells and the column `names`
     they give. `status` is `loaded`, `ignored` (no CSV file by its name), or the damage for which the whole
     file is skipped: `open_quote`, `no_header` or `extra_cells`.
+
+    `texts` holds every file's lines and, marked `multiline`, the stitched records of the files whose lines
+    are not their records. `blocks` lists the blocks that they fall in.
     """
 
     dialect: Dialect
     files: DataFrame
-    blocks: DataFrame
     texts: DataFrame
+    blocks: DataFrame
     csv_files: int
     loaded_files: int
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, dialect: Dialect = ROAD_FILES) -> "CsvFolder":
-        """Judge the files of a directory or archive. One without loadable files warns and has no rows."""
-        folder = cls.from_lines(read_lines(spark, location), dialect)
+        """Check the files of a directory or archive. One without loadable files warns and has no rows."""
+        folder = cls.scan(locate_folder(spark, location), dialect)
         log.info("%s: %d CSV files, %d skipped", location, folder.csv_files, folder.skipped_files)
         if not folder.loaded_files:
             log.warning("%s holds no loadable CSV file", location)
         return folder
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, dialect: Dialect = ROAD_FILES) -> "CsvFolder":
-        """Judge the files in a table of lines, as `read_lines` gives it."""
-        needs_stitching = F.expr("multiline AND NOT open_quote")
-        blocks, seen = checkpoint_measured(summarize_blocks(lines, dialect), count=F.count_if(needs_stitching))
+    def scan(
+        cls, source: Directory | Archive, dialect: Dialect = ROAD_FILES, only: DataFrame | None = None
+    ) -> "CsvFolder":
+        """Check all files of a source, or those in the `file_name` column of `only`."""
+        lines = blank_out_titles(source.lines(only), dialect)
+        blocks, seen = checkpoint_measured(
+            summarize_blocks(lines, dialect), to_stitch=F.expr(f"count_if({_NEEDS_STITCHING})")
+        )
         texts = line_texts(lines, dialect).selectExpr(*BLOCK, "position", "text", "false AS multiline")
-        parts = blocks.selectExpr("*", "NOT multiline AS measured")
-        if seen["count"]:
-            chosen = blocks.where(needs_stitching).select(*BLOCK, "carry_until", "carry_to")
-            chosen = chosen.hint("broadcast" if seen["count"] <= MAX_BROADCAST_ROWS else "shuffle_hash")
-            stitched = checkpoint(stitch_records(lines, chosen, dialect))
+        summaries = blocks.selectExpr("*", "NOT multiline AS of_records")
+        if seen["to_stitch"]:
+            stitched = _stitch(source, lines, blocks.where(_NEEDS_STITCHING), seen["to_stitch"], dialect)
             texts = texts.unionByName(stitched.selectExpr("*", "true AS multiline"))
             remeasured = with_cell_count(stitched, dialect).groupBy("file_name").agg(*record_measures())
-            parts = parts.unionByName(remeasured.selectExpr("*", "true AS measured"), True)
+            summaries = summaries.unionByName(
+                remeasured.selectExpr("*", "true AS of_records"), allowMissingColumns=True
+            )
         files, counts = checkpoint_measured(
-            _judge_files(parts, dialect),
+            _check_files(summaries, dialect),
             csv_files=F.expr("count_if(status != 'ignored')"),
             loaded_files=F.expr("count_if(status = 'loaded')"),
         )
-        return cls(dialect, files, blocks.select(BLOCK), texts, **counts)
+        return cls(dialect, files, texts, blocks.select(BLOCK), **counts)
 
     @property
     def skipped_files(self) -> int:
@@ -141,33 +151,43 @@ class CsvFolder:
         """Log each skipped file as a warning and each loaded one, with its row count, as information."""
         unlogged = ["ignored"] if log.isEnabledFor(logging.INFO) else ["ignored", "loaded"]
         files = self.files.where(f"status NOT IN ({literals(unlogged)})").selectExpr(*FILE_REPORT)
-        for file in files.toLocalIterator():
+        for file in files.toLocalIterator(prefetchPartitions=True):
             if file.status == "loaded":
                 log.info("loaded %s: %d rows", file.file_name, file.rows_loaded)
             else:
                 log.warning("skipped %s: %s", file.file_name, file.status)
 
 
-def _judge_files(parts: DataFrame, dialect: Dialect) -> DataFrame:
-    files = parts.groupBy("file_name").agg(
+def _stitch(
+    source: Directory | Archive, lines: DataFrame, blocks: DataFrame, block_count: int, dialect: Dialect
+) -> DataFrame:
+    """The records of the given blocks. If they are few, only their files are read again."""
+    moves = blocks.select(*BLOCK, "carry_until", "carry_to")
+    if block_count > MAX_BROADCAST_ROWS:
+        return checkpoint(stitch_records(lines, moves.hint("shuffle_hash"), dialect))
+    their_lines = blank_out_titles(source.lines(F.broadcast(blocks.select("file_name"))), dialect)
+    return checkpoint(stitch_records(their_lines, F.broadcast(moves), dialect))
+
+
+def _check_files(summaries: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add up the summaries of each file. Measures count only where they were taken `of_records`, not of lines."""
+    files = summaries.groupBy("file_name").agg(
         F.expr("sum(size_bytes) AS size_bytes"),
         F.expr("bool_or(multiline) AS multiline"),
         F.expr("bool_or(open_quote) AS open_quote"),
-        F.expr("sum(records) FILTER (WHERE measured) AS records"),
-        F.expr("max(most_cells) FILTER (WHERE measured) AS most_cells"),
-        F.expr("min(first_record) FILTER (WHERE measured) AS first_record"),
+        F.expr("sum(records) FILTER (WHERE of_records) AS records"),
+        F.expr("max(most_cells) FILTER (WHERE of_records) AS most_cells"),
+        F.expr("min(first_record) FILTER (WHERE of_records) AS first_record"),
     )
     if dialect.header:
         header, header_records = F.lit(list(dialect.header)), 0
     else:
         header, header_records = cells.split_cells("text", dialect.separator), 1
-    status = (
-        F.when(~is_csv_file(), "ignored")
-        .when(F.col("open_quote"), "open_quote")
-        .when(F.expr("header IS NULL"), "no_header")
-        .when(F.expr("most_cells > size(header)"), "extra_cells")
-        .otherwise("loaded")
-    )
+    damage = """CASE WHEN open_quote THEN 'open_quote'
+                     WHEN header IS NULL THEN 'no_header'
+                     WHEN most_cells > size(header) THEN 'extra_cells'
+                     ELSE 'loaded' END"""
+    status = F.when(is_csv_file(), F.expr(damage)).otherwise("ignored")
     return (
         files.selectExpr("*", "first_record.text")
         .withColumn("header", header)

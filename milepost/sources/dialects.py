@@ -30,11 +30,15 @@ SEPARATORS = (";", ",", "\t", "|", ":", "^", "~")
 
 @dataclass(frozen=True)
 class Dialect:
-    """Separator, character set and missing-value tokens. For files without a header, `header` gives one."""
+    """Separator, character set and missing-value tokens.
+
+    `title_lines` is the number of non-empty lines above the header. For files without one, `header` gives it.
+    """
 
     separator: str
     encoding: str
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    title_lines: int = 0
     header: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:

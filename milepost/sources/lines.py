@@ -1,7 +1,7 @@
 """Read a delivery folder as a table of physical lines.
 
-A folder's location is either a directory or, if it ends in `.parquet`, an archive of one: a table of
-`file_name`, `line_no` and `line_bytes`. Both give the same columns:
+A folder is either a directory or an archive of one: a Parquet table of `file_name`, `line_no` and `line_bytes`.
+Both give the same columns:
 
 - `file_name`: the path within the folder;
 - `position`: rises from line to line within a file;
@@ -11,6 +11,7 @@ A folder's location is either a directory or, if it ends in `.parquet`, an archi
 """
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,59 +19,66 @@ from pyspark.sql import functions as F
 from milepost.sources.directory import LineSource, ListingSource
 from milepost.sources.storage import qualified, size_in_bytes
 
-ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_bytes binary"
-BLOCK_LINES = 1 << 14
-BLOCK_BYTES = 1 << 22
-SPLIT_BYTES = 1 << 25
-_ARCHIVE_BYTES_WORTH_A_TASK = 1 << 18
-
-
-def read_lines(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
-    """The lines of a folder, or those of the files named in the `file_name` column of `only`."""
-    read = read_archive if str(location).rstrip("/").endswith(".parquet") else read_directory
-    return read(spark, str(location), only)
-
-
-def read_directory(
-    spark: SparkSession,
-    folder: str,
-    only: DataFrame | None = None,
-    *,
-    block_bytes: int = BLOCK_BYTES,
-    split_bytes: int = SPLIT_BYTES,
-) -> DataFrame:
-    """The lines of a directory's files. Tasks read byte ranges, so one huge file is read by many."""
-    spark.dataSource.register(LineSource)
-    reader = spark.read.format(LineSource.name()).option("split_bytes", split_bytes)
-    if only is not None:
-        reader = reader.option("names", json.dumps(only.toArrow()["file_name"].to_pylist()))
-    return reader.load(qualified(spark, folder)).withColumn("block", F.expr(f"position DIV {block_bytes}"))
-
-
-def read_archive(
-    spark: SparkSession, path: str, only: DataFrame | None = None, *, block_lines: int = BLOCK_LINES
-) -> DataFrame:
-    """The lines of an archived folder."""
-    lines = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-    if only is not None:
-        lines = lines.join(only, "file_name", "left_semi")
-    # Lines compress well and are costly to parse, so an archive too small to be split is dealt out instead.
-    tasks, cores = size_in_bytes(spark, path) // _ARCHIVE_BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism
-    if 1 < tasks < 8 * cores:
-        lines = lines.repartition(min(tasks, cores), "file_name", "line_no")
-    return lines.selectExpr(
-        "file_name",
-        "line_no AS position",
-        "line_bytes",
-        "CAST(length(line_bytes) AS BIGINT) AS size_bytes",
-        f"line_no DIV {block_lines} AS block",
-    )
-
-
-def watch_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that announces, at least once, the `file_name` of every file that lands in a directory."""
-    spark.dataSource.register(ListingSource)
-    return spark.readStream.format(ListingSource.name()).load(qualified(spark, folder))
+# Compressed lines take so long to parse that an archive of this size is worth more than one task...
+_SMALLEST_DEALT_BYTES = 1 << 19
+# ...while Spark gives every core a part of it only from about this size per core.
+_SPLIT_BYTES_PER_CORE = 1 << 21
+
+
+@dataclass(frozen=True)
+class Directory:
+    """A directory of files. Tasks read `split_bytes` each, so one huge file is read by many."""
+
+    spark: SparkSession
+    path: str
+    block_bytes: int = 1 << 22
+    split_bytes: int = 1 << 25
+
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        """The lines of all files, or of those in the `file_name` column of `only`; no other file is opened."""
+        self.spark.dataSource.register(LineSource)
+        reader = self.spark.read.format(LineSource.name()).option("split_bytes", self.split_bytes)
+        if only is not None:
+            reader = reader.option("names", json.dumps(only.toArrow()["file_name"].unique().to_pylist()))
+        lines = reader.load(qualified(self.spark, self.path))
+        return lines.selectExpr("*", f"position DIV {self.block_bytes} AS block")
+
+    def arrivals(self) -> DataFrame:
+        """A stream that announces, at least once, the `file_name` of every file that lands here."""
+        self.spark.dataSource.register(ListingSource)
+        return self.spark.readStream.format(ListingSource.name()).load(qualified(self.spark, self.path))
+
+
+@dataclass(frozen=True)
+class Archive:
+    """A folder kept as a Parquet table with one row per line, in any order."""
+
+    spark: SparkSession
+    path: str
+    block_lines: int = 1 << 14
+
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        """The lines of all files, or of those in the `file_name` column of `only`."""
+        stored = self.spark.read.schema("file_name string, line_no bigint, line_bytes binary").parquet(self.path)
+        lines = stored.selectExpr(
+            "file_name",
+            "line_no AS position",
+            "line_bytes",
+            "bigint(length(line_bytes)) AS size_bytes",
+            f"line_no DIV {self.block_lines} AS block",
+        )
+        if only is not None:
+            return lines.join(only, "file_name", "left_semi")
+        cores = self.spark.sparkContext.defaultParallelism
+        if _SMALLEST_DEALT_BYTES <= size_in_bytes(self.spark, self.path) < cores * _SPLIT_BYTES_PER_CORE:
+            return lines.repartition(cores, "file_name", "block")
+        return lines
+
+
+def locate_folder(spark: SparkSession, location: str) -> Directory | Archive:
+    """The folder at a location, which is an archive if it ends in `.parquet`."""
+    kind = Archive if str(location).rstrip("/").endswith(".parquet") else Directory
+    return kind(spark, str(location))
 
 
 def is_csv_file() -> Column:

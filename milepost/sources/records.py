@@ -5,12 +5,13 @@ by what it does to the quoting state, and a running total over those summaries t
 Only the files that do have a record of several lines are shuffled, block by block.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import cells
 from milepost.sources.dialects import Dialect
 from milepost.sources.lines import is_csv_file
+from milepost.sources.storage import stage
 
 BLOCK = ["file_name", "block"]
 
@@ -24,6 +25,21 @@ def line_texts(lines: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
+def blank_out_titles(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Empty the dialect's title lines at the top of each file. If there are any, it costs one more scan."""
+    if not dialect.title_lines:
+        return lines
+    numbered = (
+        line_texts(lines, dialect)
+        .where(cells.is_record("text"))
+        .selectExpr("file_name", "position", "row_number() OVER (PARTITION BY file_name ORDER BY position) AS title")
+    )
+    # Spark applies this limit in each task before it shuffles. Staged, the titles' size is known for the join.
+    titles = stage(numbered.where(f"title <= {dialect.title_lines}"))
+    marked = lines.join(titles, ["file_name", "position"], "left")
+    return marked.withColumn("line_bytes", F.expr("IF(title IS NULL, line_bytes, X'')")).drop("title")
+
+
 def with_cell_count(texts: DataFrame, dialect: Dialect) -> DataFrame:
     """Add `cell_count`, which is null for a line that leaves a quoted cell open."""
     return texts.withColumn("cell_count", cells.count_cells("text", dialect.separator))
@@ -84,27 +100,24 @@ def stitch_records(lines: DataFrame, blocks: DataFrame, dialect: Dialect) -> Dat
 
 def _trace_quotes(blocks: DataFrame) -> DataFrame:
     """Carry the quoting state through each file. The windows see one small row per block, never lines."""
-    in_order = Window.partitionBy("file_name").orderBy("block")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flips = F.expr("size(filter(openings, line -> last_reset IS NULL OR line >= last_reset))")
-    void_flips = F.max(F.expr("IF(last_reset IS NULL, 0, all_flips - flips)")).over(so_far)
-    if_record_begins = F.expr("IF(NOT starts_open OR first_close < last_line, block, NULL)")
+    in_order = "PARTITION BY file_name ORDER BY block"
+    before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    whole_file = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    flips_before_reset = f"max(IF(last_reset IS NULL, 0, all_flips - flips)) OVER ({in_order})"
     return (
-        blocks.withColumns({"flips": flips, "opens": F.expr("size(openings) > 0")})
-        .withColumn("all_flips", F.sum("flips").over(so_far))
-        .withColumn("ends_open", (F.col("all_flips") - void_flips) % 2 == 1)
-        .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
-        .select(
+        blocks.selectExpr("*", "size(filter(openings, line -> last_reset IS NULL OR line >= last_reset)) AS flips")
+        .selectExpr("*", f"sum(flips) OVER ({in_order}) AS all_flips")
+        .selectExpr("*", f"(all_flips - {flips_before_reset}) % 2 = 1 AS ends_open")
+        .selectExpr("*", f"lag(ends_open, 1, false) OVER ({in_order}) AS starts_open")
+        .selectExpr(
             *BLOCK,
             "size_bytes",
             "records",
             "most_cells",
             "first_record",
-            F.max("opens").over(whole_file).alias("multiline"),
-            F.last("ends_open").over(whole_file).alias("open_quote"),
-            F.expr("IF(starts_open, coalesce(first_close, last_line), NULL) AS carry_until"),
-            F.max(if_record_begins).over(before).alias("carry_to"),
+            f"max(size(openings) > 0) OVER ({whole_file}) AS multiline",
+            f"last(ends_open) OVER ({whole_file}) AS open_quote",
+            "IF(starts_open, coalesce(first_close, last_line), NULL) AS carry_until",
+            f"max(IF(NOT starts_open OR first_close < last_line, block, NULL)) OVER ({before}) AS carry_to",
         )
     )

@@ -15,6 +15,7 @@ from milepost.sources.batch_store import Batch, BatchStore
 from milepost.sources.storage import scratch_folder, stage
 from milepost.sources.tables import read_surveys, table_path
 from milepost.streaming.backfill import ARRIVAL, pace_for, table_as_stream
+from milepost.streaming.months import in_months, months_of, ordered_by_month
 from milepost.streaming.runner import CATCH_UP, Pace, flag_first_arrivals, start_stream
 
 ACCIDENT_TABLE = "accidents"
@@ -28,15 +29,16 @@ def start_enrichment(
     """Clean a stream of loaded accident rows and join it to a fixed table of loaded survey rows.
 
     Rows not seen before are appended, prepared, to the table `accidents` and, with their surveys, to
-    `enriched`. The surveys are prepared once, at the start.
+    `enriched`. The surveys are prepared once, at the start, and a batch reads only those of its own months.
     """
     require_columns(accidents.columns, ACCIDENTS.key, ACCIDENTS.name)
-    prepared_surveys = stage(prepare_feed(surveys, SURVEYS))
+    prepared_surveys = stage(ordered_by_month(prepare_feed(surveys, SURVEYS), SURVEYS.date))
     filled = drop_blank_rows(select_existing(accidents, ACCIDENTS.columns))
     unseen = flag_first_arrivals(filled, filled.columns).where("is_new").drop("is_new")
 
     def enrich(rows: DataFrame, batch: Batch) -> None:
-        sides = batch.append(ACCIDENT_TABLE, rows), prepared_surveys
+        fresh = batch.append(ACCIDENT_TABLE, rows)
+        sides = fresh, in_months(prepared_surveys, months_of(fresh, ACCIDENTS.date))
         batch.append(ENRICHED_TABLE, attach_surveys(*sides, find_hot_places(*sides)))
 
     return start_stream(standardize_keys(unseen, ACCIDENTS.date), store, enrich, "update", pace)

@@ -47,10 +47,13 @@ def start_matching(
             F.min("at").alias("first"), F.max("at").alias("last")
         )
         seen = Observation()
-        fresh = batch.append(SIGHTING_TABLE, condensed.observe(seen, F.expr("zeroifnull(min(first)) AS since")))
+        extent = ["zeroifnull(min(first)) AS since", "string(min(key_date)) AS low", "string(max(key_date)) AS high"]
+        fresh = batch.append(SIGHTING_TABLE, condensed.observe(seen, *map(F.expr, extent)))
+        same_days = F.col("key_date").between(*(F.lit(seen.get[end]).cast("date") for end in ("low", "high")))
         recent = store.appended(SIGHTING_TABLE, like=fresh).where(f"last >= {seen.get['since'] - patience_us}")
-        found = _pair_up(fresh, recent, patience_us)
-        batch.append(MATCH_TABLE, without_partner(found, store.appended(MATCH_TABLE, like=found.select(*MATCH))))
+        found = _pair_up(fresh, recent.where(same_days), patience_us)
+        reported = store.appended(MATCH_TABLE, like=found.select(*MATCH)).where(same_days)
+        batch.append(MATCH_TABLE, without_partner(found, reported))
 
     both = _sightings(accidents, ACCIDENTS, "id").unionByName(_sightings(surveys, SURVEYS, SOURCE_FILE))
     return start_stream(both, store, match, "append", pace)

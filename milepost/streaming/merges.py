@@ -5,8 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.dates import read_date
 from milepost.functions.text import fingerprint
 from milepost.operators.cleaning import drop_blank_rows
+from milepost.operators.columns import require_columns
 from milepost.operators.enrichment import attach_surveys, find_hot_places
 from milepost.operators.joins import without_partner
 from milepost.operators.keys import standardize_keys
@@ -18,6 +20,7 @@ from milepost.sources.sinks import output_folder
 from milepost.sources.storage import child
 from milepost.sources.tables import read_road_tables, read_surveys
 from milepost.streaming.backfill import ARRIVAL, yearly_batches
+from milepost.streaming.months import MONTH, in_months, months_of, ordered_by_month
 
 ENRICHED_TABLE = "enriched"
 SEGMENT_TABLE = "segments"
@@ -31,16 +34,20 @@ def merge_enrichment(store: BatchStore, batch_id: int, accidents: DataFrame, sur
     and earlier accident rows with the new surveys. The latter are marked `late`, and `read_enriched` leaves
     out the unmatched rows that they replace. A batch that has been applied is passed over.
     """
+    require_columns(accidents.columns, ACCIDENTS.key, ACCIDENTS.name)
+    require_columns(surveys.columns, SURVEYS.key, SURVEYS.name)
     if batch_id in store.applied:
         return
     with store.batch(batch_id) as batch:
-        new_accidents, new_surveys = concurrently(
+        (new_accidents, accident_months), (new_surveys, survey_months) = concurrently(
             store.spark,
             partial(_append_unseen, store, batch, accidents, ACCIDENTS),
             partial(_append_unseen, store, batch, surveys, SURVEYS),
         )
-        old_accidents = store.appended(ACCIDENTS.name, like=new_accidents)
-        all_surveys = store.appended(SURVEYS.name, like=new_surveys).unionByName(new_surveys)
+        old_accidents = in_months(store.appended(ACCIDENTS.name, like=new_accidents), survey_months)
+        old_surveys = in_months(store.appended(SURVEYS.name, like=new_surveys), accident_months)
+        new_accidents, new_surveys = new_accidents.drop(MONTH), new_surveys.drop(MONTH)
+        all_surveys = old_surveys.unionByName(new_surveys)
         hot_keys = find_hot_places(old_accidents.unionByName(new_accidents), all_surveys)
         fresh = attach_surveys(new_accidents, all_surveys, hot_keys).withColumn("late", F.lit(False))
         late = attach_surveys(old_accidents, new_surveys, hot_keys, how="inner").withColumn("late", F.lit(True))
@@ -97,14 +104,15 @@ def _arrival(feed: Feed) -> str:
     return f"{feed.name}_arrived_at"
 
 
-def _append_unseen(store: BatchStore, batch: Batch, rows: DataFrame, feed: Feed) -> DataFrame:
-    """Store the cleaned rows that no earlier batch had. Earlier rows are read only as their SHA-256."""
+def _append_unseen(store: BatchStore, batch: Batch, rows: DataFrame, feed: Feed) -> tuple[DataFrame, set[int]]:
+    """Store the cleaned rows that no earlier batch had; return them and the months that the delivery touches."""
+    months = months_of(rows.select(read_date(feed.date).alias("day")), "day")
     cleaned = (
         drop_blank_rows(rows, feed.columns)
         .groupBy(*feed.columns)
         .agg(F.min(ARRIVAL).alias(_arrival(feed)))
         .withColumn("fingerprint", fingerprint(feed.columns))
     )
-    stored = store.appended(feed.name, like=cleaned.select("fingerprint"))
+    stored = in_months(store.appended(feed.name, like=cleaned.selectExpr("fingerprint", f"0 AS {MONTH}")), months)
     unseen = standardize_keys(without_partner(cleaned, stored), feed.date)
-    return batch.append(feed.name, unseen).drop("fingerprint")
+    return batch.append(feed.name, ordered_by_month(unseen, feed.date)).drop("fingerprint"), months

@@ -1,0 +1,31 @@
+"""Let a batch read only the stored rows that it can meet: those of the months that its own rows are dated in.
+
+The date is part of the join key and of a row's text, so neither partners nor copies lie in any other month.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MONTH = "key_month"
+
+
+def ordered_by_month(rows: DataFrame, date: str) -> DataFrame:
+    """Add `key_month` and sort each partition by it, so that Parquet can skip the pages of other months."""
+    return rows.withColumn(MONTH, _month(date)).sortWithinPartitions(MONTH)
+
+
+def months_of(rows: DataFrame, date: str) -> set[int]:
+    """The months that occur in a date column. There are at most 120,000."""
+    return set(rows.agg(F.collect_set(_month(date))).first()[0])
+
+
+def in_months(stored: DataFrame, months: Collection[int]) -> DataFrame:
+    """The rows of the given months, from a table that was written `ordered_by_month`."""
+    return stored.where(f"{MONTH} IN ({', '.join(map(str, sorted(months))) or 'NULL'})").drop(MONTH)
+
+
+def _month(date: str) -> Column:
+    """The month as `yyyymm`; rows without a date share month 0, as they can match each other."""
+    return F.expr(f"coalesce(year({date}) * 100 + month({date}), 0)")

@@ -1,5 +1,6 @@
 """Run a stream into a `BatchStore` exactly once, and tell new rows from ones that came before."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so two must not start with each other's.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ def start_stream(
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", child(store.root, "_stream"))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with temporary_settings(store.spark, settings):
+    with _STARTING, temporary_settings(store.spark, settings):
         return writer.foreachBatch(apply).start()
 
 

@@ -11,9 +11,9 @@ from milepost.session import concurrently
 from milepost.sources.batch_store import Batch, BatchStore
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
 from milepost.sources.dialects import ROAD_FILES, Dialect
-from milepost.sources.lines import read_lines
+from milepost.sources.lines import locate_folder
 from milepost.sources.storage import checkpoint, scratch_folder
-from milepost.sources.tables import table_path
+from milepost.sources.tables import read_table, table_path
 from milepost.streaming.backfill import as_stream, pace_for
 from milepost.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -26,7 +26,7 @@ def start_survey_loader(
 ) -> StreamingQuery:
     """Load the files of `location` as the stream `arrivals` announces their `file_name`.
 
-    `watch_directory` gives such a stream, and so can a queue of storage notifications. Files must land
+    `Directory.arrivals` gives such a stream, and so can a queue of storage notifications. Files must land
     whole; one that is announced again is passed over. Prepared rows are appended to the table `surveys`,
     and every file is recorded in `files` with its status, so a damaged one never stops the stream.
     """
@@ -34,7 +34,7 @@ def start_survey_loader(
     def load(announced: DataFrame, batch: Batch) -> None:
         names = announced.select("file_name")
         unseen = checkpoint(names.join(store.appended(FILE_TABLE, like=names), "file_name", "left_anti"))
-        folder = CsvFolder.from_lines(read_lines(store.spark, location, only=unseen), dialect)
+        folder = CsvFolder.scan(locate_folder(store.spark, location), dialect, only=unseen)
         concurrently(
             store.spark,
             partial(batch.append, SURVEY_TABLE, prepare_feed(folder.rows(SURVEYS.columns), SURVEYS)),
@@ -49,6 +49,6 @@ def stream_survey_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared survey table after the delivered files have arrived in several batches."""
     location = table_path(data_dir, SURVEYS.archive)
     store = BatchStore(spark, scratch_folder(spark))
-    arrivals = as_stream(read_lines(spark, location).select("file_name").distinct())
+    arrivals = as_stream(read_table(spark, data_dir, SURVEYS.archive).select("file_name").distinct())
     start_survey_loader(arrivals, location, store, pace_for(spark, location)).awaitTermination()
     return store.appended(SURVEY_TABLE)

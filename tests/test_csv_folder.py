@@ -9,7 +9,7 @@ import pytest
 from milepost.sources import csv_folder
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
 from milepost.sources.dialects import CUSTOMER_FILES, UTF_8, Dialect
-from milepost.sources.lines import read_archive, read_directory
+from milepost.sources.lines import Archive, Directory
 from milepost.sources.sinks import write_csv
 from tests.awkward import archive, write_files
 from tests.comparing import assert_same_rows, frame, tuples
@@ -64,22 +64,22 @@ def assert_reads_like_the_slow_reader(folder: CsvFolder, files: dict[str, bytes]
 @pytest.mark.parametrize("block_lines", [1, 3, 1000])
 def test_archived_noise_reads_alike_at_any_block_size(spark, tmp_path, noise, block_lines):
     pq.write_table(archive(noise), tmp_path / "noise.parquet")
-    lines = read_archive(spark, str(tmp_path / "noise.parquet"), block_lines=block_lines)
-    assert_reads_like_the_slow_reader(CsvFolder.from_lines(lines), noise)
+    source = Archive(spark, str(tmp_path / "noise.parquet"), block_lines=block_lines)
+    assert_reads_like_the_slow_reader(CsvFolder.scan(source), noise)
 
 
 def test_noise_in_a_directory_reads_alike_without_any_broadcast(spark, tmp_path, noise, monkeypatch):
     monkeypatch.setattr(csv_folder, "MAX_BROADCAST_ROWS", 0)
-    lines = read_directory(spark, write_files(tmp_path, noise), block_bytes=7, split_bytes=1 << 28)
-    assert_reads_like_the_slow_reader(CsvFolder.from_lines(lines), noise)
+    source = Directory(spark, write_files(tmp_path, noise), block_bytes=7, split_bytes=1 << 28)
+    assert_reads_like_the_slow_reader(CsvFolder.scan(source), noise)
 
 
 def test_one_file_is_read_by_many_tasks_even_through_a_very_long_cell(spark, tmp_path):
     long_cell = b'"' + b'ab""' * 50_000 + b"\n" + b";\r\n" * 30_000 + b'"'
     files = {"big.csv": b"a;b\n" + b'1;"x\ny"\n' * 5000 + b"2;" + long_cell + b"\n3;z"}
-    lines = read_directory(spark, write_files(tmp_path, files), block_bytes=10_000, split_bytes=30_000)
-    assert lines.rdd.getNumPartitions() > 8
-    assert_reads_like_the_slow_reader(CsvFolder.from_lines(lines), files)
+    source = Directory(spark, write_files(tmp_path, files), block_bytes=10_000, split_bytes=30_000)
+    assert source.lines().rdd.getNumPartitions() > 8
+    assert_reads_like_the_slow_reader(CsvFolder.scan(source), files)
 
 
 def test_files_align_by_name_and_only_visible_csv_files_count(spark, tmp_path):
@@ -118,6 +118,13 @@ def test_files_without_a_header_take_the_dialects_and_bad_bytes_are_replaced(spa
     assert_same_rows(tuples(folder.rows(["n", "text"])), [("1", "x,\ufffd"), ("2", None)])
 
 
+def test_title_lines_above_the_header_can_be_skipped(spark, tmp_path):
+    files = {"a.csv": b'\n"Field sheet,,,,\n \nJune\nn,text\n1,"x\ny"\n', "short.csv": b"Field sheet\n"}
+    folder = CsvFolder.open(spark, write_files(tmp_path, files), replace(CUSTOMER_FILES, title_lines=2))
+    assert tuples(folder.rows(["n", "text"])) == [("1", "x\ny")]
+    assert ("short.csv", "no_header", 0, 12) in tuples(folder.files.select(*FILE_REPORT))
+
+
 def test_published_csv_gives_back_any_text_to_both_readers(spark, tmp_path):
     chance = random.Random(5)
     pieces = ['"', ";", "\\", "\n", "\r", "\r\n", " ", "\t", "é", "\0", "\ufeff", "#", "\u2028", "😀", "NA", "null"]

@@ -146,7 +146,9 @@ def test_held_out_scores_are_as_good_as_a_plain_logistic_regression(spark, large
     ours, plain = scores[known.index[held_out]], design[held_out] @ weights
     assert area_under_roc(ours, positive[held_out]) >= area_under_roc(plain, positive[held_out]) - 0.01
     assert abs(ours.mean() - positive[held_out].mean()) <= 0.05
-    assert f"rows={held_out.sum()}" in caplog.text and "area_under_roc=0." in caplog.text
+    reported = caplog.records[-1].args[1]
+    assert reported.rows == held_out.sum()
+    assert reported.area_under_roc == pytest.approx(area_under_roc(ours, positive[held_out]), abs=0.001)
 
 
 def test_held_out_labels_change_no_score_and_equal_customers_score_alike(spark, awkward_data):

@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its SQL, on given, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from milepost.catalog import named_queries
@@ -19,6 +21,7 @@ from milepost.plans.roads import (
     publishing_sql,
     quality_sql,
 )
+from milepost.session import concurrently
 from milepost.streaming import results_sql
 from tests.comparing import assert_matches_sql
 from tests.plans import assert_plan_scales
@@ -121,10 +124,11 @@ def test_no_query_goes_unchecked():
     assert set(named_queries()) == set(EXPECTED) | CHECKED_ELSEWHERE
 
 
-@pytest.mark.parametrize("data", ["given_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_agrees_with_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = named_queries()[name](spark, data_dir)
-    assert_matches_sql(result, EXPECTED[name], data_dir)
-    assert_plan_scales(result)
+def test_query_agrees_with_its_sql(spark, name, given_data, awkward_data, empty_data):
+    def check(data_dir: str) -> None:
+        result = named_queries()[name](spark, data_dir)
+        assert_matches_sql(result, EXPECTED[name], data_dir)
+        assert_plan_scales(result)
+
+    concurrently(spark, *(partial(check, data_dir) for data_dir in (given_data, awkward_data, empty_data)))

@@ -10,7 +10,7 @@ from milepost.plans.roads import matching_sql
 from milepost.schemas import ACCIDENTS, SURVEYS
 from milepost.sources import batch_store
 from milepost.sources.batch_store import BatchStore
-from milepost.sources.lines import watch_directory
+from milepost.sources.lines import Directory
 from milepost.sources.storage import create_marker
 from milepost.sources.tables import read_road_tables, read_surveys, read_table, table_path
 from milepost.streaming import accidents, customers, matches, merges, results_sql, survey_folder
@@ -67,10 +67,16 @@ def test_the_net_promoter_scores_resume(spark, awkward_data, tmp_path):
     assert_matches_sql(store.current(customers.SCORE_TABLE), results_sql.NET_PROMOTER_SCORES, awkward_data)
 
 
+def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_data, tmp_path):
+    read_table(spark, awkward_data, "accidents").repartition(7).write.parquet(table_path(str(tmp_path), "accidents"))
+    counts = accidents.stream_daily_accident_counts(spark, str(tmp_path))
+    assert_matches_sql(counts, results_sql.DAILY_COUNTS, awkward_data)
+
+
 def test_a_watched_directory_gives_each_file_once(spark, tmp_path):
     def catch_up(files: dict[str, bytes]) -> BatchStore:
         folder, store = write_files(tmp_path / "inbox", files), BatchStore(spark, tmp_path / "store")
-        survey_folder.start_survey_loader(watch_directory(spark, folder), folder, store).awaitTermination()
+        survey_folder.start_survey_loader(Directory(spark, folder).arrivals(), folder, store).awaitTermination()
         return store
 
     catch_up({"m.csv": b"uf;icm\nSP;1\nSP;1\n;\n", "cut.csv": b'uf\n"S'})
