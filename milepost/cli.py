@@ -97,7 +97,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _road_dialect(options: argparse.Namespace) -> Dialect:
-    return replace(ROAD_FILES, encoding=options.encoding, title_lines=options.title_lines)
+    formats = tuple(options.date_format)
+    return replace(ROAD_FILES, encoding=options.encoding, title_lines=options.title_lines, date_formats=formats)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         if reads_road_files:
             added.add_argument("--encoding", choices=[LATIN_1, UTF_8], default=LATIN_1, help="of the road files")
             added.add_argument("--title-lines", type=int, default=0, help="above each road file's header")
+            added.add_argument("--date-format", action="append", default=[], help="a further one, such as d.M.yy")
         return added
 
     enrich = command(_enrich, "accident_folder", "survey_folder", "output")

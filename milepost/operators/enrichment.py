@@ -18,10 +18,12 @@ def clean_feed(rows: DataFrame, feed: Feed, counts: Observation | None = None) -
     return clean_rows(select_existing(rows, feed.columns), counts)
 
 
-def prepare_feed(rows: DataFrame, feed: Feed, counts: Observation | None = None) -> DataFrame:
+def prepare_feed(
+    rows: DataFrame, feed: Feed, counts: Observation | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """`clean_feed` with typed keys. Rows that differed only in a key's spelling both stay."""
     require_columns(rows.columns, feed.key, feed.name)
-    return standardize_keys(clean_feed(rows, feed, counts), feed.date)
+    return standardize_keys(clean_feed(rows, feed, counts), feed.date, date_formats=date_formats)
 
 
 def cleaned_cells(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:

@@ -18,6 +18,7 @@ from milepost.schemas import ACCIDENTS, FEEDS, PLACE, SOURCE_FILE, SURVEYS, Feed
 from milepost.session import concurrently
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
 from milepost.sources.dialects import ROAD_FILES, Dialect
+from milepost.sources.storage import checkpoint_measured
 from milepost.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -38,9 +39,12 @@ def open_deliveries(spark: SparkSession, data_dir: str) -> dict[Feed, CsvFolder]
 
 def for_each_folder(folders: Mapping[Feed, CsvFolder], report: Callable[[CsvFolder, Feed], DataFrame]) -> DataFrame:
     """One report over several folders, told apart by a first column `folder`."""
-    return union_by_name(
-        report(folder, feed).selectExpr(f"{literal(feed.name)} AS folder", "*") for feed, folder in folders.items()
-    )
+
+    def labelled(feed: Feed) -> DataFrame:
+        return report(folders[feed], feed).selectExpr(f"{literal(feed.name)} AS folder", "*")
+
+    spark = next(iter(folders.values())).files.sparkSession
+    return union_by_name(concurrently(spark, *(partial(labelled, feed) for feed in folders)))
 
 
 def warn_of_missing_columns(folder: CsvFolder, feed: Feed) -> list[str]:
@@ -132,7 +136,13 @@ def infer_file_types(folder: CsvFolder, feed: Feed) -> DataFrame:
 def preview_keys(folder: CsvFolder, feed: Feed, count: int = 5) -> DataFrame:
     """The typed join keys of the first records that are not blank, in order of file name and position."""
     rows = drop_blank_rows(folder.rows([*feed.content, SOURCE_FILE], position="position"), feed.columns)
-    first = first_rows(rows.select(SOURCE_FILE, "position", *feed.key), count, [SOURCE_FILE, "position"], "row_no")
+    keys = rows.select(SOURCE_FILE, "position", *feed.key)
+    take = partial(first_rows, count=count, order=[SOURCE_FILE, "position"], number="row_no")
+    # The first file nearly always holds enough rows, and then no other is parsed.
+    first_file = folder.loaded.where("rows_loaded > 0").agg(F.min("file_name")).first()[0]
+    first, seen = checkpoint_measured(take(keys.where(F.col(SOURCE_FILE) == first_file)), rows=F.count("*"))
+    if seen["rows"] < count:
+        first = take(keys)
     return first.select("row_no", SOURCE_FILE, *read_join_key(feed)).select("row_no", SOURCE_FILE, "key_date", *PLACE)
 
 

@@ -166,7 +166,7 @@ def _prepare(
     if folder.loaded_files:
         require_columns(set(feed.columns) - set(missing), required, feed.name)
     counts = Observation()
-    rows = write(prepare_feed(folder.rows(feed.columns), feed, counts))
+    rows = write(prepare_feed(folder.rows(feed.columns), feed, counts, dialect.date_formats))
     log.info(
         "%(side)s: %(rows_in)d rows read, %(blank_rows)d blank and %(repeated_rows)d repeated rows removed",
         {"side": feed.name, **counts.get},

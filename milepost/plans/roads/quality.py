@@ -16,7 +16,7 @@ from milepost.operators.columns import name_rows, union_by_name
 from milepost.operators.enrichment import clean_feed
 from milepost.operators.keys import read_join_key
 from milepost.plans.roads.cleaning import for_each_table
-from milepost.schemas import ACCIDENTS, SOURCE_FILE, SURVEYS, Feed
+from milepost.schemas import ACCIDENTS, ARRIVAL, SOURCE_FILE, SURVEYS, Feed
 from milepost.sources.sinks import output_folder, write_table
 from milepost.sources.tables import read_accidents, read_surveys
 
@@ -84,14 +84,14 @@ def find_cross_file_copies(rows: DataFrame, feed: Feed) -> DataFrame:
     per_file = (
         drop_blank_rows(rows, feed.columns)
         .groupBy(*feed.content, SOURCE_FILE)
-        .agg(F.count("*").alias("rows"), F.min("received_at").alias("received_at"))
+        .agg(F.count("*").alias("rows"), F.min(ARRIVAL).alias(ARRIVAL))
     )
     return (
         per_file.groupBy(*feed.content)
         .agg(
             F.expr("count(*) AS file_count"),
             F.expr("sum(rows) AS row_count"),
-            F.expr(f"min(struct(received_at, {SOURCE_FILE})).{SOURCE_FILE} AS first_file"),
+            F.expr(f"min(struct({ARRIVAL}, {SOURCE_FILE})).{SOURCE_FILE} AS first_file"),
         )
         .where("file_count > 1")
     )

@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording each expression's call site takes much of the time that building a plan over a wide table needs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Nearly every row that cleaning groups is distinct, so a first-level hash map only hashes it twice.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Streams run the same few hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -161,12 +161,12 @@ class CsvFolder:
 def _stitch(
     source: Directory | Archive, lines: DataFrame, blocks: DataFrame, block_count: int, dialect: Dialect
 ) -> DataFrame:
-    """The records of the given blocks. If they are few, only their files are read again."""
-    moves = blocks.select(*BLOCK, "carry_until", "carry_to")
-    if block_count > MAX_BROADCAST_ROWS:
-        return checkpoint(stitch_records(lines, moves.hint("shuffle_hash"), dialect))
-    their_lines = blank_out_titles(source.lines(F.broadcast(blocks.select("file_name"))), dialect)
-    return checkpoint(stitch_records(their_lines, F.broadcast(moves), dialect))
+    """The records of the given blocks. Of a directory, only their files are opened again."""
+    if isinstance(source, Directory):
+        lines = blank_out_titles(source.lines(only=blocks.select("file_name").distinct()), dialect)
+    strategy = "broadcast" if block_count <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    moves = blocks.select(*BLOCK, "carry_until", "carry_to").hint(strategy)
+    return checkpoint(stitch_records(lines, moves, dialect))
 
 
 def _check_files(summaries: DataFrame, dialect: Dialect) -> DataFrame:

@@ -33,6 +33,7 @@ class Dialect:
     """Separator, character set and missing-value tokens.
 
     `title_lines` is the number of non-empty lines above the header. For files without one, `header` gives it.
+    `date_formats` are Spark datetime formats to try on dates in neither of the two usual layouts.
     """
 
     separator: str
@@ -40,6 +41,7 @@ class Dialect:
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     title_lines: int = 0
     header: tuple[str, ...] = ()
+    date_formats: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.separator not in SEPARATORS:

@@ -12,16 +12,17 @@ Both give the same columns:
 
 import json
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 from milepost.sources.directory import LineSource, ListingSource
 from milepost.sources.storage import qualified, size_in_bytes
 
-# Compressed lines take so long to parse that an archive of this size is worth more than one task...
+# An archive between these sizes is worth parsing on all cores but too small for Spark to split, so it is dealt out.
 _SMALLEST_DEALT_BYTES = 1 << 19
-# ...while Spark gives every core a part of it only from about this size per core.
 _SPLIT_BYTES_PER_CORE = 1 << 21
 
 
@@ -36,17 +37,16 @@ class Directory:
 
     def lines(self, only: DataFrame | None = None) -> DataFrame:
         """The lines of all files, or of those in the `file_name` column of `only`; no other file is opened."""
-        self.spark.dataSource.register(LineSource)
-        reader = self.spark.read.format(LineSource.name()).option("split_bytes", self.split_bytes)
+        reader = self.spark.read.format(_registered(self.spark, LineSource)).option("split_bytes", self.split_bytes)
         if only is not None:
-            reader = reader.option("names", json.dumps(only.toArrow()["file_name"].unique().to_pylist()))
+            reader = reader.option("names", json.dumps(only.toArrow()["file_name"].to_pylist()))
         lines = reader.load(qualified(self.spark, self.path))
         return lines.selectExpr("*", f"position DIV {self.block_bytes} AS block")
 
     def arrivals(self) -> DataFrame:
         """A stream that announces, at least once, the `file_name` of every file that lands here."""
-        self.spark.dataSource.register(ListingSource)
-        return self.spark.readStream.format(ListingSource.name()).load(qualified(self.spark, self.path))
+        reader = self.spark.readStream.format(_registered(self.spark, ListingSource))
+        return reader.load(qualified(self.spark, self.path))
 
 
 @dataclass(frozen=True)
@@ -84,3 +84,9 @@ def locate_folder(spark: SparkSession, location: str) -> Directory | Archive:
 def is_csv_file() -> Column:
     """Whether `file_name` is an input: a visible `.csv` file outside any subfolder."""
     return F.expr("file_name LIKE '%.csv' AND file_name NOT LIKE '%/%' AND file_name NOT LIKE '.%'")
+
+
+@cache
+def _registered(spark: SparkSession, source: type[DataSource]) -> str:
+    spark.dataSource.register(source)
+    return source.name()

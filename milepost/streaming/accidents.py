@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.dates import read_date
-from milepost.operators.cleaning import drop_blank_rows, keep_complete
-from milepost.operators.columns import require_columns, select_existing
+from milepost.operators.cleaning import keep_complete
+from milepost.operators.columns import require_columns
 from milepost.operators.enrichment import attach_surveys, find_hot_places, prepare_feed
-from milepost.operators.keys import standardize_keys
 from milepost.plans.roads.accidents import is_flagged
-from milepost.schemas import ACCIDENTS, SURVEYS
+from milepost.schemas import ACCIDENTS, ARRIVAL, SURVEYS
 from milepost.sources.batch_store import Batch, BatchStore
 from milepost.sources.storage import scratch_folder, stage
 from milepost.sources.tables import read_surveys, table_path
-from milepost.streaming.backfill import ARRIVAL, pace_for, table_as_stream
-from milepost.streaming.months import in_months, months_of, ordered_by_month
+from milepost.streaming.backfill import pace_for, table_as_stream
+from milepost.streaming.history import append_unseen, in_months, ordered_by_month
 from milepost.streaming.runner import CATCH_UP, Pace, flag_first_arrivals, start_stream
 
-ACCIDENT_TABLE = "accidents"
 ENRICHED_TABLE = "enriched"
 DAILY_TABLE = "daily_counts"
 
@@ -29,19 +27,18 @@ def start_enrichment(
     """Clean a stream of loaded accident rows and join it to a fixed table of loaded survey rows.
 
     Rows not seen before are appended, prepared, to the table `accidents` and, with their surveys, to
-    `enriched`. The surveys are prepared once, at the start, and a batch reads only those of its own months.
+    `enriched`. The first table is also what tells copies however late they come, so the stream itself keeps
+    no state. The surveys are prepared once, at the start.
     """
     require_columns(accidents.columns, ACCIDENTS.key, ACCIDENTS.name)
-    prepared_surveys = stage(ordered_by_month(prepare_feed(surveys, SURVEYS), SURVEYS.date))
-    filled = drop_blank_rows(select_existing(accidents, ACCIDENTS.columns))
-    unseen = flag_first_arrivals(filled, filled.columns).where("is_new").drop("is_new")
+    prepared_surveys = stage(ordered_by_month(prepare_feed(surveys, SURVEYS), SURVEYS))
 
     def enrich(rows: DataFrame, batch: Batch) -> None:
-        fresh = batch.append(ACCIDENT_TABLE, rows)
-        sides = fresh, in_months(prepared_surveys, months_of(fresh, ACCIDENTS.date))
+        fresh, months = append_unseen(store, batch, rows, ACCIDENTS)
+        sides = fresh.drop(ARRIVAL), in_months(prepared_surveys, months)
         batch.append(ENRICHED_TABLE, attach_surveys(*sides, find_hot_places(*sides)))
 
-    return start_stream(standardize_keys(unseen, ACCIDENTS.date), store, enrich, "update", pace)
+    return start_stream(accidents, store, enrich, "append", pace)
 
 
 def start_daily_counts(accidents: DataFrame, store: BatchStore, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -76,9 +73,8 @@ def start_daily_counts(accidents: DataFrame, store: BatchStore, pace: Pace = CAT
 def stream_accident_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the streaming enrichment emits for the stored accident rows."""
     store = BatchStore(spark, scratch_folder(spark))
-    table = table_path(data_dir, ACCIDENTS.table)
-    accidents = table_as_stream(spark, table, ACCIDENTS.columns)
-    start_enrichment(accidents, read_surveys(spark, data_dir), store, pace_for(spark, table)).awaitTermination()
+    accidents = table_as_stream(spark, table_path(data_dir, ACCIDENTS.table), [*ACCIDENTS.columns, ARRIVAL])
+    start_enrichment(accidents, read_surveys(spark, data_dir), store).awaitTermination()
     return store.appended(ENRICHED_TABLE)
 
 

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.dates import utc_year
 from milepost.operators.columns import select_existing, union_by_name
+from milepost.schemas import ARRIVAL
 from milepost.session import concurrently
 from milepost.sources.storage import child, scratch_folder, size_in_bytes
 from milepost.streaming.runner import Pace
 
 BATCHES = 3
-ARRIVAL = "received_at"
 _ROWS_WORTH_A_FILE = 10_000
 _STORED_BYTES_PER_STATE_PARTITION = 64 << 20
 

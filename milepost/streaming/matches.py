@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from milepost.operators.cleaning import keep_complete
 from milepost.operators.joins import find_hot_keys, salted_join, without_partner
 from milepost.operators.keys import read_join_key
-from milepost.schemas import ACCIDENTS, JOIN_KEY, PLACE, SOURCE_FILE, SURVEYS, Feed
+from milepost.schemas import ACCIDENTS, ARRIVAL, JOIN_KEY, PLACE, SOURCE_FILE, SURVEYS, Feed
 from milepost.sources.batch_store import Batch, BatchStore
 from milepost.sources.storage import scratch_folder
-from milepost.sources.tables import read_road_tables, table_path
-from milepost.streaming.backfill import ARRIVAL, pace_for, replay_in_arrival_order
+from milepost.sources.tables import read_road_tables
+from milepost.streaming.backfill import replay_in_arrival_order
 from milepost.streaming.runner import CATCH_UP, Pace, start_stream
 
 SIGHTING_TABLE = "sightings"
@@ -63,10 +63,9 @@ def stream_accident_survey_matches(spark: SparkSession, data_dir: str) -> DataFr
     """All matches that are reported when both stored tables are streamed in order of arrival."""
     accidents, surveys = read_road_tables(spark, data_dir)
     store = BatchStore(spark, scratch_folder(spark))
-    pace = pace_for(spark, table_path(data_dir, ACCIDENTS.table))
     replay_in_arrival_order(
         [accidents.select("id", *ACCIDENTS.key, ARRIVAL), surveys.select(SOURCE_FILE, *SURVEYS.key, ARRIVAL)],
-        lambda *streams: start_matching(*streams, store, pace),
+        lambda *streams: start_matching(*streams, store),
     )
     return store.appended(MATCH_TABLE)
 

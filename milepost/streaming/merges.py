@@ -5,22 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.dates import read_date
-from milepost.functions.text import fingerprint
-from milepost.operators.cleaning import drop_blank_rows
 from milepost.operators.columns import require_columns
 from milepost.operators.enrichment import attach_surveys, find_hot_places
 from milepost.operators.joins import without_partner
-from milepost.operators.keys import standardize_keys
 from milepost.plans.roads.proximity import segment_readings
-from milepost.schemas import ACCIDENTS, SURVEYS, Feed
+from milepost.schemas import ACCIDENTS, ARRIVAL, SURVEY_SUFFIX, SURVEYS
 from milepost.session import concurrently
-from milepost.sources.batch_store import Batch, BatchStore
+from milepost.sources.batch_store import BatchStore
 from milepost.sources.sinks import output_folder
-from milepost.sources.storage import child
+from milepost.sources.storage import child, stage
 from milepost.sources.tables import read_road_tables, read_surveys
-from milepost.streaming.backfill import ARRIVAL, yearly_batches
-from milepost.streaming.months import MONTH, in_months, months_of, ordered_by_month
+from milepost.streaming.backfill import yearly_batches
+from milepost.streaming.history import append_unseen, earlier_rows
 
 ENRICHED_TABLE = "enriched"
 SEGMENT_TABLE = "segments"
@@ -41,13 +37,11 @@ def merge_enrichment(store: BatchStore, batch_id: int, accidents: DataFrame, sur
     with store.batch(batch_id) as batch:
         (new_accidents, accident_months), (new_surveys, survey_months) = concurrently(
             store.spark,
-            partial(_append_unseen, store, batch, accidents, ACCIDENTS),
-            partial(_append_unseen, store, batch, surveys, SURVEYS),
+            partial(append_unseen, store, batch, accidents, ACCIDENTS),
+            partial(append_unseen, store, batch, surveys, SURVEYS),
         )
-        old_accidents = in_months(store.appended(ACCIDENTS.name, like=new_accidents), survey_months)
-        old_surveys = in_months(store.appended(SURVEYS.name, like=new_surveys), accident_months)
-        new_accidents, new_surveys = new_accidents.drop(MONTH), new_surveys.drop(MONTH)
-        all_surveys = old_surveys.unionByName(new_surveys)
+        old_accidents = earlier_rows(store, ACCIDENTS, survey_months, like=new_accidents)
+        all_surveys = earlier_rows(store, SURVEYS, accident_months, like=new_surveys).unionByName(new_surveys)
         hot_keys = find_hot_places(old_accidents.unionByName(new_accidents), all_surveys)
         fresh = attach_surveys(new_accidents, all_surveys, hot_keys).withColumn("late", F.lit(False))
         late = attach_surveys(old_accidents, new_surveys, hot_keys, how="inner").withColumn("late", F.lit(True))
@@ -56,14 +50,14 @@ def merge_enrichment(store: BatchStore, batch_id: int, accidents: DataFrame, sur
 
 def read_enriched(store: BatchStore) -> DataFrame:
     """The enriched table as of the last applied batch. `updated_at` is when a row's later side arrived."""
-    rows = store.appended(ENRICHED_TABLE)
-    accident_arrival, survey_arrival = _arrival(ACCIDENTS), _arrival(SURVEYS)
-    replaced = rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct()
-    flagged = rows.withColumn("unmatched", F.isnull(survey_arrival))
+    survey_arrival = ARRIVAL + SURVEY_SUFFIX
+    rows = store.appended(ENRICHED_TABLE).withColumn("unmatched", F.isnull(survey_arrival))
+    # Staged, the keys' true size is known, so that the table is shuffled only if they are too many to broadcast.
+    replaced = stage(rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct())
     return (
-        without_partner(flagged, replaced)
-        .withColumn("updated_at", F.greatest(accident_arrival, survey_arrival))
-        .drop(accident_arrival, survey_arrival, "late", "unmatched")
+        without_partner(rows, replaced)
+        .withColumn("updated_at", F.greatest(ARRIVAL, survey_arrival))
+        .drop(ARRIVAL, survey_arrival, "late", "unmatched")
     )
 
 
@@ -98,21 +92,3 @@ def segment_condition_upsert(spark: SparkSession, data_dir: str, output: str | N
     for year, (surveys,) in yearly_batches(read_surveys(spark, data_dir)).items():
         upsert_segment_conditions(store, year, surveys)
     return store.current(SEGMENT_TABLE)
-
-
-def _arrival(feed: Feed) -> str:
-    return f"{feed.name}_arrived_at"
-
-
-def _append_unseen(store: BatchStore, batch: Batch, rows: DataFrame, feed: Feed) -> tuple[DataFrame, set[int]]:
-    """Store the cleaned rows that no earlier batch had; return them and the months that the delivery touches."""
-    months = months_of(rows.select(read_date(feed.date).alias("day")), "day")
-    cleaned = (
-        drop_blank_rows(rows, feed.columns)
-        .groupBy(*feed.columns)
-        .agg(F.min(ARRIVAL).alias(_arrival(feed)))
-        .withColumn("fingerprint", fingerprint(feed.columns))
-    )
-    stored = in_months(store.appended(feed.name, like=cleaned.selectExpr("fingerprint", f"0 AS {MONTH}")), months)
-    unseen = standardize_keys(without_partner(cleaned, stored), feed.date)
-    return batch.append(feed.name, ordered_by_month(unseen, feed.date)).drop("fingerprint"), months

@@ -14,7 +14,7 @@ from milepost.sources.dialects import ROAD_FILES, Dialect
 from milepost.sources.lines import locate_folder
 from milepost.sources.storage import checkpoint, scratch_folder
 from milepost.sources.tables import read_table, table_path
-from milepost.streaming.backfill import as_stream, pace_for
+from milepost.streaming.backfill import as_stream
 from milepost.streaming.runner import CATCH_UP, Pace, start_stream
 
 SURVEY_TABLE = "surveys"
@@ -35,9 +35,10 @@ def start_survey_loader(
         names = announced.select("file_name")
         unseen = checkpoint(names.join(store.appended(FILE_TABLE, like=names), "file_name", "left_anti"))
         folder = CsvFolder.scan(locate_folder(store.spark, location), dialect, only=unseen)
+        prepared = prepare_feed(folder.rows(SURVEYS.columns), SURVEYS, date_formats=dialect.date_formats)
         concurrently(
             store.spark,
-            partial(batch.append, SURVEY_TABLE, prepare_feed(folder.rows(SURVEYS.columns), SURVEYS)),
+            partial(batch.append, SURVEY_TABLE, prepared),
             partial(batch.append, FILE_TABLE, folder.files.select(*FILE_REPORT)),
             folder.log_files,
         )
@@ -50,5 +51,5 @@ def stream_survey_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     location = table_path(data_dir, SURVEYS.archive)
     store = BatchStore(spark, scratch_folder(spark))
     arrivals = as_stream(read_table(spark, data_dir, SURVEYS.archive).select("file_name").distinct())
-    start_survey_loader(arrivals, location, store, pace_for(spark, location)).awaitTermination()
+    start_survey_loader(arrivals, location, store).awaitTermination()
     return store.appended(SURVEY_TABLE)

@@ -6,6 +6,8 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from milepost.plans.roads.deliveries import preview_keys
+from milepost.schemas import SURVEYS
 from milepost.sources import csv_folder
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
 from milepost.sources.dialects import CUSTOMER_FILES, UTF_8, Dialect
@@ -125,6 +127,12 @@ def test_title_lines_above_the_header_can_be_skipped(spark, tmp_path):
     assert ("short.csv", "no_header", 0, 12) in tuples(folder.files.select(*FILE_REPORT))
 
 
+def test_a_preview_goes_on_to_later_files_when_the_first_has_too_few_rows(spark, tmp_path):
+    files = {"b.csv": b"latitude\n2\n3\n3\nx\n6\n", "a.csv": b"latitude;uf\n;\n1;\n", "A.csv": b"latitude\n"}
+    preview = preview_keys(CsvFolder.open(spark, write_files(tmp_path, files)), SURVEYS)
+    assert sorted(tuples(preview.select("row_no", "latitude"))) == list(enumerate([1.0, 2.0, 3.0, 3.0, None], 1))
+
+
 def test_published_csv_gives_back_any_text_to_both_readers(spark, tmp_path):
     chance = random.Random(5)
     pieces = ['"', ";", "\\", "\n", "\r", "\r\n", " ", "\t", "é", "\0", "\ufeff", "#", "\u2028", "😀", "NA", "null"]

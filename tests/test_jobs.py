@@ -99,6 +99,14 @@ def test_loaded_files_without_a_key_column_stop_the_job_before_it_writes(spark,
     assert not (tmp_path / "out").exists()
 
 
+def test_a_delivery_in_another_form_needs_only_options(spark, tmp_path):
+    sheet = "Field sheet\ndata;latitude;longitude;observacao\n3.6.22 08:15;-23.55052;-46.6;já\n".encode()
+    options = ["--encoding", "UTF-8", "--title-lines", "1", "--date-format", "d.M.yy HH:mm"]
+    main(["prepare", write_files(tmp_path / "sheets", {"a.csv": sheet}), str(tmp_path), "--kind", "surveys", *options])
+    prepared = spark.read.parquet(str(tmp_path / "prepared_surveys"))
+    assert tuples(prepared.selectExpr("string(data)", "observacao")) == [("2022-06-03", "já")]
+
+
 def test_without_surveys_every_accident_is_unmatched(spark, folders, tmp_path):
     run = run_enrichment(spark, folders[0], write_files(tmp_path / "none", {}), str(tmp_path / "out"))
     assert (run.joined_rows, run.matched_rows, run.match_rate_pct) == (2, 0, 0.0)
@@ -123,11 +131,10 @@ def test_the_customer_job_publishes_all_its_tables_and_counts_rejected_values(sp
     assert tuples(run.tables["migration_candidates"].drop("position")) == [("customers.csv", None, None, 30, 16.0)]
 
 
-def test_the_command_line_prepares_watches_and_queries(spark, folders, given_data, tmp_path, capsys):
-    main(["prepare", folders[1], str(tmp_path), "--kind", "surveys"])
+def test_the_command_line_watches_and_queries(spark, folders, given_data, tmp_path, capsys):
     main(["watch", folders[1], str(tmp_path / "store")])
     main(["query", "customer_violation_counts", given_data, str(tmp_path)])
-    counts = {"prepared_surveys": 1, "store/surveys": 1, "customer_violation_counts": 14}
+    counts = {"store/surveys": 1, "customer_violation_counts": 14}
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in counts} == counts
     assert (tmp_path / "validated_customers" / "_SUCCESS").exists()
     main(["list"])
