@@ -1,19 +1,13 @@
-"""Fit linear models with MLlib and hand them back as plain column expressions and numbers."""
+"""Learn the probability of an outcome with MLlib, hand it back as a column expression, and assess it."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.quoting import identifier
-from milepost.operators.cleaning import keep_complete
-from milepost.sources.storage import checkpoint_measured
-
 # Just enough shrinkage to keep weights finite when a feature separates the classes.
 _RIDGE_PENALTY = 1e-4
 
@@ -28,15 +22,6 @@ class ScoreQuality:
     area_under_roc: float | None
 
 
-@dataclass(frozen=True)
-class LeastSquaresFit:
-    """An ordinary least-squares fit. `coefficients` has one entry per predictor and one for `intercept`."""
-
-    rows: int
-    coefficients: dict[str, float | None]
-    r_squared: float | None
-
-
 def fit_probability(training: DataFrame, outcome: Column, features: Sequence[str]) -> Column:
     """Learn the chance of a true `outcome` by logistic regression, from the rows where it is known.
 
@@ -82,33 +67,3 @@ def assess_probability(scored: DataFrame, outcome: Column, probability: str) ->
         return ScoreQuality(0, None, None, None)
     area = rightly_ordered / (yes * no) if yes and no else None
     return ScoreQuality(rows, yes / rows, sum(step.total for step in steps) / rows, area)
-
-
-def fit_least_squares(rows: DataFrame, target: str, predictors: Mapping[str, Column]) -> LeastSquaresFit:
-    """Regress `target` on the predictors, with an intercept, over the rows that have them all."""
-    columns = {"label": F.col(target), **predictors}
-    examples, seen = checkpoint_measured(
-        keep_complete(rows.select(*(value.cast("double").alias(name) for name, value in columns.items()))),
-        rows=F.count("*"),
-        lowest=F.min("label"),
-        highest=F.max("label"),
-        **{f"least {name}": F.min(name) for name in predictors},
-        **{f"varies {name}": F.min(name) < F.max(name) for name in predictors},
-        mean=F.avg("label"),
-    )
-    if not seen["rows"]:
-        return LeastSquaresFit(0, dict.fromkeys(["intercept", *predictors]), None)
-    coefficients = {"intercept": seen["mean"], **dict.fromkeys(predictors, 0.0)}
-    if seen["lowest"] == seen["highest"]:
-        return LeastSquaresFit(seen["rows"], coefficients, None)
-    # The normal equations work on raw moments, so each predictor is measured from its least value.
-    origins = {name: seen[f"least {name}"] for name in predictors if seen[f"varies {name}"]}
-    if not origins:
-        return LeastSquaresFit(seen["rows"], coefficients, 0.0)
-    vector = F.expr(f"array({', '.join(f'{identifier(name)} - ({least}D)' for name, least in origins.items())})")
-    model = LinearRegression(solver="normal", tol=1e-12).fit(
-        examples.select("label", array_to_vector(vector).alias("features"))
-    )
-    slopes = dict(zip(origins, model.coefficients.toArray().tolist()))
-    intercept = model.intercept - math.fsum(slopes[name] * origins[name] for name in origins)
-    return LeastSquaresFit(seen["rows"], {**coefficients, **slopes, "intercept": intercept}, model.summary.r2)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.measures import correlation, percent
 from milepost.operators.columns import name_rows, union_by_name
-from milepost.operators.models import fit_least_squares
+from milepost.operators.least_squares import fit_least_squares
 from milepost.operators.reports import by_dimensions, first_rows
 from milepost.plans.customers.preparation import read_valid_customers
 from milepost.plans.customers.segmentation import INCOME, SEGMENT, with_financial_segment

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import literal
-from milepost.operators.models import ScoreQuality, assess_probability, fit_probability
+from milepost.operators.probability import ScoreQuality, assess_probability, fit_probability
 from milepost.plans.customers.preparation import read_valid_customers
 from milepost.schemas import CUSTOMER_CATEGORIES, CUSTOMER_COLUMNS, CUSTOMER_ID, YES
 from milepost.sources.storage import checkpoint

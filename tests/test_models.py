@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.operators import least_squares
 from milepost.operators.clustering import fit_clusters
-from milepost.operators.models import fit_least_squares
+from milepost.operators.least_squares import fit_least_squares
 from milepost.plans.customers.preparation import read_valid_customers
 from milepost.plans.customers.preparation_sql import VALID_CUSTOMERS
 from milepost.plans.customers.satisfaction import ATTRIBUTES, MEMBERSHIPS, SCORE, satisfaction_regression
@@ -113,6 +114,14 @@ def test_the_regression_equals_numpys_least_squares(spark, larger_data):
     assert tuples(satisfaction_regression(spark, larger_data)) == expected
 
 
+def test_one_record_with_huge_amounts_does_not_spoil_the_regression(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "_FAN_IN", 3)
+    amounts = [*np.random.default_rng(2).integers(0, 10**6, (500, 2)).tolist(), (10**14, 10**14)]
+    rows = frame(spark, [(7 + 2 * a - 2 * b, a, b) for a, b in amounts], "y bigint, a bigint, b bigint")
+    fit = fit_least_squares(rows.repartition(10), "y", {"a": F.col("a"), "b": F.col("b")})
+    assert (fit.coefficients["a"], fit.coefficients["b"], fit.r_squared) == pytest.approx((2, -2, 1), rel=1e-6)
+
+
 @pytest.mark.parametrize(
     ("rows", "r_squared"),
     [
