@@ -1,32 +1,32 @@
 """K-means over standardised columns, with restarts that don't cost a pass over the table each.
 
-One pass condenses all rows into weighted grid cells, whose number levels off as the table grows. MLlib
-clusters the cells from several starts. The best result is then settled on the rows themselves.
+1. One pass condenses all rows into a bounded number of weighted grid cells.
+2. Tasks cluster the cells from many different starts, and the best result is kept.
+3. Lloyd steps over the rows themselves settle it, usually in two passes.
+
+MLlib's `KMeans` can do neither of the last two: its seeding ignores weights, so it would favour outliers, and
+it takes no centres to start from.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import cycle
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import identifier
 from milepost.operators.cleaning import keep_complete
-from milepost.session import concurrently
 from milepost.sources.storage import checkpoint_measured
 
-# In standard deviations. Taking a row for its cell's mean moves it by about 0.14 in each column.
+# In standard deviations. Cells are narrowed if they are fewer than the clusters and widened if they are too many.
 _CELL_WIDTH = 0.5
-_CELLS_PER_TASK = 200_000
+_FINEST_WIDTH = 1e-18
+_MAX_CELLS = 50_000
 # Settled means that at most this share of rows is nearer to the mean of another cluster than to its own.
 _UNSETTLED_SHARE = 0.005
-_MAX_ITERATIONS = 50
-# The first kind of start tends to give outliers a cluster of their own and the second not. Either may be best.
-_STARTS = ("k-means||", "random")
+_MAX_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Clustering:
     columns: tuple[str, ...]
     means: tuple[float, ...]
     scales: tuple[float, ...]
-    centres: tuple[tuple[float, ...], ...] = ()
+    centres: Sequence[Sequence[float]] = ()
 
     def standardised(self) -> list[str]:
         """SQL for each column at mean 0 and deviation 1; a constant column is 0."""
@@ -56,7 +56,7 @@ class Clustering:
 
 
 def fit_clusters(
-    rows: DataFrame, columns: Sequence[str], clusters: int, *, numbered_by: str, restarts: int = 10
+    rows: DataFrame, columns: Sequence[str], clusters: int, *, numbered_by: str, restarts: int = 24
 ) -> Clustering:
     """Cluster the rows that have all `columns`. Clusters are numbered by their mean of `numbered_by`.
 
@@ -73,48 +73,80 @@ def fit_clusters(
     means = tuple(spread[f"mean {name}"] for name in columns)
     deviations = (spread[f"deviation {name}"] for name in columns)
     model = Clustering(tuple(columns), means, tuple(1 / value if value else 0.0 for value in deviations))
-    model = replace(model, centres=_best_start(points, model, clusters, restarts))
-    return _settle(points, model, list(columns).index(numbered_by))
-
-
-def _best_start(points: DataFrame, model: Clustering, clusters: int, restarts: int) -> tuple:
-    cells, count = _condense(points, model, [f"floor({value} / {_CELL_WIDTH})" for value in model.standardised()])
-    if count < clusters:
-        cells, count = _condense(points, model, model.standardised())
-    if count <= clusters:
-        return tuple(sorted(tuple(cell["mean"]) for cell in cells.collect()))
-    weighted = cells.select(array_to_vector(F.col("mean")).alias("features"), "weight")
-    weighted = weighted.coalesce(count // _CELLS_PER_TASK + 1)
-    learner = partial(KMeans, k=clusters, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=0.01)
-    learners = [learner(seed=seed, initMode=start) for seed, start in zip(range(restarts), cycle(_STARTS))]
-    fits = concurrently(points.sparkSession, *(partial(learner.fit, weighted) for learner in learners))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return tuple(tuple(centre.tolist()) for centre in best.clusterCenters())
-
-
-def _condense(points: DataFrame, model: Clustering, cell: Sequence[str]) -> tuple[DataFrame, int]:
-    cells = points.groupBy(*map(F.expr, cell)).agg(_mean_point(model), F.count("*").alias("weight"))
-    cells, seen = checkpoint_measured(cells.select("mean", "weight"), count=F.count("*"))
-    return cells, seen["count"]
+    centres = _best_of_restarts(_condense(points, model, clusters), clusters, restarts)
+    return _settle(points, replace(model, centres=centres), list(columns).index(numbered_by))
+
+
+def _condense(points: DataFrame, model: Clustering, clusters: int) -> DataFrame:
+    """At most `_MAX_CELLS` rows, each the standardised mean of a grid cell's points and their `weight`."""
+    axes = [f"axis_{index}" for index in range(len(model.columns))]
+    weighted = points.selectExpr(*model.standardised(), "1D").toDF(*axes, "weight")
+
+    def merge(rows: DataFrame, width: float) -> tuple[DataFrame, int]:
+        cell = [F.expr(f"floor({axis} / {width}D) AS cell_{axis}") for axis in axes]
+        means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
+        merged = rows.groupBy(*cell).agg(*means, F.sum("weight").alias("weight")).select(*axes, "weight")
+        merged, seen = checkpoint_measured(merged, count=F.count("*"))
+        return merged, seen["count"]
+
+    width = _CELL_WIDTH
+    cells, count = merge(weighted, width)
+    while count < clusters and width > _FINEST_WIDTH:
+        width /= 1 << 20
+        cells, count = merge(weighted, width)
+    while count > _MAX_CELLS:
+        width *= 2
+        cells, count = merge(cells, width)
+    return cells
+
+
+def _best_of_restarts(cells: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
+    def attempt(seed: tuple, copy: pa.Table) -> pa.Table:
+        positions = np.column_stack(copy.drop_columns(["weight", "seed"]).columns)
+        centres, cost = _weighted_k_means(positions, copy["weight"].to_numpy(), clusters, seed[0].as_py())
+        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
+
+    copies = cells.withColumn("seed", F.expr(f"explode(sequence(1, {restarts}))"))
+    attempts = copies.groupBy("seed").applyInArrow(attempt, "cost double, centres array<array<double>>")
+    return min(attempts.collect())["centres"]
+
+
+def _weighted_k_means(positions: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[np.ndarray, float]:
+    """One run of k-means++ seeding and Lloyd steps: the centres and the weighted sum of squares."""
+    chance, order = np.random.default_rng(seed), np.lexsort(positions.T)
+    positions, weights = positions[order], weights[order]
+
+    def squared_distances(centres: Sequence[np.ndarray]) -> np.ndarray:
+        return np.array([np.square(positions - centre).sum(axis=1) for centre in centres])
+
+    centres, odds = [], weights
+    while len(centres) < clusters and odds.any():
+        centres.append(chance.choice(positions, p=odds / odds.sum()))
+        odds = weights * squared_distances(centres).min(axis=0)
+    cost = np.inf
+    for _ in range(_MAX_STEPS):
+        distances = squared_distances(centres)
+        nearest, cost_before, cost = distances.argmin(axis=0), cost, weights @ distances.min(axis=0)
+        if cost >= 0.9999 * cost_before:
+            break
+        centres = [np.average(positions, 0, weights * (nearest == cluster)) for cluster in np.unique(nearest)]
+    return np.array(centres), cost
 
 
 def _settle(points: DataFrame, model: Clustering, order: int) -> Clustering:
     """Take Lloyd steps on all rows until the clusters agree with their own means, and put them in order."""
-    members = points.groupBy(model.cluster().alias("cluster")).agg(_mean_point(model)).collect()
-    for _ in range(_MAX_ITERATIONS):
+    mean = F.expr(f"array({', '.join(f'avg({value})' for value in model.standardised())}) AS mean")
+    members = points.groupBy(model.cluster().alias("cluster")).agg(mean).collect()
+    for _ in range(_MAX_STEPS):
         members.sort(key=lambda group: (group["mean"][order], group["mean"]))
-        ordered = replace(model, centres=tuple(model.centres[group["cluster"]] for group in members))
-        model = replace(model, centres=tuple(tuple(group["mean"]) for group in members))
+        ordered = replace(model, centres=[model.centres[group["cluster"]] for group in members])
+        model = replace(model, centres=[group["mean"] for group in members])
         members = (
             points.withColumns({"cluster": model.cluster(), "before": ordered.cluster()})
             .groupBy("cluster")
-            .agg(_mean_point(model), F.expr("count(*) AS size"), F.expr("count_if(cluster != before) AS moved"))
+            .agg(mean, F.expr("count(*) AS size"), F.expr("count_if(cluster != before) AS moved"))
             .collect()
         )
         if sum(group["moved"] for group in members) <= _UNSETTLED_SHARE * sum(group["size"] for group in members):
             break
     return ordered
-
-
-def _mean_point(model: Clustering) -> Column:
-    return F.expr(f"array({', '.join(f'avg({value})' for value in model.standardised())}) AS mean")

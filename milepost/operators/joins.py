@@ -6,15 +6,15 @@ broadcast: Spark chooses one only for a side that it finds small.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import identifier
 
 # A key is hot if its rows or pairs are more than this, and is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000
-# Bounds what is collected and broadcast. A lesser key holds under a thousandth of the work and joins as is.
-MAX_HOT_KEYS = 1_000
+# Bounds what is collected and broadcast. Any lesser key holds a tiny share of the work and joins as it is.
+MAX_HOT_KEYS = 10_000
 # The share of rows from which key frequencies are estimated. Results never depend on the estimate.
 PROBED_SHARE = 0.02
 
@@ -55,7 +55,9 @@ def find_hot_keys(
     spark, keys = left_keys.sparkSession, left_keys.columns
     most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = left_keys.selectExpr("*", "true AS _left").unionByName(right_keys.selectExpr("*", "false AS _left"))
-    cheap_to_copy, balanced = f"_n <= least(_m, {rows_per_slice} / 10)", "ceil(sqrt(_slices * _m / _n))"
+    # A key has about _m left and _n right rows.
+    cheap_to_copy = f"_n <= least(_m, {rows_per_slice} / 10)"
+    balanced = "ceil(sqrt(_slices * _m / _n))"
     hottest = (
         both.groupBy(keys)
         .agg(
@@ -95,15 +97,13 @@ def salted_join(
 
 
 def _spread(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-    def slices(side: str) -> Column:
-        return F.expr(f"coalesce({side}_slices, 1)")
-
+    """Give each row of a hot key one slice of its `own` side and every slice of the `other`; other rows slice 0."""
     # The salt comes from the row's content, so a task that is run again deals its rows out as before.
-    content = F.expr(f"xxhash64({', '.join(map(identifier, rows.columns))})")
+    salt = f"int(pmod(xxhash64({', '.join(map(identifier, rows.columns))}), {own}_slices))"
     return (
         null_safe_join(rows, F.broadcast(hot_keys), keys, "left")
-        .withColumn(f"{own}_slice", F.when(slices(own) > 1, F.pmod(content, slices(own))).otherwise(0).cast("int"))
-        .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), slices(other) - 1)))
+        .withColumn(f"{own}_slice", F.expr(f"IF({own}_slices > 1, {salt}, 0)"))
+        .withColumn(f"{other}_slice", F.expr(f"explode(sequence(0, coalesce({other}_slices, 1) - 1))"))
     )
 
 

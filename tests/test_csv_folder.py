@@ -54,7 +54,7 @@ def noise() -> dict[str, bytes]:
 
 
 def assert_reads_like_the_slow_reader(folder: CsvFolder, files: dict[str, bytes]) -> None:
-    expected = {name: read_slowly(content.decode("latin-1")) for name, content in files.items()}
+    expected = {name: read_slowly(content.decode(folder.dialect.encoding)) for name, content in files.items()}
     report = [(name, status, len(records), len(files[name])) for name, (status, records) in expected.items()]
     assert_same_rows(tuples(folder.files.select(*FILE_REPORT)), report)
     found = {name: [] for name in files}
@@ -76,6 +76,13 @@ def test_noise_in_a_directory_reads_alike_without_any_broadcast(spark, tmp_path,
     assert_reads_like_the_slow_reader(CsvFolder.scan(source), noise)
 
 
+def test_utf_8_noise_reads_alike_with_letters_beyond_the_basic_plane(spark, tmp_path, noise):
+    files = {name: content.replace(b"\xe9", "😀".encode()) for name, content in noise.items()}
+    pq.write_table(archive(files), tmp_path / "noise.parquet")
+    folder = CsvFolder.open(spark, str(tmp_path / "noise.parquet"), Dialect(";", UTF_8))
+    assert_reads_like_the_slow_reader(folder, files)
+
+
 def test_one_file_is_read_by_many_tasks_even_through_a_very_long_cell(spark, tmp_path):
     long_cell = b'"' + b'ab""' * 50_000 + b"\n" + b";\r\n" * 30_000 + b'"'
     files = {"big.csv": b"a;b\n" + b'1;"x\ny"\n' * 5000 + b"2;" + long_cell + b"\n3;z"}

@@ -10,14 +10,16 @@ import pytest
 
 from milepost.cli import main
 from milepost.operators.columns import MissingColumnError
+from milepost.plans.customers import preparation, preparation_sql
 from milepost.plans.customers.analysis import run_customer_analysis
-from milepost.plans.roads import deliveries_sql, publishing_sql
+from milepost.plans.roads import deliveries_sql, publishing_sql, quality
 from milepost.plans.roads.publishing import run_enrichment
 from milepost.schemas import FEEDS
 from milepost.session import temporary_settings
 from milepost.sources.storage import SHARED_FOLDER_SETTING, shared_folder, stage
+from milepost.sources.tables import read_accidents
 from tests.awkward import write_files
-from tests.comparing import assert_matches_sql, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 ACCIDENT_FILES = {
     "2022.csv": b"ID;Data Inversa;UF;Latitude;Longitude\n1;2022-06-03;SP;-23,550521;-46,6\n;;;;\n2;x;RJ;;\n",
@@ -131,6 +133,28 @@ def test_the_customer_job_publishes_all_its_tables_and_counts_rejected_values(sp
     assert tuples(run.tables["migration_candidates"].drop("position")) == [("customers.csv", None, None, 30, 16.0)]
 
 
+def test_reports_publish_the_tables_that_they_describe(spark, awkward_data, tmp_path):
+    def published(name: str):
+        return spark.read.parquet(str(tmp_path / name))
+
+    failures = quality.key_parse_failures(spark, awkward_data, str(tmp_path))
+    quarantined = published("quarantined_accidents")
+    assert quarantined.count() == quarantined.drop("problems").distinct().count()
+    assert tuples(quarantined.selectExpr("min(size(problems))", "sum(size(problems))")) == tuples(
+        failures.where("source = 'accidents'").selectExpr("1", "sum(row_count)")
+    )
+
+    repairs = {row[:2]: row[2] for row in tuples(quality.repair_cell_encoding(spark, awkward_data, str(tmp_path)))}
+    accidents = read_accidents(spark, awkward_data).toArrow().to_pylist()
+    mended = [tuple(repairs.get((name, cell), cell) for name, cell in row.items()) for row in accidents]
+    assert_same_rows(tuples(published("repaired_accidents")), mended)
+
+    preparation.category_spelling_map(spark, awkward_data, str(tmp_path))
+    assert_matches_sql(published("standardized_customers"), preparation_sql.RELABELLED_CUSTOMERS, awkward_data)
+    preparation.customer_violation_counts(spark, awkward_data, str(tmp_path))
+    assert_matches_sql(published("validated_customers"), preparation_sql.VALID_CUSTOMERS, awkward_data)
+
+
 def test_the_command_line_watches_and_queries(spark, folders, given_data, tmp_path, capsys):
     main(["watch", folders[1], str(tmp_path / "store")])
     main(["query", "customer_violation_counts", given_data, str(tmp_path)])

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.operators import least_squares
+from milepost.operators import clustering, least_squares
 from milepost.operators.clustering import fit_clusters
 from milepost.operators.least_squares import fit_least_squares
 from milepost.plans.customers.preparation import read_valid_customers
@@ -90,11 +90,21 @@ def test_clusters_are_good_on_hard_data(spark, shape):
     if shape == "one_third_alike":
         values[:1000] = values[0]
     rows = spark.createDataFrame(pd.DataFrame(values, columns=list("abcd")))
-    clustering = fit_clusters(rows, rows.columns, 3, numbered_by="b")
-    labelled = np.array(tuples(rows.withColumn("cluster", clustering.cluster())))
+    model = fit_clusters(rows, rows.columns, 3, numbered_by="b")
+    labelled = np.array(tuples(rows.withColumn("cluster", model.cluster())))
     assert_good_clusters(labelled[:, :4], labelled[:, 4].astype(int), numbered_by=1)
 
 
+def test_outliers_get_clusters_only_as_far_as_that_pays_even_on_a_coarse_grid(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_CELLS", 30)
+    chance = np.random.default_rng(3)
+    values = chance.normal(0, 1, (30_000, 5)) + 3 * chance.integers(0, 2, (30_000, 1))
+    values[0, 0] = values[1, 1] = 1e13
+    rows = spark.createDataFrame(pd.DataFrame(values, columns=list("abcde")))
+    sizes = rows.groupBy(fit_clusters(rows, rows.columns, 3, numbered_by="c").cluster()).count()
+    assert sorted(size for _, size in tuples(sizes)) == pytest.approx([1, 15_000, 15_000], rel=0.02)
+
+
 @pytest.mark.parametrize(
     ("values", "clusters"),
     [([None], [None]), ([5, 5], [0, 0]), ([9, 1, 9, None], [1, 0, 1, None]), ([1, 2, 10**9], [0, 1, 2])],

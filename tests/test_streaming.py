@@ -14,6 +14,7 @@ from milepost.sources.lines import Directory
 from milepost.sources.storage import create_marker
 from milepost.sources.tables import read_road_tables, read_surveys, read_table, table_path
 from milepost.streaming import accidents, customers, matches, merges, results_sql, survey_folder
+from milepost.streaming.runner import Pace
 from tests.awkward import MICROSECOND, NEW_YEAR, loaded_table, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
@@ -97,6 +98,26 @@ def test_a_watched_directory_gives_each_file_once(spark, tmp_path):
     assert_same_rows(tuples(store.appended(survey_folder.FILE_TABLE).select("file_name", "status")), statuses.items())
 
 
+def test_a_running_watcher_picks_up_a_file_that_lands_later(spark, tmp_path):
+    folder, store = write_files(tmp_path / "inbox", {"a.csv": b"uf\nSP\n"}), BatchStore(spark, tmp_path / "store")
+    arrivals = Directory(spark, folder).arrivals()
+    watcher = survey_folder.start_survey_loader(arrivals, folder, store, Pace(every="1 second"))
+
+    def await_batches(count: int) -> None:
+        for _ in range(300):
+            if len(store.applied) >= count or watcher.awaitTermination(1):
+                return
+
+    try:
+        await_batches(1)
+        (tmp_path / "b.csv").write_bytes(b"uf\nRJ\n")
+        (tmp_path / "inbox" / "b.csv").hardlink_to(tmp_path / "b.csv")
+        await_batches(2)
+    finally:
+        watcher.stop()
+    assert_same_rows(tuples(store.appended(survey_folder.SURVEY_TABLE).select("uf")), [("SP",), ("RJ",)])
+
+
 def test_a_match_is_reported_once_as_soon_as_both_sides_have_come(spark, tmp_path):
     limit = timedelta(days=90)
     key = {"latitude": "1", "longitude": "2", "data": "1/1/2022", "data_inversa": "2022-01-01"}
