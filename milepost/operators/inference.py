@@ -18,10 +18,12 @@ _SPARK_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean"}
 def inferred_type(column: str) -> Column:
     """An aggregate: the first of `empty`, `integer`, `float`, `boolean`, `string` that fits every cell."""
     cell = identifier(column)
-    # The first character rules out most words without the cost of a regular expression.
+    # Most cells are words, single digits or have a comma, and are told without the cost of a regular expression.
+    is_word = " AND ".join([f"{cell} >= 'A'", *(f"{cell} NOT LIKE '{letter}%'" for letter in "tTfF")])
+    is_digit = f"octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9'"
     fits = f"""bit_and(CASE
-        WHEN ascii({cell}) >= ascii('A') AND left({cell}, 1) NOT IN ('t', 'T', 'f', 'F') THEN 0
-        WHEN {cell} RLIKE {whole_cell(INTEGER)} AND try_cast({cell} AS BIGINT) IS NOT NULL
+        WHEN {is_word} OR contains({cell}, ',') THEN 0
+        WHEN {is_digit} OR {cell} RLIKE {whole_cell(INTEGER)} AND try_cast({cell} AS BIGINT) IS NOT NULL
             THEN {_FITS["integer"] | _FITS["float"]}
         WHEN {cell} RLIKE {whole_cell(POINT_NUMBER)} AND abs(try_cast({cell} AS DOUBLE)) < double('inf')
             THEN {_FITS["float"]}

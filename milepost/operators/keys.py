@@ -30,9 +30,9 @@ def read_place() -> list[Column]:
     return [read_coordinate(name).alias(name) for name in PLACE]
 
 
-def read_join_key(feed: Feed) -> list[Column]:
+def read_join_key(feed: Feed, date_formats: Sequence[str] = ()) -> list[Column]:
     """`latitude`, `longitude` and `key_date`, read from a side's text columns."""
-    return [*read_place(), read_date(feed.date).alias("key_date")]
+    return [*read_place(), read_date(feed.date, date_formats).alias("key_date")]
 
 
 def _type_keys(rows: DataFrame, date: str, from_text: dict[str, Column]) -> DataFrame:

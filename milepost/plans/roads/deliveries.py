@@ -143,7 +143,8 @@ def preview_keys(folder: CsvFolder, feed: Feed, count: int = 5) -> DataFrame:
     first, seen = checkpoint_measured(take(keys.where(F.col(SOURCE_FILE) == first_file)), rows=F.count("*"))
     if seen["rows"] < count:
         first = take(keys)
-    return first.select("row_no", SOURCE_FILE, *read_join_key(feed)).select("row_no", SOURCE_FILE, "key_date", *PLACE)
+    typed = first.select("row_no", SOURCE_FILE, *read_join_key(feed, folder.dialect.date_formats))
+    return typed.select("row_no", SOURCE_FILE, "key_date", *PLACE)
 
 
 def accident_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.measures import rounded_percent
-from milepost.operators.cleaning import CLEANING_COUNTS, cleaning_measures, tally_rows
+from milepost.operators.cleaning import cleaning_measures, tally_rows
 from milepost.operators.columns import require_columns, union_by_name
 from milepost.operators.enrichment import (
     attach_surveys,
@@ -102,23 +102,20 @@ def prepare_folder(
 
 def count_run(accidents: CsvFolder, surveys: CsvFolder) -> DataFrame:
     """The counts of an enrichment run as one row, worked out per join key without making the join."""
-    sides = {"accident": (ACCIDENTS, accidents), "survey": (SURVEYS, surveys)}
-    row_counts = {side: [f"{side}_{name}" for name in ("rows_read", *CLEANING_COUNTS[1:])] for side in sides}
-    totals = []
-    for side, (_, folder) in sides.items():
-        totals.append(F.expr(f"{folder.csv_files}L AS {side}_csv_files"))
-        totals.append(F.expr(f"{folder.skipped_files}L AS {side}_skipped_files"))
-        totals.extend(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in row_counts[side])
-    by_side = union_by_name(
-        tally_rows(folder.rows(feed.columns), *feed.key)
-        .groupBy(*read_join_key(feed))
-        .agg(*cleaning_measures())
-        .toDF(*JOIN_KEY, *row_counts[side])
-        for side, (feed, folder) in sides.items()
-    )
+    counts_by_key, sums, totals = [], [], []
+    for side, feed, folder in (("accident", ACCIDENTS, accidents), ("survey", SURVEYS, surveys)):
+        names = [f"{side}_{count}" for count in ("rows_read", "blank_rows", "repeated_rows", "rows_kept")]
+        key = read_join_key(feed, folder.dialect.date_formats)
+        tally = tally_rows(folder.rows(feed.columns), *feed.key)
+        counts_by_key.append(tally.groupBy(*key).agg(*cleaning_measures()).toDF(*JOIN_KEY, *names))
+        side_sums = [F.expr(f"zeroifnull(sum({name})) AS {name}") for name in names]
+        files = [f"{folder.csv_files}L AS {side}_csv_files", f"{folder.skipped_files}L AS {side}_skipped_files"]
+        sums += side_sums
+        totals += [*map(F.expr, files), *side_sums]
     by_key = (
-        by_side.groupBy(*JOIN_KEY)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for names in row_counts.values() for name in names))
+        union_by_name(counts_by_key)
+        .groupBy(*JOIN_KEY)
+        .agg(*sums)
         .selectExpr("*", "accident_rows_kept AS accident_rows", "survey_rows_kept AS survey_rows")
     )
     return with_match_rate(by_key.agg(*totals, *join_size_measures())).drop("accident_rows")

@@ -46,6 +46,7 @@ def start_matching(
         condensed = rows.groupBy("is_accident", "name", *JOIN_KEY, period).agg(
             F.min("at").alias("first"), F.max("at").alias("last")
         )
+        # Only stored rows from within `patience` of this batch, and dated within its days, can matter.
         seen = Observation()
         extent = ["zeroifnull(min(first)) AS since", "string(min(key_date)) AS low", "string(max(key_date)) AS high"]
         fresh = batch.append(SIGHTING_TABLE, condensed.observe(seen, *map(F.expr, extent)))

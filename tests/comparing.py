@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB's, or with plain Python rows, in any order."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -34,7 +35,8 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows equally often. Doubles may differ in their last digits."""
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+    ours, theirs = Counter(map(_hashable, actual)), Counter(map(_hashable, expected))
+    actual, expected = (sorted(rest.elements(), key=_sort_key) for rest in (ours - theirs, theirs - ours))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
@@ -52,6 +54,10 @@ def _type_name(data_type: pa.DataType) -> str:
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 
 
+def _hashable(row: tuple) -> tuple:
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = tuple((value is None, "" if isinstance(value, float) else str(value)) for value in row)
     return exact, tuple(value for value in row if isinstance(value, float))
