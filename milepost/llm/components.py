@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         with_self = arcs.selectExpr("node", "explode(array(node, neighbour)) AS component")
         near = with_self.groupBy("node").agg(_least("component", seed)).withColumnRenamed("node", "neighbour")
-        labels = settle(null_safe_join(arcs, near, ["neighbour"], "inner").groupBy("node").agg(_least("component", seed)))
+        two_steps = null_safe_join(arcs, near, ["neighbour"], "inner")
+        labels = settle(two_steps.groupBy("node").agg(_least("component", seed)))
         rounds.append(labels)
         contracted = relabel(relabel(edges, "a", labels), "b", labels).where("a != b")
         edges = settle(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

@@ -54,12 +54,8 @@ def find_contamination(
         hits.unionByName(postings.where("position = 0").select(*KEY, "n_words"), allowMissingColumns=True)
         .groupBy(*KEY, "n_words")
         .agg(F.collect_set("span").alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .selectExpr(
-            *KEY,
-            "n_words",
-            "item_ids",
-            "sort_array(array_distinct(flatten(transform(spans, span -> sequence(span.first, span.last))))) AS hit_words",
-        )
+        .withColumn("covered", F.expr("flatten(transform(spans, span -> sequence(span.first, span.last)))"))
+        .selectExpr(*KEY, "n_words", "item_ids", "sort_array(array_distinct(covered)) AS hit_words")
     )
     hit_words = F.expr("coalesce(hit_words, array())")
     results = {
@@ -134,7 +130,8 @@ def _postings(rows: DataFrame, tokens: DataFrame, window_words: int, shingle_wor
         )
 
     n_passes = max(math.ceil(n_shingles / per_pass), 1)
-    return reduce(DataFrame.union, (scan(shingles.where(f"pmod(shingle, {n_passes}) = {part}")) for part in range(n_passes)))
+    passes = [scan(shingles.where(f"pmod(shingle, {n_passes}) = {part}")) for part in range(n_passes)]
+    return reduce(DataFrame.union, passes)
 
 
 def _prefixes(tokens: DataFrame, postings: DataFrame) -> DataFrame:
@@ -155,7 +152,7 @@ def _verify(candidates: DataFrame) -> DataFrame:
     """Keep the candidates that begin and end within the document and lack no more shingles than they may."""
     found = "slice(nearby, n_before - offset + start, width)"
     lacking = f"filter(sequence(1, size(window) - width + 1), start -> {found} != slice(window, start, width))"
-    return (
-        candidates.selectExpr("*", "struct(position - offset AS first, position - offset + size(window) - 1 AS last) AS span")
-        .where(f"CASE WHEN span.first >= 0 AND span.last < n_words THEN size({lacking}) <= may_lack END")
+    span = F.expr("struct(position - offset AS first, position - offset + size(window) - 1 AS last)")
+    return candidates.withColumn("span", span).where(
+        f"CASE WHEN span.first >= 0 AND span.last < n_words THEN size({lacking}) <= may_lack END"
     )

@@ -4,7 +4,7 @@ An entity is a kind and a value in canonical form, so that differently written m
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import regex
@@ -13,40 +13,49 @@ from milepost.llm.personal_names import SCRIPTS, UNKNOWN
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _SECRET_NAMES = "password|passwd|secret|token|api[_-]?key"
+# After a colon, as in ordinary prose, a value must be quoted or hold a digit.
+_ASSIGNED = r"""["']?\s{0,3}(?:=\s{0,3}["']?|:\s{0,3}(?:["']|(?=\S{0,64}[0-9])))"""
 
 # The written forms of each kind. Where two begin at the same place, the earlier in this table wins.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,256}+@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": rf"(?i:{_SECRET_NAMES})[\"']?\s{{0,3}}(?:=\s{{0,3}}[\"']?|:\s{{0,3}}(?:[\"']|(?=\S{{0,64}}[0-9])))\K[\w+/=-][^\s\"',;]{{4,}}[\w+/=-]",
+    "secret": rf"(?i:{_SECRET_NAMES}){_ASSIGNED}\K[\w+/=-][^\s\"',;]{{4,}}[\w+/=-]",
     "access_key": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})\b",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?\b",
     "ipv4": rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
-    "card": r"(?<![\w+]|[0-9][.,])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
+    "card": r"(?<![\w+]|[0-9][.,])"
+    r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
     "national_id": r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![0-9])",
     "phone": r"(?<![\w+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?[0-9]{3,5}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}"
     r"|\+[0-9](?:[ .-]?[0-9]){7,13})(?![0-9])",
 }
 
-GENDER_OF_TITLE = {word: gender for script in SCRIPTS.values() for gender, words in script.titles.items() for word in words.split()}
-GENDER_OF_NAME = {
-    name: gender for script in SCRIPTS.values() for gender, names in script.given_names.items() for name in names.split()
-}
+
+def _genders(tables: Iterable[dict[str, str]]) -> dict[str, str]:
+    return {word: gender for table in tables for gender, words in table.items() for word in words.split()}
 
 
-def _capitalised(words) -> str:
+def _capitalised(words: Iterable[str]) -> str:
     return "|".join(spelling for word in words for spelling in (word.capitalize(), word.upper()))
 
 
+GENDER_OF_TITLE = _genders(script.titles for script in SCRIPTS.values())
+GENDER_OF_NAME = _genders(script.given_names for script in SCRIPTS.values())
+
+# Titles in other scripts than Latin are usually written in lower case.
+_TITLES = "|".join([_capitalised(GENDER_OF_TITLE), *(title for title in GENDER_OF_TITLE if not title.isascii())])
+_GIVEN_NAMES = _capitalised(GENDER_OF_NAME)
+
 # A text that matches neither cue has no entity. They are simple enough for Arrow's linear-time matcher.
 PATTERN_CUE = rf"[0-9@]|AKIA|gh[pousr]_|(?i:{_SECRET_NAMES})"
-NAME_CUE = rf"(?:^|[^A-Za-z])(?:(?:{_capitalised(GENDER_OF_TITLE)})\.?|{_capitalised(GENDER_OF_NAME)}) [^ a-z]"
+NAME_CUE = rf"(?:^|[^A-Za-z])(?:(?:{_TITLES})\.?|{_GIVEN_NAMES}) [^ a-z]"
 
 _STRUCTURED = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _NAME = r"\b\p{Lu}(?:\p{L}|['-](?=\p{L}{2})){1,40}\b"
 _CAPITALISED_WORD = regex.compile(_NAME)
 _PERSON = regex.compile(
-    rf"\b(?=\p{{Lu}})(?:(?P<title>{_capitalised(GENDER_OF_TITLE)})\.? ){{0,2}}"
-    rf"(?:(?P<given>{_capitalised(GENDER_OF_NAME)}) ){{0,3}}(?(title)|(?(given)|(*FAIL)))(?P<family>{_NAME})"
+    rf"\b(?![a-z ])(?:(?P<title>{_TITLES})\.? ){{0,2}}"
+    rf"(?:(?P<given>{_GIVEN_NAMES}) ){{0,3}}(?(title)|(?(given)|(*FAIL)))(?P<family>{_NAME})"
 )
 
 
@@ -107,10 +116,12 @@ def _name_mentions(text: str) -> Iterator[Mention]:
     for person in _PERSON.finditer(text):
         titles, names = ([fold(word) for word in person.captures(part)] for part in ("title", "given"))
         genders = [*(GENDER_OF_NAME.get(name) for name in names), *(GENDER_OF_TITLE.get(title) for title in titles)]
-        family, gender = fold(person["family"]), next((each for each in genders if each not in (None, UNKNOWN)), UNKNOWN)
+        gender = next((each for each in genders if each not in (None, UNKNOWN)), UNKNOWN)
+        family = fold(person["family"])
         if family not in known or known[family][1] == UNKNOWN:
             known[family] = ("family_name", gender)
-        known.update({name: ("given_name", GENDER_OF_NAME[name]) for name in (*names, family) if name in GENDER_OF_NAME})
+        for name in GENDER_OF_NAME.keys() & {*names, family}:
+            known[name] = ("given_name", GENDER_OF_NAME[name])
     for word in _CAPITALISED_WORD.finditer(text) if known else ():
         if (value := fold(word[0])) in known:
             yield Mention(*word.span(), known[value][0], value, known[value][1])

@@ -79,7 +79,9 @@ def arrow_call(
     return F.arrow_udf(run, fields).asNondeterministic()(F.struct(*inputs))
 
 
-def flat_map(rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def flat_map(
+    rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Any number of rows that `produce` makes from the chunks of a partition."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)

@@ -110,11 +110,12 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
     excerpt = F.substring(F.col("text").cast("binary"), start, F.lit(_EXCERPT_BYTES))
     ranked = labelled.select((size * (draw / 2.0**64 + 0.5)).alias("rank"), "language", excerpt.alias("excerpt"))
     # Copies of a text share a rank. Only the ranks are shuffled to find where the sample ends, and copies count once.
-    last = ranked.select("rank", "language").distinct().orderBy("rank").limit(max_examples).agg(F.max("rank")).first()[0]
-    return ranked.where(F.col("rank") <= F.lit(last)).distinct().orderBy("rank", "language").limit(max_examples).toArrow()
+    first_ranks = ranked.select("rank", "language").distinct().orderBy("rank").limit(max_examples)
+    chosen = ranked.where(F.col("rank") <= first_ranks.agg(F.max("rank")).first()[0])
+    return chosen.distinct().orderBy("rank", "language").limit(max_examples).toArrow()
 
 
-def _batches(excerpts: pa.Array, classes: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _batches(excerpts: pa.Array, classes: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
     """Endless batches of random stretches, in which all languages are equally likely."""
     data, offsets = bytes_of(excerpts)
     chances = 1 / np.bincount(classes)[classes]

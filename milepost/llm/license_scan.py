@@ -69,13 +69,12 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
 
     def compute(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"], ALPHANUMERIC, lower=True)
-        plain_texts = words.joined().cast(pa.string()).to_pylist()
-        found = [matcher.find(plain) for plain in plain_texts]
-        return {
-            "n_words": words.counts,
-            "matches": [_locate(hits, notices, plain_texts[row], words, row) if hits else [] for row, hits in enumerate(found)],
-            "score": [max((1 - hit.edits / len(matcher.phrases[hit.notice]) for hit in hits), default=0.0) for hits in found],
-        }
+        matches, scores = [], []
+        for row, plain in enumerate(words.joined().cast(pa.string()).to_pylist()):
+            hits = matcher.find(plain)
+            matches.append(_locate(hits, notices, plain, words, row) if hits else [])
+            scores.append(max((1 - hit.edits / len(matcher.phrases[hit.notice]) for hit in hits), default=0.0))
+        return {"n_words": words.counts, "matches": matches, "score": scores}
 
     return annotate(docs, compute, _RESULT)
 
@@ -111,7 +110,7 @@ class _Matcher:
         for last, uses in self.automaton.iter(text) if self.notices else ():
             for number, seed_stop in uses:
                 implied_starts[number].add(last + 1 - seed_stop)
-        hits = sorted(hit for number, starts in implied_starts.items() for hit in self._verify(text, number, sorted(starts)))
+        hits = sorted(hit for number, starts in implied_starts.items() for hit in self._verify(text, number, starts))
         beaten, overlapping = set(), []
         for hit in hits:
             overlapping = [earlier for earlier in overlapping if earlier.stop > hit.start]
@@ -121,10 +120,10 @@ class _Matcher:
             overlapping.append(hit)
         return [hit for hit in hits if hit not in beaten]
 
-    def _verify(self, text: str, number: int, starts: list[int]) -> Iterator[_Hit]:
+    def _verify(self, text: str, number: int, starts: set[int]) -> Iterator[_Hit]:
         """The best match near each implied start. Starts that differ by no more than the errors are one candidate."""
         length, errors, done = len(self.phrases[number]), self.notices[number].max_errors, None
-        for start in starts:
+        for start in sorted(starts):
             stop = start + length
             if not errors:
                 if text[max(start - 1, 0) : start] in ("", " ") and text[stop : stop + 1] in ("", " "):
@@ -144,6 +143,7 @@ def _locate(hits: list[_Hit], notices: Sequence[Notice], plain: str, words: Word
 
     origin, own = words.text_starts[row], words.offsets[row]
     characters_before = offsets_of(words.data[origin : words.text_starts[row + 1]] & 0xC0 != 0x80)
-    start, stop = characters_before[words.starts[own + first] - origin], characters_before[words.stops[own + last] - origin]
+    start = characters_before[words.starts[own + first] - origin]
+    stop = characters_before[words.stops[own + last] - origin]
     places = np.column_stack([first, last, start, stop]).tolist()
     return [(notices[hit.notice].label, hit.notice, hit.edits, *place) for hit, place in zip(hits, places)]

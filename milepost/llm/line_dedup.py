@@ -54,7 +54,8 @@ def _winnow(rows: DataFrame, window: int) -> DataFrame:
             IF(size(lines) >= {window}, sequence(1, size(lines) - {window} + 1), array()),
             start -> start - 1 + int(array_position({hashes}, array_min({hashes})))))"""
     around = f"slice(lines, greatest(pick - {window} + 1, 1), least(pick, {window}) + {window} - 1)"
-    return rows.selectExpr(*KEY, f"transform(filter({trimmed}, line -> line.content != ''), {hashed}) AS lines").selectExpr(
+    lines = f"transform(filter({trimmed}, line -> line.content != ''), {hashed}) AS lines"
+    return rows.selectExpr(*KEY, lines).selectExpr(
         *KEY, f"inline(transform({minima}, pick -> struct(lines[pick - 1].hash AS fingerprint, {around} AS around)))"
     )
 
@@ -68,9 +69,8 @@ def _matches(fingerprints: DataFrame) -> DataFrame:
 def _extend(matches: DataFrame, min_run: int) -> DataFrame:
     """Grow each match to `min_run` lines in every way: all to the left, all to the right, or some of each."""
     runs = f"transform(sequence(1, size(around) - {min_run} + 1), start -> slice(around, start, {min_run}))"
-    return settle(
-        matches.selectExpr(*KEY, f"explode({runs}) AS run").selectExpr(*KEY, "run.hash AS hashes", "run.position AS positions")
-    )
+    extended = matches.selectExpr(*KEY, f"explode({runs}) AS run")
+    return settle(extended.selectExpr(*KEY, "run.hash AS hashes", "run.position AS positions"))
 
 
 def _later_runs(runs: DataFrame) -> DataFrame:

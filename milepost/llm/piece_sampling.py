@@ -24,6 +24,8 @@ from milepost.llm.pieces import Lattice, Vocabulary
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
+# Larger chunks than usual, as equal words of a chunk share their part of the lattice.
+_CHUNK_BYTES = 2 << 20
 _RESULT = "segmentations array<struct<ids: array<int>, log_probability: double, log_inclusion: double>>"
 
 
@@ -46,7 +48,8 @@ def sample_segmentations(
     def compute(chunk: pa.RecordBatch) -> Columns:
         return {"segmentations": draw_segmentations(chunk["text"], chunk["seed"].to_numpy(), vocabulary, n_samples)}
 
-    return annotate(docs, compute, _RESULT, inputs=[F.xxhash64("doc_hash", F.lit(seed)).alias("seed")], chunk_bytes=2 << 20)
+    row_seed = F.xxhash64("doc_hash", F.lit(seed)).alias("seed")
+    return annotate(docs, compute, _RESULT, inputs=[row_seed], chunk_bytes=_CHUNK_BYTES)
 
 
 def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
@@ -64,7 +67,8 @@ def draw_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabular
         _Search(lattice, start, stop, seed).best(draws) if present else []
         for start, stop, seed, present in zip(bounds, bounds[1:], seeds.tolist(), texts.is_valid().to_pylist())
     ]
-    paths, log_probabilities, log_inclusions = ([sample[field] for each in found for sample in each] for field in range(3))
+    samples = [sample for each in found for sample in each]
+    paths, log_probabilities, log_inclusions = zip(*samples) if samples else ((), (), ())
     edges = np.concatenate([np.zeros(0, np.int64), *paths])
     fields = {
         "ids": list_array(offsets_of([len(path) for path in paths]), lattice.ids[edges]),

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from milepost.llm.arrays import GOLDEN, binary_array, bytes_of, mix, offsets_of, owners_of, ranges, sums
+from milepost.llm.arrays import GOLDEN, binary_array, bytes_of, mix, offsets_of, owners_of, ranges
 
 _SPACE_MARK = "▁"
 
@@ -25,7 +25,8 @@ class Vocabulary:
         if not all(map(model.is_byte, self.byte_ids.tolist())):
             raise ValueError(f"{model_path} has no byte fallback")
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        pieces = {id: model.id_to_piece(id).replace(_SPACE_MARK, " ").encode() for id in ids if not any(test(id) for test in special)}
+        ordinary = [id for id in ids if not any(test(id) for test in special)]
+        pieces = {id: model.id_to_piece(id).replace(_SPACE_MARK, " ").encode() for id in ordinary}
         spellings = {**pieces, **{id: bytes([byte]) for byte, id in enumerate(self.byte_ids.tolist())}}
         self.spellings = pa.array([spellings.get(id, b"") for id in ids], pa.binary())
         self.lengths = pc.binary_length(self.spellings).to_numpy()
@@ -113,7 +114,7 @@ class Lattice:
             self.ids[free[nodes]] = ids
 
     def _weigh_edges(self, log_weights: np.ndarray, room: np.ndarray) -> None:
-        """Sum the weights of all ways to a span's end, nearest nodes first, and share each node's sum among its edges."""
+        """Sum the weights of all ways to a span's end, nearest nodes first, and give each edge its share."""
         sources = owners_of(self._degrees)
         targets = np.where(self.lengths == room[sources], len(room), sources + self.lengths)
         onward, by_room = np.zeros(len(room) + 1), np.argsort(room)

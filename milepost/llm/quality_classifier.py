@@ -46,17 +46,19 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     hashes, lengths = words.hashes(), words.stops - words.starts
     trigrams, n_trigrams = ngram_hashes(hashes, words.offsets, 3)
     n_words, n_lines = np.maximum(words.counts, 1), np.maximum([len(each) for each in lines], 1)
+    n_repeated_trigrams = n_trigrams - np.diff(distinct_per_sequence(trigrams, n_trigrams)[1])
+    n_sentence_lines = [sum(line.rstrip().endswith((b".", b"!", b"?")) for line in each) for each in lines]
     found = {
         **dict(zip(_BYTE_CLASSES, (histograms @ _CLASS_MEMBERS).T / np.maximum(np.diff(offsets), 1))),
         "log_words": np.log1p(words.counts),
         "log_word_length": np.log1p(sums(lengths, words.offsets) / n_words),
         "short_words": sums(lengths <= 3, words.offsets) / n_words,
         "distinct_words": np.diff(distinct_per_sequence(hashes, words.counts)[1]) / n_words,
-        "distinct_trigrams": (np.diff(distinct_per_sequence(trigrams, n_trigrams)[1]) + words.counts - n_trigrams) / n_words,
+        "distinct_trigrams": (words.counts - n_repeated_trigrams) / n_words,
         "stutters": sums(~changes(hashes, owners_of(words.counts)), words.offsets) / n_words,
         "log_line_words": np.log1p(words.counts / n_lines),
         "distinct_lines": [len(set(each)) for each in lines] / n_lines,
-        "sentence_lines": [sum(line.rstrip().endswith((b".", b"!", b"?")) for line in each) for each in lines] / n_lines,
+        "sentence_lines": n_sentence_lines / n_lines,
     }
     return np.column_stack([found[name] for name in STATISTICS])
 

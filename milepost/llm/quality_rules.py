@@ -67,7 +67,8 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel, thresholds: Threshol
         texts = chunk["text"]
         words = Words(texts)
         n_repeat_words = _count_repeated_words(words)
-        failed = (words.counts < thresholds.min_words) | (100 * n_repeat_words > thresholds.max_repeat_percent * words.counts)
+        repetitive = 100 * n_repeat_words > thresholds.max_repeat_percent * words.counts
+        failed = (words.counts < thresholds.min_words) | repetitive
         probability = sigmoid(model.log_odds(texts, words))
         return {
             "n_words": words.counts,
@@ -110,7 +111,8 @@ def fit_ngram_model(
     model = NgramModel(solution[:-1], solution[-1])
 
     margin = arrow_call(partial(_margins, model), "margin double", "text")["margin"]
-    margins, truth = (column.to_numpy() for column in examples.where("fold = 0").select(margin, "label").toArrow().columns)
+    held_back = examples.where("fold = 0").select(margin, "label").toArrow()
+    margins, truth = (column.to_numpy() for column in held_back.columns)
     if len(set(truth)) < 2:
         return model
     slope, shift = fit_platt(margins, truth)
@@ -145,7 +147,8 @@ def _ngram_features(texts: pa.Array, words: Words) -> list[tuple[np.ndarray, np.
     for order in WORD_ORDERS:
         grams, counts = ngram_hashes(hashes, words.offsets, order)
         distinct, offsets = distinct_per_sequence(grams, counts)
-        features.append(((distinct >> np.uint64(64 - _TABLE_BITS)).astype(np.uint16), offsets, 1 / np.maximum(counts, 1)))
+        buckets = (distinct >> np.uint64(64 - _TABLE_BITS)).astype(np.uint16)
+        features.append((buckets, offsets, 1 / np.maximum(counts, 1)))
 
     # Spaces around each text give every character an n-gram that does not reach into the next text.
     gap = " " * (max(CHARACTER_ORDERS) - 1)
@@ -162,7 +165,9 @@ def _ngram_features(texts: pa.Array, words: Words) -> list[tuple[np.ndarray, np.
 
 def _weigh(features: list[tuple], weights: np.ndarray) -> np.ndarray:
     tables = weights.reshape(len(features), -1)
-    return sum(sums(table.take(buckets), offsets) * values for table, (buckets, offsets, values) in zip(tables, features))
+    return sum(
+        sums(table.take(buckets), offsets) * values for table, (buckets, offsets, values) in zip(tables, features)
+    )
 
 
 def _fit_logistic(examples: pa.Table, penalty: float, steps: int) -> np.ndarray:

@@ -73,7 +73,8 @@ class Network(NamedTuple):
 
         total = Network(*map(np.zeros_like, self))._replace(bias=errors.sum(axis=(0, 1)))
         to_state, used_rows, to_inputs = 0, [], []
-        for (rows, state, gates, carried, following), error in zip(tape[::-1], np.stack([errors[::-1], errors], axis=1)):
+        for error in np.stack([errors[::-1], errors], axis=1):
+            rows, state, gates, carried, following = tape.pop()
             reset, update, candidate = gates.swapaxes(0, 1)
             total.readout[...] += following.swapaxes(1, 2) @ error
             to_state = to_state + error @ self.readout.swapaxes(1, 2)

@@ -77,4 +77,5 @@ def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
 
 def filled_lines(texts: pa.Array) -> list[list[bytes]]:
     """For each text, those of its lines that hold a word."""
-    return [[line for line in (text or b"").split(b"\n") if line.strip()] for text in texts.cast(pa.binary()).to_pylist()]
+    contents = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return [[line for line in text.split(b"\n") if line.strip()] for text in contents]
