@@ -1,5 +1,6 @@
 """Create a Spark session and share it between independent actions."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For each session and setting that `temporary_settings` has changed: its own value, then that of each open block.
+_OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_CHANGING = threading.Lock()
+
 
 def build_session(name: str = "milepost", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master, memory and folders are the cluster's to choose."""
@@ -32,18 +37,35 @@ def build_session(name: str = "milepost", settings: Mapping[str, str] | None = N
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a `with` block and put the earlier values back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings inside a `with` block and put the earlier values back after it.
+
+    Blocks in different threads may end in any order: a setting follows the latest block that is still open.
+    """
+    block = object()
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _CHANGING:
+            for key, value in settings.items():
+                _OVERRIDES.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _CHANGING:
+            for key in settings:
+                _withdraw(spark, key, block)
+
+
+def _withdraw(spark: SparkSession, key: str, block: object) -> None:
+    values = _OVERRIDES.get((spark, key), {})
+    if block not in values:
+        return
+    del values[block]
+    *earlier, value = values.values()
+    if not earlier:
+        del _OVERRIDES[spark, key]
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
