@@ -65,12 +65,6 @@ def stays_inside_quotes(column: str, separator: str, cell_count: str) -> Column:
     )
 
 
-def split_records(column: str, separator: str) -> Column:
-    """The lines of a text, each with its line end, where a line break inside quotes ends no line."""
-    record = literal(rf'(?!\z)(?:[^"\n]++|{_quoted_cell(separator)}|")*+\n?')
-    return F.expr(f"regexp_extract_all({identifier(column)}, {record}, 0)")
-
-
 def split_cells(column: str, separator: str) -> Column:
     """The cells of a record, unquoted and otherwise unchanged."""
     line, between = identifier(column), literal(f'"{separator}"')

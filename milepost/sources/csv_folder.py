@@ -20,23 +20,24 @@ from milepost.sources.dialects import ROAD_FILES, Dialect
 from milepost.sources.lines import Archive, Directory, is_csv_file, locate_folder
 from milepost.sources.records import (
     BLOCK,
+    LINE,
+    MEASURES,
     blank_out_titles,
+    broken_lines,
     line_texts,
-    record_measures,
+    measure_records,
+    remeasure,
     stitch_records,
     summarize_blocks,
-    with_cell_count,
 )
 from milepost.sources.storage import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
-# A row about a file or a block takes a few hundred bytes, so this many stay near 100 MB.
+# A row about a file, block or line takes a few hundred bytes, so this many stay near 100 MB.
 MAX_BROADCAST_ROWS = 400_000
 FILE_REPORT = ("file_name", "status", "rows_loaded", "size_bytes")
 
-_NEEDS_STITCHING = "multiline AND NOT open_quote"
-
 
 @dataclass(frozen=True)
 class CsvFolder:
@@ -46,8 +47,8 @@ class CsvFolder:
     they give. `status` is `loaded`, `ignored` (no CSV file by its name), or the damage for which the whole
     file is skipped: `open_quote`, `no_header` or `extra_cells`.
 
-    `texts` holds every file's lines and, marked `multiline`, the stitched records of the files whose lines
-    are not their records. `blocks` lists the blocks that they fall in.
+    `texts` holds the lines that are records on their own and, for loaded files, the records of several lines.
+    `blocks` lists the blocks that they begin in.
     """
 
     dialect: Dialect
@@ -73,23 +74,29 @@ class CsvFolder:
         """Check all files of a source, or those in the `file_name` column of `only`."""
         lines = blank_out_titles(source.lines(only), dialect)
         blocks, seen = checkpoint_measured(
-            summarize_blocks(lines, dialect), to_stitch=F.expr(f"count_if({_NEEDS_STITCHING})")
-        )
-        texts = line_texts(lines, dialect).selectExpr(*BLOCK, "position", "text", "false AS multiline")
-        summaries = blocks.selectExpr("*", "NOT multiline AS of_records")
-        if seen["to_stitch"]:
-            stitched = _stitch(source, lines, blocks.where(_NEEDS_STITCHING), seen["to_stitch"], dialect)
-            texts = texts.unionByName(stitched.selectExpr("*", "true AS multiline"))
-            remeasured = with_cell_count(stitched, dialect).groupBy("file_name").agg(*record_measures())
-            summaries = summaries.unionByName(
-                remeasured.selectExpr("*", "true AS of_records"), allowMissingColumns=True
-            )
-        files, counts = checkpoint_measured(
-            _check_files(summaries, dialect),
-            csv_files=F.expr("count_if(status != 'ignored')"),
-            loaded_files=F.expr("count_if(status = 'loaded')"),
+            summarize_blocks(lines, dialect),
+            n_broken=F.expr("sum(aggregate(spans, 0L, (total, span) -> total + span.last - span.first + 1))"),
         )
-        return cls(dialect, files, texts, blocks.select(BLOCK), **counts)
+        texts = line_texts(lines, dialect).select(*BLOCK, "position", "text")
+        if not seen["n_broken"]:
+            files, counts = _name_columns(_check_files(blocks, dialect), dialect)
+            return cls(dialect, files, texts, blocks.select(BLOCK), counts["csv_files"], counts["loaded_files"])
+
+        broken = _broadcast_if_few(broken_lines(blocks), seen["n_broken"])
+        affected = _broadcast_if_few(blocks.where("size(spans) > 0").select(BLOCK), seen["n_broken"])
+        pieces = checkpoint(remeasure(lines.join(affected, BLOCK), broken, dialect))
+        unaffected = blocks.withColumns({name: F.expr(f"IF(size(spans) = 0, {name}, NULL)") for name in MEASURES})
+        checked = _check_files(unaffected.unionByName(measure_records(pieces), allowMissingColumns=True), dialect)
+        files, counts = _name_columns(checked, dialect)
+
+        # Only now, and only for loaded files, is any record gathered: a stray quote may span most of a damaged one.
+        loaded = _broadcast_if_few(files.where("status = 'loaded'").select("file_name"), counts["loaded_files"])
+        stitched = stitch_records(pieces.join(loaded, "file_name"), dialect)
+        if counts["broken_headers"]:
+            headers = checked.join(stitched.selectExpr(*LINE, "text AS whole"), LINE, "left")
+            files, counts = _name_columns(headers.withColumn("text", F.coalesce("text", "whole")), dialect)
+        texts = texts.join(broken, LINE, "left_anti").unionByName(stitched)
+        return cls(dialect, files, texts, blocks.select(BLOCK), counts["csv_files"], counts["loaded_files"])
 
     @property
     def skipped_files(self) -> int:
@@ -106,13 +113,13 @@ class CsvFolder:
 
         `file_facts` are SQL expressions over `files` whose values each record should carry.
         """
-        files = self.loaded.selectExpr("file_name", "multiline", "data_start", *file_facts)
+        files = self.loaded.selectExpr("file_name", "data_start", *file_facts)
         if self.loaded_files <= MAX_BROADCAST_ROWS:
-            texts = self.texts.join(F.broadcast(files), ["file_name", "multiline"])
+            texts = self.texts.join(F.broadcast(files), "file_name")
         else:
             # Joining by block keeps a huge file spread over many tasks.
             blocks = files.hint("merge").join(self.blocks, "file_name")
-            texts = self.texts.join(blocks.hint("shuffle_hash"), [*BLOCK, "multiline"])
+            texts = self.texts.join(blocks.hint("shuffle_hash"), BLOCK)
         records = texts.where("position >= data_start").where(cells.is_record("text"))
         # The generator keeps later filters from being pushed below it, where each would split again.
         return records.withColumn("cells", F.explode(F.array(cells.split_cells("text", self.dialect.separator))))
@@ -158,40 +165,40 @@ class CsvFolder:
                 log.warning("skipped %s: %s", file.file_name, file.status)
 
 
-def _stitch(
-    source: Directory | Archive, lines: DataFrame, blocks: DataFrame, block_count: int, dialect: Dialect
-) -> DataFrame:
-    """The records of the given blocks. Of a directory, only their files are opened again."""
-    if isinstance(source, Directory):
-        lines = blank_out_titles(source.lines(only=blocks.select("file_name").distinct()), dialect)
-    strategy = "broadcast" if block_count <= MAX_BROADCAST_ROWS else "shuffle_hash"
-    moves = blocks.select(*BLOCK, "carry_until", "carry_to").hint(strategy)
-    return checkpoint(stitch_records(lines, moves, dialect))
+def _broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
+    return rows.hint("broadcast" if most_rows <= MAX_BROADCAST_ROWS else "merge")
 
 
 def _check_files(summaries: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add up the summaries of each file. Measures count only where they were taken `of_records`, not of lines."""
-    files = summaries.groupBy("file_name").agg(
-        F.expr("sum(size_bytes) AS size_bytes"),
-        F.expr("bool_or(multiline) AS multiline"),
-        F.expr("bool_or(open_quote) AS open_quote"),
-        F.expr("sum(records) FILTER (WHERE of_records) AS records"),
-        F.expr("max(most_cells) FILTER (WHERE of_records) AS most_cells"),
-        F.expr("min(first_record) FILTER (WHERE of_records) AS first_record"),
+    """Add up the summaries of each file, and give it its `status` and its first record's `position` and `text`."""
+    header_cells = len(dialect.header) or "cell_count"
+    damage = f"""CASE WHEN open_quote THEN 'open_quote'
+                      WHEN {header_cells} IS NULL THEN 'no_header'
+                      WHEN most_cells > {header_cells} THEN 'extra_cells'
+                      ELSE 'loaded' END"""
+    return (
+        summaries.groupBy("file_name")
+        .agg(
+            F.expr("sum(size_bytes) AS size_bytes"),
+            F.expr("bool_or(open_quote) AS open_quote"),
+            F.expr("sum(records) AS records"),
+            F.expr("max(most_cells) AS most_cells"),
+            F.expr("min(first_record) AS first_record"),
+        )
+        .select("*", "first_record.*")
+        .withColumn("status", F.when(is_csv_file(), F.expr(damage)).otherwise("ignored"))
     )
+
+
+def _name_columns(checked: DataFrame, dialect: Dialect) -> tuple[DataFrame, dict]:
+    """Store the table `CsvFolder.files`, and count its rows by kind."""
     if dialect.header:
         header, header_records = F.lit(list(dialect.header)), 0
     else:
         header, header_records = cells.split_cells("text", dialect.separator), 1
-    damage = """CASE WHEN open_quote THEN 'open_quote'
-                     WHEN header IS NULL THEN 'no_header'
-                     WHEN most_cells > size(header) THEN 'extra_cells'
-                     ELSE 'loaded' END"""
-    status = F.when(is_csv_file(), F.expr(damage)).otherwise("ignored")
-    return (
-        files.selectExpr("*", "first_record.text")
-        .withColumn("header", header)
-        .withColumns({"status": status, "names": column_names("header", dialect.encoding)})
+    files = (
+        checked.withColumn("header", header)
+        .withColumn("names", column_names("header", dialect.encoding))
         .selectExpr(
             "file_name",
             "status",
@@ -199,7 +206,12 @@ def _check_files(summaries: DataFrame, dialect: Dialect) -> DataFrame:
             "size_bytes",
             "header",
             "names",
-            "multiline",
-            f"first_record.position + {header_records} AS data_start",
+            f"position + {header_records} AS data_start",
         )
     )
+    return checkpoint_measured(
+        files,
+        csv_files=F.expr("count_if(status != 'ignored')"),
+        loaded_files=F.expr("count_if(status = 'loaded')"),
+        broken_headers=F.expr("count_if(status = 'loaded' AND header IS NULL)"),
+    )

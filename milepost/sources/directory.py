@@ -1,35 +1,32 @@
-"""Spark data sources over a directory: the lines of its files, and a stream of its file names.
+"""Read the CSV files of a directory, or a single one, as numbered lines with Spark's text reader.
 
-Spark's own file sources pass over names that start with `_`, leave out empty files and don't say where in
-its file a line lies. Deliveries need all three, so these sources list and fetch through Arrow's file
-systems (local, HDFS, S3, GCS, Azure) and leave all parsing to Spark.
+The reader does not tell where in its file a line lies, so its output is stored once and numbered from the sizes of
+the splits. That also gives all later passes the same snapshot. The rest makes up for what the reader leaves out:
+empty files, names that start with `_`, a byte-order mark, and whether the last line has a line end.
 """
 
-import hashlib
-import json
-from collections.abc import Iterator
-from typing import NamedTuple
+import posixpath
+from collections.abc import Collection, Sequence
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition, SimpleDataSourceStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Opening a file takes about as long as reading this much of one.
-_OPEN_COST_BYTES = 1 << 20
-_READ_AHEAD_BYTES = 1 << 16
-# Hadoop's schemes that Arrow knows by another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from milepost.sources.storage import (
+    checkpoint_measured,
+    child,
+    copy_file,
+    glob_literal,
+    is_file,
+    qualified,
+    scratch_folder,
+    stage,
+    walk,
+)
 
-
-class ByteRange(NamedTuple):
-    """Part of a file. It owns the lines that start in it; an empty range only tells that the file exists."""
-
-    file_name: str
-    file_size: int
-    start: int
-    end: int
+_BYTE_ORDER_MARK = "X'EFBBBF'"
+_MAX_BROADCAST_SPLITS = 400_000
 
 
 def is_csv_name(name: str) -> bool:
@@ -37,132 +34,87 @@ def is_csv_name(name: str) -> bool:
     return name.endswith(".csv") and "/" not in name and not name.startswith(".")
 
 
-def list_files(folder: str) -> dict[str, int]:
-    """The size of every file below a fully qualified folder, by its path within that folder."""
-    filesystem, root = _open_folder(folder)
-    entries = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-    return {entry.path[len(root) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `file_name` and `size_bytes` of every file below a directory, or of the one file at the location."""
+    return _listing(spark, dict(walk(spark, location)))
+
+
+def read_lines(spark: SparkSession, location: str, only: Collection[str] | None = None) -> DataFrame:
+    """`file_name`, `line_no`, `line_bytes` and `size_bytes`. A file that is empty or no input has one empty line."""
+    sizes = {name: size for name, size in walk(spark, location) if only is None or name in only}
+    inputs = {name for name, size in sizes.items() if size and is_csv_name(name)}
+    unread = _listing(spark, {name: size for name, size in sizes.items() if name not in inputs})
+    placeholders = unread.selectExpr("file_name", "1L AS line_no", "X'' AS line_bytes", "size_bytes")
+    if not inputs:
+        return placeholders
+
+    single, path = is_file(spark, location), qualified(spark, location)
+    folder = posixpath.dirname(path) if single else path
+    hidden, readings = {name for name in inputs if name.startswith("_")}, []
+    if inputs - hidden:
+        patterns = ["*.csv"] if only is None and not single else sorted(map(glob_literal, inputs - hidden))
+        readings.append(_read_splits(spark, folder, patterns))
+    if hidden:
+        copies = qualified(spark, scratch_folder(spark))
+        for name in hidden:
+            copy_file(spark, posixpath.join(folder, name), child(copies, f"x{name}"))
+        readings.append(_read_splits(spark, copies, ["*.csv"]).withColumn("file_name", F.expr("substr(file_name, 2)")))
+    lines = stage(reduce(DataFrame.union, readings))
+    if mark_sized := {name: sizes[name] for name in inputs if sizes[name] == 3}:
+        # A file that holds nothing but a byte-order mark gives the reader no line.
+        bare = _listing(spark, mark_sized).join(lines.where("file_size = 3"), "file_name", "left_anti")
+        placeholders = placeholders.union(bare.selectExpr("file_name", "1L", _BYTE_ORDER_MARK, "size_bytes"))
+    return _number_lines(lines).union(placeholders)
+
+
+def _listing(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    columns = {"file_name": pa.array(sizes, pa.string()), "size_bytes": pa.array(sizes.values(), pa.int64())}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def _read_splits(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
+    """The matching files' lines without their line feeds. `row` counts up within a `split` of a file."""
+    lines = spark.read.text([posixpath.join(glob_literal(folder), pattern) for pattern in patterns], lineSep="\n")
+    # A pattern can also match a subfolder, whose files lie one level deeper.
+    depth = sum(map(bool, folder.split("/"))) + 1
+    return lines.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth}").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        "binary(value) AS content",
+    )
 
 
-class LineSource(DataSource):
-    """One row per line of each CSV file, and one empty line for every other file.
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its number and exact bytes.
 
-    Options: `path`, `split_bytes` (how much one task reads) and, to read only some files, `names` (JSON).
+    Against lines that all end in a line feed, a file is three bytes longer if it has a byte-order mark, and one byte
+    shorter if its last line has no end.
     """
-
-    @classmethod
-    def name(cls) -> str:
-        return "milepost_lines"
-
-    def schema(self) -> str:
-        return "file_name string, position bigint, line_bytes binary, size_bytes bigint"
-
-    def reader(self, schema: StructType) -> DataSourceReader:
-        return _LineReader(self.options["path"], int(self.options["split_bytes"]), self.options.get("names"))
-
-
-class ListingSource(DataSource):
-    """A stream that gives the names of all files below `path` whenever they have changed."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "milepost_listing"
-
-    def schema(self) -> str:
-        return "file_name string"
-
-    def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
-        return _ListingReader(self.options["path"])
-
-
-class _LineReader(DataSourceReader):
-    def __init__(self, folder: str, split_bytes: int, names: str | None):
-        self.folder = folder
-        self.split_bytes = split_bytes
-        self.names = names
-
-    def partitions(self) -> list[InputPartition]:
-        """Cut large files and pack small ones, so that every task reads about `split_bytes`."""
-        tasks, load = [[]], 0
-        for part in self._ranges():
-            if load >= self.split_bytes:
-                tasks.append([])
-                load = 0
-            tasks[-1].append(tuple(part))
-            load += part.end - part.start + _OPEN_COST_BYTES
-        return [InputPartition(task) for task in tasks]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open_folder(self.folder)
-        for part in map(ByteRange._make, partition.value):
-            if part.start == part.end:
-                yield _batch(part.file_name, [0], pa.array([b""]), [part.file_size])
-                continue
-            with filesystem.open_input_file(f"{root}/{part.file_name}") as file:
-                start = _line_start(file, part.start, part.file_size)
-                end = _line_start(file, part.end, part.file_size)
-                if start < end:
-                    yield _lines(part.file_name, start, file.read_at(end - start, start))
-
-    def _ranges(self) -> Iterator[ByteRange]:
-        sizes = list_files(self.folder)
-        wanted = sizes.keys() if self.names is None else sizes.keys() & json.loads(self.names)
-        for name in sorted(wanted):
-            size = sizes[name]
-            if size and is_csv_name(name):
-                for start in range(0, size, self.split_bytes):
-                    yield ByteRange(name, size, start, min(start + self.split_bytes, size))
-            else:
-                yield ByteRange(name, size, 0, 0)
-
-
-class _ListingReader(SimpleDataSourceStreamReader):
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def initialOffset(self) -> dict:
-        return {"listing": ""}
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        names = sorted(list_files(self.folder))
-        end = {"listing": hashlib.sha256(json.dumps(names).encode()).hexdigest()}
-        return iter([] if end == start else [(name,) for name in names]), end
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        return self.read(self.initialOffset())[0]
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, rest = folder.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    authority, _, path = rest.removeprefix("//").partition("/")
-    filesystem, top = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return filesystem, f"{top.rstrip('/')}/{path}".rstrip("/")
-
-
-def _line_start(file: pa.NativeFile, offset: int, size: int) -> int:
-    """The first offset at or after `offset` where a line starts or the file ends."""
-    if offset in (0, size):
-        return offset
-    for start in range(offset - 1, size, _READ_AHEAD_BYTES):
-        found = file.read_at(min(_READ_AHEAD_BYTES, size - start), start).find(b"\n")
-        if found >= 0:
-            return start + found + 1
-    return size
-
-
-def _lines(file_name: str, offset: int, content: bytes) -> pa.RecordBatch:
-    """Whole lines as an Arrow batch that points into `content` without copying it."""
-    inner_ends = np.flatnonzero(np.frombuffer(content, np.uint8)[:-1] == ord("\n")) + 1
-    bounds = np.concatenate([[0], inner_ends, [len(content)]])
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
-    lines = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-    return _batch(file_name, offset + bounds[:-1], lines, np.diff(bounds))
-
-
-def _batch(file_name: str, positions, lines: pa.Array, sizes) -> pa.RecordBatch:
-    names = pa.repeat(file_name, len(lines))
-    return pa.record_batch(
-        {"file_name": names, "position": positions, "line_bytes": lines, "size_bytes": sizes}
+    of_file = "OVER (PARTITION BY file_name)"
+    splits, seen = checkpoint_measured(
+        lines.groupBy("file_name", "file_size", "split")
+        .agg(
+            F.expr("min(row) AS first_row"),
+            F.expr("count(*) AS n_lines"),
+            F.expr("sum(length(content) + 1) AS n_bytes"),
+        )
+        .selectExpr(
+            "file_name",
+            "split",
+            "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split) - n_lines + 1 - first_row AS shift",
+            f"sum(n_lines) {of_file} AS last_line",
+            f"file_size - sum(n_bytes) {of_file} AS surplus",
+        ),
+        count=F.count("*"),
+    )
+    strategy = "broadcast" if seen["count"] <= _MAX_BROADCAST_SPLITS else "shuffle_hash"
+    mark = f"IF(line_no = 1 AND surplus >= 2, {_BYTE_ORDER_MARK}, X'')"
+    end = "IF(line_no = last_line AND surplus IN (-1, 2), X'', X'0A')"
+    return (
+        lines.join(splits.hint(strategy), ["file_name", "split"])
+        .selectExpr("*", "row + shift AS line_no")
+        .selectExpr("file_name", "line_no", f"concat({mark}, content, {end}) AS line_bytes")
+        .selectExpr("*", "bigint(length(line_bytes)) AS size_bytes")
     )

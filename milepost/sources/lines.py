@@ -1,52 +1,42 @@
 """Read a delivery folder as a table of physical lines.
 
-A folder is either a directory or an archive of one: a Parquet table of `file_name`, `line_no` and `line_bytes`.
-Both give the same columns:
+A folder is a directory, a single CSV file, or an archive of a directory: a Parquet table of `file_name`, `line_no`
+and `line_bytes`. All give the same columns:
 
 - `file_name`: the path within the folder;
-- `position`: rises from line to line within a file;
-- `block`: numbers runs of a few megabytes of consecutive lines, the largest unit that is ever grouped;
+- `position`: the line's number within its file;
+- `block`: numbers runs of consecutive lines, the largest unit that is ever summarised;
 - `line_bytes`: the line with its line end;
 - `size_bytes`: adds up to the file's length.
 """
 
-import json
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource
 
-from milepost.sources.directory import LineSource, ListingSource
-from milepost.sources.storage import qualified, size_in_bytes
+from milepost.sources.directory import list_files, read_lines
+from milepost.sources.storage import stage
 
-# An archive between these sizes is worth parsing on all cores but too small for Spark to split, so it is dealt out.
-_SMALLEST_DEALT_BYTES = 1 << 19
-_SPLIT_BYTES_PER_CORE = 1 << 21
+BLOCK_LINES = 1 << 14
 
 
 @dataclass(frozen=True)
 class Directory:
-    """A directory of files. Tasks read `split_bytes` each, so one huge file is read by many."""
+    """A directory of files, or one file, on any file system that the session can read."""
 
     spark: SparkSession
     path: str
-    block_bytes: int = 1 << 22
-    split_bytes: int = 1 << 25
+    block_lines: int = BLOCK_LINES
+
+    def file_names(self) -> DataFrame:
+        """The `file_name` of every file."""
+        return list_files(self.spark, self.path).select("file_name")
 
     def lines(self, only: DataFrame | None = None) -> DataFrame:
         """The lines of all files, or of those in the `file_name` column of `only`; no other file is opened."""
-        reader = self.spark.read.format(_registered(self.spark, LineSource)).option("split_bytes", self.split_bytes)
-        if only is not None:
-            reader = reader.option("names", json.dumps(only.toArrow()["file_name"].to_pylist()))
-        lines = reader.load(qualified(self.spark, self.path))
-        return lines.selectExpr("*", f"position DIV {self.block_bytes} AS block")
-
-    def arrivals(self) -> DataFrame:
-        """A stream that announces, at least once, the `file_name` of every file that lands here."""
-        reader = self.spark.readStream.format(_registered(self.spark, ListingSource))
-        return reader.load(qualified(self.spark, self.path))
+        names = None if only is None else set(only.toArrow()["file_name"].to_pylist())
+        return _in_blocks(read_lines(self.spark, self.path, names), self.block_lines)
 
 
 @dataclass(frozen=True)
@@ -55,24 +45,23 @@ class Archive:
 
     spark: SparkSession
     path: str
-    block_lines: int = 1 << 14
+    block_lines: int = BLOCK_LINES
+
+    def file_names(self) -> DataFrame:
+        """The `file_name` of every file."""
+        return self._stored().select("file_name").distinct()
 
     def lines(self, only: DataFrame | None = None) -> DataFrame:
-        """The lines of all files, or of those in the `file_name` column of `only`."""
-        stored = self.spark.read.schema("file_name string, line_no bigint, line_bytes binary").parquet(self.path)
-        lines = stored.selectExpr(
-            "file_name",
-            "line_no AS position",
-            "line_bytes",
-            "bigint(length(line_bytes)) AS size_bytes",
-            f"line_no DIV {self.block_lines} AS block",
-        )
+        """The lines of all files, or of those in the `file_name` column of `only`, which are picked out once."""
+        lines = self._stored()
         if only is not None:
-            return lines.join(only, "file_name", "left_semi")
-        cores = self.spark.sparkContext.defaultParallelism
-        if _SMALLEST_DEALT_BYTES <= size_in_bytes(self.spark, self.path) < cores * _SPLIT_BYTES_PER_CORE:
-            return lines.repartition(cores, "file_name", "block")
-        return lines
+            # Plain bounds let the scan skip the row groups of other files.
+            first, last = only.agg(F.min("file_name"), F.max("file_name")).first()
+            lines = stage(lines.where(F.col("file_name").between(first, last)).join(only, "file_name", "left_semi"))
+        return _in_blocks(lines.selectExpr("*", "bigint(length(line_bytes)) AS size_bytes"), self.block_lines)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema("file_name string, line_no bigint, line_bytes binary").parquet(self.path)
 
 
 def locate_folder(spark: SparkSession, location: str) -> Directory | Archive:
@@ -86,7 +75,7 @@ def is_csv_file() -> Column:
     return F.expr("file_name LIKE '%.csv' AND file_name NOT LIKE '%/%' AND file_name NOT LIKE '.%'")
 
 
-@cache
-def _registered(spark: SparkSession, source: type[DataSource]) -> str:
-    spark.dataSource.register(source)
-    return source.name()
+def _in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
+    return lines.selectExpr(
+        "file_name", "line_no AS position", "line_bytes", "size_bytes", f"line_no DIV {block_lines} AS block"
+    )

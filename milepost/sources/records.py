@@ -2,18 +2,24 @@
 
 Spark's `multiLine` option gives a whole file to one task. Here each block of lines is summarised on its own
 by what it does to the quoting state, and a running total over those summaries tells where quotes are open.
-Only the files that do have a record of several lines are shuffled, block by block.
+That yields the lines which belong to records of several lines. Only those lines are ever shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import cells
+from milepost.functions.quoting import literal
 from milepost.sources.dialects import Dialect
 from milepost.sources.lines import is_csv_file
 from milepost.sources.storage import stage
 
 BLOCK = ["file_name", "block"]
+LINE = ["file_name", "position"]
+# What tells whether a file loads: its number of records, the cells of the widest, and the first.
+MEASURES = ("records", "most_cells", "first_record")
+
+_IN_ORDER = "PARTITION BY file_name ORDER BY block"
 
 
 def line_texts(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -40,84 +46,133 @@ def blank_out_titles(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return marked.withColumn("line_bytes", F.expr("IF(title IS NULL, line_bytes, X'')")).drop("title")
 
 
-def with_cell_count(texts: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add `cell_count`, which is null for a line that leaves a quoted cell open."""
-    return texts.withColumn("cell_count", cells.count_cells("text", dialect.separator))
-
-
-def record_measures() -> list[Column]:
-    """Aggregates that tell whether a file loads: its records, the widest and the first."""
-    is_record = cells.is_record("text")
-    return [
-        F.count_if(is_record).alias("records"),
-        F.max("cell_count").alias("most_cells"),
-        F.min(F.when(is_record, F.struct("position", "text"))).alias("first_record"),
-    ]
-
-
 def summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """One row per block, with its size, its `record_measures` if every line is a record, and its quoting.
+    """One row per block, with its size, its quoting, and the `MEASURES` that hold if it has no `spans`.
 
-    - `multiline`: some line of the file ends inside quotes, so its lines are not its records;
-    - `open_quote`: the file ends inside quotes;
-    - `carry_until`: lines up to this position continue a record that began in block `carry_to`.
+    - `spans`: the `first` and `last` line, within the block, of each record of several lines;
+    - `continues`: the first line of the record that is open where the block begins;
+    - `open_quote`: the file ends inside quotes. Such a file is damaged, and gets no spans.
     """
     texts = line_texts(lines, dialect).withColumn("text", F.when(is_csv_file(), F.col("text")).otherwise(""))
     stays_open = cells.stays_inside_quotes("text", dialect.separator, "cell_count")
-    marked = with_cell_count(texts, dialect).withColumns({"opens": F.isnull("cell_count"), "stays_open": stays_open})
+    marked = _with_cell_count(texts, dialect).withColumns({"opens": F.isnull("cell_count"), "stays_open": stays_open})
     # A line that ends alike from either state resets the state. From there on, each opening line flips it.
     blocks = marked.groupBy(BLOCK).agg(
         F.expr("sum(size_bytes) AS size_bytes"),
         F.expr("collect_list(IF(opens, position, NULL)) AS openings"),
+        F.expr("collect_list(IF(stays_open, NULL, position)) AS closings"),
         F.expr("max(IF(opens = stays_open, position, NULL)) AS last_reset"),
-        F.expr("min(IF(NOT stays_open, position, NULL)) AS first_close"),
+        F.expr("min(position) AS first_line"),
         F.expr("max(position) AS last_line"),
-        *record_measures(),
+        *_line_measures(),
     )
-    return _trace_quotes(blocks)
+    return _find_spans(_trace_quotes(blocks))
 
 
-def stitch_records(lines: DataFrame, blocks: DataFrame, dialect: Dialect) -> DataFrame:
-    """The records of the given blocks as `file_name`, `block`, `position` and `text`.
+def broken_lines(blocks: DataFrame) -> DataFrame:
+    """The `file_name` and `position` of each line of the blocks' spans, with its `record`, the span's first line."""
+    return blocks.selectExpr("file_name", "continues", "posexplode(spans) AS (ordinal, span)").selectExpr(
+        "file_name",
+        "IF(ordinal = 0, coalesce(continues, span.first), span.first) AS record",
+        "IF(span.closed, span.last, NULL) AS record_end",
+        "explode(sequence(span.first, span.last)) AS position",
+    )
 
-    Lines that continue a record move to the block where it began, so every block holds whole records.
-    """
-    moved = lines.join(blocks, BLOCK).withColumn(
-        "block", F.expr("IF(position <= carry_until, carry_to, block)")
+
+def remeasure(lines: DataFrame, broken: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each of the `broken` lines with its `record` and its share of cells, and per block the `MEASURES` of the rest."""
+    marked = line_texts(lines.withColumn("piece", F.col("line_bytes")), dialect).join(broken, LINE, "left")
+    # With the quotes that are open at its ends supplied, a line's cells can be counted on their own.
+    balanced = """IF(position > record, '"', '') || text || IF(record IS NULL OR position = record_end, '', '"')"""
+    return (
+        _with_cell_count(marked.withColumn("text", F.expr(balanced)), dialect)
+        .groupBy(*BLOCK, "record", F.expr("IF(record IS NULL, NULL, position) AS piece_position"))
+        .agg(*_line_measures(), F.expr("first(IF(record IS NULL, NULL, piece)) AS piece"))
     )
-    line = F.struct("position", cells.decoded("line_bytes", dialect.encoding).alias("text"))
-    passages = (
-        moved.groupBy(BLOCK)
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
-        .selectExpr(*BLOCK, "lines[0].position AS start", "array_join(lines.text, '') AS passage")
+
+
+def measure_records(remeasured: DataFrame) -> DataFrame:
+    """The `MEASURES` of remeasured blocks. A broken record's cells are added up without gathering its text."""
+    n_cells = "int(least(sum(most_cells - 1) + 1, 2147483647))"
+    itself = "struct(record AS position, most_cells AS cell_count, string(NULL) AS text)"
+    broken = (
+        remeasured.where("record IS NOT NULL")
+        .groupBy("file_name", "record")
+        .agg(F.expr(f"{n_cells} AS most_cells"))
+        .selectExpr("file_name", "most_cells", "1L AS records", f"{itself} AS first_record")
     )
-    found = F.posexplode(cells.split_records("passage", dialect.separator)).alias("ordinal", "record")
-    records = passages.select(*BLOCK, "start", found).selectExpr(
-        *BLOCK, "start + ordinal AS position", "binary(record) AS text"
+    return remeasured.where("record IS NULL").select("file_name", *MEASURES).unionByName(broken)
+
+
+def stitch_records(remeasured: DataFrame, dialect: Dialect) -> DataFrame:
+    """Put broken lines together, as the `file_name`, `block`, `position` and `text` of their records."""
+    line = F.struct("piece_position", cells.decoded("piece", dialect.encoding).alias("text"))
+    return (
+        remeasured.where("record IS NOT NULL")
+        .groupBy("file_name", F.col("record").alias("position"))
+        .agg(F.min("block").alias("block"), F.sort_array(F.collect_list(line)).alias("lines"))
+        .selectExpr(*BLOCK, "position", "binary(array_join(lines.text, '')) AS text")
+        .withColumn("text", cells.without_line_end("text").cast("string"))
     )
-    return records.withColumn("text", cells.without_line_end("text").cast("string"))
+
+
+def _with_cell_count(texts: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add `cell_count`, which is null for a line that leaves a quoted cell open."""
+    return texts.withColumn("cell_count", cells.count_cells("text", dialect.separator))
+
+
+def _line_measures() -> list[Column]:
+    is_record = cells.is_record("text")
+    return [
+        F.count_if(is_record).alias("records"),
+        F.max("cell_count").alias("most_cells"),
+        F.min(F.when(is_record, F.struct("position", "cell_count", "text"))).alias("first_record"),
+    ]
 
 
 def _trace_quotes(blocks: DataFrame) -> DataFrame:
     """Carry the quoting state through each file. The windows see one small row per block, never lines."""
-    in_order = "PARTITION BY file_name ORDER BY block"
-    before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    whole_file = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    flips_before_reset = f"max(IF(last_reset IS NULL, 0, all_flips - flips)) OVER ({in_order})"
+    whole_file = f"{_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    flips_before_reset = f"max(IF(last_reset IS NULL, 0, all_flips - flips)) OVER ({_IN_ORDER})"
     return (
-        blocks.selectExpr("*", "size(filter(openings, line -> last_reset IS NULL OR line >= last_reset)) AS flips")
-        .selectExpr("*", f"sum(flips) OVER ({in_order}) AS all_flips")
+        blocks.withColumn("closings", F.expr("IF(size(openings) = 0, slice(sort_array(closings), 1, 1), closings)"))
+        .selectExpr("*", "size(filter(openings, line -> last_reset IS NULL OR line >= last_reset)) AS flips")
+        .selectExpr("*", f"sum(flips) OVER ({_IN_ORDER}) AS all_flips")
         .selectExpr("*", f"(all_flips - {flips_before_reset}) % 2 = 1 AS ends_open")
-        .selectExpr("*", f"lag(ends_open, 1, false) OVER ({in_order}) AS starts_open")
+        .selectExpr(
+            "*",
+            f"lag(ends_open, 1, false) OVER ({_IN_ORDER}) AS starts_open",
+            f"last(ends_open) OVER ({whole_file}) AS open_quote",
+        )
+    )
+
+
+def _find_spans(blocks: DataFrame) -> DataFrame:
+    """Pair each opening line with the next closing one. In between, opening lines are only text.
+
+    The block's events are spelt out in order, `(7;` for line 7 opening and `)9;` for line 9 closing, so that one
+    pattern pairs them in linear time. A line can be both, and then does not close what it opens itself.
+    """
+    events = """sort_array(
+        transform(IF(starts_open, array(first_line - 1), array()) || openings, line -> struct(line, '(' AS sign))
+        || transform(closings, line -> struct(line, ')' AS sign)))"""
+    spelt = f"array_join(transform({events}, event -> event.sign || event.line || ';'), '')"
+    pair = literal(r"\((\d+);(?:\)\1;)?+[^)]*+(?:\)(\d+);)?")
+    span = f"""struct(
+        greatest(bigint(regexp_extract(pair, {pair}, 1)), first_line) AS first,
+        coalesce(try_cast(regexp_extract(pair, {pair}, 2) AS BIGINT), last_line) AS last,
+        regexp_extract(pair, {pair}, 2) != '' AS closed)"""
+    own_last = "IF(size(spans) > int(starts_open), element_at(spans, -1).first, NULL)"
+    before = f"{_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        blocks.selectExpr("*", f"regexp_extract_all(IF(open_quote, '', {spelt}), {pair}, 0) AS pairs")
+        .selectExpr("*", f"transform(pairs, pair -> {span}) AS spans")
         .selectExpr(
             *BLOCK,
+            *MEASURES,
             "size_bytes",
-            "records",
-            "most_cells",
-            "first_record",
-            f"max(size(openings) > 0) OVER ({whole_file}) AS multiline",
-            f"last(ends_open) OVER ({whole_file}) AS open_quote",
-            "IF(starts_open, coalesce(first_close, last_line), NULL) AS carry_until",
-            f"max(IF(NOT starts_open OR first_close < last_line, block, NULL)) OVER ({before}) AS carry_to",
+            "open_quote",
+            "spans",
+            f"IF(starts_open, max({own_last}) OVER ({before}), NULL) AS continues",
         )
     )

@@ -1,8 +1,11 @@
 """Paths on the cluster's shared storage, and intermediate results kept there to outlive any executor."""
 
 import posixpath
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -30,16 +33,60 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(target)]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file and not a folder. It must exist."""
     filesystem, target = _locate(spark, path)
-    return filesystem.getContentSummary(target).getLength()
+    if not filesystem.exists(target):
+        raise FileNotFoundError(path)
+    return filesystem.getFileStatus(target).isFile()
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path within a folder, and the size, of every file below it; of a file, its name and size."""
+    filesystem, target = _locate(spark, path)
+    folders = [("", target)]
+    while folders:
+        prefix, folder = folders.pop()
+        for entry in filesystem.listStatus(folder):
+            location, size = entry.getPath(), entry.getLen()
+            if entry.isDirectory():
+                folders.append((f"{prefix}{location.getName()}/", location))
+            else:
+                yield prefix + location.getName(), size
+
+
+def glob_literal(path: str) -> str:
+    """The pattern that matches just this path, for readers that take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, from one file system to another if need be."""
+    tools, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    tools.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that has just been written its final name, failing if that is taken."""
+    filesystem, target = _locate(spark, path)
+    if filesystem.exists(target) or not filesystem.rename(_locate(spark, draft)[1], target):
+        raise FileExistsError(path)
+
+
+def create_marker(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small text file that readers see whole or not at all, failing if it exists."""
+    draft = f"{path}.draft"
+    filesystem, target = _locate(spark, draft)
+    with closing(filesystem.create(target, True)) as file:
+        file.write(content.encode())
+    publish(spark, draft, path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     filesystem, target = _locate(spark, path)
-    filesystem.create(target, False).close()
+    with closing(filesystem.open(target)) as file:
+        return file.readAllBytes().decode()
 
 
 def shared_folder(spark: SparkSession) -> str:
