@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.quoting import identifier, whole_cell
+from milepost.functions.quoting import identifier, literal, whole_cell
 
+_BLANKS = literal(" \t\r\n")
 _YEAR = r"((?!0000)[0-9]{4})"
 _PART = r"([0-9]{1,2})"
 _TIME = r"((?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?)"
@@ -14,6 +15,7 @@ _TIME = r"((?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?)"
 # Each layout's pattern, with the order in which its groups spell an ISO date (None if they do already).
 _YEAR_FIRST = {rf"{_YEAR}-{_PART}-{_PART}": None}
 _DAY_FIRST = {rf"{_PART}/{_PART}/{_YEAR}": "$3-$2-$1"}
+_USUAL_WITH_TIME = {rf"{_YEAR}-{_PART}-{_PART}{_TIME}": "$1-$2-$3$4", rf"{_PART}/{_PART}/{_YEAR}{_TIME}": "$3-$2-$1$4"}
 _WITH_TIME = {
     rf"{_YEAR}([-/.]){_PART}\2{_PART}{_TIME}": "$1-$3-$4$5",
     rf"{_PART}([-/.]){_PART}\2{_YEAR}{_TIME}": "$4-$3-$1$5",
@@ -24,9 +26,13 @@ _WITH_TIME = {
 def read_date(column: str, other_formats: Sequence[str] = ()) -> Column:
     """A real day written `d/m/yyyy` or `yyyy-m-d`, or else in one of the given Spark datetime formats."""
     day = _read(column, _YEAR_FIRST | _DAY_FIRST, "DATE")
-    for date_format in other_formats:
-        day = F.coalesce(day, F.try_to_date(identifier(column), date_format))
-    return day
+    return F.coalesce(day, *(F.try_to_date(_trimmed(column), date_format) for date_format in other_formats))
+
+
+def read_date_and_time(column: str, other_formats: Sequence[str] = ()) -> Column:
+    """`read_date` with any time of day, `H:mm` or `H:mm:ss` after a space or `T`. No time means midnight."""
+    moment = _read(column, _USUAL_WITH_TIME, "TIMESTAMP_NTZ")
+    return F.coalesce(moment, *(_try_moment(column, date_format) for date_format in other_formats))
 
 
 def read_iso_date(column: str) -> Column:
@@ -45,6 +51,16 @@ def utc_year(column: str) -> Column:
     return F.expr(f"year(date_from_unix_date({days}))")
 
 
+def _trimmed(column: str) -> Column:
+    return F.expr(f"btrim({identifier(column)}, {_BLANKS})")
+
+
+def _try_moment(column: str, date_format: str) -> Column:
+    """Spark has no lenient parser for times without a zone, so the one for times with a zone goes first."""
+    cell, pattern = _trimmed(column), F.lit(date_format)
+    return F.when(F.try_to_timestamp(cell, pattern).isNotNull(), F.to_timestamp_ntz(cell, pattern))
+
+
 def _read(column: str, layouts: Mapping[str, str | None], data_type: str) -> Column:
     cell = identifier(column)
     branches = []

@@ -94,7 +94,8 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 
 def name_rows(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
     """One row per name. United with a report's input, it gives each name a line even if it has no data."""
-    return spark.range(1, numPartitions=1).selectExpr(f"explode(array({literals(names)})) AS {column}")
+    listed = f"CAST(array({literals(names)}) AS array<string>)"
+    return spark.range(1, numPartitions=1).selectExpr(f"explode({listed}) AS {column}")
 
 
 def _is_unnamed(name: str) -> bool:

@@ -11,6 +11,7 @@ from milepost.operators.columns import require_columns, select_existing, suffix_
 from milepost.operators.joins import PROBED_SHARE, find_hot_keys, salted_join
 from milepost.operators.keys import coerce_keys, read_join_key, standardize_keys
 from milepost.schemas import ACCIDENTS, JOIN_KEY, PLACE, SURVEY_SUFFIX, SURVEYS, Feed
+from milepost.sources.dialects import ROAD_FILES, Dialect
 
 
 def clean_feed(rows: DataFrame, feed: Feed, counts: Observation | None = None) -> DataFrame:
@@ -19,11 +20,16 @@ def clean_feed(rows: DataFrame, feed: Feed, counts: Observation | None = None) -
 
 
 def prepare_feed(
-    rows: DataFrame, feed: Feed, counts: Observation | None = None, date_formats: Sequence[str] = ()
+    rows: DataFrame, feed: Feed, counts: Observation | None = None, dialect: Dialect = ROAD_FILES
 ) -> DataFrame:
     """`clean_feed` with typed keys. Rows that differed only in a key's spelling both stay."""
     require_columns(rows.columns, feed.key, feed.name)
-    return standardize_keys(clean_feed(rows, feed, counts), feed.date, date_formats=date_formats)
+    return type_keys(clean_feed(rows, feed, counts), feed, dialect)
+
+
+def type_keys(rows: DataFrame, feed: Feed, dialect: Dialect = ROAD_FILES) -> DataFrame:
+    """Read a side's join key in place, with the dialect's date options."""
+    return standardize_keys(rows, feed.date, date_formats=dialect.date_formats, keep_time=dialect.keep_time)
 
 
 def cleaned_cells(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
@@ -36,11 +42,20 @@ def cleaned_keys(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     return cleaned_cells(rows, feed, *feed.key, *columns).select(*read_join_key(feed), *columns)
 
 
-def enrich_accidents(accidents: DataFrame, surveys: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
-    """Clean both loaded tables and left join them on latitude, longitude and date."""
-    prepared = prepare_feed(accidents, ACCIDENTS), prepare_feed(surveys, SURVEYS)
-    # Probing the loaded tables reads three columns; probing the cleaned ones would clean them twice.
-    return attach_surveys(*prepared, find_hot_places(accidents, surveys), match_null_keys=match_null_keys)
+def enrich_accidents(
+    accidents: DataFrame, surveys: DataFrame, *, match_null_keys: bool = True, dialect: Dialect = ROAD_FILES
+) -> DataFrame:
+    """Clean both loaded tables and left join them on latitude, longitude and date, shuffling each side once."""
+    sides, spellings = [], []
+    for rows, feed in ((accidents, ACCIDENTS), (surveys, SURVEYS)):
+        require_columns(rows.columns, feed.key, feed.name)
+        # Rows that differ only in a key's spelling are no copies, so the spelling stays until copies are gone.
+        spelling = {f"_{feed.name}_{name}": F.col(name) for name in feed.key}
+        sides.append(drop_blank_rows(select_existing(rows, feed.columns)).withColumns(spelling))
+        spellings += spelling
+    typed = (type_keys(rows, feed, dialect) for rows, feed in zip(sides, (ACCIDENTS, SURVEYS)))
+    hot_keys = find_hot_places(*sides, dialect)
+    return attach_surveys(*typed, hot_keys, match_null_keys=match_null_keys, distinct=True).drop(*spellings)
 
 
 def join_by_place_and_day(accidents: DataFrame, surveys: DataFrame, *, match_null_keys: bool = True) -> DataFrame:
@@ -51,11 +66,13 @@ def join_by_place_and_day(accidents: DataFrame, surveys: DataFrame, *, match_nul
     return attach_surveys(*sides, find_hot_places(*sides), match_null_keys=match_null_keys)
 
 
-def find_hot_places(accidents: DataFrame, surveys: DataFrame) -> DataFrame | None:
-    """Estimate which join keys need salting. The keys may be text or typed."""
+def find_hot_places(accidents: DataFrame, surveys: DataFrame, dialect: Dialect = ROAD_FILES) -> DataFrame | None:
+    """Estimate which join keys need salting. The keys may be text or typed. Blank rows don't count."""
 
     def probe(rows: DataFrame, feed: Feed) -> DataFrame:
-        return standardize_keys(rows.select(*feed.key).sample(PROBED_SHARE, seed=1), feed.date).toDF(*JOIN_KEY)
+        present = [name for name in feed.columns if name in rows.columns]
+        sample = drop_blank_rows(rows.sample(PROBED_SHARE, seed=1), present)
+        return type_keys(sample.select(*feed.key), feed, dialect).toDF(*JOIN_KEY)
 
     return find_hot_keys(probe(accidents, ACCIDENTS), probe(surveys, SURVEYS), share=PROBED_SHARE)
 
@@ -67,18 +84,20 @@ def attach_surveys(
     *,
     how: str = "left",
     match_null_keys: bool = True,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join tables with typed keys: one row per pair, the coordinates once and both dates.
 
     By default null matches null, so rows without coordinates match on their date alone. With
     `match_null_keys=False` a row whose key is incomplete matches nothing, which is safer for real data.
+    With `distinct`, equal rows of a side count once.
     """
     if not match_null_keys:
         surveys = keep_complete(surveys, SURVEYS.key)
     taken = set(accidents.columns) - set(PLACE)
     left = accidents.withColumn("key_date", F.col(ACCIDENTS.date))
     right = suffix_collisions(surveys.withColumn("key_date", F.col(SURVEYS.date)), taken, SURVEY_SUFFIX)
-    return salted_join(left, right, JOIN_KEY, hot_keys, how).drop("key_date")
+    return salted_join(left, right, JOIN_KEY, hot_keys, how, distinct=distinct).drop("key_date")
 
 
 def count_by_key(
@@ -109,3 +128,12 @@ def join_size_measures() -> list[Column]:
 def with_match_rate(sizes: DataFrame) -> DataFrame:
     """Add `match_rate_pct`. It is a share of output rows, so an accident with several surveys weighs more."""
     return sizes.withColumn("match_rate_pct", rounded_percent(F.col("matched_rows"), F.col("joined_rows")))
+
+
+def observe_match_rate(enriched: DataFrame, matching: Observation) -> DataFrame:
+    """Have the action that runs a join count its `joined_rows`, `matched_rows` and `match_rate_pct`."""
+    joined, matched = F.count("*"), F.count(SURVEYS.date)
+    rate = rounded_percent(matched, joined)
+    return enriched.observe(
+        matching, joined.alias("joined_rows"), matched.alias("matched_rows"), rate.alias("match_rate_pct")
+    )

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import identifier
+from milepost.sources.storage import checkpoint_measured
 
 # A key is hot if its rows or pairs are more than this, and is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000
-# Bounds what is collected and broadcast. Any lesser key holds a tiny share of the work and joins as it is.
-MAX_HOT_KEYS = 10_000
+# So many hot keys take under 100 MB as a broadcast. With more, the choice is left to Spark.
+MAX_BROADCAST_KEYS = 1_000_000
 # The share of rows from which key frequencies are estimated. Results never depend on the estimate.
 PROBED_SHARE = 0.02
 
@@ -49,61 +50,80 @@ def find_hot_keys(
 ) -> DataFrame | None:
     """The keys that `salted_join` should cut up, with `_left_slices` and `_right_slices`; None if none.
 
-    The inputs hold only the key columns, of `share` of each side's rows. A key with few right rows is cut
-    on the left only; otherwise the two slice counts are chosen so that as few rows as possible are copied.
+    The inputs hold only the key columns, of `share` of each side's rows. Every key above the limit is
+    listed, with two slice counts that are chosen so that as few rows as possible are copied.
     """
-    spark, keys = left_keys.sparkSession, left_keys.columns
-    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = left_keys.columns
     both = left_keys.selectExpr("*", "true AS _left").unionByName(right_keys.selectExpr("*", "false AS _left"))
     # A key has about _m left and _n right rows.
-    cheap_to_copy = f"_n <= least(_m, {rows_per_slice} / 10)"
-    balanced = "ceil(sqrt(_slices * _m / _n))"
-    hottest = (
+    return _store(
         both.groupBy(keys)
         .agg(
             F.expr(f"greatest(count_if(_left) / {share}D, 1) AS _m"),
             F.expr(f"greatest(count_if(NOT _left) / {share}D, 1) AS _n"),
         )
         .where(f"_m * _n > {rows_per_slice}")
-        .selectExpr("*", f"least(ceil(_m * _n / {rows_per_slice}), {most_slices}) AS _slices")
-        .selectExpr("*", f"int(IF({cheap_to_copy}, _slices, least({balanced}, _slices))) AS _left_slices")
-        .orderBy(F.expr("_m * _n").desc())
+        .selectExpr("*", f"ceil(_m * _n / {rows_per_slice}) AS _slices")
+        .selectExpr("*", "int(least(ceil(sqrt(_slices * _m / _n)), _slices)) AS _left_slices")
         .selectExpr(*map(identifier, keys), "_left_slices", "int(ceil(_slices / _left_slices)) AS _right_slices")
-        .limit(MAX_HOT_KEYS)
     )
-    return _as_local_table(hottest)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: DataFrame | None, how: str = "left"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_keys: DataFrame | None,
+    how: str = "left",
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """An `inner` or `left` join in which either side, or both, may hold very many rows of one key.
 
     The pairs of a hot key are laid out as a grid. Each row falls in one slice of its own side and is copied
     to every slice of the other, so each pair meets exactly once and each grid cell can go to its own task.
+
+    With `distinct`, equal rows of a side count once. They fall in the same cells, so the join's shuffle finds them.
     """
+    join = _join_distinct_rows if distinct else null_safe_join
     if hot_keys is not None and how == "left":
         hot_keys = _cut_only_existing_rows(hot_keys, right, keys)
     if hot_keys is None:
-        return null_safe_join(left, right, keys, how)
-    left_grid = _spread(left, hot_keys, keys, own="_left", other="_right")
-    right_grid = _spread(right, hot_keys, keys, own="_right", other="_left")
+        return join(left, right, keys, how)
+    left_grid = _spread(left, hot_keys, keys, distinct, own="_left", other="_right")
+    right_grid = _spread(right, hot_keys, keys, distinct, own="_right", other="_left")
     right_grid = right_grid.drop("_left_slices", "_right_slices").withColumn("_matched", F.lit(True))
-    joined = null_safe_join(left_grid, right_grid, [*keys, "_left_slice", "_right_slice"], how)
+    joined = join(left_grid, right_grid, [*keys, "_left_slice", "_right_slice"], how)
     # A copy that met an empty slice is not an unmatched row: its partners are in the other slices.
     return joined.where("_matched OR coalesce(_right_slices, 1) = 1").drop(
         "_left_slice", "_right_slice", "_left_slices", "_right_slices", "_matched"
     )
 
 
-def _spread(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+def _join_distinct_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`null_safe_join` of the distinct rows, with one shuffle of each side.
+
+    Spark rewrites null-safe and floating-point keys, and then no longer sees that the rows are in place. So the keys
+    are spelt out as one text, each after its length, that is never null.
+    """
+    texts = (f"string({identifier(key)})" for key in keys)
+    cell = F.expr(" || ".join(f"coalesce(length({text}) || ':' || {text}, '-')" for text in texts))
+    left, right = (rows.withColumn("_cell", cell).repartition("_cell").distinct() for rows in (left, right))
+    return left.join(right.drop(*keys), "_cell", how).drop("_cell")
+
+
+def _spread(
+    rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], distinct: bool, own: str, other: str
+) -> DataFrame:
     """Give each row of a hot key one slice of its `own` side and every slice of the `other`; other rows slice 0."""
     # The salt comes from the row's content, so a task that is run again deals its rows out as before.
     salt = f"int(pmod(xxhash64({', '.join(map(identifier, rows.columns))}), {own}_slices))"
-    return (
-        null_safe_join(rows, F.broadcast(hot_keys), keys, "left")
-        .withColumn(f"{own}_slice", F.expr(f"IF({own}_slices > 1, {salt}, 0)"))
-        .withColumn(f"{other}_slice", F.expr(f"explode(sequence(0, coalesce({other}_slices, 1) - 1))"))
+    marked = null_safe_join(rows, hot_keys, keys, "left")
+    if distinct:
+        # No salt can spread one much-repeated row. It makes its key hot, so each task drops those keys' copies first.
+        marked = marked.where("_left_slices IS NULL").union(marked.where("_left_slices IS NOT NULL").distinct())
+    return marked.withColumn(f"{own}_slice", F.expr(f"IF({own}_slices > 1, {salt}, 0)")).withColumn(
+        f"{other}_slice", F.expr(f"explode(sequence(0, coalesce({other}_slices, 1) - 1))")
     )
 
 
@@ -112,15 +132,14 @@ def _cut_only_existing_rows(hot_keys: DataFrame, right: DataFrame, keys: Sequenc
     cut = hot_keys.where("_right_slices > 1")
     if cut.isEmpty():
         return hot_keys
-    found = null_safe_join(right.select(*keys), F.broadcast(cut.select(*keys)), keys, "inner").distinct()
-    checked = null_safe_join(hot_keys, found.withColumn("_found", F.lit(True)), keys, "left")
-    slices = {
-        "_left_slices": F.expr("IF(_found, _left_slices, _left_slices * _right_slices)"),
-        "_right_slices": F.expr("IF(_found, _right_slices, 1)"),
-    }
-    return _as_local_table(checked.withColumns(slices).drop("_found"))
-
-
-def _as_local_table(hot_keys: DataFrame) -> DataFrame | None:
-    table = hot_keys.toArrow()
-    return hot_keys.sparkSession.createDataFrame(table) if table.num_rows else None
+    found = null_safe_join(right.select(*keys), cut.select(*keys), keys, "inner").distinct()
+    checked = hot_keys.unionByName(found.withColumn("_found", F.lit(True)), allowMissingColumns=True).groupBy(*keys)
+    slices = ["max(_left_slices) AS _left_slices", "IF(max(_found), max(_right_slices), 1) AS _right_slices"]
+    return _store(checked.agg(*map(F.expr, slices)))
+
+
+def _store(hot_keys: DataFrame) -> DataFrame | None:
+    stored, seen = checkpoint_measured(hot_keys, count=F.count("*"))
+    if not seen["count"]:
+        return None
+    return F.broadcast(stored) if seen["count"] <= MAX_BROADCAST_KEYS else stored

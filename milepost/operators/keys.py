@@ -5,18 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.dates import read_date, read_iso_date
+from milepost.functions.dates import read_date, read_date_and_time, read_iso_date
 from milepost.functions.numbers import read_coordinate, round_coordinate
 from milepost.functions.quoting import identifier
 from milepost.schemas import PLACE, Feed
 
 
 def standardize_keys(
-    rows: DataFrame, date: str, place: Sequence[str] = PLACE, date_formats: Sequence[str] = ()
+    rows: DataFrame,
+    date: str,
+    place: Sequence[str] = PLACE,
+    date_formats: Sequence[str] = (),
+    *,
+    keep_time: bool = False,
 ) -> DataFrame:
-    """Read day-first dates and decimal-comma coordinates in place. Applying it again changes nothing."""
-    from_text = {date: read_date(date, date_formats), **{name: read_coordinate(name) for name in place}}
-    return _type_keys(rows, date, from_text)
+    """Read day-first dates and decimal-comma coordinates in place. Applying it again changes nothing.
+
+    With `keep_time` the date is a timestamp without a zone and keeps any time of day.
+    """
+    read, date_type = (read_date_and_time, "timestamp_ntz") if keep_time else (read_date, "date")
+    from_text = {date: read(date, date_formats), **{name: read_coordinate(name) for name in place}}
+    return _type_keys(rows, date, from_text, date_type)
 
 
 def coerce_keys(rows: DataFrame, date: str, place: Sequence[str] = PLACE) -> DataFrame:
@@ -35,12 +44,12 @@ def read_join_key(feed: Feed, date_formats: Sequence[str] = ()) -> list[Column]:
     return [*read_place(), read_date(feed.date, date_formats).alias("key_date")]
 
 
-def _type_keys(rows: DataFrame, date: str, from_text: dict[str, Column]) -> DataFrame:
+def _type_keys(rows: DataFrame, date: str, from_text: dict[str, Column], date_type: str = "date") -> DataFrame:
     types = dict(rows.dtypes)
 
     def typed(name: str) -> Column:
         if types[name] == "string":
             return from_text[name]
-        return F.col(identifier(name)).cast("date") if name == date else round_coordinate(name)
+        return F.col(identifier(name)).cast(date_type) if name == date else round_coordinate(name)
 
     return rows.withColumns({name: typed(name) for name in from_text})

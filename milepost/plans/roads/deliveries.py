@@ -11,14 +11,15 @@ from milepost.functions.cells import null_if_missing
 from milepost.functions.quoting import literal, literals
 from milepost.operators.cleaning import drop_blank_rows
 from milepost.operators.columns import name_rows, union_by_name
+from milepost.operators.enrichment import type_keys
 from milepost.operators.inference import inferred_type
-from milepost.operators.keys import read_join_key
 from milepost.operators.reports import first_rows
 from milepost.schemas import ACCIDENTS, FEEDS, PLACE, SOURCE_FILE, SURVEYS, Feed
 from milepost.session import concurrently
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
 from milepost.sources.dialects import ROAD_FILES, Dialect
-from milepost.sources.storage import checkpoint_measured
+from milepost.sources.lines import is_csv_file, locate_folder
+from milepost.sources.storage import checkpoint, checkpoint_measured
 from milepost.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -136,15 +137,28 @@ def infer_file_types(folder: CsvFolder, feed: Feed) -> DataFrame:
 def preview_keys(folder: CsvFolder, feed: Feed, count: int = 5) -> DataFrame:
     """The typed join keys of the first records that are not blank, in order of file name and position."""
     rows = drop_blank_rows(folder.rows([*feed.content, SOURCE_FILE], position="position"), feed.columns)
-    keys = rows.select(SOURCE_FILE, "position", *feed.key)
-    take = partial(first_rows, count=count, order=[SOURCE_FILE, "position"], number="row_no")
-    # The first file nearly always holds enough rows, and then no other is parsed.
-    first_file = folder.loaded.where("rows_loaded > 0").agg(F.min("file_name")).first()[0]
-    first, seen = checkpoint_measured(take(keys.where(F.col(SOURCE_FILE) == first_file)), rows=F.count("*"))
-    if seen["rows"] < count:
-        first = take(keys)
-    typed = first.select("row_no", SOURCE_FILE, *read_join_key(feed, folder.dialect.date_formats))
-    return typed.select("row_no", SOURCE_FILE, "key_date", *PLACE)
+    first = first_rows(rows.select(SOURCE_FILE, "position", *feed.key), count, [SOURCE_FILE, "position"], "row_no")
+    typed = type_keys(first, feed, folder.dialect)
+    return typed.select("row_no", SOURCE_FILE, F.col(feed.date).alias("key_date"), *PLACE)
+
+
+def preview_folder(
+    spark: SparkSession, location: str, feed: Feed, dialect: Dialect = ROAD_FILES, count: int = 5
+) -> DataFrame:
+    """`preview_keys` of a folder that is not checked yet. Files are opened in order of name, only until it is full."""
+    source = locate_folder(spark, location)
+    names = checkpoint(source.file_names().where(is_csv_file())).orderBy("file_name")
+    previews, n_rows, n_files = [], 0, 0
+    while True:
+        # Taking ever more files at a time bounds the steps through a long run of damaged or empty ones.
+        wanted = 3 * n_files + 1
+        chosen = [name for (name,) in names.offset(n_files).limit(wanted).collect()]
+        folder = CsvFolder.scan(source, dialect, only=name_rows(spark, "file_name", chosen))
+        preview, seen = checkpoint_measured(preview_keys(folder, feed, count - n_rows), rows=F.count("*"))
+        previews.append(preview.withColumn("row_no", F.col("row_no") + n_rows))
+        n_rows, n_files = n_rows + seen["rows"], n_files + wanted
+        if n_rows == count or len(chosen) < wanted:
+            return union_by_name(previews)
 
 
 def accident_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,4 +198,9 @@ def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join keys of the first five rows of each folder, as a quick look before a run."""
-    return for_each_folder(open_deliveries(spark, data_dir), preview_keys)
+
+    def labelled(feed: Feed) -> DataFrame:
+        preview = preview_folder(spark, table_path(data_dir, feed.archive), feed)
+        return preview.selectExpr(f"{literal(feed.name)} AS folder", "*")
+
+    return union_by_name(concurrently(spark, *(partial(labelled, feed) for feed in FEEDS)))

@@ -1,29 +1,28 @@
 """The jobs that turn delivery folders into published tables, the accident enrichment above all."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.measures import rounded_percent
-from milepost.operators.cleaning import cleaning_measures, tally_rows
-from milepost.operators.columns import require_columns, union_by_name
+from milepost.operators.cleaning import cleaning_measures, count_cleaning, tally_rows
+from milepost.operators.columns import normalize_headers, require_columns, union_by_name
 from milepost.operators.enrichment import (
-    attach_surveys,
-    find_hot_places,
+    enrich_accidents,
     join_size_measures,
+    observe_match_rate,
     prepare_feed,
+    type_keys,
     with_match_rate,
 )
-from milepost.operators.keys import read_join_key
 from milepost.plans.roads.deliveries import open_deliveries, warn_of_missing_columns
 from milepost.schemas import ACCIDENTS, FEEDS, JOIN_KEY, SURVEYS, Feed
 from milepost.session import concurrently
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
-from milepost.sources.dialects import ROAD_FILES, Dialect
+from milepost.sources.dialects import LATIN_1, ROAD_FILES, Dialect
 from milepost.sources.sinks import output_folder, protect_inputs, write_csv, write_table
 from milepost.sources.storage import stage
 from milepost.sources.tables import read_surveys, table_path
@@ -32,6 +31,8 @@ log = logging.getLogger(__name__)
 
 ENRICHED_NAME = "enriched_accidents"
 
+_MATCH_RATE_MESSAGE = "%(matched_rows)d of %(joined_rows)d rows found a survey: %(match_rate_pct)s%%"
+
 
 @dataclass(frozen=True)
 class PreparedFolder:
@@ -54,6 +55,16 @@ class EnrichmentRun:
     match_rate_pct: float | None
 
 
+@dataclass(frozen=True)
+class EnrichedTables:
+    """What `enrich_tables` published, and how much of it found a survey."""
+
+    rows: DataFrame
+    joined_rows: int
+    matched_rows: int
+    match_rate_pct: float | None
+
+
 def run_enrichment(
     spark: SparkSession,
     accident_folder: str,
@@ -71,24 +82,50 @@ def run_enrichment(
     with one of its join key columns. A rerun replaces that one output.
     """
     protect_inputs(spark, [accident_folder, survey_folder], output, [name])
-    # Staged, each side is parsed and cleaned once, though both the search for hot keys and the join read it.
-    accidents, surveys = concurrently(
+
+    def load(location: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
+        folder = _open(spark, location, feed, dialect, required=feed.key)
+        # Staged, the files are parsed once, though the search for hot keys, the join and the counts all read the rows.
+        return stage(folder.rows(feed.columns)), folder.files.select(*FILE_REPORT)
+
+    def account(rows: DataFrame, files: DataFrame, feed: Feed) -> PreparedFolder:
+        return _report(prepare_feed(rows, feed, dialect=dialect), files, feed, count_cleaning(rows).first().asDict())
+
+    def publish(accidents: DataFrame, surveys: DataFrame) -> DataFrame:
+        enriched = enrich_accidents(accidents, surveys, match_null_keys=match_null_keys, dialect=dialect)
+        return write_csv(observe_match_rate(enriched, matching), output, name, separator)
+
+    loaded = concurrently(spark, partial(load, accident_folder, ACCIDENTS), partial(load, survey_folder, SURVEYS))
+    matching = Observation()
+    results = concurrently(
         spark,
-        partial(_prepare, spark, accident_folder, ACCIDENTS, dialect, stage, ACCIDENTS.key),
-        partial(_prepare, spark, survey_folder, SURVEYS, dialect, stage, SURVEYS.key),
+        partial(publish, *(rows for rows, _ in loaded)),
+        *(partial(account, *side, feed) for side, feed in zip(loaded, FEEDS)),
     )
-    sides = accidents.rows, surveys.rows
+    log.info(_MATCH_RATE_MESSAGE, matching.get)
+    return EnrichmentRun(*results, **matching.get)
+
+
+def enrich_tables(
+    accidents: DataFrame,
+    surveys: DataFrame,
+    output: str | None = None,
+    name: str = ENRICHED_NAME,
+    *,
+    encoding: str = LATIN_1,
+    match_null_keys: bool = True,
+) -> EnrichedTables:
+    """Enrich two tables from any reader, matching on place and moment, and publish the table `<output>/<name>`.
+
+    Column names are normalised as if decoded with `encoding`, and unnamed columns are dropped. Absent schema columns
+    give a warning, an absent key column an error. Keys may be text or typed, and keep any time of day.
+    """
+    sides = (normalize_headers(rows, encoding) for rows in (accidents, surveys))
+    enriched = enrich_accidents(*sides, match_null_keys=match_null_keys, dialect=replace(ROAD_FILES, keep_time=True))
     matching = Observation()
-    joined, matched = F.count("*"), F.count(SURVEYS.date)
-    enriched = attach_surveys(*sides, find_hot_places(*sides), match_null_keys=match_null_keys).observe(
-        matching,
-        joined.alias("joined_rows"),
-        matched.alias("matched_rows"),
-        rounded_percent(matched, joined).alias("match_rate_pct"),
-    )
-    published = write_csv(enriched, output, name, separator)
-    log.info("%(matched_rows)d of %(joined_rows)d rows found a survey: %(match_rate_pct)s%%", matching.get)
-    return EnrichmentRun(published, accidents, surveys, **matching.get)
+    published = write_table(observe_match_rate(enriched, matching), output_folder(accidents.sparkSession, output), name)
+    log.info(_MATCH_RATE_MESSAGE, matching.get)
+    return EnrichedTables(published, **matching.get)
 
 
 def prepare_folder(
@@ -97,7 +134,9 @@ def prepare_folder(
     """Publish one side's folder as the table `<output>/prepared_<side>`, clean and with typed keys."""
     name = f"prepared_{feed.name}"
     protect_inputs(spark, [location], output, [name])
-    return _prepare(spark, location, feed, dialect, partial(write_table, folder=output, name=name))
+    folder, counts = _open(spark, location, feed, dialect), Observation()
+    rows = write_table(prepare_feed(folder.rows(feed.columns), feed, counts, dialect), output, name)
+    return _report(rows, folder.files.select(*FILE_REPORT), feed, counts.get)
 
 
 def count_run(accidents: CsvFolder, surveys: CsvFolder) -> DataFrame:
@@ -105,9 +144,8 @@ def count_run(accidents: CsvFolder, surveys: CsvFolder) -> DataFrame:
     counts_by_key, sums, totals = [], [], []
     for side, feed, folder in (("accident", ACCIDENTS, accidents), ("survey", SURVEYS, surveys)):
         names = [f"{side}_{count}" for count in ("rows_read", "blank_rows", "repeated_rows", "rows_kept")]
-        key = read_join_key(feed, folder.dialect.date_formats)
-        tally = tally_rows(folder.rows(feed.columns), *feed.key)
-        counts_by_key.append(tally.groupBy(*key).agg(*cleaning_measures()).toDF(*JOIN_KEY, *names))
+        tally = type_keys(tally_rows(folder.rows(feed.columns), *feed.key), feed, folder.dialect)
+        counts_by_key.append(tally.groupBy(*feed.key).agg(*cleaning_measures()).toDF(*JOIN_KEY, *names))
         side_sums = [F.expr(f"zeroifnull(sum({name})) AS {name}") for name in names]
         files = [f"{folder.csv_files}L AS {side}_csv_files", f"{folder.skipped_files}L AS {side}_skipped_files"]
         sums += side_sums
@@ -150,22 +188,17 @@ def survey_csv_export(spark: SparkSession, data_dir: str, output: str | None = N
     return write_csv(surveys, output_folder(spark, output), "survey_export")
 
 
-def _prepare(
-    spark: SparkSession,
-    location: str,
-    feed: Feed,
-    dialect: Dialect,
-    write: Callable[[DataFrame], DataFrame],
-    required: Sequence[str] = (),
-) -> PreparedFolder:
+def _open(spark: SparkSession, location: str, feed: Feed, dialect: Dialect, required: Sequence[str] = ()) -> CsvFolder:
     folder = CsvFolder.open(spark, location, dialect)
     _, missing = concurrently(spark, folder.log_files, partial(warn_of_missing_columns, folder, feed))
     if folder.loaded_files:
         require_columns(set(feed.columns) - set(missing), required, feed.name)
-    counts = Observation()
-    rows = write(prepare_feed(folder.rows(feed.columns), feed, counts, dialect.date_formats))
+    return folder
+
+
+def _report(rows: DataFrame, files: DataFrame, feed: Feed, counts: dict[str, int]) -> PreparedFolder:
     log.info(
         "%(side)s: %(rows_in)d rows read, %(blank_rows)d blank and %(repeated_rows)d repeated rows removed",
-        {"side": feed.name, **counts.get},
+        {"side": feed.name, **counts},
     )
-    return PreparedFolder(rows, folder.files.select(*FILE_REPORT), counts.get)
+    return PreparedFolder(rows, files, counts)

@@ -33,7 +33,8 @@ class Dialect:
     """Separator, character set and missing-value tokens.
 
     `title_lines` is the number of non-empty lines above the header. For files without one, `header` gives it.
-    `date_formats` are Spark datetime formats to try on dates in neither of the two usual layouts.
+    `date_formats` are Spark datetime formats to try on dates in neither of the two usual layouts. With
+    `keep_time` a date keeps its time of day, and rows match only at the same moment.
     """
 
     separator: str
@@ -42,6 +43,7 @@ class Dialect:
     title_lines: int = 0
     header: tuple[str, ...] = ()
     date_formats: tuple[str, ...] = ()
+    keep_time: bool = False
 
     def __post_init__(self) -> None:
         if self.separator not in SEPARATORS:

@@ -6,8 +6,9 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from milepost.plans.roads.deliveries import preview_keys
+from milepost.plans.roads.deliveries import preview_folder, preview_keys
 from milepost.schemas import SURVEYS
+from milepost.session import temporary_settings
 from milepost.sources import csv_folder
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
 from milepost.sources.dialects import CUSTOMER_FILES, UTF_8, Dialect
@@ -72,7 +73,7 @@ def test_archived_noise_reads_alike_at_any_block_size(spark, tmp_path, noise, bl
 
 def test_noise_in_a_directory_reads_alike_without_any_broadcast(spark, tmp_path, noise, monkeypatch):
     monkeypatch.setattr(csv_folder, "MAX_BROADCAST_ROWS", 0)
-    source = Directory(spark, write_files(tmp_path, noise), block_bytes=7, split_bytes=1 << 28)
+    source = Directory(spark, write_files(tmp_path, noise), block_lines=2)
     assert_reads_like_the_slow_reader(CsvFolder.scan(source), noise)
 
 
@@ -86,9 +87,37 @@ def test_utf_8_noise_reads_alike_with_letters_beyond_the_basic_plane(spark, tmp_
 def test_one_file_is_read_by_many_tasks_even_through_a_very_long_cell(spark, tmp_path):
     long_cell = b'"' + b'ab""' * 50_000 + b"\n" + b";\r\n" * 30_000 + b'"'
     files = {"big.csv": b"a;b\n" + b'1;"x\ny"\n' * 5000 + b"2;" + long_cell + b"\n3;z"}
-    source = Directory(spark, write_files(tmp_path, files), block_bytes=10_000, split_bytes=30_000)
-    assert source.lines().rdd.getNumPartitions() > 8
-    assert_reads_like_the_slow_reader(CsvFolder.scan(source), files)
+    source = Directory(spark, write_files(tmp_path, files), block_lines=1000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        assert source.lines().rdd.getNumPartitions() > 8
+        assert_reads_like_the_slow_reader(CsvFolder.scan(source), files)
+
+
+def test_a_directory_gives_its_files_byte_for_byte(spark, tmp_path):
+    mark = b"\xef\xbb\xbf"
+    contents = [
+        b"a\r", b"a\r\n", b"\n", b"\n\nb", mark, mark + b"\n", mark + b"a\nb", mark + mark + b"\xff\n", b"a\n" + mark
+    ]
+    files = {f"{lead}{number}.csv": content for number, content in enumerate(contents) for lead in ("[*]{,}", "_")}
+    source = Directory(spark, write_files(tmp_path / "in[1]", {**files, "parts.csv/a.csv": b"x"}))
+    for lines in (source.lines(), source.lines(only=source.file_names())):
+        found = {}
+        for name, _, line in sorted(tuples(lines.select("file_name", "position", "line_bytes"))):
+            found[name] = found.get(name, b"") + line
+        assert found == {**files, "parts.csv/a.csv": b""}
+
+
+def test_only_the_lines_of_broken_records_of_loaded_files_are_gathered(spark, tmp_path, monkeypatch):
+    plain = b"1;2\n" * 3000
+    files = {"long.csv": b"a;b\n" + plain + b'3;"x\ny"\n' + plain, "stray.csv": b'a;b\n1;"\n' + plain + b'";2;3\n'}
+    gathered, stitch = [], csv_folder.stitch_records
+    monkeypatch.setattr(
+        csv_folder, "stitch_records", lambda rows, dialect: gathered.append(rows) or stitch(rows, dialect)
+    )
+    folder = CsvFolder.scan(Directory(spark, write_files(tmp_path, files), block_lines=100))
+    assert_reads_like_the_slow_reader(folder, files)
+    # Of the 61 blocks of the long file, one is measured again, and its other lines come down to one row.
+    assert_same_rows(tuples(gathered[0].select("piece")), [(None,), (b'3;"x\n',), (b'y"\n',)])
 
 
 def test_files_align_by_name_and_only_visible_csv_files_count(spark, tmp_path):
@@ -140,6 +169,18 @@ def test_a_preview_goes_on_to_later_files_when_the_first_has_too_few_rows(spark,
     assert sorted(tuples(preview.select("row_no", "latitude"))) == list(enumerate([1.0, 2.0, 3.0, 3.0, None], 1))
 
 
+def test_a_preview_passes_over_a_damaged_file_and_opens_no_more_than_it_needs(spark, tmp_path, monkeypatch):
+    files = {
+        "0.csv": b'latitude\n0\n"0',
+        **{f"{number}.csv": b"latitude\n%d\n%d\n" % (number, number) for number in range(1, 10)},
+    }
+    opened, read = [], Directory.lines
+    monkeypatch.setattr(Directory, "lines", lambda source, only: opened.extend(tuples(only)) or read(source, only))
+    preview = preview_folder(spark, write_files(tmp_path, files), SURVEYS)
+    assert sorted(tuples(preview.select("row_no", "latitude"))) == list(enumerate([1.0, 1.0, 2.0, 2.0, 3.0], 1))
+    assert sorted(opened) == [(f"{number}.csv",) for number in range(5)]
+
+
 def test_published_csv_gives_back_any_text_to_both_readers(spark, tmp_path):
     chance = random.Random(5)
     pieces = ['"', ";", "\\", "\n", "\r", "\r\n", " ", "\t", "é", "\0", "\ufeff", "#", "\u2028", "😀", "NA", "null"]

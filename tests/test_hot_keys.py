@@ -32,9 +32,9 @@ def skewed_data(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("skewed"), tables)
 
 
-def test_the_hot_key_and_the_blank_rows_are_both_taken_for_hot(spark, skewed_data):
+def test_the_hot_key_is_found_and_blank_rows_are_not_taken_for_one(spark, skewed_data):
     hot_keys = find_hot_places(*read_road_tables(spark, skewed_data))
-    assert set(tuples(hot_keys.selectExpr("latitude", "_right_slices > 1"))) == {(1.0, True), (None, True)}
+    assert set(tuples(hot_keys.selectExpr("latitude", "_right_slices > 1"))) == {(1.0, True)}
 
 
 @pytest.mark.parametrize(

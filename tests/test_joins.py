@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.operators import joins
 from milepost.operators.columns import MissingColumnError
 from milepost.operators.enrichment import enrich_accidents, join_by_place_and_day
 from milepost.operators.joins import find_hot_keys, null_safe_join, salted_join
 from milepost.plans.roads.matching import measure_match_rate
 from milepost.schemas import ACCIDENTS, SURVEYS
 from milepost.session import temporary_settings
+from milepost.sources.tables import read_road_tables
 from tests.awkward import loaded_table
 from tests.comparing import assert_same_rows, frame, tuples
 from tests.plans import plan_of
@@ -53,6 +55,30 @@ def test_a_wrong_estimate_of_hot_keys_changes_no_row(spark, sides, how):
     assert_same_rows(tuples(salted_join(left, right, ["key"], wrong, how)), nested_loops(*sides, how))
 
 
+@pytest.mark.parametrize("rows_per_slice", [50, 10**9])
+def test_a_join_of_distinct_rows_equals_nested_loops_over_sets(spark, sides, rows_per_slice):
+    left, right = frame(spark, sides[0], "key int, a int"), frame(spark, sides[1], "key int, b int")
+    hot_keys = find_hot_keys(left.select("key"), right.select("key"), rows_per_slice=rows_per_slice)
+    joined = salted_join(left, right, ["key"], hot_keys, distinct=True)
+    assert_same_rows(tuples(joined), nested_loops(*map(set, sides), "left"))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10**6])
+def test_any_number_of_hot_keys_is_salted(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    left, right = (spark.range(36_000).selectExpr("id % 12000 AS key", f"id AS {name}") for name in "ab")
+    hot_keys = find_hot_keys(left.select("key"), right.select("key"), rows_per_slice=3)
+    assert hot_keys.where("_left_slices * _right_slices >= 3").count() == 12_000
+    with temporary_settings(spark, NO_BROADCAST):
+        counts = salted_join(left, right, ["key"], hot_keys).selectExpr("count(*)", "count(DISTINCT a, b)")
+        assert tuples(counts) == [(108_000, 108_000)]
+
+
+def test_the_enrichment_shuffles_each_side_once(spark, given_data):
+    with temporary_settings(spark, NO_BROADCAST):
+        assert plan_of(enrich_accidents(*read_road_tables(spark, given_data))).count("Exchange") == 2
+
+
 def test_the_pairs_of_a_hot_key_are_spread_over_the_tasks(spark):
     left, right = (spark.range(600).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
     hot_keys = find_hot_keys(left.select("key"), right.select("key"), rows_per_slice=1000)
