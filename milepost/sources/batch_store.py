@@ -1,77 +1,166 @@
 """Parquet tables that change one batch at a time, with no batch lost, repeated or half applied."""
 
-from collections.abc import Iterator
+import json
+import posixpath
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from copy import deepcopy
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from milepost.sources.sinks import write_table
-from milepost.sources.storage import child, create_marker, list_names
+from milepost.sources.sinks import PART, part_folder, read_folders, write_parts, write_table, written_parts
+from milepost.sources.storage import child, create_marker, list_names, read_marker
 
 # A replaced table takes turns among this many folders, so its readers are not disturbed by the next batch.
 KEPT_VERSIONS = 3
+# So many pieces of a part that are of one level are merged into one of the next.
+MERGED_PIECES = 8
+
+_MARKERS_PER_FOLDER = 1000
+_BEFORE_ANY_BATCH = {"last_batch": -1, "n_batches": 0, "notes": {}, "schemas": {}, "pieces": {}}
+
+
+class Piece(NamedTuple):
+    """What one batch wrote of a part: its own rows at level 0, or above that a merger of earlier pieces."""
+
+    batch_id: int
+    level: int
+
+    def folder(self, table_folder: str) -> str:
+        """Mergers have hidden names, so reading a table's whole folder gives no row twice."""
+        return child(table_folder, f"_merged-{self.batch_id}-{self.level}" if self.level else f"batch={self.batch_id}")
 
 
 class BatchStore:
     """The tables below `root` and the record of which batches they hold. It has one writer at a time.
 
-    A batch writes to folders that no reader looks at and then leaves a marker in `_applied`. If it stops
-    before that, nothing has changed, and its next attempt overwrites what it left.
+    A batch writes to folders that no reader looks at and then leaves a marker in `_applied`, which lists the pieces of
+    all tables and the job's own `notes`. If it stops before that, nothing has changed, and its next attempt overwrites
+    what it left. Only the latest marker is ever read.
+
+    A table is divided into numbered parts, such as months, so that a batch reads and rewrites only those it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root)
-        self._markers = child(self.root, "_applied")
-        self.applied = sorted(int(name) for name in list_names(spark, self._markers))
+        self.spark, self.root = spark, str(root)
+        self._state = self._latest_marker() or _BEFORE_ANY_BATCH
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the last applied batch; -1 before the first."""
+        return self._state["last_batch"]
+
+    @property
+    def notes(self) -> dict:
+        """What the applied batches noted."""
+        return self._state["notes"]
 
     @contextmanager
     def batch(self, batch_id: int) -> Iterator["Batch"]:
         """Write the next batch, which takes effect when the `with` block ends without an error."""
-        if self.applied and batch_id <= self.applied[-1]:
-            raise ValueError(f"batch {batch_id} cannot follow batch {self.applied[-1]} in {self.root}")
-        yield Batch(self.root, batch_id, len(self.applied))
-        create_marker(self.spark, child(self._markers, str(batch_id)))
-        self.applied.append(batch_id)
-
-    def appended(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """All rows that applied batches appended to a table; before the first, none, typed as `like`."""
-        return self._read(table, [_batch_folder(batch_id) for batch_id in self.applied], like)
+        if batch_id <= self.last_batch:
+            raise ValueError(f"batch {batch_id} cannot follow batch {self.last_batch} in {self.root}")
+        state = {**deepcopy(self._state), "last_batch": batch_id, "n_batches": self._state["n_batches"] + 1}
+        yield Batch(self.root, state)
+        marker = posixpath.join(self.root, "_applied", str(batch_id // _MARKERS_PER_FOLDER), str(batch_id))
+        create_marker(self.spark, marker, json.dumps(state))
+        self._state = state
+
+    def appended(self, table: str, like: DataFrame | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """A table's rows, or those of some `parts`; no file of another is opened. `like` gives the columns to read."""
+        pieces = self._state["pieces"].get(table, {})
+        chosen = {part: pieces[part] for part in pieces if parts is None or int(part) in parts}
+        return read_folders(self.spark, _folders(child(self.root, table), chosen), self._schema(table, like))
 
     def current(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """A table as the last applied batch replaced it; before the first, no rows, typed as `like`."""
-        return self._read(table, [_version_folder(len(self.applied) - 1)], like)
-
-    def _read(self, table: str, folders: list[str], like: DataFrame | None) -> DataFrame:
-        if not self.applied:
-            if like is None:
-                raise LookupError(f"no batch has been applied to {self.root} yet")
-            return like.limit(0)
-        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*(child(child(self.root, table), folder) for folder in folders))
+        folders = [child(child(self.root, table), _version_folder(self._state))] if self._state["n_batches"] else []
+        return read_folders(self.spark, folders, self._schema(table, like))
+
+    def unused_folders(self) -> Iterator[str]:
+        """The pieces that were merged, rewritten or expired. Whoever runs the job may delete them between batches."""
+        for table, pieces in self._state["pieces"].items():
+            folder = child(self.root, table)
+            used = set(_folders(folder, pieces))
+            for written in (child(folder, name) for name in list_names(self.spark, folder)):
+                parts = (part_folder(written, part) for part in written_parts(self.spark, written))
+                yield from (part for part in parts if part not in used)
+
+    def _schema(self, table: str, like: DataFrame | None) -> StructType:
+        if like is not None:
+            return like.schema
+        if table not in self._state["schemas"]:
+            raise LookupError(f"no batch has written {table} in {self.root} yet")
+        return StructType.fromJson(self._state["schemas"][table])
+
+    def _latest_marker(self) -> dict | None:
+        def newest_first(folder: str) -> list[str]:
+            numbers = sorted(filter(str.isdigit, list_names(self.spark, folder)), key=int, reverse=True)
+            return [child(folder, number) for number in numbers]
+
+        markers = (marker for folder in newest_first(child(self.root, "_applied")) for marker in newest_first(folder))
+        return next((json.loads(read_marker(self.spark, marker)) for marker in markers), None)
 
 
-@dataclass(frozen=True)
 class Batch:
-    """The writes of one batch. Every batch of a store writes the same tables, each once."""
+    """The writes of one batch, at most one for each table. `notes` may be changed, and are committed with them."""
 
-    root: str
-    batch_id: int
-    sequence: int
+    def __init__(self, root: str, state: dict):
+        self.root, self.batch_id, self.notes, self._state = root, state["last_batch"], state["notes"], state
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        return write_table(rows, child(self.root, table), _batch_folder(self.batch_id))
+    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        """Add rows to a table, each to the part that an integer expression names, and return them as written."""
+        pieces, written = self._write(table, rows, part)
+        for name, piece in written.items():
+            pieces[name] = pieces.get(name, []) + piece
+        self._merge(table, rows)
+        return read_folders(rows.sparkSession, _folders(child(self.root, table), written), rows.schema)
+
+    def rewrite(self, table: str, rows: DataFrame, part: Column) -> None:
+        """Give new contents to the parts that the rows fall in. All other parts stay as they are."""
+        pieces, written = self._write(table, rows, part)
+        pieces.update(written)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Give a table new contents, which may be computed from its current ones."""
-        return write_table(rows, child(self.root, table), _version_folder(self.sequence))
+        """Give a small table new contents, which may be computed from its current ones. Every batch must do so."""
+        self._state["schemas"][table] = rows.schema.jsonValue()
+        return write_table(rows, child(self.root, table), _version_folder(self._state))
+
+    def expire(self, table: str, before_batch: int) -> None:
+        """Let go of the pieces that hold only rows of earlier batches than this."""
+        pieces = self._state["pieces"].get(table, {})
+        live = {part: [piece for piece in pieces[part] if Piece(*piece).batch_id >= before_batch] for part in pieces}
+        self._state["pieces"][table] = {part: kept for part, kept in live.items() if kept}
+
+    def _write(self, table: str, rows: DataFrame, part: Column | None) -> tuple[dict, dict]:
+        piece = Piece(self.batch_id, 0)
+        parts = write_parts(rows, piece.folder(child(self.root, table)), part)
+        self._state["schemas"][table] = rows.schema.jsonValue()
+        return self._state["pieces"].setdefault(table, {}), {str(number): [piece] for number in parts}
+
+    def _merge(self, table: str, like: DataFrame) -> None:
+        """Keep the pieces of a part, and the times that a row is rewritten, logarithmic in the number of batches."""
+        folder, pieces, level = child(self.root, table), self._state["pieces"][table], 0
+
+        def is_full(part: str) -> bool:
+            return sum(Piece(*piece).level == level for piece in pieces[part]) == MERGED_PIECES
+
+        while full := {part: pieces[part][-MERGED_PIECES:] for part in filter(is_full, pieces)}:
+            level += 1
+            merged = Piece(self.batch_id, level)
+            own_part = F.regexp_extract("_metadata.file_path", f"{PART}=([0-9-]+)/[^/]+$", 1).cast("int")
+            rows = read_folders(like.sparkSession, _folders(folder, full), like.schema)
+            write_parts(rows, merged.folder(folder), own_part)
+            for part in full:
+                pieces[part][-MERGED_PIECES:] = [merged]
 
 
-def _batch_folder(batch_id: int) -> str:
-    return f"batch={batch_id}"
+def _folders(table_folder: str, pieces: dict[str, list]) -> list[str]:
+    return [part_folder(Piece(*piece).folder(table_folder), part) for part in pieces for piece in pieces[part]]
 
 
-def _version_folder(sequence: int) -> str:
-    return f"version={sequence % KEPT_VERSIONS}"
+def _version_folder(state: dict) -> str:
+    return f"version={(state['n_batches'] - 1) % KEPT_VERSIONS}"

@@ -1,18 +1,21 @@
 """Publish results. Each output is the folder `<folder>/<name>`, and a rerun replaces only that."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from milepost.session import concurrently
-from milepost.sources.storage import child, qualified, scratch_folder
+from milepost.sources.storage import child, glob_literal, list_names, qualified, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Most tools cannot split a CSV file that has line breaks in its cells, so no part file gets very long.
 CSV_ROWS_PER_FILE = 1_000_000
+# The partition column of tables that are stored in numbered parts.
+PART = "part"
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -64,3 +67,28 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
     return dict(zip(tables, concurrently(spark, *writes)))
+
+
+def write_parts(rows: DataFrame, folder: str, part: Column | None) -> list[int]:
+    """Write a Parquet table in the parts that an integer expression names, or as part 0, and return their numbers."""
+    if part is None:
+        rows.write.parquet(part_folder(folder, 0), "overwrite")
+        return [0]
+    # Without the hint every task would write a small file to every part.
+    rows.withColumn(PART, part).hint("rebalance", PART).write.parquet(folder, "overwrite", PART)
+    return written_parts(rows.sparkSession, folder)
+
+
+def written_parts(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the parts in a folder."""
+    return [int(name.removeprefix(f"{PART}=")) for name in list_names(spark, folder) if name.startswith(f"{PART}=")]
+
+
+def part_folder(folder: str, part: int | str) -> str:
+    """Where `write_parts` puts a part."""
+    return child(folder, f"{PART}={part}")
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of any number of Parquet folders, even of none."""
+    return spark.read.schema(schema).parquet(*map(glob_literal, folders))

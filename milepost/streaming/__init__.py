@@ -3,4 +3,5 @@
 A `start_*` function runs on any streaming DataFrame and returns the running query. A `merge_*` or `upsert_*`
 function applies one batch of ordinary DataFrames. The named queries, `query(spark, data_dir)`, backfill: they
 send a data folder's stored rows through the same jobs in several batches and return the resulting table.
+Given an `output` folder, a second call resumes there.
 """

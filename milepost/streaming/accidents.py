@@ -6,36 +6,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.dates import read_date
 from milepost.operators.cleaning import keep_complete
-from milepost.operators.columns import require_columns
+from milepost.operators.columns import require_columns, select_existing
 from milepost.operators.enrichment import attach_surveys, find_hot_places, prepare_feed
 from milepost.plans.roads.accidents import is_flagged
 from milepost.schemas import ACCIDENTS, ARRIVAL, SURVEYS
 from milepost.sources.batch_store import Batch, BatchStore
-from milepost.sources.storage import scratch_folder, stage
-from milepost.sources.tables import read_surveys, table_path
-from milepost.streaming.backfill import pace_for, table_as_stream
-from milepost.streaming.history import append_unseen, in_months, ordered_by_month
+from milepost.sources.sinks import part_folder, read_folders, write_parts
+from milepost.sources.storage import child, scratch_folder
+from milepost.sources.tables import read_accidents, read_road_tables
+from milepost.streaming.backfill import open_store, replay
+from milepost.streaming.history import FINGERPRINT, Footprint, append_unseen, month_of
 from milepost.streaming.runner import CATCH_UP, Pace, flag_first_arrivals, start_stream
 
 ENRICHED_TABLE = "enriched"
 DAILY_TABLE = "daily_counts"
 
 
+class FixedSurveys:
+    """Loaded survey rows, prepared once and stored by month for as long as the application runs."""
+
+    def __init__(self, surveys: DataFrame):
+        prepared = prepare_feed(surveys, SURVEYS)
+        self._spark, self._schema = surveys.sparkSession, prepared.schema
+        self._folder = child(scratch_folder(self._spark), SURVEYS.name)
+        self._months = set(write_parts(prepared, self._folder, month_of(SURVEYS.date)))
+
+    def within(self, footprint: Footprint) -> DataFrame:
+        """The surveys that can match a batch. No file of another month is opened."""
+        folders = [part_folder(self._folder, month) for month in self._months & footprint.months]
+        return footprint.narrow(read_folders(self._spark, folders, self._schema), SURVEYS.key)
+
+
 def start_enrichment(
-    accidents: DataFrame, surveys: DataFrame, store: BatchStore, pace: Pace = CATCH_UP
+    accidents: DataFrame, surveys: DataFrame | FixedSurveys, store: BatchStore, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Clean a stream of loaded accident rows and join it to a fixed table of loaded survey rows.
 
     Rows not seen before are appended, prepared, to the table `accidents` and, with their surveys, to
     `enriched`. The first table is also what tells copies however late they come, so the stream itself keeps
-    no state. The surveys are prepared once, at the start.
+    no state.
     """
     require_columns(accidents.columns, ACCIDENTS.key, ACCIDENTS.name)
-    prepared_surveys = stage(ordered_by_month(prepare_feed(surveys, SURVEYS), SURVEYS))
+    fixed = surveys if isinstance(surveys, FixedSurveys) else FixedSurveys(surveys)
 
     def enrich(rows: DataFrame, batch: Batch) -> None:
-        fresh, months = append_unseen(store, batch, rows, ACCIDENTS)
-        sides = fresh.drop(ARRIVAL), in_months(prepared_surveys, months)
+        fresh, footprint = append_unseen(store, batch, rows, ACCIDENTS)
+        sides = fresh.drop(ARRIVAL, FINGERPRINT), fixed.within(footprint)
         batch.append(ENRICHED_TABLE, attach_surveys(*sides, find_hot_places(*sides)))
 
     return start_stream(accidents, store, enrich, "append", pace)
@@ -49,7 +65,8 @@ def start_daily_counts(accidents: DataFrame, store: BatchStore, pace: Pace = CAT
     """
     group = ["accident_date", "uf"]
     kinds = F.when(is_flagged("mortos"), F.lit([False, True])).otherwise(F.lit([False]))
-    dated = keep_complete(accidents.withColumn("accident_date", read_date(ACCIDENTS.date)), ["id", "accident_date"])
+    known = accidents.where("id IS NOT NULL")
+    dated = keep_complete(known.withColumn("accident_date", read_date(ACCIDENTS.date)), ["accident_date"])
     sightings = dated.select(*group, "id", ARRIVAL, F.explode(kinds).alias("as_fatal"))
     entries = flag_first_arrivals(sightings, [*group, "id", "as_fatal"], F.max(ARRIVAL).alias("last_received_at"))
 
@@ -70,18 +87,18 @@ def start_daily_counts(accidents: DataFrame, store: BatchStore, pace: Pace = CAT
     return start_stream(entries, store, count, "update", pace)
 
 
-def stream_accident_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accident_enrichment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Everything that the streaming enrichment emits for the stored accident rows."""
-    store = BatchStore(spark, scratch_folder(spark))
-    accidents = table_as_stream(spark, table_path(data_dir, ACCIDENTS.table), [*ACCIDENTS.columns, ARRIVAL])
-    start_enrichment(accidents, read_surveys(spark, data_dir), store).awaitTermination()
+    store, (accidents, surveys) = open_store(spark, output, "enrichment_stream"), read_road_tables(spark, data_dir)
+    fixed = FixedSurveys(surveys)
+    accidents = select_existing(accidents, [*ACCIDENTS.columns, ARRIVAL])
+    replay(store, [accidents], lambda rows: start_enrichment(rows, fixed, store))
     return store.appended(ENRICHED_TABLE)
 
 
-def stream_daily_accident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_accident_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The daily accident counts per state once all stored accident rows have been streamed."""
-    store = BatchStore(spark, scratch_folder(spark))
-    table = table_path(data_dir, ACCIDENTS.table)
-    accidents = table_as_stream(spark, table, ["id", "uf", ACCIDENTS.date, "mortos", ARRIVAL])
-    start_daily_counts(accidents, store, pace_for(spark, table)).awaitTermination()
+    store = open_store(spark, output, "daily_count_stream")
+    accidents = read_accidents(spark, data_dir).select("id", "uf", ACCIDENTS.date, "mortos", ARRIVAL)
+    replay(store, [accidents], lambda rows: start_daily_counts(rows, store))
     return store.current(DAILY_TABLE)

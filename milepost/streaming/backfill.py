@@ -1,85 +1,120 @@
 """Send stored rows through a streaming or incremental job in several batches, unchanged."""
 
-import math
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.dates import utc_year
-from milepost.operators.columns import select_existing, union_by_name
+from milepost.operators.columns import union_by_name
 from milepost.schemas import ARRIVAL
 from milepost.session import concurrently
-from milepost.sources.storage import child, scratch_folder, size_in_bytes
-from milepost.streaming.runner import Pace
+from milepost.sources.batch_store import BatchStore
+from milepost.sources.sinks import output_folder, read_folders
+from milepost.sources.storage import child, glob_literal, list_names, publish
 
 BATCHES = 3
-_ROWS_WORTH_A_FILE = 10_000
-_STORED_BYTES_PER_STATE_PARTITION = 64 << 20
 
+_DELIVERY = "delivery-"
 
-def as_stream(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """A stream that gives a copy of the rows in about `batches` micro-batches, in no particular order."""
-    spark, count = rows.sparkSession, rows.count()
-    inbox = child(scratch_folder(spark), "inbox")
-    files_per_batch = min(count // (batches * _ROWS_WORTH_A_FILE) + 1, spark.sparkContext.defaultParallelism)
-    rows.write.option("maxRecordsPerFile", math.ceil(count / (batches * files_per_batch))).parquet(inbox)
-    return _stream_files(spark.read.schema(rows.schema).parquet(inbox), inbox, batches)
 
+def open_store(spark: SparkSession, output: str | None, name: str) -> BatchStore:
+    """The store `<output>/<name>`, in which a job resumes; without `output`, a new one."""
+    return BatchStore(spark, child(output_folder(spark, output), name))
 
-def table_as_stream(spark: SparkSession, table: str, columns: Sequence[str], batches: int = BATCHES) -> DataFrame:
-    """`as_stream` for columns of a Parquet table, which is not copied if it has a file for every batch."""
-    stored = spark.read.parquet(table)
-    if len(stored.inputFiles()) < batches:
-        return as_stream(select_existing(stored, columns), batches)
-    return select_existing(_stream_files(stored, table, batches), columns)
 
+class Inbox:
+    """A folder in a store through which batch jobs hand rows to streams, all tables of a delivery at once."""
 
-def pace_for(spark: SparkSession, table: str) -> Pace:
-    """Catch up with as many state partitions as the stored table's size calls for."""
-    needed = size_in_bytes(spark, table) // _STORED_BYTES_PER_STATE_PARTITION
-    return Pace(state_partitions=max(needed, spark.sparkContext.defaultParallelism))
+    def __init__(self, store: BatchStore, like: Sequence[DataFrame]):
+        self.spark, self.folder = store.spark, child(store.root, "inbox")
+        self.schemas = [rows.schema for rows in like]
 
+    def deliveries(self) -> list[str]:
+        """The folders of the finished deliveries."""
+        return [child(self.folder, name) for name in list_names(self.spark, self.folder) if name.startswith(_DELIVERY)]
 
-def replay_in_arrival_order(
-    tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], batches: int = BATCHES
+    def deliver(self, *tables: DataFrame) -> None:
+        """Add some rows of each table."""
+        draft = child(self.folder, "draft")
+        writes = [
+            partial(rows.write.parquet, child(draft, str(number)), "overwrite") for number, rows in enumerate(tables)
+        ]
+        concurrently(self.spark, *writes)
+        publish(self.spark, draft, child(self.folder, f"{_DELIVERY}{len(self.deliveries())}"))
+
+    def delivered(self) -> list[DataFrame]:
+        """All rows delivered so far, table by table."""
+        return [
+            read_folders(self.spark, [child(folder, str(number)) for folder in self.deliveries()], schema)
+            for number, schema in enumerate(self.schemas)
+        ]
+
+    def streams(self, **options) -> list[DataFrame]:
+        """The same rows as streams, read with the file source's `options`."""
+        pattern = posixpath.join(glob_literal(self.folder), f"{_DELIVERY}*")
+        return [
+            self.spark.readStream.load(f"{pattern}/{number}", "parquet", schema, **options)
+            for number, schema in enumerate(self.schemas)
+        ]
+
+
+def replay(
+    store: BatchStore, tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], order: str = ARRIVAL
 ) -> None:
-    """Give `start` one stream per table, all moving through `received_at` together.
+    """Give `start` one stream per table, all moving together through `order`, a timestamp or integer column.
 
-    The query is started again for each period and resumes from its own progress.
+    The job is started again for each of `BATCHES` periods and resumes from its own progress. A later call with the
+    same store sends only the rows beyond those sent before, and fails if earlier ones have come or gone meanwhile.
     """
-    spark = tables[0].sparkSession
-    inboxes = [scratch_folder(spark) for _ in tables]
-    streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(tables, inboxes)]
-    second = F.unix_seconds(ARRIVAL)
-    first, last = union_by_name(rows.select(ARRIVAL) for rows in tables).agg(F.min(second), F.max(second)).first()
-    first, last = first or 0, last or 0
-    length = (last - first) // batches + 1
+    inbox, is_time = Inbox(store, tables), dict(tables[0].dtypes)[order] == "timestamp"
+    tick = F.unix_micros(order) if is_time else F.col(order)
+
+    def bound(value: int) -> Column:
+        return F.timestamp_micros(F.lit(value)) if is_time else F.lit(value)
+
+    def ticks(sides: Sequence[DataFrame]) -> DataFrame:
+        return union_by_name(rows.select(tick.alias("tick")) for rows in sides)
+
+    n_sent, sent_until = ticks(inbox.delivered()).agg(F.count("*"), F.max("tick")).first()
+    new = F.when(F.col("tick") > sent_until, F.col("tick")) if n_sent else F.col("tick")
+    n_old, first, last = ticks(tables).agg(F.count_if(new.isNull()), F.min(new), F.max(new)).first()
+    if n_old != n_sent:
+        raise ValueError(f"{store.root} has had {n_sent} rows, but {n_old} are not beyond their last {order}")
+
+    if first is None:
+        if not inbox.deliveries():
+            inbox.deliver(*tables)
+        start(*inbox.streams()).awaitTermination()
+        return
+    length = (last - first) // BATCHES + 1
     for opening in range(first, last + 1, length):
-        period = f"{ARRIVAL} >= timestamp_seconds({opening}) AND {ARRIVAL} < timestamp_seconds({opening + length})"
-        writers = [rows.where(period).write.mode("append") for rows in tables]
-        concurrently(spark, *(partial(writer.parquet, inbox) for writer, inbox in zip(writers, inboxes)))
-        start(*streams).awaitTermination()
+        period = F.col(order).between(bound(opening), bound(min(opening + length - 1, last)))
+        inbox.deliver(*(rows.where(period) for rows in tables))
+        start(*inbox.streams()).awaitTermination()
 
 
-def yearly_batches(*tables: DataFrame) -> dict[int, list[DataFrame]]:
-    """Each table's rows for each UTC calendar year of `received_at`, oldest first.
+def changed_years(store: BatchStore, *tables: DataFrame) -> Iterator[tuple[list[DataFrame], dict]]:
+    """Each table's rows for each UTC calendar year of `received_at` that the store lacks as it is now, oldest first.
 
-    Tables without any row give one empty batch, so that a job still publishes its empty result.
+    With them comes a note for the batch to record: the year, and each table's row count and latest arrival in it. A
+    year whose note has changed comes again. Tables without any row give one empty batch, so that a job still
+    publishes its empty result.
     """
-    arrivals = union_by_name(rows.select(utc_year(ARRIVAL).alias("year")) for rows in tables)
-    years = sorted(arrivals.agg(F.collect_set("year")).first()[0]) or [0]
+    arrivals = union_by_name(rows.select(F.lit(side).alias("side"), ARRIVAL) for side, rows in enumerate(tables))
+    summary = arrivals.groupBy(utc_year(ARRIVAL), "side").agg(F.count("*"), F.max(F.unix_micros(ARRIVAL)))
+    years = {}
+    for year, *extent in sorted(summary.collect()):
+        years.setdefault(year, []).append(extent)
 
     def new_year(year: int) -> str:
         return f"make_timestamp({year}, 1, 1, 0, 0, 0, 'UTC')"
 
-    # Plain bounds on the column let the scan skip the files of other years.
-    periods = {year: f"{ARRIVAL} >= {new_year(year)} AND {ARRIVAL} < {new_year(year + 1)}" for year in years}
-    return {year: [rows.where(period) for rows in tables] for year, period in periods.items()}
-
-
-def _stream_files(stored: DataFrame, folder: str, batches: int) -> DataFrame:
-    reader = stored.sparkSession.readStream.schema(stored.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(len(stored.inputFiles()) / batches)).parquet(folder)
+    for year, extents in (years or {0: []}).items():
+        if store.notes.get(str(year)) != extents:
+            # Plain bounds on the column let the scan skip the files of other years.
+            period = f"{ARRIVAL} >= {new_year(year)} AND {ARRIVAL} < {new_year(year + 1)}"
+            yield [rows.where(period) for rows in tables], {str(year): extents}

@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.plans.customers.preparation import validate
 from milepost.plans.customers.satisfaction import SCORE, detractors, net_promoter_score, promoters
-from milepost.schemas import CUSTOMER_TABLE
+from milepost.schemas import CUSTOMER_ID
 from milepost.sources.batch_store import BatchStore
-from milepost.sources.storage import scratch_folder
-from milepost.sources.tables import table_path
-from milepost.streaming.backfill import table_as_stream
+from milepost.sources.tables import read_customers
+from milepost.streaming.backfill import open_store, replay
 from milepost.streaming.runner import CATCH_UP, Pace, start_stream
 
 SCORE_TABLE = "net_promoter_scores"
@@ -35,9 +34,9 @@ def start_nps(customers: DataFrame, store: BatchStore, pace: Pace = CATCH_UP) ->
     return start_stream(scores, store, lambda rows, batch: batch.replace(SCORE_TABLE, rows), "complete", pace)
 
 
-def stream_customer_nps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_nps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The Net Promoter Scores once all stored customer records have been streamed."""
-    store = BatchStore(spark, scratch_folder(spark))
-    customers = table_as_stream(spark, table_path(data_dir, CUSTOMER_TABLE), [*GROUP, SCORE])
-    start_nps(customers, store).awaitTermination()
+    store = open_store(spark, output, "score_stream")
+    customers = read_customers(spark, data_dir).select(CUSTOMER_ID, *GROUP, SCORE)
+    replay(store, [customers], lambda rows: start_nps(rows, store), order=CUSTOMER_ID)
     return store.current(SCORE_TABLE)

@@ -1,63 +1,83 @@
 """Keep a side's cleaned rows batch by batch, so that a later batch can tell copies and find partners.
 
-The date is part of the join key and of a row's text. So a batch reads only the stored rows of the months that
-its own rows are dated in: neither partners nor copies lie in any other.
+The date is part of the join key and of a row's text. So rows are stored by month, and a batch opens only the months
+that its own rows are dated in. Of those, only the rows with one of the batch's own keys go on to any shuffle.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.dates import read_date
 from milepost.functions.text import fingerprint
 from milepost.operators.cleaning import drop_blank_rows
-from milepost.operators.joins import without_partner
-from milepost.operators.keys import standardize_keys
-from milepost.schemas import ARRIVAL, Feed
+from milepost.operators.joins import null_safe_join
+from milepost.operators.keys import read_join_key, standardize_keys
+from milepost.schemas import ARRIVAL, JOIN_KEY, Feed
 from milepost.sources.batch_store import Batch, BatchStore
+from milepost.sources.storage import checkpoint_measured
 
-_MONTH = "key_month"
+FINGERPRINT = "fingerprint"
+# In a stored row that arrived earlier than a copy stored before it, that copy's arrival.
+REPLACES = "replaces"
 
+# Hashes of this many keys take about 100 MB as a broadcast. A batch with more is not small beside its months.
+_MAX_BROADCAST_KEYS = 2_000_000
 
-class Delivery(NamedTuple):
-    """A batch's new rows of one side, prepared and with their first `received_at`, and the months it touches."""
-
-    rows: DataFrame
-    months: set[int]
 
+def month_of(date: str) -> Column:
+    """One of at most 120,000 numbers `yyyymm`. Rows without a date share month 0, as they can match each other."""
+    return F.expr(f"coalesce(year({date}) * 100 + month({date}), 0)")
 
-def append_unseen(store: BatchStore, batch: Batch, rows: DataFrame, feed: Feed) -> Delivery:
-    """Add to the side's table the cleaned rows that it lacks. Earlier rows are read only as their fingerprint."""
-    dated = rows.select(read_date(feed.date).alias(feed.date))
-    months = set(dated.agg(F.collect_set(_month(feed))).first()[0])
-    cleaned = (
-        drop_blank_rows(rows, feed.columns)
-        .groupBy(*feed.columns)
-        .agg(F.min(ARRIVAL).alias(ARRIVAL))
-        .withColumn("fingerprint", fingerprint(feed.columns))
-    )
-    unseen = without_partner(cleaned, earlier_rows(store, feed, months, like=cleaned.select("fingerprint")))
-    stored = batch.append(feed.name, ordered_by_month(standardize_keys(unseen, feed.date), feed))
-    return Delivery(stored.drop("fingerprint", _MONTH), months)
 
+@dataclass(frozen=True)
+class Footprint:
+    """The months of a batch, and the hashes of its join keys."""
 
-def earlier_rows(store: BatchStore, feed: Feed, months: Collection[int], like: DataFrame) -> DataFrame:
-    """What applied batches added to the side's table in the given months, in the columns of `like`."""
-    return in_months(store.appended(feed.name, like=like.withColumn(_MONTH, F.lit(0))), months)
+    months: set[int]
+    hashes: DataFrame
+    n_keys: int
 
+    @classmethod
+    def of(cls, keys: DataFrame) -> "Footprint":
+        """The footprint of rows with a typed `JOIN_KEY`."""
+        distinct = keys.select(F.xxhash64(*JOIN_KEY).alias("key_hash"), month_of("key_date").alias("month")).distinct()
+        hashes, seen = checkpoint_measured(distinct, months=F.collect_set("month"), n_keys=F.count("*"))
+        return cls(set(seen["months"]), hashes.select("key_hash"), seen["n_keys"])
 
-def ordered_by_month(prepared: DataFrame, feed: Feed) -> DataFrame:
-    """Add the month and sort each partition by it, so that Parquet can skip the pages of other months."""
-    return prepared.withColumn(_MONTH, _month(feed)).sortWithinPartitions(_MONTH)
+    def narrow(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Leave out stored rows that have none of the keys, if the keys are few enough to do so during the scan."""
+        if self.n_keys > _MAX_BROADCAST_KEYS:
+            return stored
+        return stored.join(F.broadcast(self.hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
+    def read(self, store: BatchStore, table: str, key: Sequence[str], like: DataFrame) -> DataFrame:
+        """The rows of a table stored by month that can matter to the batch, in the columns of `like`."""
+        return self.narrow(store.appended(table, like, self.months), key)
 
-def in_months(stored: DataFrame, months: Collection[int]) -> DataFrame:
-    """The rows of the given months, from a table that was written `ordered_by_month`."""
-    return stored.where(f"{_MONTH} IN ({', '.join(map(str, sorted(months))) or 'NULL'})").drop(_MONTH)
 
+class Delivery(NamedTuple):
+    """A batch's new rows of one side, prepared and with their fingerprint and first `received_at`."""
 
-def _month(feed: Feed) -> Column:
-    """One of at most 120,000 numbers `yyyymm`. Rows without a date share month 0, as they can match each other."""
-    return F.expr(f"coalesce(year({feed.date}) * 100 + month({feed.date}), 0)")
+    rows: DataFrame
+    footprint: Footprint
+
+
+def append_unseen(
+    store: BatchStore, batch: Batch, rows: DataFrame, feed: Feed, *, keep_earlier: bool = False
+) -> Delivery:
+    """Add to the side's table the cleaned rows that it lacks. Earlier rows are compared by their fingerprint.
+
+    With `keep_earlier`, a row that arrived before its stored copy is added too, and says which one it `replaces`.
+    """
+    filled = drop_blank_rows(rows, feed.columns)
+    footprint = Footprint.of(filled.select(*feed.key).distinct().select(*read_join_key(feed)))
+    distinct = filled.groupBy(*feed.columns).agg(F.min(ARRIVAL).alias(ARRIVAL))
+    cleaned = standardize_keys(distinct.withColumn(FINGERPRINT, fingerprint(feed.columns)), feed.date)
+    known = footprint.read(store, feed.name, feed.key, cleaned).groupBy(FINGERPRINT).agg(F.min(ARRIVAL).alias(REPLACES))
+    unseen = null_safe_join(cleaned, known, [FINGERPRINT], "left").where(
+        f"{REPLACES} IS NULL OR ({keep_earlier} AND {ARRIVAL} < {REPLACES})"
+    )
+    return Delivery(batch.append(feed.name, unseen, month_of(feed.date)).drop(REPLACES), footprint)

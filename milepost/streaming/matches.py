@@ -6,7 +6,7 @@ each micro-batch is first condensed, and then joined to the recent past by the s
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +15,9 @@ from milepost.operators.joins import find_hot_keys, salted_join, without_partner
 from milepost.operators.keys import read_join_key
 from milepost.schemas import ACCIDENTS, ARRIVAL, JOIN_KEY, PLACE, SOURCE_FILE, SURVEYS, Feed
 from milepost.sources.batch_store import Batch, BatchStore
-from milepost.sources.storage import scratch_folder
 from milepost.sources.tables import read_road_tables
-from milepost.streaming.backfill import replay_in_arrival_order
+from milepost.streaming.backfill import open_store, replay
+from milepost.streaming.history import Footprint, month_of
 from milepost.streaming.runner import CATCH_UP, Pace, start_stream
 
 SIGHTING_TABLE = "sightings"
@@ -35,7 +35,8 @@ def start_matching(
     """Append to `matches` each accident id, complete join key and survey file the first time they pair up.
 
     Rows pair if they were received at most `patience` apart, and `matched_at` is when the later of the first
-    such pair came. Each stream must be in order of `received_at`; one may lag behind the other.
+    such pair came. Each stream must be in order of `received_at`; one may lag behind the other. Sightings
+    expire once both streams are beyond their reach, and a batch opens only the months of its own keys.
     """
     patience_us = patience // timedelta(microseconds=1)
     period = F.expr(f"at - pmod(at, {patience_us}) AS period")
@@ -46,25 +47,23 @@ def start_matching(
         condensed = rows.groupBy("is_accident", "name", *JOIN_KEY, period).agg(
             F.min("at").alias("first"), F.max("at").alias("last")
         )
-        # Only stored rows from within `patience` of this batch, and dated within its days, can matter.
-        seen = Observation()
-        extent = ["zeroifnull(min(first)) AS since", "string(min(key_date)) AS low", "string(max(key_date)) AS high"]
-        fresh = batch.append(SIGHTING_TABLE, condensed.observe(seen, *map(F.expr, extent)))
-        same_days = F.col("key_date").between(*(F.lit(seen.get[end]).cast("date") for end in ("low", "high")))
-        recent = store.appended(SIGHTING_TABLE, like=fresh).where(f"last >= {seen.get['since'] - patience_us}")
-        found = _pair_up(fresh, recent.where(same_days), patience_us)
-        reported = store.appended(MATCH_TABLE, like=found.select(*MATCH)).where(same_days)
-        batch.append(MATCH_TABLE, without_partner(found, reported))
+        fresh = batch.append(SIGHTING_TABLE, condensed, month_of("key_date"))
+        footprint = Footprint.of(fresh)
+        found = _pair_up(fresh, footprint.read(store, SIGHTING_TABLE, JOIN_KEY, fresh), patience_us)
+        reported = footprint.read(store, MATCH_TABLE, JOIN_KEY, found.select(*MATCH))
+        batch.append(MATCH_TABLE, without_partner(found, reported), month_of("key_date"))
+        _expire_sightings(batch, fresh, patience_us)
 
     both = _sightings(accidents, ACCIDENTS, "id").unionByName(_sightings(surveys, SURVEYS, SOURCE_FILE))
     return start_stream(both, store, match, "append", pace)
 
 
-def stream_accident_survey_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accident_survey_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All matches that are reported when both stored tables are streamed in order of arrival."""
     accidents, surveys = read_road_tables(spark, data_dir)
-    store = BatchStore(spark, scratch_folder(spark))
-    replay_in_arrival_order(
+    store = open_store(spark, output, "match_stream")
+    replay(
+        store,
         [accidents.select("id", *ACCIDENTS.key, ARRIVAL), surveys.select(SOURCE_FILE, *SURVEYS.key, ARRIVAL)],
         lambda *streams: start_matching(*streams, store),
     )
@@ -78,6 +77,25 @@ def _sightings(rows: DataFrame, feed: Feed, name: str) -> DataFrame:
     return keep_complete(rows.select(side, F.col(name).alias("name"), *read_join_key(feed), at))
 
 
+def _expire_sightings(batch: Batch, fresh: DataFrame, patience_us: int) -> None:
+    """Let go of the batches whose sightings all lie more than `patience` behind both streams.
+
+    The notes say how far each stream has come, and for each period still in reach, the first batch that had it.
+    """
+    reached, first_batches = batch.notes.setdefault("reached", {}), batch.notes.get("first_batches", {})
+    for is_accident, period, last in fresh.groupBy("is_accident", "period").agg(F.max("last")).collect():
+        side = ACCIDENTS.name if is_accident else SURVEYS.name
+        reached[side] = max(reached.get(side, last), last)
+        first_batches.setdefault(str(period), batch.batch_id)
+    if len(reached) == 2:
+        horizon = min(reached.values()) - patience_us
+        first_batches = {
+            period: first for period, first in first_batches.items() if int(period) + patience_us > horizon
+        }
+        batch.expire(SIGHTING_TABLE, min(first_batches.values()))
+    batch.notes["first_batches"] = first_batches
+
+
 def _pair_up(fresh: DataFrame, recent: DataFrame, patience_us: int) -> DataFrame:
     """The matches in which at least one side is fresh."""
 

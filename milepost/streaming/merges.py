@@ -1,4 +1,7 @@
-"""Merge new and late deliveries into stored tables instead of rebuilding them."""
+"""Merge new and late deliveries into stored tables instead of rebuilding them.
+
+Both merges ignore the rows that they already hold, so a delivery may be applied again, whole or in part, in any order.
+"""
 
 from functools import partial
 
@@ -12,83 +15,92 @@ from milepost.plans.roads.proximity import segment_readings
 from milepost.schemas import ACCIDENTS, ARRIVAL, SURVEY_SUFFIX, SURVEYS
 from milepost.session import concurrently
 from milepost.sources.batch_store import BatchStore
-from milepost.sources.sinks import output_folder
-from milepost.sources.storage import child, stage
+from milepost.sources.storage import checkpoint_measured, stage
 from milepost.sources.tables import read_road_tables, read_surveys
-from milepost.streaming.backfill import yearly_batches
-from milepost.streaming.history import append_unseen, earlier_rows
+from milepost.streaming.backfill import changed_years, open_store
+from milepost.streaming.history import FINGERPRINT, REPLACES, append_unseen
 
 ENRICHED_TABLE = "enriched"
 SEGMENT_TABLE = "segments"
 SEGMENT = ("uf", "rodovia", "km_from", "km_to")
+# Segments are stored in this many parts, each road whole in one. A survey campaign covers few roads.
+SEGMENT_PARTS = 64
 
 
-def merge_enrichment(store: BatchStore, batch_id: int, accidents: DataFrame, surveys: DataFrame) -> None:
-    """Merge one delivery of loaded rows of both sides into the enriched table. Oldest deliveries go first.
+def merge_enrichment(store: BatchStore, accidents: DataFrame, surveys: DataFrame, note: dict | None = None) -> None:
+    """Merge one delivery of loaded rows of both sides into the enriched table, and record a `note` with it.
 
     What is written grows with the delivery, not with the table: new accident rows with all their surveys,
     and earlier accident rows with the new surveys. The latter are marked `late`, and `read_enriched` leaves
-    out the unmatched rows that they replace. A batch that has been applied is passed over.
+    out the unmatched rows that they replace.
     """
     require_columns(accidents.columns, ACCIDENTS.key, ACCIDENTS.name)
     require_columns(surveys.columns, SURVEYS.key, SURVEYS.name)
-    if batch_id in store.applied:
-        return
-    with store.batch(batch_id) as batch:
-        (new_accidents, accident_months), (new_surveys, survey_months) = concurrently(
+    with store.batch(store.last_batch + 1) as batch:
+        (new_accidents, accident_keys), (new_surveys, survey_keys) = concurrently(
             store.spark,
-            partial(append_unseen, store, batch, accidents, ACCIDENTS),
-            partial(append_unseen, store, batch, surveys, SURVEYS),
+            partial(append_unseen, store, batch, accidents, ACCIDENTS, keep_earlier=True),
+            partial(append_unseen, store, batch, surveys, SURVEYS, keep_earlier=True),
         )
-        old_accidents = earlier_rows(store, ACCIDENTS, survey_months, like=new_accidents)
-        all_surveys = earlier_rows(store, SURVEYS, accident_months, like=new_surveys).unionByName(new_surveys)
+        old_accidents = survey_keys.read(store, ACCIDENTS.name, ACCIDENTS.key, new_accidents)
+        all_surveys = accident_keys.read(store, SURVEYS.name, SURVEYS.key, new_surveys).unionByName(new_surveys)
         hot_keys = find_hot_places(old_accidents.unionByName(new_accidents), all_surveys)
         fresh = attach_surveys(new_accidents, all_surveys, hot_keys).withColumn("late", F.lit(False))
         late = attach_surveys(old_accidents, new_surveys, hot_keys, how="inner").withColumn("late", F.lit(True))
         batch.append(ENRICHED_TABLE, fresh.unionByName(late))
+        batch.notes.update(note or {})
 
 
 def read_enriched(store: BatchStore) -> DataFrame:
     """The enriched table as of the last applied batch. `updated_at` is when a row's later side arrived."""
-    survey_arrival = ARRIVAL + SURVEY_SUFFIX
+    survey_arrival, survey_fingerprint = ARRIVAL + SURVEY_SUFFIX, FINGERPRINT + SURVEY_SUFFIX
     rows = store.appended(ENRICHED_TABLE).withColumn("unmatched", F.isnull(survey_arrival))
-    # Staged, the keys' true size is known, so that the table is shuffled only if they are too many to broadcast.
-    replaced = stage(rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct())
-    return (
-        without_partner(rows, replaced)
-        .withColumn("updated_at", F.greatest(ARRIVAL, survey_arrival))
-        .drop(ARRIVAL, survey_arrival, "late", "unmatched")
+
+    def outdated_copies(side: str, *names: str) -> DataFrame:
+        return store.appended(side).select(FINGERPRINT, REPLACES).where(f"{REPLACES} IS NOT NULL").toDF(*names)
+
+    replaced = (
+        rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct(),
+        outdated_copies(ACCIDENTS.name, FINGERPRINT, ARRIVAL),
+        outdated_copies(SURVEYS.name, survey_fingerprint, survey_arrival),
     )
+    # Staged, the keys' true size is known, so that the table is shuffled only if they are too many to broadcast.
+    for keys in concurrently(store.spark, *(partial(stage, keys) for keys in replaced)):
+        rows = without_partner(rows, keys)
+    own_columns = (ARRIVAL, survey_arrival, FINGERPRINT, survey_fingerprint, "late", "unmatched")
+    return rows.withColumn("updated_at", F.greatest(ARRIVAL, survey_arrival)).drop(*own_columns)
 
 
-def upsert_segment_conditions(store: BatchStore, batch_id: int, surveys: DataFrame) -> None:
+def upsert_segment_conditions(store: BatchStore, surveys: DataFrame, note: dict | None = None) -> None:
     """Upsert loaded survey rows into the table `segments`, which holds each segment's latest reading.
 
-    Readings compare by survey date, then arrival, then `icm`, so an old one that comes late loses.
+    Readings compare by survey date, then arrival, then `icm`, so an old one that comes late loses. Only the parts
+    that hold the delivery's roads are read and written again.
     """
-    if batch_id in store.applied:
-        return
-    readings = segment_readings(surveys, ARRIVAL)
-    latest = (
-        readings.unionByName(store.current(SEGMENT_TABLE, like=readings))
-        .groupBy(*SEGMENT)
-        .agg(F.max(F.struct("data", ARRIVAL, "icm")).alias("latest"))
-    )
-    with store.batch(batch_id) as batch:
-        batch.replace(SEGMENT_TABLE, latest.select(*SEGMENT, "latest.data", "latest.icm", f"latest.{ARRIVAL}"))
+
+    def latest(readings: DataFrame) -> DataFrame:
+        best = readings.groupBy(*SEGMENT).agg(F.max(F.struct("data", ARRIVAL, "icm")).alias("latest"))
+        return best.select(*SEGMENT, "latest.data", "latest.icm", f"latest.{ARRIVAL}")
+
+    part = F.pmod(F.xxhash64("uf", "rodovia"), F.lit(SEGMENT_PARTS)).cast("int")
+    delivered, touched = checkpoint_measured(latest(segment_readings(surveys, ARRIVAL)), parts=F.collect_set(part))
+    stored = store.appended(SEGMENT_TABLE, delivered, set(touched["parts"]))
+    with store.batch(store.last_batch + 1) as batch:
+        batch.rewrite(SEGMENT_TABLE, latest(delivered.unionByName(stored)), part)
+        batch.notes.update(note or {})
 
 
 def incremental_enrichment_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The enriched table after merging one batch per year of arrival. In `output`, a rerun resumes."""
-    store = BatchStore(spark, child(output_folder(spark, output), "enrichment"))
-    for year, (accidents, surveys) in yearly_batches(*read_road_tables(spark, data_dir)).items():
-        merge_enrichment(store, year, accidents, surveys)
+    """The enriched table after merging one batch per year of arrival. In `output`, a rerun merges what has changed."""
+    store = open_store(spark, output, "enrichment")
+    for (accidents, surveys), note in changed_years(store, *read_road_tables(spark, data_dir)):
+        merge_enrichment(store, accidents, surveys, note)
     return read_enriched(store)
 
 
 def segment_condition_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each road segment's current condition after upserting one batch per year of arrival."""
-    store = BatchStore(spark, child(output_folder(spark, output), "segment_conditions"))
-    for year, (surveys,) in yearly_batches(read_surveys(spark, data_dir)).items():
-        upsert_segment_conditions(store, year, surveys)
-    return store.current(SEGMENT_TABLE)
+    store = open_store(spark, output, "segment_conditions")
+    for (surveys,), note in changed_years(store, read_surveys(spark, data_dir)):
+        upsert_segment_conditions(store, surveys, note)
+    return store.appended(SEGMENT_TABLE)

@@ -49,7 +49,7 @@ def start_stream(
     """Hand each micro-batch to `write` as one batch of the store, which also holds the stream's progress."""
 
     def apply(micro_batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.applied:
+        if batch_id <= store.last_batch:
             # The last run stopped between the store's commit and the stream's. Only the state is redone.
             micro_batch.write.format("noop").mode("append").save()
             return

@@ -1,5 +1,7 @@
 """Add each CSV file that lands in the survey folder to the prepared survey table, exactly once."""
 
+import threading
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,9 @@ from milepost.sources.batch_store import Batch, BatchStore
 from milepost.sources.csv_folder import FILE_REPORT, CsvFolder
 from milepost.sources.dialects import ROAD_FILES, Dialect
 from milepost.sources.lines import locate_folder
-from milepost.sources.storage import checkpoint, scratch_folder
-from milepost.sources.tables import read_table, table_path
-from milepost.streaming.backfill import as_stream
+from milepost.sources.storage import stage
+from milepost.sources.tables import table_path
+from milepost.streaming.backfill import BATCHES, Inbox, open_store
 from milepost.streaming.runner import CATCH_UP, Pace, start_stream
 
 SURVEY_TABLE = "surveys"
@@ -26,16 +28,16 @@ def start_survey_loader(
 ) -> StreamingQuery:
     """Load the files of `location` as the stream `arrivals` announces their `file_name`.
 
-    `Directory.arrivals` gives such a stream, and so can a queue of storage notifications. Files must land
+    `watch_survey_folder` makes such a stream, and so can a queue of storage notifications. Files must land
     whole; one that is announced again is passed over. Prepared rows are appended to the table `surveys`,
     and every file is recorded in `files` with its status, so a damaged one never stops the stream.
     """
 
     def load(announced: DataFrame, batch: Batch) -> None:
         names = announced.select("file_name")
-        unseen = checkpoint(names.join(store.appended(FILE_TABLE, like=names), "file_name", "left_anti"))
+        unseen = stage(names.join(store.appended(FILE_TABLE, like=names), "file_name", "left_anti"))
         folder = CsvFolder.scan(locate_folder(store.spark, location), dialect, only=unseen)
-        prepared = prepare_feed(folder.rows(SURVEYS.columns), SURVEYS, date_formats=dialect.date_formats)
+        prepared = prepare_feed(folder.rows(SURVEYS.columns), SURVEYS, dialect=dialect)
         concurrently(
             store.spark,
             partial(batch.append, SURVEY_TABLE, prepared),
@@ -46,10 +48,36 @@ def start_survey_loader(
     return start_stream(arrivals, store, load, "append", pace)
 
 
-def stream_survey_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def watch_survey_folder(
+    location: str,
+    store: BatchStore,
+    dialect: Dialect = ROAD_FILES,
+    *,
+    batches: int = 1,
+    every: timedelta | None = None,
+    stop: threading.Event | None = None,
+) -> None:
+    """Announce the files that the store lacks to the loader, in up to `batches` batches, and wait until it has them.
+
+    With `every`, look again at that interval until `stop` is set. Spark's own file stream would miss empty files and
+    names that start with `_`.
+    """
+    source, stop = locate_folder(store.spark, location), stop or threading.Event()
+    while True:
+        names = source.file_names()
+        inbox = Inbox(store, [names])
+        unseen = stage(names.join(store.appended(FILE_TABLE, names), "file_name", "left_anti"))
+        if store.last_batch < 0 or not unseen.isEmpty():
+            # Neighbouring names go together, as they tend to lie together in an archive.
+            inbox.deliver(unseen.repartitionByRange(batches, "file_name"))
+            (arrivals,) = inbox.streams(maxFilesPerTrigger=1)
+            start_survey_loader(arrivals, location, store, dialect=dialect).awaitTermination()
+        if every is None or stop.wait(every.total_seconds()):
+            return
+
+
+def stream_survey_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The prepared survey table after the delivered files have arrived in several batches."""
-    location = table_path(data_dir, SURVEYS.archive)
-    store = BatchStore(spark, scratch_folder(spark))
-    arrivals = as_stream(read_table(spark, data_dir, SURVEYS.archive).select("file_name").distinct())
-    start_survey_loader(arrivals, location, store).awaitTermination()
+    store = open_store(spark, output, "survey_stream")
+    watch_survey_folder(table_path(data_dir, SURVEYS.archive), store, batches=BATCHES)
     return store.appended(SURVEY_TABLE)

@@ -1,21 +1,25 @@
 """Streaming and incremental jobs lose and repeat nothing, wherever they are stopped."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from milepost.plans.roads import matching_sql
+from milepost.plans.roads import matching_sql, publishing_sql
 from milepost.schemas import ACCIDENTS, SURVEYS
 from milepost.sources import batch_store
 from milepost.sources.batch_store import BatchStore
-from milepost.sources.lines import Directory
 from milepost.sources.storage import create_marker
 from milepost.sources.tables import read_road_tables, read_surveys, read_table, table_path
 from milepost.streaming import accidents, customers, matches, merges, results_sql, survey_folder
-from milepost.streaming.runner import Pace
-from tests.awkward import MICROSECOND, NEW_YEAR, loaded_table, write_files
+from milepost.streaming.backfill import Inbox
+from tests.awkward import MICROSECOND, NEW_YEAR, loaded_table, tables, write_data_folder, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 
@@ -26,10 +30,10 @@ class Stop(Exception):
 def stop_at_commit(patch: pytest.MonkeyPatch, batch_id: int, *, committed: bool) -> None:
     """Stop once a batch has written its tables, just before or just after it is marked as applied."""
 
-    def mark(spark, path: str) -> None:
+    def mark(spark, path: str, content: str) -> None:
         stopping = path.endswith(f"/{batch_id}")
         if committed or not stopping:
-            create_marker(spark, path)
+            create_marker(spark, path, content)
         if stopping:
             raise Stop
 
@@ -68,7 +72,7 @@ def test_the_net_promoter_scores_resume(spark, awkward_data, tmp_path):
     assert_matches_sql(store.current(customers.SCORE_TABLE), results_sql.NET_PROMOTER_SCORES, awkward_data)
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_data, tmp_path):
+def test_a_table_of_many_files_is_streamed_like_one_file(spark, awkward_data, tmp_path):
     read_table(spark, awkward_data, "accidents").repartition(7).write.parquet(table_path(str(tmp_path), "accidents"))
     counts = accidents.stream_daily_accident_counts(spark, str(tmp_path))
     assert_matches_sql(counts, results_sql.DAILY_COUNTS, awkward_data)
@@ -77,7 +81,7 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_data, tmp_pat
 def test_a_watched_directory_gives_each_file_once(spark, tmp_path):
     def catch_up(files: dict[str, bytes]) -> BatchStore:
         folder, store = write_files(tmp_path / "inbox", files), BatchStore(spark, tmp_path / "store")
-        survey_folder.start_survey_loader(Directory(spark, folder).arrivals(), folder, store).awaitTermination()
+        survey_folder.watch_survey_folder(folder, store)
         return store
 
     catch_up({"m.csv": b"uf;icm\nSP;1\nSP;1\n;\n", "cut.csv": b'uf\n"S'})
@@ -100,25 +104,27 @@ def test_a_watched_directory_gives_each_file_once(spark, tmp_path):
 
 def test_a_running_watcher_picks_up_a_file_that_lands_later(spark, tmp_path):
     folder, store = write_files(tmp_path / "inbox", {"a.csv": b"uf\nSP\n"}), BatchStore(spark, tmp_path / "store")
-    arrivals = Directory(spark, folder).arrivals()
-    watcher = survey_folder.start_survey_loader(arrivals, folder, store, Pace(every="1 second"))
+    stop = threading.Event()
 
-    def await_batches(count: int) -> None:
+    def await_batch(number: int) -> None:
         for _ in range(300):
-            if len(store.applied) >= count or watcher.awaitTermination(1):
+            if store.last_batch >= number or wait([watcher], 1).done:
                 return
 
-    try:
-        await_batches(1)
-        (tmp_path / "b.csv").write_bytes(b"uf\nRJ\n")
-        (tmp_path / "inbox" / "b.csv").hardlink_to(tmp_path / "b.csv")
-        await_batches(2)
-    finally:
-        watcher.stop()
+    with ThreadPoolExecutor() as pool:
+        watcher = pool.submit(survey_folder.watch_survey_folder, folder, store, every=timedelta(seconds=1), stop=stop)
+        try:
+            await_batch(0)
+            (tmp_path / "b.csv").write_bytes(b"uf\nRJ\n")
+            (tmp_path / "inbox" / "b.csv").hardlink_to(tmp_path / "b.csv")
+            await_batch(1)
+        finally:
+            stop.set()
+    watcher.result()
     assert_same_rows(tuples(store.appended(survey_folder.SURVEY_TABLE).select("uf")), [("SP",), ("RJ",)])
 
 
-def test_a_match_is_reported_once_as_soon_as_both_sides_have_come(spark, tmp_path):
+def test_a_match_is_reported_once_as_soon_as_both_sides_have_come_despite_stops(spark, tmp_path):
     limit = timedelta(days=90)
     key = {"latitude": "1", "longitude": "2", "data": "1/1/2022", "data_inversa": "2022-01-01"}
 
@@ -129,6 +135,10 @@ def test_a_match_is_reported_once_as_soon_as_both_sides_have_come(spark, tmp_pat
             inbox = write_files(tmp_path / feed.name, {})
             pq.write_table(loaded_table(feed, rows), f"{inbox}/{number}.parquet")
             streams.append(spark.readStream.schema(spark.read.parquet(inbox).schema).parquet(inbox))
+        if number:
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+                stop_at_commit(patch, number, committed=number == 1)
+                matches.start_matching(*streams, BatchStore(spark, tmp_path / "store")).awaitTermination()
         store = BatchStore(spark, tmp_path / "store")
         matches.start_matching(*streams, store).awaitTermination()
         return sorted(tuples(store.appended(matches.MATCH_TABLE)))
@@ -151,16 +161,16 @@ def test_a_match_is_reported_once_as_soon_as_both_sides_have_come(spark, tmp_pat
 )
 def test_a_merge_resumes_after_a_stop(spark, awkward_data, tmp_path, query, sql):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        stop_at_commit(patch, 2022, committed=False)
+        stop_at_commit(patch, 1, committed=False)
         query(spark, awkward_data, str(tmp_path))
-    assert BatchStore(spark, next(tmp_path.iterdir())).applied == [2021]
+    assert list(BatchStore(spark, next(tmp_path.iterdir())).notes) == ["2021"]
     assert_matches_sql(query(spark, awkward_data, str(tmp_path)), sql, awkward_data)
 
 
 def test_merging_the_same_rows_again_changes_nothing(spark, awkward_data, tmp_path):
     store = BatchStore(spark, tmp_path)
-    for batch_id in (1, 1, 2):
-        merges.merge_enrichment(store, batch_id, *read_road_tables(spark, awkward_data))
+    for _ in range(2):
+        merges.merge_enrichment(store, *read_road_tables(spark, awkward_data))
     assert_matches_sql(merges.read_enriched(store), results_sql.ENRICHED_WITH_ARRIVALS, awkward_data)
 
 
@@ -183,3 +193,108 @@ def test_readers_never_see_a_batch_that_did_not_finish(spark, tmp_path):
     reader = BatchStore(spark, tmp_path)
     assert sorted(tuples(reader.appended("log"))) == [(0,), (1,), (2,), (3,)]
     assert tuples(reader.current("state")) == [(3,)]
+
+
+BEFORE_SPRING = dict.fromkeys(["accidents", "road_surveys"], pc.field("received_at") < NEW_YEAR + timedelta(days=90))
+FROM_SPRING = {name: ~condition for name, condition in BEFORE_SPRING.items()}
+FIRST_CUSTOMERS = {"bank_customers": pc.field("cliente_id") < 99}
+LAST_FILES = {"survey_files": pc.field("file_name") > "p"}
+
+
+@pytest.mark.parametrize(
+    ("query", "sql", "at_first"),
+    [
+        (merges.incremental_enrichment_merge, results_sql.ENRICHED_WITH_ARRIVALS, BEFORE_SPRING),
+        (merges.incremental_enrichment_merge, results_sql.ENRICHED_WITH_ARRIVALS, FROM_SPRING),
+        (merges.segment_condition_upsert, results_sql.SEGMENT_CONDITIONS, BEFORE_SPRING),
+        (accidents.stream_accident_enrichment, matching_sql.ENRICHED_ACCIDENTS, BEFORE_SPRING),
+        (accidents.stream_daily_accident_counts, results_sql.DAILY_COUNTS, BEFORE_SPRING),
+        (matches.stream_accident_survey_matches, results_sql.TIMELY_MATCHES, BEFORE_SPRING),
+        (customers.stream_customer_nps, results_sql.NET_PROMOTER_SCORES, FIRST_CUSTOMERS),
+        (survey_folder.stream_survey_folder, publishing_sql.PREPARED_SURVEY_FILES, LAST_FILES),
+    ],
+    ids=["merge", "merge_backwards", "segments", "enrichment", "daily_counts", "matches", "scores", "folder"],
+)
+def test_a_second_call_on_grown_tables_equals_a_fresh_run(spark, tmp_path, query, sql, at_first):
+    whole, output = tables(), tmp_path / "out"
+    part = {name: whole[name].filter(condition) for name, condition in at_first.items()}
+    query(spark, write_data_folder(tmp_path, part), str(output))
+    data_dir = write_data_folder(tmp_path, whole)
+    assert_matches_sql(query(spark, data_dir, str(output)), sql, data_dir)
+    last_batch = BatchStore(spark, next(output.iterdir())).last_batch
+    query(spark, data_dir, str(output))
+    assert BatchStore(spark, next(output.iterdir())).last_batch == last_batch
+
+
+def test_a_stream_refuses_to_resume_past_rows_that_it_has_not_had(spark, tmp_path):
+    everybody = tables()["bank_customers"]
+    customers.stream_customer_nps(
+        spark, write_data_folder(tmp_path, {"bank_customers": everybody.slice(9, 1)}), str(tmp_path)
+    )
+    with pytest.raises(ValueError, match="has had 1 rows, but 10"):
+        customers.stream_customer_nps(spark, write_data_folder(tmp_path, {"bank_customers": everybody}), str(tmp_path))
+
+
+def road_rows(spark, days: list[str], delay: int = 0, name: str = "a") -> list:
+    """One accident row and one survey row for each day, all at one place."""
+    common = {
+        "latitude": "1", "longitude": "2", "id": name, "icm": name, "received_at": NEW_YEAR + timedelta(days=delay)
+    }
+    return [
+        spark.createDataFrame(loaded_table(feed, [{**common, feed.date: day} for day in days]))
+        for feed in (ACCIDENTS, SURVEYS)
+    ]
+
+
+def spoil(folder: Path, part: int) -> None:
+    """Deliberately corrupt the stored files of a part, so that a job which opens one fails."""
+    files = list(folder.rglob(f"part={part}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt")
+
+
+def test_a_small_merge_opens_no_file_of_another_month_despite_a_stray_date(spark, tmp_path):
+    store = BatchStore(spark, tmp_path)
+    merges.merge_enrichment(store, *road_rows(spark, ["1/1/2021", "1/6/2021", "1/12/2021"]))
+    spoil(tmp_path, 202106)
+    merges.merge_enrichment(store, *road_rows(spark, ["1/12/2021", "1/1/0001"], name="b"))
+    assert merges.read_enriched(store).count() == 1 + 1 + 4 + 1
+
+
+def test_matching_opens_no_file_of_another_month_and_lets_old_sightings_go(spark, tmp_path):
+    store = BatchStore(spark, tmp_path)
+    inbox = Inbox(store, road_rows(spark, []))
+
+    def deliver(*rows) -> int:
+        inbox.deliver(*rows)
+        matches.start_matching(*inbox.streams(), store).awaitTermination()
+        return store.appended(matches.SIGHTING_TABLE, parts=[202112]).count()
+
+    assert deliver(*road_rows(spark, ["1/6/2021", "1/12/2021"])) == 2
+    spoil(tmp_path, 202106)
+    assert deliver(*road_rows(spark, ["1/12/2021", "1/1/0001"], delay=90, name="b")) == 4
+    assert deliver(*road_rows(spark, ["1/12/2021"], delay=400, name="c")) == 2
+    assert sorted(tuples(store.appended(matches.MATCH_TABLE, parts=[202112]).select("id"))) == [("a",), ("b",), ("c",)]
+
+
+def test_an_upsert_rewrites_only_the_parts_of_its_own_roads(spark, tmp_path):
+    def upsert(day: str, roads: range) -> set[str]:
+        rows = [{"uf": "SP", "rodovia": str(road), "km_inicial": "0", "km_final": "1", "data": day} for road in roads]
+        merges.upsert_segment_conditions(store, spark.createDataFrame(loaded_table(SURVEYS, rows)))
+        return set(store.appended(merges.SEGMENT_TABLE).inputFiles())
+
+    store = BatchStore(spark, tmp_path)
+    before, after = upsert("1/1/2021", range(20)), upsert("2/1/2021", range(1))
+    assert len(before) > 10 and len(before - after) == len(after - before) == len(list(store.unused_folders())) == 1
+    assert sorted(tuples(store.appended(merges.SEGMENT_TABLE).selectExpr("day(data)"))) == [(1,)] * 19 + [(2,)]
+
+
+def test_the_pieces_of_a_part_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_store, "MERGED_PIECES", 2)
+    for batch_id in range(998, 1003):
+        with BatchStore(spark, tmp_path).batch(batch_id) as batch:
+            batch.append("log", spark.range(2 * batch_id, 2 * batch_id + 2), F.col("id") % 2)
+    odd = BatchStore(spark, tmp_path).appended("log", parts=[1])
+    assert len(odd.inputFiles()) == 2 and sorted(tuples(odd)) == [(number,) for number in range(1997, 2006, 2)]
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 10
