@@ -9,18 +9,18 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from milepost.catalog import named_queries
+from milepost.functions.quoting import literal
 from milepost.plans.customers.analysis import run_customer_analysis
 from milepost.plans.customers.preparation import prepare_export
+from milepost.plans.customers.segmentation import label_export
 from milepost.plans.roads import deliveries
 from milepost.plans.roads.publishing import ENRICHED_NAME, count_run, prepare_folder, run_enrichment
 from milepost.schemas import FEEDS
 from milepost.session import build_session
 from milepost.sources.batch_store import BatchStore
 from milepost.sources.dialects import LATIN_1, ROAD_FILES, UTF_8, Dialect
-from milepost.sources.lines import Directory
 from milepost.sources.sinks import protect_inputs, write_table, write_tables
-from milepost.streaming.runner import Pace
-from milepost.streaming.survey_folder import start_survey_loader
+from milepost.streaming.survey_folder import watch_survey_folder
 
 _FOLDER_REPORTS = {
     "files": deliveries.report_files,
@@ -81,11 +81,15 @@ def _customers(spark: SparkSession, options: argparse.Namespace) -> None:
     run_customer_analysis(spark, options.folder, options.output)
 
 
+def _label(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Label a customer export with a saved segmentation, without learning again."""
+    label_export(spark, options.folder, options.segmentation_folder, options.output)
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add each file that lands in the survey folder to a stored table."""
-    arrivals, store = Directory(spark, options.folder).arrivals(), BatchStore(spark, options.store)
-    pace = Pace(every=options.every)
-    start_survey_loader(arrivals, options.folder, store, pace, _road_dialect(options)).awaitTermination()
+    every = spark.sql(f"SELECT INTERVAL {literal(options.every)}").first()[0] if options.every else None
+    watch_survey_folder(options.folder, BatchStore(spark, options.store), _road_dialect(options), every=every)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,8 +101,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _road_dialect(options: argparse.Namespace) -> Dialect:
-    formats = tuple(options.date_format)
-    return replace(ROAD_FILES, encoding=options.encoding, title_lines=options.title_lines, date_formats=formats)
+    dates = {"date_formats": tuple(options.date_format), "keep_time": options.keep_time}
+    return replace(ROAD_FILES, encoding=options.encoding, title_lines=options.title_lines, **dates)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -115,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--encoding", choices=[LATIN_1, UTF_8], default=LATIN_1, help="of the road files")
             added.add_argument("--title-lines", type=int, default=0, help="above each road file's header")
             added.add_argument("--date-format", action="append", default=[], help="a further one, such as d.M.yy")
+            added.add_argument("--keep-time", action="store_true", help="match on the time of day too")
         return added
 
     enrich = command(_enrich, "accident_folder", "survey_folder", "output")
@@ -125,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     prepare = command(_prepare, "folder", "output")
     prepare.add_argument("--kind", required=True, choices=[*(feed.name for feed in FEEDS), "customers"])
     command(_customers, "folder", "output", reads_road_files=False)
+    command(_label, "folder", "segmentation_folder", "output", reads_road_files=False)
     watch = command(_watch, "folder", "store")
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     query = command(_query, reads_road_files=False)

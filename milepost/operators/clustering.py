@@ -1,15 +1,13 @@
-"""K-means over standardised columns, with restarts that don't cost a pass over the table each.
+"""K-means over standardised columns, with all restarts advanced together by one aggregate per pass over all rows.
 
-1. One pass condenses all rows into a bounded number of weighted grid cells.
-2. Tasks cluster the cells from many different starts, and the best result is kept.
-3. Lloyd steps over the rows themselves settle it, usually in two passes.
-
-MLlib's `KMeans` can do neither of the last two: its seeding ignores weights, so it would favour outliers, and
-it takes no centres to start from.
+MLlib's `KMeans` would take its own passes for every restart. Here a pass either draws each restart's next starting
+centre, as k-means++ does, or takes a Lloyd step for each restart that may still win.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +18,25 @@ from milepost.functions.quoting import identifier
 from milepost.operators.cleaning import keep_complete
 from milepost.sources.storage import checkpoint_measured
 
-# In standard deviations. Cells are narrowed if they are fewer than the clusters and widened if they are too many.
-_CELL_WIDTH = 0.5
-_FINEST_WIDTH = 1e-18
-_MAX_CELLS = 50_000
-# Settled means that at most this share of rows is nearer to the mean of another cluster than to its own.
-_UNSETTLED_SHARE = 0.005
-_MAX_STEPS = 100
+log = logging.getLogger(__name__)
+
+# A run has converged once no centre is further than this, in standard deviations, from the mean of its rows.
+TOLERANCE = 1e-4
+# Steps go on by this share of the one before, which about halves their number. One that does harm is taken back.
+_MOMENTUM = 0.6
+# A run is given up if so many more steps as good as its last would not take it to the best one's cost.
+_PATIENCE = 10
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """How to standardise `columns`, and the cluster centres in standardised units."""
+    """How to standardise `columns`, the cluster centres in standardised units, and whether they came to rest."""
 
     columns: tuple[str, ...]
     means: tuple[float, ...]
     scales: tuple[float, ...]
     centres: Sequence[Sequence[float]] = ()
+    converged: bool = True
 
     def standardised(self) -> list[str]:
         """SQL for each column at mean 0 and deviation 1; a constant column is 0."""
@@ -54,13 +54,28 @@ class Clustering:
         complete = " AND ".join(f"{identifier(name)} IS NOT NULL" for name in self.columns)
         return F.expr(f"IF({complete}, array_min(array({', '.join(choices)})).number, NULL)")
 
+    def centre(self, cluster: Column) -> Column:
+        """A cluster's centre in the columns' own units; null for a null cluster."""
+        centres = [
+            [mean + (part / scale if scale else 0.0) for part, mean, scale in zip(centre, self.means, self.scales)]
+            for centre in self.centres
+        ]
+        return F.get(F.array(*map(F.lit, centres)).cast("array<array<double>>"), cluster)
+
 
 def fit_clusters(
-    rows: DataFrame, columns: Sequence[str], clusters: int, *, numbered_by: str, restarts: int = 24
+    rows: DataFrame,
+    columns: Sequence[str],
+    clusters: int,
+    *,
+    numbered_by: str,
+    restarts: int = 24,
+    max_passes: int = 300,
 ) -> Clustering:
     """Cluster the rows that have all `columns`. Clusters are numbered by their mean of `numbered_by`.
 
-    There are fewer clusters only if there are fewer distinct rows.
+    There are fewer clusters only if there are fewer distinct rows. If the best run is still moving after
+    `max_passes`, that is logged as a warning and `converged` is false.
     """
     points, spread = checkpoint_measured(
         keep_complete(rows.selectExpr(*(f"double({identifier(name)}) AS {identifier(name)}" for name in columns))),
@@ -73,80 +88,83 @@ def fit_clusters(
     means = tuple(spread[f"mean {name}"] for name in columns)
     deviations = (spread[f"deviation {name}"] for name in columns)
     model = Clustering(tuple(columns), means, tuple(1 / value if value else 0.0 for value in deviations))
-    centres = _best_of_restarts(_condense(points, model, clusters), clusters, restarts)
-    return _settle(points, replace(model, centres=centres), list(columns).index(numbered_by))
-
-
-def _condense(points: DataFrame, model: Clustering, clusters: int) -> DataFrame:
-    """At most `_MAX_CELLS` rows, each the standardised mean of a grid cell's points and their `weight`."""
-    axes = [f"axis_{index}" for index in range(len(model.columns))]
-    weighted = points.selectExpr(*model.standardised(), "1D").toDF(*axes, "weight")
-
-    def merge(rows: DataFrame, width: float) -> tuple[DataFrame, int]:
-        cell = [F.expr(f"floor({axis} / {width}D) AS cell_{axis}") for axis in axes]
-        means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
-        merged = rows.groupBy(*cell).agg(*means, F.sum("weight").alias("weight")).select(*axes, "weight")
-        merged, seen = checkpoint_measured(merged, count=F.count("*"))
-        return merged, seen["count"]
-
-    width = _CELL_WIDTH
-    cells, count = merge(weighted, width)
-    while count < clusters and width > _FINEST_WIDTH:
-        width /= 1 << 20
-        cells, count = merge(weighted, width)
-    while count > _MAX_CELLS:
-        width *= 2
-        cells, count = merge(cells, width)
-    return cells
-
-
-def _best_of_restarts(cells: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
-    def attempt(seed: tuple, copy: pa.Table) -> pa.Table:
-        positions = np.column_stack(copy.drop_columns(["weight", "seed"]).columns)
-        centres, cost = _weighted_k_means(positions, copy["weight"].to_numpy(), clusters, seed[0].as_py())
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
-
-    copies = cells.withColumn("seed", F.expr(f"explode(sequence(1, {restarts}))"))
-    attempts = copies.groupBy("seed").applyInArrow(attempt, "cost double, centres array<array<double>>")
-    return min(attempts.collect())["centres"]
-
-
-def _weighted_k_means(positions: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[np.ndarray, float]:
-    """One run of k-means++ seeding and Lloyd steps: the centres and the weighted sum of squares."""
-    chance, order = np.random.default_rng(seed), np.lexsort(positions.T)
-    positions, weights = positions[order], weights[order]
-
-    def squared_distances(centres: Sequence[np.ndarray]) -> np.ndarray:
-        return np.array([np.square(positions - centre).sum(axis=1) for centre in centres])
-
-    centres, odds = [], weights
-    while len(centres) < clusters and odds.any():
-        centres.append(chance.choice(positions, p=odds / odds.sum()))
-        odds = weights * squared_distances(centres).min(axis=0)
-    cost = np.inf
-    for _ in range(_MAX_STEPS):
-        distances = squared_distances(centres)
-        nearest, cost_before, cost = distances.argmin(axis=0), cost, weights @ distances.min(axis=0)
-        if cost >= 0.9999 * cost_before:
-            break
-        centres = [np.average(positions, 0, weights * (nearest == cluster)) for cluster in np.unique(nearest)]
-    return np.array(centres), cost
-
-
-def _settle(points: DataFrame, model: Clustering, order: int) -> Clustering:
-    """Take Lloyd steps on all rows until the clusters agree with their own means, and put them in order."""
-    mean = F.expr(f"array({', '.join(f'avg({value})' for value in model.standardised())}) AS mean")
-    members = points.groupBy(model.cluster().alias("cluster")).agg(mean).collect()
-    for _ in range(_MAX_STEPS):
-        members.sort(key=lambda group: (group["mean"][order], group["mean"]))
-        ordered = replace(model, centres=[model.centres[group["cluster"]] for group in members])
-        model = replace(model, centres=[group["mean"] for group in members])
-        members = (
-            points.withColumns({"cluster": model.cluster(), "before": ordered.cluster()})
-            .groupBy("cluster")
-            .agg(mean, F.expr("count(*) AS size"), F.expr("count_if(cluster != before) AS moved"))
-            .collect()
-        )
-        if sum(group["moved"] for group in members) <= _UNSETTLED_SHARE * sum(group["size"] for group in members):
+
+    lanes = points.select("*", F.xxhash64(*map(identifier, columns)).alias("_hash"))
+    one_pass = partial(_aggregate, lanes.coalesce(rows.sparkSession.sparkContext.defaultParallelism), model)
+    centres, converged = _descend(one_pass, _seed(one_pass, restarts, clusters, len(columns)), max_passes)
+    if not converged:
+        log.warning("k-means has not converged after %d passes", max_passes)
+    order = list(columns).index(numbered_by)
+    numbered = sorted(centres.tolist(), key=lambda centre: (centre[order], centre))
+    return replace(model, centres=numbered, converged=converged)
+
+
+def _aggregate(points: DataFrame, model: Clustering, measure: Callable, combine: Callable, shape: tuple) -> np.ndarray:
+    """Combine a measure of every batch of standardised points and their hashes. Each core returns one small array."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for *values, hashes in (batch.columns for batch in batches):
+            found = measure((np.column_stack(values) - model.means) * model.scales, hashes.to_numpy())
+            total = found if total is None else combine(total, found)
+        if total is not None:
+            yield pa.record_batch({"total": [total.tobytes()]})
+
+    totals = points.mapInArrow(run, "total binary").collect()
+    return reduce(combine, (np.frombuffer(row.total).reshape(shape) for row in totals))
+
+
+def _seed(one_pass: Callable, restarts: int, clusters: int, n_columns: int) -> np.ndarray:
+    """Starting centres (restart, cluster, column), each drawn by its squared distance from the earlier ones."""
+
+    def draw(centres: np.ndarray, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        # Each point waits for a random time, fixed by its hash, that shrinks with its weight. The first one wins.
+        factors = np.random.default_rng(centres.shape[1]).integers(2**63, size=(restarts, 1)) | 1
+        waits = -np.log((hashes * factors) / 2**64 + 0.5) + 1e-300
+        gaps = [((points.T - centre[:, :, None]) ** 2).sum(axis=1) for centre in centres.swapaxes(0, 1)]
+        speeds = (np.min(gaps, axis=0) if gaps else 1) / waits
+        return np.column_stack([speeds.max(axis=1), points[speeds.argmax(axis=1)]])
+
+    def faster(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.where(one[:, :1] >= other[:, :1], one, other)
+
+    centres = np.zeros((restarts, 0, n_columns))
+    while centres.shape[1] < clusters:
+        drawn = one_pass(partial(draw, centres), faster, (restarts, n_columns + 1))
+        if not drawn[:, 0].all():
             break
-    return ordered
+        centres = np.concatenate([centres, drawn[:, None, 1:]], axis=1)
+    return centres
+
+
+def _assign(centres: np.ndarray, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each run and centre, the number of points nearest to it and their sum."""
+    nearest = (2 * centres @ points.T - (centres**2).sum(axis=2, keepdims=True)).argmax(axis=1)
+    members = nearest[:, None] == np.arange(centres.shape[1])[:, None]
+    return members.astype(float) @ np.column_stack([np.ones(len(points)), points])
+
+
+def _descend(one_pass: Callable, centres: np.ndarray, max_passes: int) -> tuple[np.ndarray, bool]:
+    """The best run's centres, and whether it converged.
+
+    The within-cluster sum of squares is a constant less `explained`, the sum of each cluster's size times its mean's
+    squared length, so the best run is the one that explains most.
+    """
+    means, explained = centres, np.full(len(centres), -np.inf)
+    for _ in range(max_passes):
+        totals = one_pass(partial(_assign, centres), np.add, (*centres.shape[:2], centres.shape[2] + 1))
+        sizes = totals[..., :1]
+        reached = np.where(sizes > 0, totals[..., 1:] / np.maximum(sizes, 1), centres)
+        at_rest = np.linalg.norm(reached - centres, axis=2).max(axis=1) <= TOLERANCE
+        now_explained = (sizes * reached**2).sum(axis=(1, 2))
+        gain, explained = now_explained - explained, np.maximum(now_explained, explained)
+
+        kept = ((gain >= 0) | (centres == means).all(axis=(1, 2)))[:, None, None]
+        centres, means = np.where(kept, reached + _MOMENTUM * (reached - means), means), np.where(kept, reached, means)
+        best = explained.argmax()
+        rivals = ~at_rest & (explained + _PATIENCE * np.abs(gain) > explained[best])
+        if at_rest[best] and kept[best].all() and not rivals.any():
+            return means[best], True
+        rivals[best] = True
+        centres, means, explained = centres[rivals], means[rivals], explained[rivals]
+    return means[explained.argmax()], False

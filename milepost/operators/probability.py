@@ -51,7 +51,8 @@ def fit_probability(training: DataFrame, outcome: Column, features: Sequence[str
 def assess_probability(scored: DataFrame, outcome: Column, probability: str) -> ScoreQuality:
     """Compare a column of probabilities with the outcome, over the rows where that is known.
 
-    The ROC curve comes from counts per thousandth of probability, which spares a sort of all rows.
+    The area under the ROC curve is approximate: it comes from counts per thousandth of probability, which
+    spares a sort of all rows.
     """
     steps = (
         scored.where(outcome.isNotNull())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,16 @@ def first_rows(rows: DataFrame, count: int, order: Sequence[Column | str], numbe
     chosen = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     numbered = chosen.selectExpr("posexplode(entries.row) AS (index, row)")
     return numbered.selectExpr(f"index + 1 AS {number}", "row.*")
+
+
+def number_rows(rows: DataFrame, group: str, position: str, number: str, block_size: int = 1 << 16) -> DataFrame:
+    """Number the stored rows of each group from 1 in order of a unique integer `position`.
+
+    Rows are sorted within blocks of positions, and only the blocks' sizes are added up group by group.
+    """
+    blocked = rows.withColumn("_block", F.expr(f"{position} DIV {block_size}"))
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("_block")) - F.col("count")
+    offsets = blocked.groupBy(group, "_block").count().select(group, "_block", before.alias("_before"))
+    within = F.row_number().over(Window.partitionBy(group, "_block").orderBy(position))
+    numbered = blocked.join(offsets, [group, "_block"]).withColumn(number, F.col("_before") + within)
+    return numbered.drop("_block", "_before")

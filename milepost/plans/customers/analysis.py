@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.measures import exact_mean, percent
-from milepost.operators.columns import union_by_name
-from milepost.operators.reports import by_dimensions
+from milepost.operators.columns import name_rows, union_by_name
 from milepost.plans.customers.engagement import APP, analyze_engagement, count_label, percent_yes
 from milepost.plans.customers.preparation import log_rejected, open_export, read_valid_customers, validate
 from milepost.plans.customers.satisfaction import LOYALTY, SCORE, analyze_satisfaction, net_promoter_score
@@ -82,14 +81,19 @@ def report_headlines(banded: DataFrame) -> DataFrame:
 
 def measure_churn(banded: DataFrame) -> DataFrame:
     """The churn rate overall and by age band, account type, app use and loyalty membership."""
-    counts = [
-        F.count("*").alias("customers"),
-        F.count("churn").alias("known"),
-        count_label("churn", YES).alias("churned"),
-    ]
-    groups = by_dimensions(banded, [AGE_BAND, "tipo_conta", APP, LOYALTY], *counts)
-    everybody = banded.agg(F.lit(TOTAL).alias("dimension"), F.lit(TOTAL).alias("label"), *counts)
-    return groups.unionByName(everybody).withColumn("churn_pct", percent(F.col("churned"), F.col("known")))
+    dimensions = [TOTAL, AGE_BAND, "tipo_conta", APP, LOYALTY]
+    customers = banded.withColumns({TOTAL: F.lit(TOTAL), "customer": F.lit(1)})
+    always_a_total = name_rows(banded.sparkSession, "dimension", [TOTAL]).withColumn("label", F.lit(TOTAL))
+    return (
+        union_by_name([customers.unpivot(["customer", "churn"], dimensions, "dimension", "label"), always_a_total])
+        .groupBy("dimension", "label")
+        .agg(
+            F.count("customer").alias("customers"),
+            F.count("churn").alias("known"),
+            count_label("churn", YES).alias("churned"),
+        )
+        .withColumn("churn_pct", percent(F.col("churned"), F.col("known")))
+    )
 
 
 def build_scorecard(segmented: DataFrame) -> DataFrame:

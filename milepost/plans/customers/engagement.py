@@ -13,6 +13,7 @@ from milepost.plans.customers.preparation import read_valid_customers
 from milepost.plans.customers.segmentation import AGE_BAND, with_age_band
 from milepost.schemas import CUSTOMER_ID, NO, YES
 from milepost.sources.sinks import output_folder, write_tables
+from milepost.sources.storage import checkpoint
 
 APP = "usa_app_mobile"
 TRANSACTIONS = "numero_transacoes_mes"
@@ -81,7 +82,7 @@ def analyze_engagement(banded: DataFrame, identity: Sequence[str] = (CUSTOMER_ID
 
 def digital_engagement_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """App adoption and activity by age band, account type and app use, published with two more tables."""
-    banded = with_age_band(read_valid_customers(spark, data_dir, *ENGAGEMENT_COLUMNS))
+    banded = with_age_band(checkpoint(read_valid_customers(spark, data_dir, *ENGAGEMENT_COLUMNS)))
     return write_tables(analyze_engagement(banded), output_folder(spark, output))["engagement_by_group"]
 
 

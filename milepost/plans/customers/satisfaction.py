@@ -12,6 +12,7 @@ from milepost.plans.customers.preparation import read_valid_customers
 from milepost.plans.customers.segmentation import INCOME, SEGMENT, with_financial_segment
 from milepost.schemas import CUSTOMER_NUMBERS, NO, YES
 from milepost.sources.sinks import output_folder, write_tables
+from milepost.sources.storage import checkpoint
 
 SCORE = "satisfacao_geral"
 LOYALTY = "participa_programa_fidelidade"
@@ -113,7 +114,8 @@ def analyze_satisfaction(segmented: DataFrame) -> dict[str, DataFrame]:
 
 def satisfaction_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Satisfaction by account type, app use and income tertile, published with the other two tables."""
-    segmented = with_financial_segment(read_valid_customers(spark, data_dir))
+    valid = checkpoint(read_valid_customers(spark, data_dir, "tipo_conta", *MEMBERSHIPS, *CUSTOMER_NUMBERS))
+    segmented = with_financial_segment(valid)
     return write_tables(analyze_satisfaction(segmented), output_folder(spark, output))["satisfaction_by_group"]
 
 

@@ -1,6 +1,8 @@
 """Sort customers into age bands, income tertiles and behavioural clusters, and profile each group."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
@@ -11,15 +13,20 @@ from pyspark.sql import functions as F
 from milepost.functions.measures import exact_mean
 from milepost.operators.clustering import Clustering, fit_clusters
 from milepost.operators.quantiles import approximate_quantiles, exact_quantiles
-from milepost.plans.customers.preparation import read_valid_customers
-from milepost.schemas import CUSTOMER_ID, CUSTOMER_NUMBERS, MONEY
+from milepost.operators.reports import number_rows
+from milepost.plans.customers.preparation import open_export, read_valid_customers, validate
+from milepost.schemas import CUSTOMER_ARCHIVE, CUSTOMER_COLUMNS, CUSTOMER_ID, CUSTOMER_NUMBERS, MONEY, SOURCE_FILE
 from milepost.session import concurrently
-from milepost.sources.sinks import output_folder, write_table, write_tables
+from milepost.sources.sinks import output_folder, protect_inputs, write_table, write_tables
+from milepost.sources.storage import checkpoint, child, stage
+from milepost.sources.tables import table_path
 
 AGE_BAND = "faixa_etaria"
 SEGMENT = "segmento_financeiro"
 INCOME = "renda_mensal"
 SEGMENTED_NAME = "segmented_customers"
+SEGMENTATION_NAME = "segmentation"
+LABELLED_NAME = "labelled_customers"
 
 # Each band with its greatest age; whoever is older is in the last one.
 AGE_BANDS = {"18-25": 25, "26-35": 35, "36-50": 50, "51-65": 65}
@@ -38,6 +45,10 @@ BEHAVIOUR = {
 }
 FINANCES = ("renda_mensal", "score_credito", "saldo_conta")
 
+_SEGMENTATION_SCHEMA = f"""
+    cuts array<{MONEY}>, columns array<string>, means array<double>, scales array<double>,
+    centres array<array<double>>, converged boolean"""
+
 
 def with_age_band(valid: DataFrame) -> DataFrame:
     """Add `faixa_etaria`, null without an age."""
@@ -68,12 +79,53 @@ def fit_behaviour_clusters(valid: DataFrame) -> Clustering:
     return fit_clusters(valid, list(BEHAVIOUR), CLUSTERS, numbered_by=INCOME)
 
 
+@dataclass(frozen=True)
+class Segmentation:
+    """What is learnt from one set of customers and can label any other: two income cuts, and the clusters."""
+
+    cuts: Sequence[Decimal | None]
+    clustering: Clustering
+
+    @classmethod
+    def learn(cls, valid: DataFrame) -> "Segmentation":
+        """Learn from valid customers. They are read several times, so they should be stored."""
+        steps = partial(exact_income_cuts, valid), partial(fit_behaviour_clusters, valid)
+        return cls(*concurrently(valid.sparkSession, *steps))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Segmentation":
+        """The segmentation that was saved in a folder."""
+        stored = spark.read.schema(_SEGMENTATION_SCHEMA).parquet(child(folder, SEGMENTATION_NAME)).first().asDict()
+        return cls(stored.pop("cuts"), Clustering(**stored))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the one-row table `<folder>/segmentation`."""
+        fields = json.dumps({"cuts": self.cuts, **asdict(self.clustering)}, default=str)
+        row = spark.range(1, numPartitions=1).select(F.from_json(F.lit(fields), _SEGMENTATION_SCHEMA).alias("fields"))
+        write_table(row.select("fields.*"), folder, SEGMENTATION_NAME)
+
+    def label(self, valid: DataFrame) -> DataFrame:
+        """Add `faixa_etaria`, `segmento_financeiro` and `cluster`."""
+        return with_financial_segment(with_age_band(valid), self.cuts).withColumn("cluster", self.clustering.cluster())
+
+
 def segment_customers(valid: DataFrame) -> DataFrame:
-    """Add `faixa_etaria`, `segmento_financeiro` and `cluster`."""
-    cuts, clustering = concurrently(
-        valid.sparkSession, partial(exact_income_cuts, valid), partial(fit_behaviour_clusters, valid)
-    )
-    return with_financial_segment(with_age_band(valid), cuts).withColumn("cluster", clustering.cluster())
+    """Label stored valid customers with the segmentation that is learnt from them."""
+    return Segmentation.learn(valid).label(valid)
+
+
+def label_export(spark: SparkSession, location: str, segmentation_folder: str, output: str) -> DataFrame:
+    """Label a CSV export, a folder or one file, with a saved segmentation, and publish `<output>/labelled_customers`.
+
+    A record is known by its `file_name` and its `record_no` from 1, and gets its cluster's `centre` too.
+    """
+    protect_inputs(spark, [location, segmentation_folder], output, [LABELLED_NAME])
+    segmentation = Segmentation.load(spark, segmentation_folder)
+    records = open_export(spark, location).rows([SOURCE_FILE, *CUSTOMER_COLUMNS], position="position")
+    valid = stage(validate(records).withColumnRenamed(SOURCE_FILE, "file_name"))
+    labelled = segmentation.label(number_rows(valid, "file_name", "position", "record_no").drop("position"))
+    centre = segmentation.clustering.centre(F.col("cluster"))
+    return write_table(labelled.withColumn("centre", centre), output, LABELLED_NAME)
 
 
 def profile_by(valid: DataFrame, column: str, *measures: Column) -> DataFrame:
@@ -118,12 +170,20 @@ def estimate_quantiles(valid: DataFrame, by: str, percentiles: Sequence[int] = (
 
 def customer_segmentation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's age band, income tertile and cluster. The labelled table and profiles are published."""
-    output = output_folder(spark, output)
-    segmented = write_table(segment_customers(read_valid_customers(spark, data_dir)), output, SEGMENTED_NAME)
+    output, valid = output_folder(spark, output), checkpoint(read_valid_customers(spark, data_dir))
+    segmented = write_table(segment_customers(valid), output, SEGMENTED_NAME)
     write_tables(analyze_segments(segmented), output)
     return segmented.select(CUSTOMER_ID, AGE_BAND, SEGMENT, "cluster")
 
 
+def label_customer_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn and save the segmentation of the stored customers, then label the delivered export from the saved one."""
+    output = output_folder(spark, output)
+    Segmentation.learn(checkpoint(read_valid_customers(spark, data_dir, *BEHAVIOUR))).save(spark, output)
+    labelled = label_export(spark, table_path(data_dir, CUSTOMER_ARCHIVE), output, output)
+    return labelled.select("file_name", "record_no", SEGMENT, "cluster", "centre")
+
+
 def age_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and mean income, credit score and balance by age band."""
     return profile_by(with_age_band(read_valid_customers(spark, data_dir, "idade", *FINANCES)), AGE_BAND)

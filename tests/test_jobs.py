@@ -2,6 +2,7 @@
 
 import csv
 import logging
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,13 +14,13 @@ from milepost.operators.columns import MissingColumnError
 from milepost.plans.customers import preparation, preparation_sql
 from milepost.plans.customers.analysis import run_customer_analysis
 from milepost.plans.roads import deliveries_sql, publishing_sql, quality
-from milepost.plans.roads.publishing import run_enrichment
+from milepost.plans.roads.publishing import enrich_tables, run_enrichment
 from milepost.schemas import FEEDS
 from milepost.session import temporary_settings
 from milepost.sources.storage import SHARED_FOLDER_SETTING, shared_folder, stage
 from milepost.sources.tables import read_accidents
 from tests.awkward import write_files
-from tests.comparing import assert_matches_sql, assert_same_rows, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, frame, tuples
 
 ACCIDENT_FILES = {
     "2022.csv": b"ID;Data Inversa;UF;Latitude;Longitude\n1;2022-06-03;SP;-23,550521;-46,6\n;;;;\n2;x;RJ;;\n",
@@ -102,13 +103,60 @@ def test_loaded_files_without_a_key_column_stop_the_job_before_it_writes(spark,
 
 
 def test_a_delivery_in_another_form_needs_only_options(spark, tmp_path):
-    sheet = "Field sheet\ndata;latitude;longitude;observacao\n3.6.22 08:15;-23.55052;-46.6;já\n".encode()
+    sheet = "Field sheet\ndata;latitude;longitude;observacao\n 3.6.22 08:15 ;-23.55052;-46.6;já\n".encode()
     options = ["--encoding", "UTF-8", "--title-lines", "1", "--date-format", "d.M.yy HH:mm"]
     main(["prepare", write_files(tmp_path / "sheets", {"a.csv": sheet}), str(tmp_path), "--kind", "surveys", *options])
     prepared = spark.read.parquet(str(tmp_path / "prepared_surveys"))
     assert tuples(prepared.selectExpr("string(data)", "observacao")) == [("2022-06-03", "já")]
 
 
+def test_a_time_of_day_is_kept_and_matched_when_asked(spark, tmp_path):
+    accidents = b"id;data_inversa;latitude;longitude\n1; 3.6.22 08:00;1;2\n2;2022-06-03T19:00:00;1;2\n3;3/6/2022;1;2\n"
+    sides = {"a": accidents, "s": b"data;latitude;longitude\n3.6.22 19:00;1;2\n3.6.22 25:00;1;2\n"}
+    folders = [write_files(tmp_path / name, {"file.csv": content}) for name, content in sides.items()]
+    main(["enrich", *folders, str(tmp_path), "--name", "out", "--date-format", "d.M.yy HH:mm", "--keep-time"])
+    moments = [(row["data_inversa"][:16], row["data"][:16]) for row in published_rows(tmp_path / "out")]
+    assert moments == [("2022-06-03T08:00", ""), ("2022-06-03T19:00",) * 2, ("2022-06-03T00:00", "")]
+
+
+def test_tables_from_another_reader_are_renamed_cleaned_and_joined_by_moment(spark, caplog):
+    morning = datetime(2022, 6, 3, 8)
+    rows = [
+        ("x", "1", "3/6/2022 8:00", "1,5", "2"),
+        ("y", "1", "3/6/2022 8:00", "1,5", "2"),
+        ("z", "2", "3/6/2022", "1.5", "2"),
+    ]
+    accidents = frame(
+        spark, rows, "`Unnamed: 0` string, ID string, `Data Inversa` string, Latitude string, Longitude string"
+    )
+    surveys = frame(
+        spark, [(morning, 1.500001, 2, 7)], "Data timestamp_ntz, latitude double, longitude int, `I.C.M.` int"
+    )
+    result = enrich_tables(accidents, surveys)
+    assert result.rows.columns == ["id", "data_inversa", "latitude", "longitude", "data", "icm"]
+    assert sorted(tuples(result.rows)) == [
+        ("1", morning, 1.5, 2.0, morning, 7), ("2", datetime(2022, 6, 3), 1.5, 2.0, None, None)
+    ]
+    assert result.match_rate_pct == 50.0 and "columns not found: uf, rodovia" in caplog.text
+    with pytest.raises(MissingColumnError, match="the accidents have no column 'latitude'"):
+        enrich_tables(accidents.drop("Latitude"), surveys.drop("Data"))
+
+
+def test_the_customer_command_takes_a_single_file(spark, tmp_path):
+    write_files(tmp_path, {"clientes.csv": b"idade\n30\n40\n", "other.csv": b"idade\n50\n"})
+    main(["customers", str(tmp_path / "clientes.csv"), str(tmp_path / "out")])
+    segmented = spark.read.parquet(str(tmp_path / "out" / "segmented_customers"))
+    assert sorted(tuples(segmented.select("arquivo_origem", "idade"))) == [("clientes.csv", 30), ("clientes.csv", 40)]
+
+
+def test_a_folder_is_read_through_the_sessions_own_file_system_settings(spark, folders, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
+    run = run_enrichment(
+        spark, "viewfs://deliveries/in/accidents", "viewfs://deliveries/in/surveys", str(tmp_path / "out")
+    )
+    assert (run.joined_rows, run.matched_rows) == (2, 1)
+
+
 def test_without_surveys_every_accident_is_unmatched(spark, folders, tmp_path):
     run = run_enrichment(spark, folders[0], write_files(tmp_path / "none", {}), str(tmp_path / "out"))
     assert (run.joined_rows, run.matched_rows, run.match_rate_pct) == (2, 0, 0.0)

@@ -7,15 +7,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.operators import clustering, least_squares
+from milepost.cli import main
+from milepost.operators import least_squares
 from milepost.operators.clustering import fit_clusters
 from milepost.operators.least_squares import fit_least_squares
 from milepost.plans.customers.preparation import read_valid_customers
 from milepost.plans.customers.preparation_sql import VALID_CUSTOMERS
 from milepost.plans.customers.satisfaction import ATTRIBUTES, MEMBERSHIPS, SCORE, satisfaction_regression
 from milepost.plans.customers.scoring import app_adoption_propensity, churn_risk_scores, score_customers
-from milepost.plans.customers.segmentation import BEHAVIOUR, cluster_profile, customer_segmentation
-from milepost.plans.customers.segmentation_sql import BANDS_AND_SEGMENTS
+from milepost.plans.customers.segmentation import (
+    BEHAVIOUR,
+    cluster_profile,
+    customer_segmentation,
+    label_customer_export,
+)
+from milepost.plans.customers.segmentation_sql import BANDS_AND_SEGMENTS, SEGMENTS_OF_EXPORT
 from milepost.schemas import CUSTOMER_NUMBERS
 from tests.comparing import assert_matches_sql, frame, run_sql, tuples
 
@@ -95,8 +101,7 @@ def test_clusters_are_good_on_hard_data(spark, shape):
     assert_good_clusters(labelled[:, :4], labelled[:, 4].astype(int), numbered_by=1)
 
 
-def test_outliers_get_clusters_only_as_far_as_that_pays_even_on_a_coarse_grid(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_MAX_CELLS", 30)
+def test_outliers_get_clusters_only_as_far_as_that_pays(spark):
     chance = np.random.default_rng(3)
     values = chance.normal(0, 1, (30_000, 5)) + 3 * chance.integers(0, 2, (30_000, 1))
     values[0, 0] = values[1, 1] = 1e13
@@ -114,6 +119,42 @@ def test_few_distinct_rows_give_one_cluster_each(spark, values, clusters):
     assert [row[0] for row in tuples(rows.select(fit_clusters(rows, ["x"], 3, numbered_by="x").cluster()))] == clusters
 
 
+def test_clusters_come_to_rest_on_all_rows_or_say_that_they_did_not(spark, caplog):
+    values = np.random.default_rng(2).uniform(0, 1, (4000, 3))
+    rows = spark.createDataFrame(pd.DataFrame(values, columns=list("abc"))).repartition(5)
+    model, points = fit_clusters(rows, rows.columns, 3, numbered_by="a", restarts=4), standardise(values, values)
+    nearest = squared_distances(points, np.array(model.centres)).argmin(1)
+    assert model.converged and np.allclose([points[nearest == cluster].mean(0) for cluster in range(3)], model.centres)
+    assert not fit_clusters(rows, rows.columns, 3, numbered_by="a", max_passes=2).converged
+    assert "has not converged after 2 passes" in caplog.text
+
+
+def test_an_export_is_labelled_by_what_was_learnt_from_the_stored_customers(spark, larger_data, tmp_path):
+    labelled = label_customer_export(spark, larger_data, str(tmp_path))
+    assert_matches_sql(labelled.drop("cluster", "centre"), SEGMENTS_OF_EXPORT, larger_data)
+    stored = valid_values(larger_data)[list(BEHAVIOUR)].dropna().to_numpy()
+    centres = np.array(
+        [centre for _, centre in sorted(tuples(labelled.select("cluster", "centre").dropna().distinct()))]
+    )
+
+    def nearest(values: np.ndarray) -> np.ndarray:
+        return squared_distances(standardise(values, stored), standardise(centres, stored)).argmin(1)
+
+    assert_good_clusters(stored, nearest(stored), numbered_by=1)
+    written = pd.read_parquet(tmp_path / "labelled_customers")
+    complete = written[list(BEHAVIOUR)].dropna().astype(float)
+    assert written["cluster"].dropna().to_dict() == dict(zip(complete.index, nearest(complete.to_numpy())))
+
+    (tmp_path / "new.csv").write_text("renda_mensal\n0\n\n99999999\n")
+    main(["label", str(tmp_path / "new.csv"), str(tmp_path), str(tmp_path)])
+    relabelled = spark.read.parquet(str(tmp_path / "labelled_customers")).select(labelled.columns)
+    assert sorted(tuples(relabelled)) == [("new.csv", 1, "Básico", None, None), ("new.csv", 2, "Premium", None, None)]
+
+
+def test_without_stored_customers_an_export_gets_no_labels(spark, empty_data):
+    assert label_customer_export(spark, empty_data).dtypes[-2:] == [("cluster", "int"), ("centre", "array<double>")]
+
+
 def test_the_regression_equals_numpys_least_squares(spark, larger_data):
     rows = valid_values(larger_data)[[*ATTRIBUTES, *MEMBERSHIPS, SCORE]].dropna()
     design = np.column_stack([np.ones(len(rows)), rows[list(ATTRIBUTES)], rows[list(MEMBERSHIPS)] == "Sim"])
