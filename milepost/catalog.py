@@ -6,13 +6,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from milepost.plans.customers import analysis, engagement, preparation, satisfaction, scoring, segmentation
-from milepost.plans.roads import accidents, cleaning, deliveries, matching, proximity, publishing, quality
+from milepost.plans.roads import (
+    accidents,
+    cleaning,
+    coverage,
+    deliveries,
+    matching,
+    proximity,
+    publishing,
+    quality,
+    warehouse,
+)
 from milepost.streaming import accidents as accident_streams
 from milepost.streaming import customers as customer_streams
 from milepost.streaming import matches, merges, survey_folder
 
 _MODULES = (
-    *(publishing, deliveries, cleaning, matching, quality, accidents, proximity),
+    *(publishing, deliveries, cleaning, matching, quality, accidents, proximity, coverage, warehouse),
     *(preparation, segmentation, satisfaction, engagement, scoring, analysis),
     *(survey_folder, accident_streams, matches, customer_streams, merges),
 )

@@ -6,13 +6,20 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import read_date
 from milepost.functions.measures import percent
 from milepost.functions.numbers import read_number
+from milepost.functions.text import repaired_text
 from milepost.operators.cleaning import keep_complete
 from milepost.operators.columns import union_by_name
 from milepost.operators.joins import null_safe_join
 from milepost.operators.keys import read_join_key, read_place
 from milepost.schemas import ACCIDENTS, JOIN_KEY, PLACE, SURVEYS
+from milepost.sources.storage import checkpoint_measured
 from milepost.sources.tables import read_accidents, read_road_tables
 
+# The columns that describe how an accident came about.
+CIRCUMSTANCES = (
+    "causa_acidente", "tipo_acidente", "condicao_metereologica", "fase_dia", "tipo_pista", "tracado_via", "tipo_veiculo"
+)
+
 
 def is_flagged(column: str) -> Column:
     """Whether a casualty column such as `mortos` holds a number above zero. The usual `0` is not parsed."""
@@ -22,34 +29,65 @@ def is_flagged(column: str) -> Column:
 def summarize_accidents(accidents: DataFrame, surveys: DataFrame) -> DataFrame:
     """One row per accident id: its date, vehicles, people, casualties, causes and greatest surveyed `icm`.
 
-    People, vehicles, causes and keys are each made distinct together with the id before anything is grouped
-    by id alone, so an id with a great many rows is spread over all tasks.
+    The table is read once. People, vehicles and causes are made distinct together with the id before anything is
+    grouped by id alone, so an id with a great many rows is spread over all tasks.
     """
-    rows = accidents.where("id IS NOT NULL")
+    casualties = [is_flagged("mortos").alias("killed"), is_flagged("feridos_graves").alias("badly_hurt")]
+    facts = {"vehicle": "id_veiculo", "person": "pesid", "cause": "causa_acidente"}
+    rows = accidents.where("id IS NOT NULL").select("id", *read_join_key(ACCIDENTS), *facts.values(), *casualties)
     conditions = _survey_readings(surveys).groupBy(*JOIN_KEY).agg(F.max("icm").alias("icm"))
-    facts = [
-        null_safe_join(_accident_keys(rows), conditions, JOIN_KEY, "left").select("id", "key_date", "icm"),
-        rows.select("id", "id_veiculo").distinct(),
-        rows.groupBy("id", "pesid").agg(
-            F.bool_or(is_flagged("mortos")).alias("killed"),
-            F.bool_or(is_flagged("feridos_graves")).alias("badly_hurt"),
-        ),
-    ]
-    counts = (
-        union_by_name(facts)
+    one_each = F.stack(F.lit(len(facts)), *(cell for kind, name in facts.items() for cell in (F.lit(kind), name)))
+    return (
+        null_safe_join(rows, conditions, JOIN_KEY, "left")
+        .select("*", one_each.alias("kind", "name"))
+        .groupBy("id", "kind", "name")
+        .agg(
+            F.min("key_date").alias("key_date"), *(F.max(name).alias(name) for name in ("killed", "badly_hurt", "icm"))
+        )
         .groupBy("id")
         .agg(
             F.expr("min(key_date) AS accident_date"),
-            F.expr("count(id_veiculo) AS vehicles"),
-            F.expr("count(pesid) AS people"),
-            F.expr("count(pesid) FILTER (WHERE killed) AS killed"),
-            F.expr("count(pesid) FILTER (WHERE badly_hurt) AS badly_hurt"),
+            F.expr("count(name) FILTER (WHERE kind = 'vehicle') AS vehicles"),
+            F.expr("count(name) FILTER (WHERE kind = 'person') AS people"),
+            F.expr("count(name) FILTER (WHERE kind = 'person' AND killed) AS killed"),
+            F.expr("count(name) FILTER (WHERE kind = 'person' AND badly_hurt) AS badly_hurt"),
+            F.expr("sort_array(collect_list(name) FILTER (WHERE kind = 'cause')) AS causes"),
             F.expr("max(icm) AS max_icm"),
         )
     )
-    # Gathered apart, because a list among the aggregates would make Spark sort all the facts.
-    causes = rows.groupBy("id").agg(F.expr("sort_array(collect_list(DISTINCT causa_acidente)) AS causes"))
-    return counts.join(causes, "id").select(*counts.columns[:-1], "causes", "max_icm")
+
+
+def compare_circumstances(accidents: DataFrame) -> DataFrame:
+    """For each label of each of the `CIRCUMSTANCES`, its accidents, their fatal share, and that against all others'.
+
+    Garbled labels are repaired first. A road layout lists several labels, separated by semicolons.
+    """
+    rows = accidents.where("id IS NOT NULL")
+    outcomes, total = checkpoint_measured(
+        rows.groupBy("id").agg(F.bool_or(is_flagged("mortos")).alias("fatal")),
+        all=F.count("*"),
+        fatal=F.count_if("fatal"),
+    )
+    text = F.coalesce(repaired_text(F.col("cell")), "cell")
+    labels = "explode_outer(IF(dimension = 'tracado_via', split(text, ';'), array(text))) AS label"
+    labelled = (
+        rows.unpivot("id", list(CIRCUMSTANCES), "dimension", "cell")
+        .withColumn("text", text)
+        .selectExpr("id", "dimension", labels)
+        .distinct()
+    )
+    n_all, n_fatal = F.count("*"), F.count("fatal")
+    among_others = percent(total["fatal"] - n_fatal, total["all"] - n_all)
+    return (
+        labelled.join(outcomes.where("fatal"), "id", "left")
+        .groupBy("dimension", "label")
+        .agg(
+            n_all.alias("accidents"),
+            n_fatal.alias("fatal_accidents"),
+            percent(n_fatal, n_all).alias("fatal_pct"),
+            F.try_divide(percent(n_fatal, n_all), among_others).alias("relative_risk"),
+        )
+    )
 
 
 def relate_severity_to_condition(accidents: DataFrame, surveys: DataFrame, band_width: int = 10) -> DataFrame:
@@ -87,7 +125,7 @@ def total_by_highway(accidents: DataFrame) -> DataFrame:
 
 def rank_places(accidents: DataFrame, surveys: DataFrame, places_per_state: int = 10) -> DataFrame:
     """Each state's places with the most accidents, and on how many days each was surveyed."""
-    located = keep_complete(accidents.select("id", "uf", *read_place()), ["id", *PLACE])
+    located = keep_complete(accidents.where("id IS NOT NULL").select("id", "uf", *read_place()), PLACE)
     # Spark turns a rank with a filter into a limit per task, so no state's places are gathered in full.
     busiest_first = Window.partitionBy("uf").orderBy(F.desc("accidents"), *PLACE)
     top = (
@@ -147,6 +185,11 @@ def accident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_accidents(*read_road_tables(spark, data_dir))
 
 
+def fatality_by_circumstance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which causes, crash types, weather, daylight, road layouts and vehicles go with fatal accidents."""
+    return compare_circumstances(read_accidents(spark, data_dir))
+
+
 def severity_by_road_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and their fatal share for each band of the surveyed condition index."""
     return relate_severity_to_condition(*read_road_tables(spark, data_dir))

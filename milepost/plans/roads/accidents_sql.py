@@ -1,6 +1,6 @@
 """What the accident statistics return, in DuckDB SQL."""
 
-from milepost.functions.readers_sql import number
+from milepost.functions.readers_sql import UTF_8_SEQUENCE, latin_1_bytes, number
 from milepost.plans.roads.shared_sql import SAME_COMPLETE_KEY, SAME_PLACE, TYPED_SIDES
 
 IS_FATAL = f"({number('mortos')}) > 0"
@@ -56,3 +56,27 @@ WITH {TYPED_SIDES}
 SELECT latitude, longitude, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
 FROM a WHERE {_HAS_PLACE}
 GROUP BY latitude, longitude QUALIFY 1000 * estimated_rows >= total_rows"""
+
+FATALITY_BY_CIRCUMSTANCE = f"""
+WITH outcomes AS MATERIALIZED (
+    SELECT id, coalesce(bool_or({IS_FATAL}), false) AS fatal FROM accidents WHERE id IS NOT NULL GROUP BY id
+),
+cells AS MATERIALIZED (
+    SELECT DISTINCT id, dimension, cell FROM accidents UNPIVOT INCLUDE NULLS (cell FOR dimension IN (
+        causa_acidente, tipo_acidente, condicao_metereologica, fase_dia, tipo_pista, tracado_via, tipo_veiculo))
+),
+texts AS MATERIALIZED (
+    SELECT cell, CASE WHEN regexp_full_match(cell, '(?:{UTF_8_SEQUENCE})*') THEN decode({latin_1_bytes("cell")})
+                      ELSE cell END AS text
+    FROM (SELECT DISTINCT cell FROM cells)
+),
+labelled AS (
+    SELECT DISTINCT id, dimension,
+           unnest(CASE WHEN dimension = 'tracado_via' AND text != '' THEN split(text, ';') ELSE [text] END) AS label
+    FROM cells LEFT JOIN texts USING (cell)
+)
+SELECT *, fatal_pct / nullif(100e0 * ((SELECT count(*) FROM outcomes WHERE fatal) - fatal_accidents)
+                            / nullif((SELECT count(*) FROM outcomes) - accidents, 0), 0) AS relative_risk
+FROM (SELECT dimension, label, count(*) AS accidents, count(*) FILTER (fatal) AS fatal_accidents,
+             100 * avg(fatal::INT) AS fatal_pct
+      FROM labelled JOIN outcomes USING (id) GROUP BY ALL)"""

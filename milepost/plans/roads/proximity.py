@@ -25,8 +25,9 @@ def highway_number(column: str) -> Column:
 def segment_readings(surveys: DataFrame, *columns: str) -> DataFrame:
     """The survey rows that name a segment and a day, as `uf`, `rodovia`, `km_from`, `km_to`, `data`, `icm`."""
     numbers = [read_number(name).alias(name) for name in ("km_inicial", "km_final", "icm")]
-    typed = surveys.select("uf", "rodovia", read_date(SURVEYS.date).alias("data"), *numbers, *columns)
-    return keep_complete(typed, ["uf", "rodovia", "km_inicial", "km_final", "data"]).selectExpr(
+    on_roads = surveys.where("uf IS NOT NULL AND rodovia IS NOT NULL")
+    typed = on_roads.select("uf", "rodovia", read_date(SURVEYS.date).alias("data"), *numbers, *columns)
+    return keep_complete(typed, ["km_inicial", "km_final", "data"]).selectExpr(
         "uf",
         "rodovia",
         "least(km_inicial, km_final) AS km_from",

@@ -7,6 +7,12 @@ from milepost.session import build_session
 from tests import awkward
 
 
+def _given_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -24,13 +30,13 @@ def spark():
 @pytest.fixture(scope="session")
 def given_data() -> str:
     """The smallest of the given data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_given_folder() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
     """A given data folder with enough rows for estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_given_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

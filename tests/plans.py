@@ -2,8 +2,9 @@
 
 import contextlib
 import io
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(result: DataFrame) -> str:
@@ -13,8 +14,24 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-def assert_plan_scales(result: DataFrame) -> None:
+@contextlib.contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the `with` block, holds the plan of every action in it: writes and micro-batches too."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        last = history.executionsList(max(history.executionsCount() - 1, 0), 1)
+        return last.head().executionId() if last.nonEmpty() else -1
+
+    plans, before = [], latest()
+    yield plans
+    executions = map(history.execution, range(before + 1, latest() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+def assert_plans_scale(plans: list[str]) -> None:
     """No join pairs all rows with all rows, and no Python function is called row by row."""
-    plan = plan_of(result)
+    assert plans
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+        assert not any(operator in plan for plan in plans)

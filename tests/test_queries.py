@@ -15,16 +15,18 @@ from milepost.plans.customers import (
 from milepost.plans.roads import (
     accidents_sql,
     cleaning_sql,
+    coverage_sql,
     deliveries_sql,
     matching_sql,
     proximity_sql,
     publishing_sql,
     quality_sql,
+    warehouse_sql,
 )
 from milepost.session import concurrently
 from milepost.streaming import results_sql
 from tests.comparing import assert_matches_sql
-from tests.plans import assert_plan_scales
+from tests.plans import assert_plans_scale, executed_plans
 
 EXPECTED = {
     "accident_road_enrichment": publishing_sql.ENRICHED_DELIVERIES,
@@ -71,6 +73,10 @@ EXPECTED = {
     "latest_segment_survey": proximity_sql.LATEST_SEGMENT_SURVEYS,
     "nearest_surveyed_place": proximity_sql.NEAREST_SURVEYED_PLACES,
     "accident_black_spots": proximity_sql.BLACK_SPOTS,
+    "fatality_by_circumstance": accidents_sql.FATALITY_BY_CIRCUMSTANCE,
+    "survey_coverage_gaps": coverage_sql.COVERAGE_GAPS,
+    "accident_rate_per_km_year": coverage_sql.ACCIDENT_RATES,
+    "accident_warehouse_load": warehouse_sql.CURRENT_PEOPLE,
     "load_customers": preparation_sql.EXPORTED_RECORDS,
     "prepare_customer_files": preparation_sql.VALID_EXPORTED_RECORDS,
     "cast_customer_types": preparation_sql.TYPED_CUSTOMERS,
@@ -114,6 +120,7 @@ CHECKED_ELSEWHERE = {
     "approx_financial_segments",
     "customer_segmentation",
     "cluster_profile",
+    "label_customer_export",
     "satisfaction_regression",
     "churn_risk_scores",
     "app_adoption_propensity",
@@ -127,8 +134,8 @@ def test_no_query_goes_unchecked():
 @pytest.mark.parametrize("name", EXPECTED)
 def test_query_agrees_with_its_sql(spark, name, given_data, awkward_data, empty_data):
     def check(data_dir: str) -> None:
-        result = named_queries()[name](spark, data_dir)
-        assert_matches_sql(result, EXPECTED[name], data_dir)
-        assert_plan_scales(result)
+        assert_matches_sql(named_queries()[name](spark, data_dir), EXPECTED[name], data_dir)
 
-    concurrently(spark, *(partial(check, data_dir) for data_dir in (given_data, awkward_data, empty_data)))
+    with executed_plans(spark) as plans:
+        concurrently(spark, *(partial(check, data_dir) for data_dir in (given_data, awkward_data, empty_data)))
+    assert_plans_scale(plans)
