@@ -4,8 +4,8 @@ import random
 
 import pytest
 
+from milepost.llm.__main__ import main
 from milepost.llm.license_scan import Notice, scan_licenses
-from milepost.llm.queries import license_notices
 from milepost.sources.tables import table_path
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import alphanumeric, by_id, documents, given_rows, windows
@@ -57,7 +57,7 @@ def test_a_notice_must_be_longer_than_its_errors(spark):
         scan_licenses(documents(spark, []), [Notice("bsd", "BSD", 2)])
 
 
-def test_the_job_counts_word_for_word_places(spark, given_data, tmp_path):
+def test_the_job_run_from_the_command_line_counts_word_for_word_places(spark, given_data, tmp_path):
     texts = [row["text"] for row in given_rows(given_data, "documents")]
     texts += [
         None,
@@ -79,6 +79,7 @@ def test_the_job_counts_word_for_word_places(spark, given_data, tmp_path):
         ]
         starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
         expected.append((doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels))
-    rows = tuples(license_notices(spark, str(tmp_path)))
+    main(["license_notices", str(tmp_path), str(tmp_path)])
+    rows = tuples(spark.read.parquet(str(tmp_path / "license_notices")))
     assert_same_rows([row[:6] for row in rows], expected)
     assert all(set(row[5].split(",")) - {""} <= set(row[6].split(",")) and (row[7] > 0) == bool(row[6]) for row in rows)
