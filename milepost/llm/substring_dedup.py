@@ -43,7 +43,9 @@ def remove_repeated_substrings(
     find = partial(_find_super_kmers, window=window, minimiser_words=min(minimiser_words, window))
     super_kmers = settle(flat_map(rows.select(*KEY, valid_text()), find, f"{_PLACE}, minimiser long, variant byte"))
 
-    wanted = rows.join(_shared_super_kmers(super_kmers, bucket_size), KEY).select(*KEY, valid_text(), "super_kmers")
+    # With the id kept, this join and the last one take the same columns of the documents and can share one shuffle.
+    shared = _shared_super_kmers(super_kmers, bucket_size)
+    wanted = rows.join(shared, KEY).select(*KEY, valid_text(), "super_kmers", "doc_id")
     packed = flat_map(wanted, partial(_pack, window=window), f"{_PLACE}, minimiser long, packed binary")
     bucket = F.when(F.isnull("packed"), F.col("doc_hash")).otherwise(F.coalesce("minimiser", F.xxhash64("packed")))
     buckets = (
@@ -116,7 +118,7 @@ def _pack(chunks: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
     names, previous = (*KEY, "start", "n_windows", "minimiser", "packed"), None
     for chunk in chunks:
         rows = []
-        for order, doc_hash, text, super_kmers in zip(*chunk.to_pydict().values()):
+        for order, doc_hash, text, super_kmers, _ in zip(*chunk.to_pydict().values()):
             if (order, doc_hash) == previous:
                 continue
             previous, words = (order, doc_hash), text.encode().split()
