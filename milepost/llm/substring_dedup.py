@@ -5,7 +5,8 @@ and neighbouring windows mostly share theirs. So a run of windows with one minim
 string to the minimiser's bucket, where sorting finds the equal windows. Hashes only route; words decide.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,11 @@ from milepost.llm.frames import KEY, Columns, annotate, flat_map, keyed, settle,
 from milepost.llm.words import Words
 from milepost.operators.joins import null_safe_join
 
-_PLACE = "doc_order long, doc_hash long, start int, n_windows int"
+_RUN = "doc_order long, doc_hash long, n_windows int"
+_SUPER_KMER = f"{_RUN}, start int, minimiser long, variant byte"
+# A document may hold a string at several `starts`. The repeated windows begin `offset` words after each.
+_STRING = f"{_RUN}, starts array<int>, minimiser long, packed binary"
+_REPEAT = f"{_RUN}, starts array<int>, offset int"
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, stop: int>>"
 # How many packed strings a task remembers so as not to send their later copies.
 _REMEMBERED = 50_000
@@ -41,22 +46,22 @@ def remove_repeated_substrings(
         raise ValueError("window and minimiser_words must be positive")
     rows = keyed(docs)
     find = partial(_find_super_kmers, window=window, minimiser_words=min(minimiser_words, window))
-    super_kmers = settle(flat_map(rows.select(*KEY, valid_text()), find, f"{_PLACE}, minimiser long, variant byte"))
+    super_kmers = settle(flat_map(rows.select(*KEY, valid_text()), find, _SUPER_KMER))
 
     # With the id kept, this join and the last one take the same columns of the documents and can share one shuffle.
     shared = _shared_super_kmers(super_kmers, bucket_size)
     wanted = rows.join(shared, KEY).select(*KEY, valid_text(), "super_kmers", "doc_id")
-    packed = flat_map(wanted, partial(_pack, window=window), f"{_PLACE}, minimiser long, packed binary")
+    packed = flat_map(wanted, partial(_pack, window=window), _STRING)
     bucket = F.when(F.isnull("packed"), F.col("doc_hash")).otherwise(F.coalesce("minimiser", F.xxhash64("packed")))
     buckets = (
-        packed.select(bucket.alias("bucket"), *KEY, "start", "n_windows", "packed")
+        packed.select(bucket.alias("bucket"), *KEY, "starts", "n_windows", "packed")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "doc_order")
     )
     repeats = (
-        flat_map(buckets, partial(_count_windows, window=window), _PLACE)
+        flat_map(buckets, partial(_count_windows, window=window), _REPEAT)
         .groupBy(KEY)
-        .agg(F.array_sort(F.collect_set(F.struct("start", "n_windows"))).alias("repeats"))
+        .agg(F.collect_set(F.struct("starts", "offset", "n_windows")).alias("repeats"))
     )
     return annotate(docs, partial(_cut, window=window), _RESULT, findings=repeats, inputs=["repeats"])
 
@@ -103,32 +108,37 @@ def _shared_super_kmers(super_kmers: DataFrame, bucket_size: int) -> DataFrame:
 
 
 def _pack(chunks: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
-    """Each super-k-mer as one string. A string that this task has sent for an earlier document goes as null."""
-    sent_for: dict[bytes, int] = {}
+    """Each document's distinct super-k-mers as strings.
 
-    def pack(words: list[bytes], order: int, start: int, n_windows: int) -> bytes | None:
-        packed = b" ".join(words[start : start + n_windows + window - 1])
-        if sent_for.get(packed, order) < order:
-            return None
-        if len(sent_for) >= _REMEMBERED:
-            sent_for.clear()
-        sent_for[packed] = order
-        return packed
+    What this task has sent for an earlier document is known to repeat, and goes on as runs without a string.
+    """
+    sent_for: dict[bytes, int] = {}
 
-    names, previous = (*KEY, "start", "n_windows", "minimiser", "packed"), None
+    def pack(order: int, words: list[bytes], super_kmers: list[dict]) -> Iterator[tuple]:
+        waiting, strings, known = [tuple(each.values()) for each in super_kmers], defaultdict(list), []
+        while waiting:
+            start, n_windows, minimiser, crowded = waiting.pop()
+            packed = b" ".join(words[start : start + n_windows + window - 1])
+            if sent_for.get(packed, order) < order:
+                known.append((start, start + n_windows))
+                continue
+            sent_for[packed] = order
+            if crowded:
+                waiting += [(single, 1, None, False) for single in range(start, start + n_windows)]
+            else:
+                strings[n_windows, minimiser, packed].append(start)
+        yield from ((starts, *string) for string, starts in strings.items())
+        yield from (([start], stop - start, None, None) for start, stop in _unite(known))
+
+    names, previous = (*KEY, "starts", "n_windows", "minimiser", "packed"), None
     for chunk in chunks:
         rows = []
         for order, doc_hash, text, super_kmers, _ in zip(*chunk.to_pydict().values()):
-            if (order, doc_hash) == previous:
-                continue
-            previous, words = (order, doc_hash), text.encode().split()
-            for start, n_windows, minimiser, crowded in map(dict.values, super_kmers):
-                packed = pack(words, order, start, n_windows)
-                if crowded and packed:
-                    singly = range(start, start + n_windows)
-                    rows += [(order, doc_hash, at, 1, None, pack(words, order, at, 1)) for at in singly]
-                else:
-                    rows.append((order, doc_hash, start, n_windows, minimiser, packed))
+            if (order, doc_hash) != previous:
+                previous = (order, doc_hash)
+                rows += [(order, doc_hash, *row) for row in pack(order, text.encode().split(), super_kmers)]
+            if len(sent_for) > _REMEMBERED:
+                sent_for.clear()
         if rows:
             yield dict(zip(names, zip(*rows)))
 
@@ -140,7 +150,8 @@ def _count_windows(chunks: Iterator[pa.RecordBatch], window: int) -> Iterator[Co
     """
     carried = None
     for chunk in chunks:
-        yield chunk.filter(chunk["packed"].is_null())
+        known = chunk.filter(chunk["packed"].is_null())
+        yield known.append_column("offset", pa.repeat(0, known.num_rows))
         fresh = chunk.filter(chunk["packed"].is_valid())
         if not fresh.num_rows:
             continue
@@ -158,8 +169,8 @@ def _count_windows(chunks: Iterator[pa.RecordBatch], window: int) -> Iterator[Co
         heads = heads[repeated[heads]]
         owner = owners[heads]
         yield {
-            **{name: strings[name].take(owner) for name in KEY},
-            "start": strings["start"].to_numpy()[owner] + starts[heads] - words.offsets[owner],
+            **{name: strings[name].take(owner) for name in (*KEY, "starts")},
+            "offset": starts[heads] - words.offsets[owner],
             "n_windows": n_windows,
         }
 
@@ -171,7 +182,7 @@ def _cut(chunk: pa.RecordBatch, window: int) -> Columns:
     """Take the repeated words out of each text, each with the white space that follows it."""
     words = Words(chunk["text"])
     texts = chunk["text"].cast(pa.binary()).to_pylist()
-    spans = [_merge(repeats or (), window) for repeats in chunk["repeats"].to_pylist()]
+    spans = [_covered_words(repeats, window) if repeats else [] for repeats in chunk["repeats"].to_pylist()]
     for row, removed in enumerate(spans):
         if removed:
             text = texts[row]
@@ -186,12 +197,20 @@ def _cut(chunk: pa.RecordBatch, window: int) -> Columns:
     }
 
 
-def _merge(repeats: list[dict], window: int) -> list[tuple[int, int]]:
-    spans = []
-    for start, n_windows in map(dict.values, repeats):
-        stop = start + n_windows + window - 1
-        if spans and start <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], stop))
+def _covered_words(repeats: list[dict], window: int) -> list[tuple[int, int]]:
+    return _unite(
+        (start + offset, start + offset + n_windows + window - 1)
+        for starts, offset, n_windows in map(dict.values, repeats)
+        for start in starts
+    )
+
+
+def _unite(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Half-open ranges in order, with those that touch or overlap made one."""
+    united = []
+    for start, stop in sorted(ranges):
+        if united and start <= united[-1][1]:
+            united[-1] = (united[-1][0], max(united[-1][1], stop))
         else:
-            spans.append((start, stop))
-    return spans
+            united.append((start, stop))
+    return united
