@@ -1,5 +1,7 @@
 """Enrich and count accident rows as they arrive. No row is dropped for being late."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +17,11 @@ from milepost.sources.sinks import part_folder, read_folders, write_parts
 from milepost.sources.storage import child, scratch_folder
 from milepost.sources.tables import read_accidents, read_road_tables
 from milepost.streaming.backfill import open_store, replay
-from milepost.streaming.history import FINGERPRINT, Footprint, append_unseen, month_of
+from milepost.streaming.history import FINGERPRINT, REPLACES, Footprint, append_unseen, month_of
 from milepost.streaming.runner import CATCH_UP, Pace, flag_first_arrivals, start_stream
 
+log = logging.getLogger(__name__)
+
 ENRICHED_TABLE = "enriched"
 DAILY_TABLE = "daily_counts"
 
@@ -27,6 +31,7 @@ class FixedSurveys:
 
     def __init__(self, surveys: DataFrame):
         prepared = prepare_feed(surveys, SURVEYS)
+        self.count = surveys.count()
         self._spark, self._schema = surveys.sparkSession, prepared.schema
         self._folder = child(scratch_folder(self._spark), SURVEYS.name)
         self._months = set(write_parts(prepared, self._folder, month_of(SURVEYS.date)))
@@ -44,14 +49,17 @@ def start_enrichment(
 
     Rows not seen before are appended, prepared, to the table `accidents` and, with their surveys, to
     `enriched`. The first table is also what tells copies however late they come, so the stream itself keeps
-    no state.
+    no state. For surveys that keep coming too, use `merge_enrichment`.
     """
     require_columns(accidents.columns, ACCIDENTS.key, ACCIDENTS.name)
     fixed = surveys if isinstance(surveys, FixedSurveys) else FixedSurveys(surveys)
+    if store.notes.get("survey_rows", fixed.count) != fixed.count:
+        log.warning("the surveys have changed; rows already in %s keep the surveys that they met", store.root)
 
     def enrich(rows: DataFrame, batch: Batch) -> None:
+        batch.notes["survey_rows"] = fixed.count
         fresh, footprint = append_unseen(store, batch, rows, ACCIDENTS)
-        sides = fresh.drop(ARRIVAL, FINGERPRINT), fixed.within(footprint)
+        sides = fresh.drop(ARRIVAL, FINGERPRINT, REPLACES), fixed.within(footprint)
         batch.append(ENRICHED_TABLE, attach_surveys(*sides, find_hot_places(*sides)))
 
     return start_stream(accidents, store, enrich, "append", pace)

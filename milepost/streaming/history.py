@@ -59,7 +59,7 @@ class Footprint:
 
 
 class Delivery(NamedTuple):
-    """A batch's new rows of one side, prepared and with their fingerprint and first `received_at`."""
+    """A batch's new rows of one side, prepared and with `fingerprint`, `replaces` and their first `received_at`."""
 
     rows: DataFrame
     footprint: Footprint
@@ -80,4 +80,4 @@ def append_unseen(
     unseen = null_safe_join(cleaned, known, [FINGERPRINT], "left").where(
         f"{REPLACES} IS NULL OR ({keep_earlier} AND {ARRIVAL} < {REPLACES})"
     )
-    return Delivery(batch.append(feed.name, unseen, month_of(feed.date)).drop(REPLACES), footprint)
+    return Delivery(batch.append(feed.name, unseen, month_of(feed.date)), footprint)

@@ -21,6 +21,7 @@ from milepost.streaming.backfill import changed_years, open_store
 from milepost.streaming.history import FINGERPRINT, REPLACES, append_unseen
 
 ENRICHED_TABLE = "enriched"
+OUTDATED_TABLE = "outdated"
 SEGMENT_TABLE = "segments"
 SEGMENT = ("uf", "rodovia", "km_from", "km_to")
 # Segments are stored in this many parts, each road whole in one. A survey campaign covers few roads.
@@ -32,7 +33,7 @@ def merge_enrichment(store: BatchStore, accidents: DataFrame, surveys: DataFrame
 
     What is written grows with the delivery, not with the table: new accident rows with all their surveys,
     and earlier accident rows with the new surveys. The latter are marked `late`, and `read_enriched` leaves
-    out the unmatched rows that they replace.
+    out the unmatched rows that they replace. It also leaves out rows of which an earlier arrival has turned up since.
     """
     require_columns(accidents.columns, ACCIDENTS.key, ACCIDENTS.name)
     require_columns(surveys.columns, SURVEYS.key, SURVEYS.name)
@@ -42,12 +43,18 @@ def merge_enrichment(store: BatchStore, accidents: DataFrame, surveys: DataFrame
             partial(append_unseen, store, batch, accidents, ACCIDENTS, keep_earlier=True),
             partial(append_unseen, store, batch, surveys, SURVEYS, keep_earlier=True),
         )
+        outdated = new_accidents.select(FINGERPRINT, REPLACES).union(new_surveys.select(FINGERPRINT, REPLACES)).dropna()
+        new_accidents, new_surveys = new_accidents.drop(REPLACES), new_surveys.drop(REPLACES)
         old_accidents = survey_keys.read(store, ACCIDENTS.name, ACCIDENTS.key, new_accidents)
         all_surveys = accident_keys.read(store, SURVEYS.name, SURVEYS.key, new_surveys).unionByName(new_surveys)
         hot_keys = find_hot_places(old_accidents.unionByName(new_accidents), all_surveys)
         fresh = attach_surveys(new_accidents, all_surveys, hot_keys).withColumn("late", F.lit(False))
         late = attach_surveys(old_accidents, new_surveys, hot_keys, how="inner").withColumn("late", F.lit(True))
-        batch.append(ENRICHED_TABLE, fresh.unionByName(late))
+        concurrently(
+            store.spark,
+            partial(batch.append, ENRICHED_TABLE, fresh.unionByName(late)),
+            partial(batch.append, OUTDATED_TABLE, outdated),
+        )
         batch.notes.update(note or {})
 
 
@@ -55,18 +62,12 @@ def read_enriched(store: BatchStore) -> DataFrame:
     """The enriched table as of the last applied batch. `updated_at` is when a row's later side arrived."""
     survey_arrival, survey_fingerprint = ARRIVAL + SURVEY_SUFFIX, FINGERPRINT + SURVEY_SUFFIX
     rows = store.appended(ENRICHED_TABLE).withColumn("unmatched", F.isnull(survey_arrival))
-
-    def outdated_copies(side: str, *names: str) -> DataFrame:
-        return store.appended(side).select(FINGERPRINT, REPLACES).where(f"{REPLACES} IS NOT NULL").toDF(*names)
-
-    replaced = (
-        rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct(),
-        outdated_copies(ACCIDENTS.name, FINGERPRINT, ARRIVAL),
-        outdated_copies(SURVEYS.name, survey_fingerprint, survey_arrival),
-    )
+    late_keys = rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct()
     # Staged, the keys' true size is known, so that the table is shuffled only if they are too many to broadcast.
-    for keys in concurrently(store.spark, *(partial(stage, keys) for keys in replaced)):
-        rows = without_partner(rows, keys)
+    rows, outdated = without_partner(rows, stage(late_keys)), store.appended(OUTDATED_TABLE)
+    if not outdated.isEmpty():
+        for side in ((FINGERPRINT, ARRIVAL), (survey_fingerprint, survey_arrival)):
+            rows = without_partner(rows, outdated.toDF(*side))
     own_columns = (ARRIVAL, survey_arrival, FINGERPRINT, survey_fingerprint, "late", "unmatched")
     return rows.withColumn("updated_at", F.greatest(ARRIVAL, survey_arrival)).drop(*own_columns)
 

@@ -197,6 +197,7 @@ def test_readers_never_see_a_batch_that_did_not_finish(spark, tmp_path):
 
 BEFORE_SPRING = dict.fromkeys(["accidents", "road_surveys"], pc.field("received_at") < NEW_YEAR + timedelta(days=90))
 FROM_SPRING = {name: ~condition for name, condition in BEFORE_SPRING.items()}
+WITH_ALL_SURVEYS = {**BEFORE_SPRING, "road_surveys": pc.scalar(True)}
 FIRST_CUSTOMERS = {"bank_customers": pc.field("cliente_id") < 99}
 LAST_FILES = {"survey_files": pc.field("file_name") > "p"}
 
@@ -207,7 +208,7 @@ LAST_FILES = {"survey_files": pc.field("file_name") > "p"}
         (merges.incremental_enrichment_merge, results_sql.ENRICHED_WITH_ARRIVALS, BEFORE_SPRING),
         (merges.incremental_enrichment_merge, results_sql.ENRICHED_WITH_ARRIVALS, FROM_SPRING),
         (merges.segment_condition_upsert, results_sql.SEGMENT_CONDITIONS, BEFORE_SPRING),
-        (accidents.stream_accident_enrichment, matching_sql.ENRICHED_ACCIDENTS, BEFORE_SPRING),
+        (accidents.stream_accident_enrichment, matching_sql.ENRICHED_ACCIDENTS, WITH_ALL_SURVEYS),
         (accidents.stream_daily_accident_counts, results_sql.DAILY_COUNTS, BEFORE_SPRING),
         (matches.stream_accident_survey_matches, results_sql.TIMELY_MATCHES, BEFORE_SPRING),
         (customers.stream_customer_nps, results_sql.NET_PROMOTER_SCORES, FIRST_CUSTOMERS),
