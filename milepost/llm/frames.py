@@ -93,6 +93,11 @@ def flat_map(
     return rows.mapInArrow(run, fields)
 
 
+def by_hash(findings: DataFrame) -> DataFrame:
+    """Have small findings meet the documents in a hash table per partition, which spares a sort of all texts."""
+    return findings.hint("shuffle_hash")
+
+
 def valid_text() -> Column:
     """`text` as Python may decode it: bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8("text").alias("text")

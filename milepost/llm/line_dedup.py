@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import literal
-from milepost.llm.frames import KEY, keyed, settle, with_results
+from milepost.llm.frames import KEY, by_hash, keyed, settle, with_results
 from milepost.operators.joins import null_safe_join
 
 _LINES = r"split(text, '\n')"
@@ -32,16 +32,14 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     fingerprints = settle(_winnow(rows, min_run))
     repeats = settle(_later_runs(_extend(_matches(fingerprints), min_run)))
 
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), position -> lines[position])"
-    return with_results(
-        docs,
-        rows.join(repeats, KEY, "left").withColumn("lines", F.expr(_LINES)),
-        {
-            "text": F.expr(rf"IF(removed IS NULL, text, array_join({kept}, '\n'))"),
-            "n_lines": F.expr("IF(text != '', size(lines), 0L)"),
-            "removed_lines": F.expr("coalesce(removed, array())"),
-        },
-    )
+    # As a lambda's argument the lines are split once. As a column, a later filter could split them again for each line.
+    kept = "lines -> transform(array_except(sequence(0, size(lines) - 1), removed), position -> lines[position])"
+    results = {
+        "text": F.expr(rf"IF(removed IS NULL, text, array_join(transform(array({_LINES}), {kept})[0], '\n'))"),
+        "n_lines": F.expr(f"IF(text != '', size({_LINES}), 0L)"),
+        "removed_lines": F.expr("coalesce(removed, array())"),
+    }
+    return with_results(docs, rows.join(by_hash(repeats), KEY, "left"), results)
 
 
 def _winnow(rows: DataFrame, window: int) -> DataFrame:

@@ -36,7 +36,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words in 50-word passages that an earlier document holds, and fingerprint what is kept."""
-    one_space_apart = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    one_space_apart = F.trim(F.regexp_replace(text, r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     return remove_repeated_substrings(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(one_space_apart, 256).alias("kept_sha256"), "removed_spans"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.entities import NAME_CUE, PATTERN_CUE, Mention, find_mentions
-from milepost.llm.frames import KEY, Columns, annotate, arrow_call, flat_map, keyed, settle, valid_text
+from milepost.llm.frames import KEY, Columns, annotate, arrow_call, by_hash, flat_map, keyed, settle, valid_text
 from milepost.llm.stand_ins import dress, invent
 from milepost.operators.joins import null_safe_join
 
@@ -45,7 +45,7 @@ def replace_personal_data(docs: DataFrame, secret: str | bytes) -> DataFrame:
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop", "kind", "surrogate"))).alias("edits"))
     )
-    return annotate(docs, _rewrite, _RESULT, findings=edits, inputs=["edits"])
+    return annotate(docs, _rewrite, _RESULT, findings=by_hash(edits), inputs=["edits"])
 
 
 def _detect(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

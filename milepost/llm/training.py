@@ -20,7 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, max_e
     once. Copies of a text share their fold. Only the keys of the corpus are shuffled.
     """
     agreed = (
-        labels.select(F.col("doc_id").cast("long"), F.col(label_column).cast("double"))
+        labels.select(F.col("doc_id").cast("long"), F.col(label_column).try_cast("double"))
         .toDF("doc_order", "label")
         .where("doc_order IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_order")

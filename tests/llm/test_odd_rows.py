@@ -1,5 +1,6 @@
 """Every operator and pipeline stage on nulls, empty and very long texts, repeated rows and clashing names."""
 
+import hashlib
 import random
 from functools import partial
 
@@ -15,11 +16,13 @@ from milepost.llm.line_dedup import remove_repeated_lines
 from milepost.llm.piece_sampling import sample_segmentations
 from milepost.llm.quality_classifier import fit_quality_classifier
 from milepost.llm.quality_rules import apply_quality_rules, fit_ngram_model
+from milepost.llm.queries import benchmark_overlap, repeated_substrings
 from milepost.llm.substring_dedup import remove_repeated_substrings
 from milepost.llm.surrogates import replace_personal_data
 from milepost.session import concurrently
+from milepost.sources.tables import table_path
 from tests.comparing import frame, tuples
-from tests.llm.corpora import fresh_words
+from tests.llm.corpora import documents, fresh_words
 
 # Names that the operators use for their own work or results, and names that need quoting.
 CLASHING = (
@@ -84,7 +87,8 @@ def test_an_operator_returns_every_row_and_column(spark, odd_docs, name):
     assert [row["doc_id"] for row in rows] == [1, 2, 3, 4, 4, 5, 5, 6, 7, None, None]
     assert rows[3] == rows[4] and (rows[0]["text"], rows[1]["text"]) == (None, "")
     assert {name: rows[0][name] for name in for_null} == for_null
-    assert not any(column.null_count for column in result.columns[4:])
+    nulls = {column: result[column].null_count for column in result.column_names[4:] if result[column].null_count}
+    assert nulls == ({"component_id": 2} if operator is group_near_duplicates else {})
 
 
 @pytest.mark.parametrize(
@@ -105,6 +109,20 @@ def test_a_filtering_stage_returns_the_columns_that_it_was_given(spark, odd_docs
     assert kept in (None, result.num_rows)
 
 
+def test_a_null_text_has_the_digests_of_an_empty_one(spark, tmp_path):
+    docs, of_nothing = documents(spark, [None, "", " "]), hashlib.sha256().hexdigest()
+    for name, table in {"documents": docs, "benchmark": benchmark(docs)}.items():
+        table.write.parquet(table_path(str(tmp_path), name))
+    assert tuples(repeated_substrings(spark, str(tmp_path)).select("kept_sha256")) == [(of_nothing,)] * 3
+    assert tuples(benchmark_overlap(spark, str(tmp_path)).select("items_sha256")) == [(of_nothing,)] * 3
+
+
+def test_a_very_long_text_that_loses_few_lines_is_split_once(spark, given_data):
+    lines = "\n".join(map(str, range(100_000)))
+    kept = corpus_pipeline.delete_repeated_lines(spark, documents(spark, [f"{lines}\n7\n8\n9"]), given_data)
+    assert tuples(kept) == [(0, lines)]
+
+
 def test_bytes_that_are_not_utf_8_do_not_stop_a_job(spark):
     # The text is deliberately corrupted for the test.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF2062') AS text")
