@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import binary_array, bytes_of, offsets_of, ranges, sums
 from milepost.llm.frames import Columns, annotate
 from milepost.llm.recurrent import PAD, Network, train
+from milepost.llm.training import expected_rank, may_rank_within
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -108,7 +109,8 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))).cast("int") + 1
     excerpt = F.substring(F.col("text").cast("binary"), start, F.lit(_EXCERPT_BYTES))
-    ranked = labelled.select((size * (draw / 2.0**64 + 0.5)).alias("rank"), "language", excerpt.alias("excerpt"))
+    ranked = labelled.select(expected_rank(draw, size).alias("rank"), "language", excerpt.alias("excerpt"))
+    ranked = ranked.where(may_rank_within(F.col("rank"), max_examples))
     # Copies of a text share a rank. Only the ranks are shuffled to find where the sample ends, and copies count once.
     first_ranks = ranked.select("rank", "language").distinct().orderBy("rank").limit(max_examples)
     chosen = ranked.where(F.col("rank") <= first_ranks.agg(F.max("rank")).first()[0])

@@ -4,7 +4,7 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.frames import KEY, keyed, settle, valid_text
@@ -28,12 +28,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, max_e
         .where("label IN (0, 1)")
     )
     rows = keyed(docs)
-    labelled = null_safe_join(rows.select(KEY).distinct(), agreed, ["doc_order"], "inner")
-    chosen = settle(labelled.orderBy("doc_hash").limit(max_examples))
+    labelled = settle(null_safe_join(rows.select(KEY).distinct(), agreed, ["doc_order"], "inner"))
+    rank = expected_rank(F.col("doc_hash"), F.lit(labelled.count()))
+    chosen = settle(labelled.where(may_rank_within(rank, max_examples)).orderBy("doc_hash").limit(max_examples))
     fold = F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)).alias("fold")
     return rows.join(F.broadcast(chosen), KEY).dropDuplicates(KEY).select("doc_hash", valid_text(), "label", fold)
 
 
+def expected_rank(hashed: Column, n_rows: Column) -> Column:
+    """About how many of `n_rows` 64-bit hashes lie below this one."""
+    return n_rows * (hashed / 2.0**64 + 0.5)
+
+
+def may_rank_within(rank: Column, count: int) -> Column:
+    """A generous filter ahead of a limit, without which every task would send its own first `count` rows to one."""
+    return rank <= 2 * count + 100
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, free of overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
