@@ -69,18 +69,15 @@ def _find_groups(rows: DataFrame, threshold: float, shingle_words: int, class_li
     threshold = Fraction(threshold).limit_denominator(10_000)
     profiles = _profile(rows, threshold, shingle_words)
     members = profiles.where("digest IS NOT NULL")
-    nodes = members.groupBy("digest").agg(F.min("row").alias("node"))
-    members = settle(null_safe_join(members.drop("tokens"), nodes, ["digest"], "inner").drop("digest"))
-
-    distinct_sets = profiles.join(members.where("row = node").select("row"), "row")
-    sets = _order_by_rarity(distinct_sets.selectExpr("row AS node", "n_shingles AS size", "tokens"), threshold)
+    nodes = settle(members.groupBy("digest").agg(F.min("row").alias("node"), F.first("tokens").alias("tokens")))
+    sets = _order_by_rarity(nodes.selectExpr("node", "bigint(size(tokens)) AS size", "tokens"), threshold)
     sign = partial(_sign, threshold=threshold, class_limits=sorted(class_limits))
     index = settle(flat_map(sets, sign, "signature long, node long, size long, reach long, centrality long"))
 
-    members = members.withColumnRenamed("node", "component")
+    members = null_safe_join(members, nodes.selectExpr("digest", "node AS component"), ["digest"], "inner")
     for merged in _merge_linked_sets(index, sets, threshold):
         members = relabel(members, "component", merged)
-    members, itself = settle(members), F.struct(*KEY, "doc_id")
+    members, itself = settle(members.drop("tokens", "digest", "row")), F.struct(*KEY, "doc_id")
     grouped = null_safe_join(members, members.groupBy("component").agg(F.min(itself).alias("first")), ["component"], "inner")
     alone = profiles.where("digest IS NULL").withColumn("first", itself)
     return settle(grouped.select(*KEY, "n_shingles", "first").union(alone.select(*KEY, "n_shingles", "first")).distinct())
