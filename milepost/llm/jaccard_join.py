@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from milepost.llm.frames import KEY, Columns, arrow_call, flat_map, keyed, settl
 from milepost.llm.words import Words
 from milepost.operators.joins import null_safe_join
 
+CLASS_LIMITS = (64, 16384)
+
 # A set has one group in each class for about this many of its tokens, and combines tokens only within a group.
 _TOKENS_PER_GROUP = 8
 # The sets of a signature are compared in blocks of about this many, which can go to different tasks.
@@ -35,9 +38,13 @@ _BLOCK_SIZE = 256
 # Leaders go first as long as more pairs than this are open for each entry of the index.
 _PAIRS_PER_ENTRY = 4
 
+_INDEX_ENTRY = "signature long, node long, size long, reach long, centrality long"
+_IS_FIRST = "doc_order = first.doc_order AND doc_hash = first.doc_hash"
+_IS_OUTSIDER = "component != leader.component"
+
 
 def group_near_duplicates(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, class_limits: Sequence[int] = (64, 16384)
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, class_limits: Sequence[int] = CLASS_LIMITS
 ) -> DataFrame:
     """Add `n_shingles` and `component_id`, the smallest id that a chain of links leads to, or the document's own.
 
@@ -48,39 +55,80 @@ def group_near_duplicates(
     Tokens held by more sets than the first of `class_limits` are indexed in pairs, those above the second in
     triples, and so on. The limits change the work, never the result.
     """
-    groups = _find_groups(keyed(docs), threshold, shingle_words, class_limits)
-    results = {"n_shingles": F.col("n_shingles"), "component_id": F.col("first.doc_id")}
-    return with_results(docs, keyed(docs).join(groups, KEY), results)
+    return _with_group(docs, _find_groups(_index_corpus(docs, threshold, shingle_words, class_limits)), "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, class_limits: Sequence[int] = (64, 16384)
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, class_limits: Sequence[int] = CLASS_LIMITS
 ) -> DataFrame:
     """Keep exactly one row of each group of `group_near_duplicates`: the one with the smallest id, ties by hash."""
-    groups = _find_groups(keyed(docs), threshold, shingle_words, class_limits)
-    firsts = groups.where("doc_order = first.doc_order AND doc_hash = first.doc_hash").select(KEY)
+    firsts = _find_groups(_index_corpus(docs, threshold, shingle_words, class_limits)).where(_IS_FIRST).select(KEY)
     return with_results(docs, keyed(docs).dropDuplicates(KEY).join(firsts, KEY), {})
 
 
-def _find_groups(rows: DataFrame, threshold: float, shingle_words: int, class_limits: Sequence[int]) -> DataFrame:
-    """For each `KEY`, `n_shingles` and `first`: the key and id of the first document of its group."""
+def link_near_duplicates(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, class_limits: Sequence[int] = CLASS_LIMITS
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: the documents with `n_shingles` and `representative`, and every link between representatives.
+
+    A representative is the smallest id among documents with the same set. A link has `first_id`, `second_id` and
+    `similarity`. Unlike the groups, the links grow with the square of a group of near copies that all differ.
+    """
+    corpus = _index_corpus(docs, threshold, shingle_words, class_limits)
+    groups, entries = _name_groups(corpus.profiles, corpus.members), _open_entries(corpus.index, corpus.threshold)
+    links = _verify(_remaining_pairs(entries), corpus.sets, corpus.threshold)
+    ids = groups.where(_IS_FIRST).select("component", "first.doc_id")
+    links = links.join(ids.toDF("a", "one"), "a").join(ids.toDF("b", "other"), "b")
+    return (
+        _with_group(docs, groups, "representative"),
+        links.selectExpr("least(one, other) AS first_id", "greatest(one, other) AS second_id", "similarity").distinct(),
+    )
+
+
+class _IndexedCorpus(NamedTuple):
+    """Each distinct set that may have a link is a node, at first its own `component`. `members` are their rows."""
+
+    threshold: Fraction
+    profiles: DataFrame
+    members: DataFrame
+    sets: DataFrame
+    index: DataFrame
+
+
+def _index_corpus(docs: DataFrame, threshold: float, shingle_words: int, class_limits: Sequence[int]) -> _IndexedCorpus:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and shingle_words must be positive")
     threshold = Fraction(threshold).limit_denominator(10_000)
-    profiles = _profile(rows, threshold, shingle_words)
-    members = profiles.where("digest IS NOT NULL")
-    nodes = settle(members.groupBy("digest").agg(F.min("row").alias("node"), F.first("tokens").alias("tokens")))
+    profiles = _profile(keyed(docs), threshold, shingle_words)
+    linkable = profiles.where("digest IS NOT NULL")
+    nodes = settle(linkable.groupBy("digest").agg(F.min("row").alias("node"), F.first("tokens").alias("tokens")))
+    members = null_safe_join(linkable, nodes.selectExpr("digest", "node AS component"), ["digest"], "inner")
+
     sets = _order_by_rarity(nodes.selectExpr("node", "bigint(size(tokens)) AS size", "tokens"), threshold)
     sign = partial(_sign, threshold=threshold, class_limits=sorted(class_limits))
-    index = settle(flat_map(sets, sign, "signature long, node long, size long, reach long, centrality long"))
+    index = settle(flat_map(sets, sign, _INDEX_ENTRY)).withColumn("component", F.col("node"))
+    return _IndexedCorpus(threshold, profiles, members.drop("tokens", "digest", "row"), sets, index)
 
-    members = null_safe_join(members, nodes.selectExpr("digest", "node AS component"), ["digest"], "inner")
-    for merged in _merge_linked_sets(index, sets, threshold):
+
+def _find_groups(corpus: _IndexedCorpus) -> DataFrame:
+    members = corpus.members
+    for merged in _merge_linked_sets(corpus.index, corpus.sets, corpus.threshold):
         members = relabel(members, "component", merged)
-    members, itself = settle(members.drop("tokens", "digest", "row")), F.struct(*KEY, "doc_id")
-    grouped = null_safe_join(members, members.groupBy("component").agg(F.min(itself).alias("first")), ["component"], "inner")
+    return _name_groups(corpus.profiles, members)
+
+
+def _name_groups(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """For each `KEY`, `n_shingles`, any `component`, and `first`: the key and id of the first document of its group."""
+    members, itself = settle(members), F.struct(*KEY, "doc_id")
+    firsts = members.groupBy("component").agg(F.min(itself).alias("first"))
     alone = profiles.where("digest IS NULL").withColumn("first", itself)
-    return settle(grouped.select(*KEY, "n_shingles", "first").union(alone.select(*KEY, "n_shingles", "first")).distinct())
+    named = null_safe_join(members, firsts, ["component"], "inner").unionByName(alone, allowMissingColumns=True)
+    return settle(named.select(*KEY, "n_shingles", "component", "first").distinct())
+
+
+def _with_group(docs: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    results = {"n_shingles": F.col("n_shingles"), name: F.col("first.doc_id")}
+    return with_results(docs, keyed(docs).join(groups, KEY), results)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,9 +151,10 @@ def _profile(rows: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         return {"tokens": list_array(offsets, tokens), "digest": digests}
 
     open_text = F.when(F.isnull("size"), valid_text()).alias("text")
+    described = arrow_call(describe, "tokens array<long>, digest binary", open_text)
     return settle(
         rows.join(_unlinkable(rows, threshold, width), KEY, "left")
-        .select(*KEY, "doc_id", "size", arrow_call(describe, "tokens array<long>, digest binary", open_text).alias("set"))
+        .select(*KEY, "doc_id", "size", described.alias("set"))
         .selectExpr(*KEY, "doc_id", "set.*", "bigint(coalesce(size, size(set.tokens))) AS n_shingles")
         .withColumn("row", F.monotonically_increasing_id())
     )
@@ -216,12 +265,12 @@ def _merge_linked_sets(index: DataFrame, sets: DataFrame, threshold: Fraction) -
     index = index.withColumn("component", F.col("node"))
     while True:
         index = _open_entries(index, threshold)
-        outsiders = index.where("component != leader.component")
+        outsiders = index.where(_IS_OUTSIDER)
         n_pairs = outsiders.agg(F.sum(F.col("n_entries").cast("double"))).first()[0]
         if not n_pairs:
             return
         last = before is not None and (n_pairs <= affordable or n_pairs > before / 2)
-        pairs = _remaining_pairs(index, outsiders) if last else outsiders.withColumnRenamed("leader", "other")
+        pairs = _remaining_pairs(index) if last else outsiders.withColumnRenamed("leader", "other")
         links = _verify(pairs, sets, threshold)
         index, before = index.where("node != leader.node").drop("leader", "n_entries"), n_pairs
         if not links.isEmpty():
@@ -250,7 +299,7 @@ def _open_entries(index: DataFrame, threshold: Fraction) -> DataFrame:
     return settle(entries.where(within_reach).drop("smallest", "open"))
 
 
-def _remaining_pairs(index: DataFrame, outsiders: DataFrame) -> DataFrame:
+def _remaining_pairs(index: DataFrame) -> DataFrame:
     """Pair the entries outside their leader's component with those of all other components, block by block."""
     n_blocks = F.ceil(F.col("n_entries") / _BLOCK_SIZE)
     blocks = index.select(
@@ -259,25 +308,27 @@ def _remaining_pairs(index: DataFrame, outsiders: DataFrame) -> DataFrame:
         F.struct("node", "component", "size", "reach").alias("other"),
     )
     return (
-        outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        index.where(_IS_OUTSIDER)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .join(blocks, ["signature", "block"])
         .where("other.component = leader.component OR other.component < component")
     )
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of components (`a`, `b`) between which these pairs of entries hold a true link."""
-    total = F.col("size") + F.col("other.size")
+    """The true links among these pairs of entries, as their components `a` and `b` and their `similarity`."""
     candidates = (
-        pairs.where(_similar(F.least("reach", "other.reach"), total, threshold))
-        .selectExpr("node", "other.node AS partner", "component AS a", "other.component AS b", "size + other.size AS total")
+        pairs.withColumn("total", F.col("size") + F.col("other.size"))
+        .where(_similar(F.least("reach", "other.reach"), F.col("total"), threshold))
+        .selectExpr("node", "other.node AS partner", "component AS a", "other.component AS b", "total")
         .distinct()
     )
+    overlap = F.size(F.array_intersect("tokens", "partner_tokens"))
     return settle(
         candidates.join(sets.select("node", "tokens"), "node")
         .join(sets.selectExpr("node AS partner", "tokens AS partner_tokens"), "partner")
-        .where(_similar(F.size(F.array_intersect("tokens", "partner_tokens")), F.col("total"), threshold))
-        .select("a", "b")
+        .where(_similar(overlap, F.col("total"), threshold))
+        .select("a", "b", (overlap / (F.col("total") - overlap)).alias("similarity"))
     )
 
 

@@ -8,7 +8,12 @@ import pytest
 
 from milepost.llm import jaccard_join
 from milepost.llm.components import connected_components
-from milepost.llm.jaccard_join import drop_near_duplicates, group_near_duplicates, prefix_signatures
+from milepost.llm.jaccard_join import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    link_near_duplicates,
+    prefix_signatures,
+)
 from milepost.llm.queries import near_duplicate_groups
 from tests.comparing import assert_same_rows, frame, tuples
 from tests.llm.corpora import ASCII_LOWER, blank_separated, documents, fresh_words, given_rows, windows
@@ -75,6 +80,18 @@ def test_families_around_the_threshold_are_grouped_exactly(spark, percent, width
     assert_same_rows(tuples(result.drop("text")), brute_force(dict(enumerate(texts)), percent, width))
 
 
+def test_the_whole_join_loses_no_link_between_different_sets(spark):
+    chance = random.Random(5)
+    original = fresh_words(chance, 40)
+    sets = [frozenset(edited(chance, original, chance.randrange(16))) for _ in range(300)]
+    firsts = [sets.index(each) for each in sets]
+    members, links = link_near_duplicates(documents(spark, map(" ".join, sets)), shingle_words=1, class_limits=(3, 275))
+    assert_same_rows(tuples(members.select("doc_id", "representative")), enumerate(firsts))
+    pairs = combinations(sorted(set(firsts)), 2)
+    rated = [(one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other])) for one, other in pairs]
+    assert_same_rows(tuples(links), [link for link in rated if link[2] >= 0.75])
+
+
 def test_a_crowd_of_near_copies_takes_few_comparisons_each(spark, monkeypatch):
     chance = random.Random(4)
     original, counts, verify = fresh_words(chance, 150), [], jaccard_join._verify
