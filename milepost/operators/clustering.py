@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 # A run has converged once no centre is further than this, in standard deviations, from the mean of its rows.
 TOLERANCE = 1e-4
-# Steps go on by this share of the one before, which about halves their number. One that does harm is taken back.
-_MOMENTUM = 0.6
+# Steps go on by this share of the one before, which speeds up slow descents. One that does harm is taken back.
+_MOMENTUM = 0.5
 # A run is given up if so many more steps as good as its last would not take it to the best one's cost.
 _PATIENCE = 10
 
