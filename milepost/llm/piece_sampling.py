@@ -1,15 +1,14 @@
 """Encode texts as several distinct, randomly drawn SentencePiece segmentations, and decode them.
 
 Adding Gumbel noise to each segmentation's log probability and taking the best k draws k without replacement. An A*
-search finds them without listing all: a prefix is ranked by the highest perturbed score below it, which is itself a
-Gumbel variable around the prefix's total probability and can be drawn from the top down.
+search finds them without listing all: a set of paths is ranked by the highest perturbed score in it, which is itself
+a Gumbel variable around the set's total probability and can be drawn from the top down.
 """
 
 import heapq
 import math
 import os
 import random
-from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -26,7 +25,8 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 # Larger chunks than usual, as equal words of a chunk share their part of the lattice.
 _CHUNK_BYTES = 2 << 20
-_RESULT = "segmentations array<struct<ids: array<int>, log_probability: double, log_inclusion: double>>"
+_SEGMENTATION = "ids: array<int>, log_probability: double, log_inclusion: double"
+_RESULT = f"segmentations array<struct<{_SEGMENTATION}>>, restored boolean"
 
 
 def sample_segmentations(
@@ -37,6 +37,7 @@ def sample_segmentations(
     Each has its `ids`, its `log_probability`, and `log_inclusion`, the log of its chance to be among those drawn
     given the best score left out; probability over inclusion is its unbiased weight. A `smoothing` below 1 evens the
     probabilities out. The draw depends only on `seed`, the id and the text, so a task that runs again repeats it.
+    Every encoding is decoded again, and `restored` says that all of them gave the text back.
 
     An empty text has one segmentation without ids, and a null text none. The model is read where the job starts,
     by default from the folder that `TOKENIZER_DIR` names.
@@ -46,7 +47,10 @@ def sample_segmentations(
     vocabulary = Vocabulary(model_path or _default_model(), smoothing)
 
     def compute(chunk: pa.RecordBatch) -> Columns:
-        return {"segmentations": draw_segmentations(chunk["text"], chunk["seed"].to_numpy(), vocabulary, n_samples)}
+        drawn = draw_segmentations(chunk["text"], chunk["seed"].to_numpy(), vocabulary, n_samples)
+        texts, decoded = chunk["text"].to_pylist(), vocabulary.decode(drawn.flatten().field("ids"))
+        wrong = [row for row, text in zip(drawn.value_parent_indices().to_pylist(), decoded) if text != texts[row]]
+        return {"segmentations": drawn, "restored": ~np.isin(np.arange(len(texts)), wrong)}
 
     row_seed = F.xxhash64("doc_hash", F.lit(seed)).alias("seed")
     return annotate(docs, compute, _RESULT, inputs=[row_seed], chunk_bytes=_CHUNK_BYTES)
@@ -85,83 +89,87 @@ def _default_model() -> str:
 
 
 class _Prefix(NamedTuple):
-    """All paths that begin with `edges`, less `emitted` if one of them is already out.
-
-    `emitted_rest` is the log probability of the part of that path which follows the prefix.
-    """
+    """All paths that begin with `edges`."""
 
+    log_mass: float
     edges: np.ndarray
-    last_edge: tuple[int, ...]
-    position: int
-    log_probability: float
-    emitted: np.ndarray | None = None
-    emitted_rest: float = -math.inf
 
+
+class _Departures(NamedTuple):
+    """All paths that leave `path` at a step from `first` up to `stop`. `costs` adds up minus its steps' log shares."""
+
+    path: np.ndarray
+    costs: np.ndarray
+    first: int
+    stop: int
+
+    @property
     def log_mass(self) -> float:
-        """The log of the total probability of these paths. What is left by rounding alone counts as none."""
-        if self.emitted_rest > -1e-10:
-            return -math.inf
-        return self.log_probability + math.log(-math.expm1(self.emitted_rest))
+        """The log of these paths' total probability."""
+        before, after = self.costs.item(self.first), self.costs.item(self.stop)
+        return math.log(-math.expm1(before - after)) - before if after > before else -math.inf
 
 
 class _Search:
-    """Best-first search over the prefixes of one text's paths."""
+    """Best-first search over one text's paths. The queue divides all paths that are not out yet into disjoint sets."""
 
     def __init__(self, lattice: Lattice, start: int, stop: int, seed: int):
-        self.lattice, self.stop, self.random = lattice, stop, random.Random(seed)
+        self.lattice, self.start, self.stop, self.random = lattice, start, stop, random.Random(seed)
         self.queue, self.tickets = [], count()
-        self._push(self._gumbel(0.0), _Prefix(np.zeros(0, np.int64), (), start, 0.0))
+        self._push(_Prefix(0.0, np.zeros(0, np.int64)), below=math.inf)
 
     def best(self, draws: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, float, float]]:
-        """As many paths as there are `draws`, or all, each with its log probability and log inclusion."""
+        """As many paths as there are `draws`, or all, each with its log probability and log inclusion.
+
+        A set hands its score to one member, drawn by probability, so from the best set the search runs straight down
+        to a whole path. Whatever it passes on the way is queued with a score below that one.
+        """
         found = []
         while self.queue and len(found) < len(draws):
-            cost, _, prefix = heapq.heappop(self.queue)
-            if prefix.emitted is None:
-                path = self._descend(prefix, *draws[len(found)])
-                rest = float(self.lattice.log_shares[path[len(prefix.edges) + len(prefix.last_edge) :]].sum())
-                found.append((path, prefix.log_probability + rest))
-                others = _Prefix(path[: len(prefix.edges) + len(prefix.last_edge)], (), *prefix[2:4], path, rest)
-                if others.log_mass() > -math.inf:
-                    self._push(self._gumbel_below(others.log_mass(), -cost), others)
-            else:
-                self._expand(prefix, -cost)
+            cost, _, paths = heapq.heappop(self.queue)
+            prefix = paths if isinstance(paths, _Prefix) else self._depart(paths, -cost)
+            path = self._complete(prefix.edges, *draws[len(found)])
+            costs = np.zeros(len(path) + 1)
+            np.cumsum(-self.lattice.log_shares[path], out=costs[1:])
+            found.append((path, -costs.item(-1)))
+            self._push(_Departures(path, costs, len(prefix.edges), len(path)), below=-cost)
         threshold = -self.queue[0][0] if self.queue else -math.inf
         return [(path, log_probability, _log_inclusion(log_probability - threshold)) for path, log_probability in found]
 
-    def _descend(self, prefix: _Prefix, positions: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """The best path below an untouched prefix.
-
-        A prefix hands its score to a child drawn by probability, so the search would run straight down a random
-        path. Beyond the present span, that path is taken from a draw made for the whole batch.
-        """
-        position, end, steps = prefix.position, self.lattice.span_end(prefix.position), list(prefix.last_edge)
+    def _depart(self, departures: _Departures, score: float) -> _Prefix:
+        """Draw the step at which the set's best path leaves, and the edge that it takes."""
+        path, costs, first, stop = departures
+        before, after = costs.item(first), costs.item(stop)
+        reached = before - math.log1p(self.random.random() * math.expm1(before - after))
+        step = int(costs.searchsorted(min(reached, math.nextafter(after, before)), "right")) - 1
+        turns = [
+            _Prefix(self.lattice.log_shares.item(edge) - costs.item(step), np.append(path[:step], edge))
+            for edge in self.lattice.edges_at(self._position(path[:step]))
+            if edge != path.item(step)
+        ]
+        taken = max(turns, key=lambda turn: self._gumbel(turn.log_mass))
+        for passed in (departures._replace(stop=step), departures._replace(first=step + 1), *turns):
+            if passed is not taken:
+                self._push(passed, below=score)
+        return taken
+
+    def _complete(self, prefix: np.ndarray, positions: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """A random path with this prefix. Beyond the present span it follows a draw made for the whole batch."""
+        position, steps = self._position(prefix), []
+        end = self.lattice.span_end(position)
         while position < end:
             choices = self.lattice.edges_at(position)
             steps.append(max(choices, key=lambda edge: self._gumbel(self.lattice.log_shares.item(edge))))
             position += self.lattice.lengths.item(steps[-1])
         rest = edges[positions.searchsorted(end) : positions.searchsorted(self.stop)]
-        return np.concatenate([prefix.edges, np.array(steps, np.int64), rest])
-
-    def _expand(self, prefix: _Prefix, score: float) -> None:
-        """Queue the children: one drawn by mass inherits the score, and the others get theirs below it."""
-        children = [(mass, child) for child in self._children(prefix) if (mass := child.log_mass()) > -math.inf]
-        heir = max(children, key=lambda pair: self._gumbel(pair[0]), default=(None, None))[1]
-        for mass, child in children:
-            self._push(score if child is heir else self._gumbel_below(mass, score), child)
-
-    def _children(self, prefix: _Prefix) -> Iterator[_Prefix]:
-        depth = len(prefix.edges)
-        for edge in self.lattice.edges_at(prefix.position) if prefix.position < self.stop else ():
-            share = self.lattice.log_shares.item(edge)
-            reached = (prefix.position + self.lattice.lengths.item(edge), prefix.log_probability + share)
-            if edge == prefix.emitted.item(depth):
-                yield _Prefix(prefix.emitted[: depth + 1], (), *reached, prefix.emitted, prefix.emitted_rest - share)
-            else:
-                yield _Prefix(prefix.edges, (edge,), *reached)
-
-    def _push(self, score: float, prefix: _Prefix) -> None:
-        heapq.heappush(self.queue, (-score, next(self.tickets), prefix))
+        return np.concatenate([prefix, np.array(steps, np.int64), rest])
+
+    def _position(self, prefix: np.ndarray) -> int:
+        return self.start + int(self.lattice.lengths[prefix].sum())
+
+    def _push(self, paths: _Prefix | _Departures, below: float) -> None:
+        if (log_mass := paths.log_mass) > -math.inf:
+            heapq.heappush(self.queue, (-self._gumbel_below(log_mass, below), next(self.tickets), paths))
 
     def _gumbel(self, location: float) -> float:
         return location - math.log(-math.log(self.random.random() or 0.5))

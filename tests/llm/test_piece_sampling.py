@@ -80,8 +80,8 @@ def test_every_sample_decodes_to_its_text_whatever_the_partitioning(spark, given
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
     for row in rows.values():
         paths = [tuple(sample["ids"]) for sample in row["segmentations"]]
-        assert len(set(paths)) == len(paths) == {"": 1, " ": 2, "a\r\nb\0": 2, "ﬁ Ａ▁x": 1}.get(row["text"], len(paths))
-        assert len(paths) == 3 or len(row["text"]) < 20
+        assert len(set(paths)) == len(paths) == {"": 1, " ": 2, "a\r\nb\0": 2, "ﬁ Ａ▁x": 1}.get(row["text"], 3)
+        assert row["restored"]
         assert {row.pop("decoded"), *(library.decode(list(path)) for path in paths)} == {row["text"]}
     assert by_id(sample_segmentations(docs.repartition(5), n_samples=3)) == rows
     assert by_id(sample_segmentations(docs, n_samples=3, seed=1)) != rows
