@@ -4,7 +4,8 @@ Every operator takes a table of documents with an integer `doc_id` and a string
 
 - It returns one row for each input row, with all input columns and its own. An input column that has the name of
   a result column is replaced, as `withColumn` would; other columns may have any name.
-- A null text has no words or lines, and stays null where texts are rewritten.
+- A null text has no words or lines, and stays null where texts are rewritten. Nulls in other columns pass through.
+- A text is processed whole, however long it is.
 - Rows that repeat both id and text are one document and get the same result. Rows that share only the id are
   different documents. Where order matters, a null id comes after all others.
 - An empty table gives an empty result with the usual columns.

@@ -35,10 +35,12 @@ def find_contamination(
 
     A window is `window_words` consecutive words of an item, or all of a shorter item. It occurs where a stretch of the
     same length holds at least `min_containment` of its shingles in their places; by default, where all words agree.
-    An item without words matches nothing. One without an id marks words but is not listed.
+    A text or item without words matches nothing. An item without an id marks words but is not listed.
 
     Adds `n_words`, `n_hit`, `hit_words` (their ascending positions from 0), `item_ids` (distinct and ascending) and
     `contaminated`. At most about `shingles_per_pass` hashes are broadcast; a larger benchmark takes several passes.
+
+    Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
     if not 0 < min_containment <= 1 or min(window_words, shingle_words, shingles_per_pass) < 1:
         raise ValueError("min_containment must lie in (0, 1], and all sizes must be positive")

@@ -54,6 +54,8 @@ def group_near_duplicates(
 
     Tokens held by more sets than the first of `class_limits` are indexed in pairs, those above the second in
     triples, and so on. The limits change the work, never the result.
+
+    Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
     return _with_group(docs, _find_groups(_index_corpus(docs, threshold, shingle_words, class_limits)), "component_id")
 

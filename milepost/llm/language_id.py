@@ -41,6 +41,8 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is `und`, with probabilities of 0. `with_positions` also adds
         `position_labels`: for each UTF-8 byte of the text a byte that is its language's index in `languages`.
+
+        Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
         """
 
         def compute(chunk: pa.RecordBatch) -> Columns:

@@ -64,6 +64,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     A match yields to an overlapping one that has another label and fewer edits.
 
     `score` is the best match's share of unedited characters, and 0 without a match, as for null and empty texts.
+
+    Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
     matcher = _Matcher(notices)
 

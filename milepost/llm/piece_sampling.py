@@ -41,6 +41,8 @@ def sample_segmentations(
 
     An empty text has one segmentation without ids, and a null text none. The model is read where the job starts,
     by default from the folder that `TOKENIZER_DIR` names.
+
+    Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
     if n_samples < 1:
         raise ValueError("n_samples must be positive")

@@ -98,7 +98,10 @@ class QualityClassifier:
     probabilities: np.ndarray
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
-        """Add `score`, the probability of label 1, and `predicted`: 1 from `threshold` up. Null is scored as empty."""
+        """Add `score`, the probability of label 1, and `predicted`: 1 from `threshold` up. Null is scored as empty.
+
+        Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
+        """
 
         def compute(chunk: pa.RecordBatch) -> Columns:
             raw = self.features(document_statistics(chunk["text"])) @ self.weights

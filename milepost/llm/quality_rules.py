@@ -61,6 +61,8 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel, thresholds: Threshol
     Words are separated by ASCII white space. `word_chars` counts their code points and `n_symbols` the characters of
     `SYMBOLS`. `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the words in
     three-word windows that the text holds more than once. Null and empty texts count 0 and fail for lack of words.
+
+    Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
 
     def compute(chunk: pa.RecordBatch) -> Columns:

@@ -41,6 +41,8 @@ def remove_repeated_substrings(
     Adds `n_words`, `n_removed` and `removed_spans`, the half-open ranges of word positions that went. A minimiser
     with more than `bucket_size` super-k-mers, many of them different, is split by sending its windows one by one.
     Neither that nor `minimiser_words` changes the result.
+
+    Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
     if window < 1 or minimiser_words < 1:
         raise ValueError("window and minimiser_words must be positive")

@@ -34,6 +34,8 @@ def replace_personal_data(docs: DataFrame, secret: str | bytes) -> DataFrame:
     ones, and none equals a detected original of its kind. The same `secret` and documents give the same result; an
     entity keeps its surrogate in another corpus unless it collides there. Texts without a mention, such as null and
     empty ones, stay as they are. Intermediate tables in the shared folder hold the originals while the job runs.
+
+    Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
     if not secret:
         raise ValueError("a secret is needed")

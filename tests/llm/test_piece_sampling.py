@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 from collections import Counter
 from itertools import permutations
 
@@ -71,6 +72,28 @@ def test_draws_are_without_replacement_and_inclusion_scores_unbias_them(vocabula
     assert np.mean(weights) == pytest.approx(1, abs=0.03)
 
 
+def test_a_unigram_model_has_the_distribution_that_sentencepiece_gives_it(tmp_path):
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    # A model file made up for the test: unknown, byte and ordinary pieces, then the option for byte fallback.
+    scores = {"▁": -2.5, "a": -1.5, "b": -1.75, "ab": -2.25, "▁a": -3.5, "ba": -4.25, "b▁a": -3.25}
+    pieces = [
+        ("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256)), *((*each, 1) for each in scores.items())
+    ]
+    path = tmp_path / "unigram.model"
+    path.write_bytes(b"".join(piece(*each) for each in pieces) + field(2, b"\x98\x02\x01"))
+
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    (samples,) = draw("abab ab", Vocabulary(str(path), smoothing=0.5), 500, 1)
+    assert sorted(sample["ids"] for sample in samples) == sorted(library.nbest_encode("abab ab", nbest_size=500))
+    weights = np.exp([0.5 * sum(map(library.get_score, sample["ids"])) for sample in samples])
+    assert np.exp([sample["log_probability"] for sample in samples]) == pytest.approx(weights / weights.sum())
+
+
 def test_every_sample_decodes_to_its_text_whatever_the_partitioning(spark, given_data, model_path):
     texts = [row["text"] for row in given_rows(given_data, "documents")[:60]]
     texts += ["", " ", "  a  b\n\tc ", "ﬁ Ａ▁x", "<s></s><0x41>", "a\r\nb\0", "𒀀 😀 日本語", " " * 100, "a" * 3000]
