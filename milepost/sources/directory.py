@@ -26,7 +26,8 @@ from milepost.sources.storage import (
 )
 
 _BYTE_ORDER_MARK = "X'EFBBBF'"
-_MAX_BROADCAST_SPLITS = 400_000
+# A row about a split takes about a hundred bytes.
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def is_csv_name(name: str) -> bool:
