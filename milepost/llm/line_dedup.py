@@ -24,8 +24,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     put in a fixed order by their hash. A run that overlaps its own first occurrence is no repeat of it. Lines are
     compared by 64-bit hash without their outer white space. Blank lines are passed over and never deleted.
 
-    Adds `n_lines`, and `removed_lines`, the ascending positions from 0 of the lines that went. Null and empty texts have
-    no lines and stay as they are.
+    Adds `n_lines`, and `removed_lines`, the ascending positions from 0 of the lines that went. Null and empty texts
+    have no lines and stay as they are.
 
     Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
