@@ -21,8 +21,9 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
     def latest() -> int:
         spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
-        last = history.executionsList(max(history.executionsCount() - 1, 0), 1)
-        return last.head().executionId() if last.nonEmpty() else -1
+        # Spark drops old entries in the background, so the list may be a little shorter than its count.
+        newest = history.executionsList(max(history.executionsCount() - 50, 0), 50)
+        return newest.last().executionId() if newest.nonEmpty() else -1
 
     plans, before = [], latest()
     yield plans

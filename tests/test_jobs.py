@@ -2,13 +2,14 @@
 
 import csv
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
+from milepost import cli
 from milepost.cli import main
 from milepost.operators.columns import MissingColumnError
 from milepost.plans.customers import preparation, preparation_sql
@@ -213,6 +214,22 @@ def test_the_command_line_watches_and_queries(spark, folders, given_data, tmp_pa
     assert "accident_road_enrichment: The main job" in capsys.readouterr().out
 
 
+def test_the_command_line_reads_the_interval_of_a_watch(spark, tmp_path, monkeypatch):
+    options = {}
+    monkeypatch.setattr(cli, "watch_survey_folder", lambda *arguments, **given: options.update(given))
+    main(["watch", str(tmp_path), str(tmp_path / "store"), "--every", "1 minute"])
+    assert options == {"every": timedelta(minutes=1)}
+
+
+def test_temporary_settings_may_end_in_any_order(spark):
+    first, second = (temporary_settings(spark, {"milepost.trial": value}) for value in ("one", "two"))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("milepost.trial") == "two"
+    assert spark.conf.get("milepost.trial", None) is None
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with temporary_settings(spark, settings), temporary_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
