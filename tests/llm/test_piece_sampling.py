@@ -41,6 +41,14 @@ def all_segmentations(text: str, vocabulary: Vocabulary) -> dict[tuple, float]:
     return {path: weight / sum(weights.values()) for path, weight in weights.items()}
 
 
+def count_segmentations(text: str, pieces: set[str]) -> int:
+    text, ways = text and f" {text}", [1]
+    for stop in range(1, len(text) + 1):
+        longer = (start for start in range(max(stop - 16, 0), stop - 1) if text[start:stop] in pieces)
+        ways.append(ways[-1] + sum(ways[start] for start in longer))
+    return ways[-1]
+
+
 def draw(text: str, vocabulary: Vocabulary, n_samples: int, n_rows: int) -> list[list[dict]]:
     return draw_segmentations(pa.array([text] * n_rows), np.arange(n_rows), vocabulary, n_samples).to_pylist()
 
@@ -101,9 +109,11 @@ def test_every_sample_decodes_to_its_text_whatever_the_partitioning(spark, given
     encoded = sample_segmentations(docs, n_samples=3)
     rows = by_id(encoded.withColumn("decoded", decode_pieces(F.element_at("segmentations", -1)["ids"])))
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    ordinary = (id for id in range(len(library)) if not (library.is_byte(id) or library.is_control(id)))
+    pieces = {library.id_to_piece(id).replace("▁", " ") for id in ordinary}
     for row in rows.values():
         paths = [tuple(sample["ids"]) for sample in row["segmentations"]]
-        assert len(set(paths)) == len(paths) == {"": 1, " ": 2, "a\r\nb\0": 2, "ﬁ Ａ▁x": 1}.get(row["text"], 3)
+        assert len(set(paths)) == len(paths) == min(count_segmentations(row["text"], pieces), 3)
         assert row["restored"]
         assert {row.pop("decoded"), *(library.decode(list(path)) for path in paths)} == {row["text"]}
     assert by_id(sample_segmentations(docs.repartition(5), n_samples=3)) == rows
