@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,7 @@ KEY = ["doc_order", "doc_hash"]
 CHUNK_BYTES = 1 << 20
 
 _LAST = 2**63 - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,6 +59,7 @@ def annotate(
 
     A chunk holds `text` and `inputs`. These may name columns of `findings`, a table with at most one row for a `KEY`.
     """
+    _limit_batches(docs.sparkSession)
     rows = keyed(docs) if findings is None else keyed(docs).join(findings, KEY, "left")
     result = arrow_call(compute, schema, valid_text(), *inputs, chunk_bytes=chunk_bytes)
     fields = {name: F.col("result")[name] for name in StructType.fromDDL(schema).names}
@@ -90,6 +92,7 @@ def flat_map(
         for columns in produce(chunks_of(batches)):
             yield _batch_of(columns, arrow_schema)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 
@@ -109,6 +112,16 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send a few chunks at a time, unless the session has a limit of its own.
+
+    A batch of texts is held several times over, in the JVM and in Python. The setting is read when a result is
+    computed, so it stays on the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * CHUNK_BYTES)
+
+
 def _working_names(docs: DataFrame) -> list[str]:
     names = [name.lower() for name in docs.columns]
     missing = [name for name in ("doc_id", "text") if name not in names]
