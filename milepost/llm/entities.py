@@ -3,6 +3,7 @@
 An entity is a kind and a value in canonical form, so that differently written mentions of it are recognised as one.
 """
 
+import ipaddress
 import unicodedata
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -15,20 +16,42 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _SECRET_NAMES = "password|passwd|secret|token|api[_-]?key"
 # After a colon, as in ordinary prose, a value must be quoted or hold a digit.
 _ASSIGNED = r"""["']?\s{0,3}(?:=\s{0,3}["']?|:\s{0,3}(?:["']|(?=\S{0,64}[0-9])))"""
+_SECRETS = (
+    rf"(?i:{_SECRET_NAMES}){_ASSIGNED}\K[\w+/=-][^\s\"',;]{{4,}}[\w+/=-]",
+    r"://[^\s:/@]{1,128}:\K[^\s/@]{1,256}(?=@)",
+    r"\bBearer (?=\S{0,64}[0-9])\K[\w.~+/-]{15,}[\w+/-]",
+    r"PRIVATE KEY-----\s+\K[0-9A-Za-z+/]{16,}(?:\r?\n[0-9A-Za-z+/]+)*",
+)
+# How the keys of common services and signed web tokens begin, and what follows.
+_ACCESS_KEYS = {
+    "A[KS]IA": r"[0-9A-Z]{16}",
+    "gh[pousr]_": r"[0-9A-Za-z]{36}",
+    "glpat-": r"[\w-]{20,64}",
+    "AIza": r"[\w-]{35}",
+    "[rs]k_live_": r"[0-9A-Za-z]{16,128}",
+    "xox[abprs]-": r"[0-9A-Za-z-]{16,128}",
+    "eyJ": r"[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+",
+}
+_KEY_PREFIX = "|".join(_ACCESS_KEYS)
+_HEX = "[0-9A-Fa-f]"
 
 # The written forms of each kind. Where two begin at the same place, the earlier in this table wins.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,256}+@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": rf"(?i:{_SECRET_NAMES}){_ASSIGNED}\K[\w+/=-][^\s\"',;]{{4,}}[\w+/=-]",
-    "access_key": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})\b",
+    "secret": "|".join(_SECRETS),
+    "access_key": rf"(?<![\w-])(?:{'|'.join(map(''.join, _ACCESS_KEYS.items()))})(?!\w)",
+    "mac": rf"(?<!\w|\b{_HEX}{{2}}[:-]){_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}(?![:-]?\w)",
+    "ipv6": rf"(?<![\w:])[23Ff]{_HEX}{{3}}(?:::?{_HEX}{{1,4}}){{2,7}}(?![:.]?\w)",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?\b",
     "ipv4": rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
-    "card": r"(?<![\w+]|[0-9][.,])"
+    "card": r"(?<![\w+]|[0-9][.,])(?!(?:(?:19|20)[0-9]{2}[ -]){3})"
     r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
     "national_id": r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![0-9])",
     "phone": r"(?<![\w+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?[0-9]{3,5}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}"
     r"|\+[0-9](?:[ .-]?[0-9]){7,13})(?![0-9])",
 }
+# An `account` has the sixteen digits of a card without being one.
+KINDS = frozenset({*PATTERNS, "account", "given_name", "family_name"})
 
 
 def _genders(tables: Iterable[dict[str, str]]) -> dict[str, str]:
@@ -47,10 +70,11 @@ _TITLES = "|".join([_capitalised(GENDER_OF_TITLE), *(title for title in GENDER_O
 _GIVEN_NAMES = _capitalised(GENDER_OF_NAME)
 
 # A text that matches neither cue has no entity. They are simple enough for Arrow's linear-time matcher.
-PATTERN_CUE = rf"[0-9@]|AKIA|gh[pousr]_|(?i:{_SECRET_NAMES})"
+PATTERN_CUE = rf"[0-9@]|{_KEY_PREFIX}|PRIVATE KEY|(?i:{_SECRET_NAMES})|(?:[:-]:?{_HEX}{{1,4}}){{2}}"
 NAME_CUE = rf"(?:^|[^A-Za-z])(?:(?:{_TITLES})\.?|{_GIVEN_NAMES}) [^ a-z]"
 
 _STRUCTURED = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_COUNTRY_CODE = regex.compile(r"\+(?:[0-9]{1,3}(?![0-9])|[17]|[0-9]{2})")
 _NAME = r"\b\p{Lu}(?:\p{L}|['-](?=\p{L}{2})){1,40}\b"
 _CAPITALISED_WORD = regex.compile(_NAME)
 _PERSON = regex.compile(
@@ -92,22 +116,45 @@ def fold(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
+def luhn_digit(digits: str) -> str:
+    """The check digit that completes a card number."""
+    total = sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(reversed(digits)))
+    return str(-total % 10)
+
+
 def _structured_mentions(text: str) -> Iterator[Mention]:
     for match in _STRUCTURED.finditer(text):
-        kind, value, kept = match.lastgroup, match[0], 0
-        if kind == "email":
-            value = fold(value)
-        elif kind == "access_key":
-            kept = 4
-        elif kind not in ("secret", "ipv4"):
-            country = regex.match(r"\+([0-9]{1,3}(?![0-9])|[17]|[0-9]{2})", value)
-            value = "".join(filter(str.isalnum, value))
-            kept = len(country[1]) if country else {"iban": 2, "card": 1}.get(kind, 0)
-        if kind == "phone":
-            # A number is the same entity with and without its country code, which is left in the text.
-            yield Mention(match.start() + (kept and kept + 1), match.end(), kind, value[kept:], "")
-        else:
-            yield Mention(*match.span(), kind, value, value[:kept])
+        start, stop = match.span()
+        # A number is the same entity with and without its country code, which is left in the text.
+        if match.lastgroup == "phone" and (country := _COUNTRY_CODE.match(match[0])):
+            start += country.end()
+        if entity := _entity(match.lastgroup, text[start:stop]):
+            yield Mention(start, stop, *entity)
+
+
+def _entity(kind: str, written: str) -> tuple[str, str, str] | None:
+    """The kind, value and trait of what has a kind's written form, unless a closer look rules it out."""
+    plain = "".join(filter(str.isalnum, written))
+    match kind:
+        case "email":
+            return kind, fold(written), ""
+        case "secret" | "ipv4":
+            return (kind, written, "") if plain else None
+        case "access_key":
+            return kind, written, regex.match(_KEY_PREFIX, written)[0]
+        case "mac":
+            return None if plain.isdigit() and "-" in written else (kind, plain.lower(), "")
+        case "ipv6":
+            try:
+                value = ipaddress.IPv6Address(written).exploded
+            except ValueError:
+                return None
+            return kind, value, value[:4]
+        case "card" if plain[0] in "23456" and luhn_digit(plain[:-1]) == plain[-1]:
+            return kind, plain, plain[0]
+        case "card":
+            return ("account", plain, "") if len(plain) == 16 else None
+    return kind, plain, plain[:2] if kind == "iban" else ""
 
 
 def _name_mentions(text: str) -> Iterator[Mention]:

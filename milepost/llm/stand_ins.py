@@ -5,12 +5,14 @@ import random
 import string
 import unicodedata
 
-from milepost.llm.entities import script_of
+from milepost.llm.entities import luhn_digit, script_of
 from milepost.llm.personal_names import SCRIPTS
 
 # After so many collisions a form is taken to be nearly used up, and each further attempt makes it longer.
 ATTEMPTS_IN_FORM = 12
 
+_HEX_DIGITS = "0123456789abcdef"
+
 
 def invent(secret: bytes, kind: str, value: str, trait: str, attempt: int) -> str:
     """A stand-in in canonical form. Without `secret` it cannot be told from any other of the same form."""
@@ -20,14 +22,20 @@ def invent(secret: bytes, kind: str, value: str, trait: str, attempt: int) -> st
         return _name(dice, kind, value, trait, attempt)
     if kind == "ipv4":
         return _address(dice, value, extra)
+    if kind == "ipv6":
+        return ":".join([trait, *(_address_group(dice, group, extra) for group in value.split(":")[1:])])
     if kind == "email":
         body, _, top_level = value.rpartition(".")
         return f"{_scramble(dice, 'x' * extra + body)}.{top_level}"
-    if kind == "secret" and set(value) <= set("0123456789abcdef") and not value.isdigit():
-        return "".join(dice.choices("0123456789abcdef", k=len(value) + extra))
+    if kind == "access_key":
+        return trait.join(_scramble(dice, part) for part in value.split(trait))
+    if kind == "mac" or (kind == "secret" and set(value) <= set(_HEX_DIGITS) and not value.isdigit()):
+        return "".join(dice.choices(_HEX_DIGITS, k=len(value) + extra))
     made = trait + _scramble(dice, value[len(trait) :] + "0" * extra)
     if kind == "card":
-        return made[:-1] + _luhn_digit(made[:-1])
+        return made[:-1] + luhn_digit(made[:-1])
+    if kind == "account":
+        return made[:-1] + dice.choice(string.digits.replace(luhn_digit(made[:-1]), ""))
     if kind == "iban":
         remainder = int("".join(str(int(character, 36)) for character in f"{made[4:]}{made[:2]}00")) % 97
         return f"{made[:2]}{98 - remainder:02}{made[4:]}"
@@ -43,6 +51,10 @@ def dress(kind: str, stand_in: str, mention: str) -> str:
     if kind == "email":
         cases = mention.rjust(len(stand_in))
         return "".join(new.upper() if old.isupper() else new for new, old in zip(stand_in, cases))
+    if kind in ("ipv6", "mac") and mention.isupper():
+        stand_in = stand_in.upper()
+    if kind == "ipv6":
+        return _abbreviate(stand_in, mention)
     characters = iter(stand_in)
     return "".join(next(characters) if old.isalnum() else old for old in mention) + "".join(characters)
 
@@ -66,6 +78,24 @@ def _address(dice: random.Random, value: str, extra: int) -> str:
     return address if extra <= ATTEMPTS_IN_FORM else f"{address}:{dice.randint(1, 65535)}"
 
 
+def _address_group(dice: random.Random, group: str, extra: int) -> str:
+    """A group of zeros stays, as a mention may leave it out. Another keeps its number of digits, then may have any."""
+    n_digits = len(group.lstrip("0"))
+    if not n_digits:
+        return group
+    return f"{dice.randrange(1, 16**4) if extra else dice.randrange(16 ** (n_digits - 1), 16**n_digits):04x}"
+
+
+def _abbreviate(address: str, mention: str) -> str:
+    """An IPv6 address without the groups and leading zeros that the mention leaves out."""
+    groups, sides = address.split(":"), []
+    for side in mention.split("::"):
+        written = side.split(":")
+        own = groups[-len(written) :] if sides else groups
+        sides.append(":".join(new.lstrip("0").zfill(len(old)) for new, old in zip(own, written)))
+    return "::".join(sides)
+
+
 def _scramble(dice: random.Random, text: str) -> str:
     """Replace each digit by a digit and each letter by one of its script and case. All else stays."""
     return "".join(dice.choice(_peers(character)) for character in text)
@@ -82,8 +112,3 @@ def _peers(character: str) -> str:
         return letters.upper() if character.isupper() else letters
     block = map(chr, range(ord(character) & ~0xFF, (ord(character) | 0xFF) + 1))
     return "".join(peer for peer in block if unicodedata.category(peer) == category and script_of(peer) == name)
-
-
-def _luhn_digit(digits: str) -> str:
-    total = sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(reversed(digits)))
-    return str(-total % 10)

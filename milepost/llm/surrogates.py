@@ -4,8 +4,8 @@ Mentions are detected in one pass and reduced to the corpus's distinct entities.
 whose proposal collides propose again, in rounds that handle only the losers. The result is joined back to the texts.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Collection, Iterator
+from functools import partial, reduce
 from itertools import count
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.entities import NAME_CUE, PATTERN_CUE, Mention, find_mentions
+from milepost.llm.entities import KINDS, NAME_CUE, PATTERN_CUE, Mention, find_mentions
 from milepost.llm.frames import KEY, Columns, annotate, arrow_call, by_hash, flat_map, keyed, settle, valid_text
 from milepost.llm.stand_ins import dress, invent
 from milepost.operators.joins import null_safe_join
@@ -22,13 +22,15 @@ _MENTIONS = "doc_order long, doc_hash long, start int, stop int, kind string, va
 _RESULT = "text string, replacements array<struct<kind: string, start: int, stop: int>>"
 
 
-def replace_personal_data(docs: DataFrame, secret: str | bytes) -> DataFrame:
+def replace_personal_data(docs: DataFrame, secret: str | bytes, kinds: Collection[str] = KINDS) -> DataFrame:
     """Rewrite `text`, and add `replacements`: each surrogate's kind and half-open span of characters in the new text.
 
-    Covered are e-mail addresses, phone, card, account and identity numbers, IPv4 addresses, credentials, and names
-    that follow a title or begin with a common given name. A surrogate keeps the kind, the script, a name's gender and
-    the written form; card and account numbers get valid check digits. Only where a form has hardly any free values
-    left does the surrogate get longer.
+    `kinds` chooses among e-mail addresses, phone, card, account and identity numbers, IP and hardware addresses,
+    credentials, and names that follow a title or begin with a common given name. A surrogate keeps the kind, the
+    script, a name's gender and the written form. Only where a form has hardly any free values left does it get longer.
+
+    Cards and IBANs get valid check digits. Sixteen digits that are no valid card may be an account or a mistyped
+    card, so they are replaced too, never by a valid card. Other long numbers, such as ISBNs and timestamps, stay.
 
     Throughout `docs`, all mentions of an entity get the same surrogate, different entities of a kind get different
     ones, and none equals a detected original of its kind. The same `secret` and documents give the same result; an
@@ -39,7 +41,10 @@ def replace_personal_data(docs: DataFrame, secret: str | bytes) -> DataFrame:
     """
     if not secret:
         raise ValueError("a secret is needed")
-    mentions = settle(flat_map(keyed(docs).select(*KEY, valid_text()), _detect, _MENTIONS))
+    if unknown := set(kinds) - KINDS:
+        raise ValueError(f"unknown kinds {sorted(unknown)}; there are {sorted(KINDS)}")
+    detect = partial(_detect, kinds=frozenset(kinds))
+    mentions = settle(flat_map(keyed(docs).select(*KEY, valid_text()), detect, _MENTIONS))
     entities = settle(mentions.groupBy("kind", "value").agg(F.min("trait").alias("trait")))
     surrogates = _assign(entities, secret.encode() if isinstance(secret, str) else secret)
     edits = settle(
@@ -50,7 +55,7 @@ def replace_personal_data(docs: DataFrame, secret: str | bytes) -> DataFrame:
     return annotate(docs, _rewrite, _RESULT, findings=by_hash(edits), inputs=["edits"])
 
 
-def _detect(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _detect(chunks: Iterator[pa.RecordBatch], kinds: frozenset[str]) -> Iterator[Columns]:
     for chunk in chunks:
         cues = [pc.match_substring_regex(chunk["text"], cue).to_pylist() for cue in (PATTERN_CUE, NAME_CUE)]
         rows = [
@@ -58,6 +63,7 @@ def _detect(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for order, doc_hash, text, patterns, names in zip(*chunk.columns, *cues)
             if patterns or names
             for mention in find_mentions(text.as_py(), patterns=patterns, names=names)
+            if mention.kind in kinds
         ]
         if rows:
             yield dict(zip((*KEY, *Mention._fields), zip(*rows)))
