@@ -74,6 +74,9 @@ PATTERN_CUE = rf"[0-9@]|{_KEY_PREFIX}|PRIVATE KEY|(?i:{_SECRET_NAMES})|(?:[:-]:?
 NAME_CUE = rf"(?:^|[^A-Za-z])(?:(?:{_TITLES})\.?|{_GIVEN_NAMES}) [^ a-z]"
 
 _STRUCTURED = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+# Each word of a written form holds one of these, or stands next to a word that does. The group is the next word.
+_ANCHOR = regex.compile(r"(?:[0-9@:=_-]|A[KS]IA|AIza|J(?<=eyJ))\S*(?=(\s*\S*))")
+_WORD_BEFORE = regex.compile(r"\S*\s*\S*", regex.REVERSE)
 _COUNTRY_CODE = regex.compile(r"\+(?:[0-9]{1,3}(?![0-9])|[17]|[0-9]{2})")
 _NAME = r"\b\p{Lu}(?:\p{L}|['-](?=\p{L}{2})){1,40}\b"
 _CAPITALISED_WORD = regex.compile(_NAME)
@@ -122,8 +125,21 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _stretches(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of the words with an anchor and their neighbours. The patterns are too slow to try on all prose."""
+    start = stop = 0
+    for anchor in _ANCHOR.finditer(text):
+        if anchor.start() > stop:
+            first = _WORD_BEFORE.match(text, stop, anchor.start()).start()
+            if text[stop:first].strip():
+                yield start, stop
+                start = first
+        stop = anchor.end(1)
+    yield start, stop
+
+
 def _structured_mentions(text: str) -> Iterator[Mention]:
-    for match in _STRUCTURED.finditer(text):
+    for match in (match for stretch in _stretches(text) for match in _STRUCTURED.finditer(text, *stretch)):
         start, stop = match.span()
         # A number is the same entity with and without its country code, which is left in the text.
         if match.lastgroup == "phone" and (country := _COUNTRY_CODE.match(match[0])):
