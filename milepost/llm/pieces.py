@@ -1,5 +1,7 @@
 """A SentencePiece vocabulary as a unigram model, and the lattice of all ways to spell a batch of texts with it."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,6 +11,8 @@ import sentencepiece
 from milepost.llm.arrays import GOLDEN, binary_array, bytes_of, mix, offsets_of, owners_of, ranges
 
 _SPACE_MARK = "▁"
+# Spans advance side by side for this many bytes. The rare longer one, such as a run of dashes, goes on by itself.
+_SHORT_SPAN = 128
 
 
 class Vocabulary:
@@ -117,13 +121,15 @@ class Lattice:
         """Sum the weights of all ways to a span's end, nearest nodes first, and give each edge its share."""
         sources = owners_of(self._degrees)
         targets = np.where(self.lengths == room[sources], len(room), sources + self.lengths)
-        onward, by_room = np.zeros(len(room) + 1), np.argsort(room)
-        for nodes in np.split(by_room, offsets_of(np.bincount(room))[2:-1]) if len(room) else ():
+        onward, near = np.zeros(len(room) + 1), np.flatnonzero(room <= _SHORT_SPAN)
+        by_room = near[np.argsort(room[near])]
+        for nodes in np.split(by_room, offsets_of(np.bincount(room[near]))[2:-1]) if len(room) else ():
             degrees = self._degrees[nodes]
             edges, heads = ranges(self._first_edge[nodes], degrees), offsets_of(degrees)[:-1]
             totals = log_weights[edges] + onward[targets[edges]]
             top = np.maximum.reduceat(totals, heads)
             onward[nodes] = top + np.log(np.add.reduceat(np.exp(totals - np.repeat(top, degrees)), heads))
+        self._weigh_far_nodes(np.flatnonzero(room > _SHORT_SPAN), log_weights, targets, onward)
         self.log_shares = log_weights + onward[targets] - onward[sources]
 
         self._cumulative = np.exp(self.log_shares)
@@ -132,6 +138,13 @@ class Lattice:
             self._cumulative[edges] += self._cumulative[edges - 1]
         self._cumulative[self._first_edge[1:] - 1] = np.inf
 
+    def _weigh_far_nodes(self, nodes: np.ndarray, weights: np.ndarray, targets: np.ndarray, onward: np.ndarray) -> None:
+        first, weights, targets, onward = map(memoryview, (self._first_edge, weights, targets, onward))
+        for node in reversed(memoryview(nodes)):
+            totals = [weights[edge] + onward[targets[edge]] for edge in range(first[node], first[node + 1])]
+            top = max(totals)
+            onward[node] = top + math.log(sum([math.exp(total - top) for total in totals]))
+
     def edges_at(self, position: int) -> range:
         """The edges that can follow at a byte of the batch."""
         span = self._span_starts.searchsorted(position, "right") - 1
@@ -148,16 +161,36 @@ class Lattice:
         n_spans = np.diff(self._span_starts.searchsorted(self.text_starts))
         streams = np.repeat(seeds - self.text_starts[:-1].view(np.uint64) * GOLDEN, n_spans)
         chosen = np.full(self.text_starts[-1], -1, np.int32)
-        while len(positions):
-            uniform = (mix(streams + positions.view(np.uint64) * GOLDEN) >> np.uint64(11)).view(np.int64) / 2**53
-            edges = self._first_edge[nodes]
-            passing = np.flatnonzero(uniform >= self._cumulative[edges])
-            while len(passing):
-                edges[passing] += 1
-                passing = passing[uniform[passing] >= self._cumulative[edges[passing]]]
+        long = stops - positions > _SHORT_SPAN
+        for start, stop, node, stream in zip(positions[long], stops[long], nodes[long], streams[long]):
+            edges = self._choose(stream, np.arange(start, stop), node + np.arange(stop - start))
+            visited = _follow(self.lengths[edges])
+            chosen[start + visited] = edges[visited]
+        going_on = np.flatnonzero(~long)
+        while len(going_on):
+            positions, stops, nodes, streams = positions[going_on], stops[going_on], nodes[going_on], streams[going_on]
+            edges = self._choose(streams, positions, nodes)
             chosen[positions], lengths = edges, self.lengths[edges]
             positions, nodes = positions + lengths, nodes + lengths
             going_on = np.flatnonzero(positions < stops)
-            positions, stops, nodes, streams = positions[going_on], stops[going_on], nodes[going_on], streams[going_on]
         positions = np.flatnonzero(chosen >= 0)
         return positions, chosen[positions].astype(np.int64)
+
+    def _choose(self, streams: np.ndarray, positions: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The edge that a path takes if it reaches each of these positions."""
+        uniform = (mix(streams + positions.view(np.uint64) * GOLDEN) >> np.uint64(11)).view(np.int64) / 2**53
+        edges = self._first_edge[nodes]
+        passing = np.flatnonzero(uniform >= self._cumulative[edges])
+        while len(passing):
+            edges[passing] += 1
+            passing = passing[uniform[passing] >= self._cumulative[edges[passing]]]
+        return edges
+
+
+def _follow(lengths: np.ndarray) -> np.ndarray:
+    """The positions visited from 0 on, when each says how far the next one lies."""
+    lengths, position, visited = memoryview(lengths), 0, []
+    while position < len(lengths):
+        visited.append(position)
+        position += lengths[position]
+    return np.array(visited)

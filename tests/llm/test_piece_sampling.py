@@ -53,6 +53,21 @@ def draw(text: str, vocabulary: Vocabulary, n_samples: int, n_rows: int) -> list
     return draw_segmentations(pa.array([text] * n_rows), np.arange(n_rows), vocabulary, n_samples).to_pylist()
 
 
+def test_long_spans_give_the_same_samples_one_by_one_as_side_by_side(vocabulary, monkeypatch):
+    text, drawn = f"then {'-' * 300} is {'a' * 200}", []
+    for short_span in (2, 1000):
+        monkeypatch.setattr("milepost.llm.pieces._SHORT_SPAN", short_span)
+        drawn.append([sample for samples in draw(text, vocabulary, 3, 5) for sample in samples])
+    for one, other in zip(*drawn, strict=True):
+        assert one["ids"] == other["ids"] and one["log_probability"] == pytest.approx(other["log_probability"])
+
+
+def test_a_long_run_of_one_letter_is_restored(vocabulary):
+    text = "a" * 200_000
+    (samples,) = draw(text, vocabulary, 2, 1)
+    assert vocabulary.decode(pa.array([sample["ids"] for sample in samples])) == [text, text]
+
+
 def test_asking_for_more_than_exist_gives_each_once_with_its_probability(vocabulary):
     expected = all_segmentations(TEXT, vocabulary)
     for samples in draw(TEXT, vocabulary, len(expected) + 5, 3):
