@@ -2,8 +2,8 @@
 
 Each window of an item is a set of shingles. They are ordered by how often the corpus holds them, and only the rarest
 few, of which any occurrence must contain one, are joined to the corpus. A match says where the window would begin;
-if it fits into the document there, it is verified against the words at that place. The texts are read once and
-never shuffled.
+if it fits into the document there, it is verified against the words at that place. The search shuffles no text;
+only a caller that keeps the texts has them joined to the findings.
 """
 
 import math
