@@ -27,6 +27,9 @@ class Notice(NamedTuple):
     max_errors: int = 0
 
 
+# Labels that are also the beginning of their licenses' SPDX identifiers.
+_SPDX_FAMILIES = ("mit", "apache-2", "gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "bsd", "isc", "unlicense", "cc0")
+
 # The customary wording of common notices. Each allows fewer errors than would turn it into another.
 NOTICES = (
     Notice("mit", "under the MIT license", 2),
@@ -43,12 +46,14 @@ NOTICES = (
     Notice("unlicense", "free and unencumbered software released into the public domain", 5),
     Notice("cc0", "CC0 1.0 Universal", 1),
     Notice("cc-by", "Creative Commons Attribution 4.0 International", 3),
+    Notice("cc-by", "CC BY 4.0"),
     Notice("cc-by-sa", "under CC BY-SA", 1),
     Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike", 3),
     Notice("cc-by-nc", "under CC BY-NC", 1),
     Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial", 3),
     Notice("cc-by-nd", "under CC BY-ND", 1),
     Notice("all-rights-reserved", "all rights reserved", 2),
+    *(Notice(label, f"SPDX-License-Identifier: {label}") for label in _SPDX_FAMILIES),
 )
 
 _MATCH = "label: string, notice: int, edits: int, first_word: long, last_word: long, start: long, stop: long"

@@ -83,3 +83,14 @@ def test_the_job_run_from_the_command_line_counts_word_for_word_places(spark, gi
     rows = tuples(spark.read.parquet(str(tmp_path / "license_notices")))
     assert_same_rows([row[:6] for row in rows], expected)
     assert all(set(row[5].split(",")) - {""} <= set(row[6].split(",")) and (row[7] > 0) == bool(row[6]) for row in rows)
+
+
+def test_short_identifiers_count_only_as_they_are_written(spark):
+    labels = {
+        "// SPDX-License-Identifier: Apache-2.0": ["apache-2"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "SPDX-License-Identifier: MITRE": [],
+        "Photo: CC BY 4.0": ["cc-by"],
+    }
+    rows = by_id(scan_licenses(documents(spark, labels)))
+    assert {row["text"]: [match["label"] for match in row["matches"]] for row in rows.values()} == labels
