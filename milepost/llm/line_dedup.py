@@ -4,6 +4,9 @@ Every window of `min_run` lines selects its least hash as a fingerprint, so two
 guaranteed to share one. Positions with the same fingerprint are joined, and each match is extended to the left and
 right over the neighbouring hashes, which travel with the fingerprint. Extension stops at `min_run` lines, where the
 next window's fingerprint takes over; matches that touch add up to the whole repeated run.
+
+A line can be a whole paragraph, and a text can be shorter than a window. Each of those is a run with a fingerprint of
+its own, whatever the windows select.
 """
 
 from pyspark.sql import DataFrame
@@ -17,9 +20,12 @@ _LINES = r"split(text, '\n')"
 _BLANKS = literal(" \t\r\f\v")
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 2, min_words: int = 50) -> DataFrame:
     """Cut from `text` each line in a run of `min_run` or more lines that also occurs earlier in the corpus.
 
+    A repeated line of `min_words` or more words between white space goes even alone, and so do the lines of a copy
+    of a whole earlier text, however short. Other lone repeats, such as a one-line header or footer, stay.
+
     Earlier means in a document with a smaller id, or further up in the same one; documents that share an id are
     put in a fixed order by their hash. A run that overlaps its own first occurrence is no repeat of it. Lines are
     compared by 64-bit hash without their outer white space. Blank lines are passed over and never deleted.
@@ -29,10 +35,10 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
 
     Very long texts, repeated rows, null ids, empty tables and clashing names follow the rules of `milepost.llm`.
     """
-    if min_run < 1:
-        raise ValueError("min_run must be positive")
+    if min_run < 1 or min_words < 1:
+        raise ValueError("min_run and min_words must be positive")
     rows = keyed(docs)
-    fingerprints = settle(_winnow(rows, min_run))
+    fingerprints = settle(_winnow(rows, min_run, min_words))
     repeats = settle(_later_runs(_extend(_matches(fingerprints), min_run)))
 
     # As a lambda's argument the lines are split once. As a column, a later filter could split them again for each line.
@@ -45,10 +51,11 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     return with_results(docs, rows.join(by_hash(repeats), KEY, "left"), results)
 
 
-def _winnow(rows: DataFrame, window: int) -> DataFrame:
-    """The window minima of each text, each with the `window - 1` lines on either side of it."""
+def _winnow(rows: DataFrame, window: int, min_words: int) -> DataFrame:
+    """The window minima of each text, each with the `window - 1` lines on either side, and its shorter runs alone."""
     trimmed = f"transform({_LINES}, (line, position) -> struct(position, btrim(line, {_BLANKS}) AS content))"
-    hashed = "line -> struct(line.position, xxhash64(line.content) AS hash)"
+    many_words = literal(rf"\A(?:\S++\s++){{{min_words - 1}}}+\S")
+    hashed = f"line -> struct(line.position, xxhash64(line.content) AS hash, line.content RLIKE {many_words} AS long)"
     hashes = f"slice(lines, start, {window}).hash"
     minima = f"""
         array_distinct(transform(
@@ -56,9 +63,11 @@ def _winnow(rows: DataFrame, window: int) -> DataFrame:
             start -> start - 1 + int(array_position({hashes}, array_min({hashes})))))"""
     around = f"slice(lines, greatest(pick - {window} + 1, 1), least(pick, {window}) + {window} - 1)"
     lines = f"transform(filter({trimmed}, line -> line.content != ''), {hashed}) AS lines"
-    return rows.selectExpr(*KEY, lines).selectExpr(
-        *KEY, f"inline(transform({minima}, pick -> struct(lines[pick - 1].hash AS fingerprint, {around} AS around)))"
-    )
+    selected = f"transform({minima}, pick -> struct(lines[pick - 1].hash AS fingerprint, {around} AS around))"
+    long_lines = "transform(filter(lines, line -> line.long), line -> array(line))"
+    short_text = f"IF(size(lines) BETWEEN 1 AND {window - 1}, array(lines), array())"
+    alone = f"transform({long_lines} || {short_text}, run -> struct(xxhash64(run.hash) AS fingerprint, run AS around))"
+    return rows.selectExpr(*KEY, lines).selectExpr(*KEY, f"inline({selected} || {alone})")
 
 
 def _matches(fingerprints: DataFrame) -> DataFrame:
@@ -68,8 +77,12 @@ def _matches(fingerprints: DataFrame) -> DataFrame:
 
 
 def _extend(matches: DataFrame, min_run: int) -> DataFrame:
-    """Grow each match to `min_run` lines in every way: all to the left, all to the right, or some of each."""
-    runs = f"transform(sequence(1, size(around) - {min_run} + 1), start -> slice(around, start, {min_run}))"
+    """Grow each match to `min_run` lines in every way: all to the left, all to the right, or some of each.
+
+    A shorter run came without neighbours and stays as it is.
+    """
+    starts = f"sequence(1, greatest(size(around) - {min_run} + 1, 1))"
+    runs = f"transform({starts}, start -> slice(around, start, {min_run}))"
     extended = matches.selectExpr(*KEY, f"explode({runs}) AS run")
     return settle(extended.selectExpr(*KEY, "run.hash AS hashes", "run.position AS positions"))
 

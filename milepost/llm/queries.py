@@ -44,7 +44,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each text without the runs of three or more lines that occurred before."""
+    """Give each text without what occurred before: runs of two or more lines, lines of 50 words, or all of it."""
     return remove_repeated_lines(_texts(spark, data_dir))
 
 

@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from milepost.llm.line_dedup import remove_repeated_lines
 from milepost.llm.queries import repeated_lines
 from tests.comparing import assert_same_rows, tuples
-from tests.llm.corpora import documents, given_rows, windows
+from tests.llm.corpora import blank_separated, documents, fresh_words, given_rows, windows
 
 
 def brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
@@ -15,7 +16,9 @@ def brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [(position, line.strip(" \t\r")) for position, line in enumerate(lines) if line.strip(" \t\r")]
-        for run in windows(filled, min_run):
+        long_lines = [(line,) for line in filled if len(blank_separated(line[1])) >= 50]
+        whole_text = [tuple(filled)] if filled else []
+        for run in windows(filled, min_run) + long_lines + whole_text:
             positions, contents = zip(*run)
             if first_ends.setdefault(contents, (doc_id, positions[-1])) < (doc_id, positions[0]):
                 removed.update(positions)
@@ -24,7 +27,12 @@ def brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("min_run", [1, 3, 5])
+def kept_texts(spark, texts: list[str], **options) -> list[str]:
+    result = remove_repeated_lines(documents(spark, texts), **options).orderBy("doc_id")
+    return [text for _, text, *_ in tuples(result)]
+
+
+@pytest.mark.parametrize("min_run", [1, 2, 3, 5])
 def test_random_lines_lose_exactly_their_later_runs(spark, min_run):
     chance = random.Random(min_run)
     lines = ["", " ", *"abcdé"[: 8 - min_run], " a\r", "A"]
@@ -34,8 +42,34 @@ def test_random_lines_lose_exactly_their_later_runs(spark, min_run):
 
 def test_a_run_is_found_even_if_its_lines_first_occur_apart(spark):
     texts = ["a\n1\nb\n2\nc\n3\nd", "a\nb\nc\nd", "x\na\nb\n\nc\nd\ny", "a\nb", "z\nz\nz\nz"]
-    result = remove_repeated_lines(documents(spark, texts)).orderBy("doc_id")
-    assert [text for _, text, *_ in tuples(result)] == [*texts[:2], "x\n\ny", *texts[3:]]
+    assert kept_texts(spark, texts) == [*texts[:2], "x\n\ny", "", "z\nz"]
+    assert kept_texts(spark, texts, min_run=3) == [*texts[:2], "x\n\ny", *texts[3:]]
+
+
+def test_a_lone_line_goes_from_fifty_words_on(spark):
+    words = fresh_words(random.Random(0), 99)
+    long, short = "\t".join(words[:50]), "  ".join(words[50:])
+    texts = [f"a\n{long}\nb\n{short}\nc\n{long}", f"d\n {long}\r\ne\n {short} \nf", long]
+    assert kept_texts(spark, texts) == [f"a\n{long}\nb\n{short}\nc", f"d\ne\n {short} \nf", ""]
+
+
+def test_a_copy_of_a_whole_text_goes_however_short(spark):
+    assert kept_texts(spark, ["a", "a", "a\nb", " ", " "]) == ["a", "", "a\nb", " ", " "]
+
+
+@pytest.mark.parametrize("min_run", [1, 2, 3])
+def test_long_and_short_lines_mixed_at_random(spark, min_run):
+    chance = random.Random(min_run)
+    lines = ["", *(" ".join(fresh_words(chance, count)) for count in (1, 2, 49, 50, 51) * 3)]
+    rows = list(enumerate("\n".join(chance.choices(lines, k=chance.randrange(7))) for _ in range(120)))
+    assert_same_rows(tuples(remove_repeated_lines(documents(spark, rows), min_run)), brute_force(rows, min_run))
+
+
+def test_the_pipeline_stage_cuts_two_lines_and_a_paragraph(spark, given_data):
+    paragraph = " ".join(fresh_words(random.Random(0), 50))
+    texts = [f"a\nb\n{paragraph}", "c\na\nb", f"{paragraph}\nd", paragraph]
+    kept = corpus_pipeline.delete_repeated_lines(spark, documents(spark, texts), given_data)
+    assert_same_rows(tuples(kept), [(0, texts[0]), (1, "c"), (2, "d")])
 
 
 def test_repeated_rows_stay_and_a_null_id_comes_last(spark):
@@ -46,4 +80,4 @@ def test_repeated_rows_stay_and_a_null_id_comes_last(spark):
 
 def test_the_job_on_given_documents(spark, larger_data):
     rows = [(row["doc_id"], row["text"]) for row in given_rows(larger_data, "documents")]
-    assert_same_rows(tuples(repeated_lines(spark, larger_data)), brute_force(rows, 3))
+    assert_same_rows(tuples(repeated_lines(spark, larger_data)), brute_force(rows, 2))

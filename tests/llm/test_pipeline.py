@@ -29,7 +29,8 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, larger_data, tmp_path):
         "copies_all_lines": shared,
         "junk": paragraphs(2).replace(" ", "$$$ ").replace("e$$$", "e###"),
         "original": original,
-        "near_copy": f"Thus {original}",
+        "repeats_a_paragraph": f"Thus {original}",
+        "near_copy": "\n".join(f"Then {line}" for line in original.splitlines()),
         "leak": f"{paragraphs(2)} {leaked}",
     }
     rows = [
@@ -43,6 +44,7 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, larger_data, tmp_path):
     result = corpus_pipeline.run(spark, write_data_folder(tmp_path, tables))
     decoded = by_id(result.withColumn("text", decode_pieces(F.col("segmentations")[0]["ids"])).drop("segmentations"))
     survivors = {row["source"]: row["text"] for row in decoded.values() if row["source"] in planted}
-    assert survivors == {"clean": shared, "repeats_lines": own, "original": original}
+    edited = f"Thus {original.splitlines()[0]}"
+    assert survivors == {"clean": shared, "repeats_lines": own, "original": original, "repeats_a_paragraph": edited}
     assert all(row["n_chars"] == len(row["text"]) for row in decoded.values())
     assert len(decoded) > 0.65 * len(tables["documents"])
