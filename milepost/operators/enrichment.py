@@ -85,19 +85,20 @@ def attach_surveys(
     how: str = "left",
     match_null_keys: bool = True,
     distinct: bool = False,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Join tables with typed keys: one row per pair, the coordinates once and both dates.
 
     By default null matches null, so rows without coordinates match on their date alone. With
     `match_null_keys=False` a row whose key is incomplete matches nothing, which is safer for real data.
-    With `distinct`, equal rows of a side count once.
+    With `distinct`, equal rows of a side count once. `n_rows` sizes the join, as for `salted_join`.
     """
     if not match_null_keys:
         surveys = keep_complete(surveys, SURVEYS.key)
     taken = set(accidents.columns) - set(PLACE)
     left = accidents.withColumn("key_date", F.col(ACCIDENTS.date))
     right = suffix_collisions(surveys.withColumn("key_date", F.col(SURVEYS.date)), taken, SURVEY_SUFFIX)
-    return salted_join(left, right, JOIN_KEY, hot_keys, how, distinct=distinct).drop("key_date")
+    return salted_join(left, right, JOIN_KEY, hot_keys, how, distinct=distinct, n_rows=n_rows).drop("key_date")
 
 
 def count_by_key(

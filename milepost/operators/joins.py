@@ -5,16 +5,18 @@ broadcast: Spark chooses one only for a side that it finds small.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.quoting import identifier
+from milepost.operators.partitioning import deal_out
 from milepost.sources.storage import checkpoint_measured
 
 # A key is hot if its rows or pairs are more than this, and is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000
-# So many hot keys take under 100 MB as a broadcast. With more, the choice is left to Spark.
+# So many keys take under 100 MB as a broadcast. With more, the choice is left to Spark.
 MAX_BROADCAST_KEYS = 1_000_000
 # The share of rows from which key frequencies are estimated. Results never depend on the estimate.
 PROBED_SHARE = 0.02
@@ -56,7 +58,7 @@ def find_hot_keys(
     keys = left_keys.columns
     both = left_keys.selectExpr("*", "true AS _left").unionByName(right_keys.selectExpr("*", "false AS _left"))
     # A key has about _m left and _n right rows.
-    return _store(
+    return store_keys(
         both.groupBy(keys)
         .agg(
             F.expr(f"greatest(count_if(_left) / {share}D, 1) AS _m"),
@@ -77,6 +79,7 @@ def salted_join(
     how: str = "left",
     *,
     distinct: bool = False,
+    n_rows: int = 0,
 ) -> DataFrame:
     """An `inner` or `left` join in which either side, or both, may hold very many rows of one key.
 
@@ -84,8 +87,9 @@ def salted_join(
     to every slice of the other, so each pair meets exactly once and each grid cell can go to its own task.
 
     With `distinct`, equal rows of a side count once. They fall in the same cells, so the join's shuffle finds them.
+    Given `n_rows`, about how many rows the sides have, the join takes as many tasks as keep each one small.
     """
-    join = _join_distinct_rows if distinct else null_safe_join
+    join = partial(_join_in_cells, distinct=distinct, n_rows=n_rows) if distinct or n_rows else null_safe_join
     if hot_keys is not None and how == "left":
         hot_keys = _cut_only_existing_rows(hot_keys, right, keys)
     if hot_keys is None:
@@ -100,15 +104,27 @@ def salted_join(
     )
 
 
-def _join_distinct_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """`null_safe_join` of the distinct rows, with one shuffle of each side.
+def store_keys(keys: DataFrame) -> DataFrame | None:
+    """Compute a table of keys now, marked for broadcast if they are few enough; None if there are none."""
+    stored, seen = checkpoint_measured(keys, count=F.count("*"))
+    if not seen["count"]:
+        return None
+    return F.broadcast(stored) if seen["count"] <= MAX_BROADCAST_KEYS else stored
+
+
+def _join_in_cells(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, distinct: bool, n_rows: int
+) -> DataFrame:
+    """`null_safe_join` of all rows or the `distinct` ones, with one shuffle of each side that is sized for `n_rows`.
 
     Spark rewrites null-safe and floating-point keys, and then no longer sees that the rows are in place. So the keys
     are spelt out as one text, each after its length, that is never null.
     """
     texts = (f"string({identifier(key)})" for key in keys)
     cell = F.expr(" || ".join(f"coalesce(length({text}) || ':' || {text}, '-')" for text in texts))
-    left, right = (rows.withColumn("_cell", cell).repartition("_cell").distinct() for rows in (left, right))
+    left, right = (deal_out(rows.withColumn("_cell", cell), n_rows, "_cell") for rows in (left, right))
+    if distinct:
+        left, right = left.distinct(), right.distinct()
     return left.join(right.drop(*keys), "_cell", how).drop("_cell")
 
 
@@ -135,11 +151,4 @@ def _cut_only_existing_rows(hot_keys: DataFrame, right: DataFrame, keys: Sequenc
     found = null_safe_join(right.select(*keys), cut.select(*keys), keys, "inner").distinct()
     checked = hot_keys.unionByName(found.withColumn("_found", F.lit(True)), allowMissingColumns=True).groupBy(*keys)
     slices = ["max(_left_slices) AS _left_slices", "IF(max(_found), max(_right_slices), 1) AS _right_slices"]
-    return _store(checked.agg(*map(F.expr, slices)))
-
-
-def _store(hot_keys: DataFrame) -> DataFrame | None:
-    stored, seen = checkpoint_measured(hot_keys, count=F.count("*"))
-    if not seen["count"]:
-        return None
-    return F.broadcast(stored) if seen["count"] <= MAX_BROADCAST_KEYS else stored
+    return store_keys(checked.agg(*map(F.expr, slices)))

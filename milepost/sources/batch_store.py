@@ -111,9 +111,12 @@ class Batch:
     def __init__(self, root: str, state: dict):
         self.root, self.batch_id, self.notes, self._state = root, state["last_batch"], state["notes"], state
 
-    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
-        """Add rows to a table, each to the part that an integer expression names, and return them as written."""
-        pieces, written = self._write(table, rows, part)
+    def append(self, table: str, rows: DataFrame, part: Column | None = None, *, in_order: bool = False) -> DataFrame:
+        """Add rows to a table, each to the part that an integer expression names, and return them as written.
+
+        `in_order` is as for `write_parts`.
+        """
+        pieces, written = self._write(table, rows, part, in_order)
         for name, piece in written.items():
             pieces[name] = pieces.get(name, []) + piece
         self._merge(table, rows)
@@ -135,9 +138,9 @@ class Batch:
         live = {part: [piece for piece in pieces[part] if Piece(*piece).batch_id >= before_batch] for part in pieces}
         self._state["pieces"][table] = {part: kept for part, kept in live.items() if kept}
 
-    def _write(self, table: str, rows: DataFrame, part: Column | None) -> tuple[dict, dict]:
+    def _write(self, table: str, rows: DataFrame, part: Column | None, in_order: bool = False) -> tuple[dict, dict]:
         piece = Piece(self.batch_id, 0)
-        parts = write_parts(rows, piece.folder(child(self.root, table)), part)
+        parts = write_parts(rows, piece.folder(child(self.root, table)), part, in_order=in_order)
         self._state["schemas"][table] = rows.schema.jsonValue()
         return self._state["pieces"].setdefault(table, {}), {str(number): [piece] for number in parts}
 

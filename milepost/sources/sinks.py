@@ -69,13 +69,17 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, concurrently(spark, *writes)))
 
 
-def write_parts(rows: DataFrame, folder: str, part: Column | None) -> list[int]:
-    """Write a Parquet table in the parts that an integer expression names, or as part 0, and return their numbers."""
+def write_parts(rows: DataFrame, folder: str, part: Column | None, *, in_order: bool = False) -> list[int]:
+    """Write a Parquet table in the parts that an integer expression names, or as part 0, and return their numbers.
+
+    Rows that are `in_order`, so that each task has a range of parts, are written from where they are.
+    """
     if part is None:
         rows.write.parquet(part_folder(folder, 0), "overwrite")
         return [0]
+    rows = rows.withColumn(PART, part)
     # Without the hint every task would write a small file to every part.
-    rows.withColumn(PART, part).hint("rebalance", PART).write.parquet(folder, "overwrite", PART)
+    (rows if in_order else rows.hint("rebalance", PART)).write.parquet(folder, "overwrite", PART)
     return written_parts(rows.sparkSession, folder)
 
 

@@ -1,29 +1,31 @@
 """Keep a side's cleaned rows batch by batch, so that a later batch can tell copies and find partners.
 
 The date is part of the join key and of a row's text. So rows are stored by month, and a batch opens only the months
-that its own rows are dated in. Of those, only the rows with one of the batch's own keys go on to any shuffle.
+that its own rows are dated in. Of those, only the rows with one of the batch's own keys go on to any shuffle, except in
+the fullest months of a very large batch.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.text import fingerprint
-from milepost.operators.cleaning import drop_blank_rows
-from milepost.operators.joins import null_safe_join
+from milepost.operators.cleaning import drop_blank_rows, keep_rows
 from milepost.operators.keys import read_join_key, standardize_keys
-from milepost.schemas import ARRIVAL, JOIN_KEY, Feed
+from milepost.operators.partitioning import ROWS_PER_TASK, deal_out
+from milepost.schemas import ACCIDENTS, ARRIVAL, JOIN_KEY, SURVEYS, Feed
 from milepost.sources.batch_store import Batch, BatchStore
-from milepost.sources.storage import checkpoint_measured
+from milepost.sources.storage import checkpoint
 
 FINGERPRINT = "fingerprint"
 # In a stored row that arrived earlier than a copy stored before it, that copy's arrival.
 REPLACES = "replaces"
 
-# Hashes of this many keys take about 100 MB as a broadcast. A batch with more is not small beside its months.
+# Hashes of this many keys take about 100 MB as a broadcast.
 _MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -34,29 +36,74 @@ def month_of(date: str) -> Column:
 
 @dataclass(frozen=True)
 class Footprint:
-    """The months of a batch, and the hashes of its join keys."""
+    """The hashes of a batch's join keys, their number in each month, and those with more rows than suit a task."""
 
-    months: set[int]
     hashes: DataFrame
-    n_keys: int
+    keys_by_month: dict[int, int]
+    crowded: list[int]
+    n_rows: int
 
     @classmethod
-    def of(cls, keys: DataFrame) -> "Footprint":
-        """The footprint of rows with a typed `JOIN_KEY`."""
-        distinct = keys.select(F.xxhash64(*JOIN_KEY).alias("key_hash"), month_of("key_date").alias("month")).distinct()
-        hashes, seen = checkpoint_measured(distinct, months=F.collect_set("month"), n_keys=F.count("*"))
-        return cls(set(seen["months"]), hashes.select("key_hash"), seen["n_keys"])
+    def of(cls, keys: DataFrame, weight: str | None = None) -> "Footprint":
+        """The footprint of rows with a typed `JOIN_KEY`. A column `weight` says how many rows each stands for."""
+        return cls._from_sizes(keys.groupBy(*_hash_and_month(JOIN_KEY)).agg(F.sum(weight or F.lit(1)).alias("size")))
+
+    @classmethod
+    def shared(cls, accidents: DataFrame, surveys: DataFrame) -> "Footprint":
+        """The footprint of the prepared rows whose key both sides have. Only those need a shuffle to be joined."""
+        left = accidents.select(*_hash_and_month(ACCIDENTS.key), F.lit(True).alias("is_accident"))
+        right = surveys.select(*_hash_and_month(SURVEYS.key), F.lit(False).alias("is_accident"))
+        measures = F.expr("count(*) AS size"), F.expr("min(is_accident) != max(is_accident) AS is_shared")
+        return cls._from_sizes(left.union(right).groupBy("key_hash", "month").agg(*measures).where("is_shared"))
+
+    @classmethod
+    def _from_sizes(cls, sizes: DataFrame) -> "Footprint":
+        hashes = checkpoint(sizes.select("key_hash", "month", "size"))
+        crowded = F.collect_list(F.when(F.col("size") > ROWS_PER_TASK, F.col("key_hash"))).alias("crowded")
+        months = hashes.groupBy("month").agg(F.count("*").alias("keys"), F.sum("size").alias("size"), crowded).collect()
+        return cls(
+            hashes,
+            {row.month: row.keys for row in months},
+            [key_hash for row in months for key_hash in row.crowded],
+            sum(row.size for row in months),
+        )
+
+    @property
+    def months(self) -> set[int]:
+        """The months that the batch's rows are dated in."""
+        return set(self.keys_by_month)
 
     def narrow(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Leave out stored rows that have none of the keys, if the keys are few enough to do so during the scan."""
-        if self.n_keys > _MAX_BROADCAST_KEYS:
-            return stored
-        return stored.join(F.broadcast(self.hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
+        """Leave out, during the scan, stored rows that have none of the keys. The date comes last in `key`.
+
+        If the keys are too many for that, the months with the most keep all their rows. So the few late rows of a
+        large batch never bring the whole history along.
+        """
+        narrowed, whole = self._sift(stored, key, "left_semi"), self._whole_months
+        return narrowed.union(stored.where(month_of(key[-1]).isin(whole))) if whole else narrowed
+
+    def left_out(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Exactly the rows that `narrow` leaves out."""
+        return self._sift(stored, key, "left_anti")
 
     def read(self, store: BatchStore, table: str, key: Sequence[str], like: DataFrame) -> DataFrame:
         """The rows of a table stored by month that can matter to the batch, in the columns of `like`."""
         return self.narrow(store.appended(table, like, self.months), key)
 
+    @property
+    def _whole_months(self) -> list[int]:
+        """The fullest months, without which the keys fit a broadcast."""
+        by_size = sorted(self.keys_by_month, key=self.keys_by_month.get)
+        totals = accumulate(map(self.keys_by_month.get, by_size))
+        return [month for month, total in zip(by_size, totals) if total > _MAX_BROADCAST_KEYS]
+
+    def _sift(self, stored: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        """A semi or anti join to the keys, of the rows outside the `_whole_months`."""
+        hashes = self.hashes
+        if whole := self._whole_months:
+            hashes, stored = hashes.where(~F.col("month").isin(whole)), stored.where(~month_of(key[-1]).isin(whole))
+        return stored.join(F.broadcast(hashes.select("key_hash")), F.xxhash64(*key) == F.col("key_hash"), how)
+
 
 class Delivery(NamedTuple):
     """A batch's new rows of one side, prepared and with `fingerprint`, `replaces` and their first `received_at`."""
@@ -72,12 +119,45 @@ def append_unseen(
 
     With `keep_earlier`, a row that arrived before its stored copy is added too, and says which one it `replaces`.
     """
-    filled = drop_blank_rows(rows, feed.columns)
-    footprint = Footprint.of(filled.select(*feed.key).distinct().select(*read_join_key(feed)))
-    distinct = filled.groupBy(*feed.columns).agg(F.min(ARRIVAL).alias(ARRIVAL))
-    cleaned = standardize_keys(distinct.withColumn(FINGERPRINT, fingerprint(feed.columns)), feed.date)
-    known = footprint.read(store, feed.name, feed.key, cleaned).groupBy(FINGERPRINT).agg(F.min(ARRIVAL).alias(REPLACES))
-    unseen = null_safe_join(cleaned, known, [FINGERPRINT], "left").where(
+    filled = drop_blank_rows(rows, feed.columns).select(*feed.columns, ARRIVAL)
+    footprint = Footprint.of(filled.groupBy(*feed.key).count().select(*read_join_key(feed), "count"), "count")
+    like = standardize_keys(filled.select(*feed.key, ARRIVAL, fingerprint(feed.columns).alias(FINGERPRINT)), feed.date)
+    known = footprint.read(store, feed.name, feed.key, like)
+    if footprint.crowded:
+        # No shuffle can spread one much-repeated row. It crowds its key, so each task drops those keys' copies first.
+        is_crowded = F.xxhash64(*read_join_key(feed)).isin(footprint.crowded)
+        thinned = keep_rows(filled, is_crowded).groupBy(*feed.columns).agg(F.min(ARRIVAL).alias(ARRIVAL))
+        filled = keep_rows(filled, ~is_crowded).union(thinned)
+    unseen = _first_copies(filled, known, feed, footprint.n_rows).where(
         f"{REPLACES} IS NULL OR ({keep_earlier} AND {ARRIVAL} < {REPLACES})"
     )
-    return Delivery(batch.append(feed.name, unseen, month_of(feed.date)), footprint)
+    written = batch.append(feed.name, standardize_keys(unseen, feed.date), month_of(feed.date), in_order=True)
+    return Delivery(written, footprint)
+
+
+def _hash_and_month(key: Sequence[str]) -> list[Column]:
+    return [F.xxhash64(*key).alias("key_hash"), month_of(key[-1]).alias("month")]
+
+
+def _first_copies(rows: DataFrame, known: DataFrame, feed: Feed, n_rows: int) -> DataFrame:
+    """The earliest of each set of equal rows, with its `fingerprint` and, in `replaces`, its earliest known arrival.
+
+    One shuffle in order of date brings copies together, meets them with what is known, and leaves each task few
+    months to write. Rows of one key travel side by side, where they compress well. A fingerprint does not compress, so
+    a new row takes along only its start, which is enough to divide a busy key among tasks.
+    """
+    route = ("_day", "_key_hash", "_start")
+
+    def routing(key: Sequence[Column], digest: Column) -> list[Column]:
+        return [value.alias(name) for name, value in zip(route, (key[-1], F.xxhash64(*key), digest.substr(1, 2)))]
+
+    digest = fingerprint(feed.columns)
+    new = rows.select("*", *routing(read_join_key(feed), digest))
+    old = known.select(FINGERPRINT, ARRIVAL, *routing([F.col(name) for name in feed.key], F.col(FINGERPRINT)))
+    both = deal_out(new.unionByName(old, allowMissingColumns=True), n_rows, *route, in_order=True)
+    both = both.withColumns({"_known": F.isnotnull(FINGERPRINT), FINGERPRINT: F.coalesce(FINGERPRINT, digest)})
+    copies = Window.partitionBy(*route, FINGERPRINT).orderBy("_known", F.asc_nulls_last(ARRIVAL))
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known_since = F.min(F.when(F.col("_known"), F.col(ARRIVAL))).over(all_copies)
+    ranked = both.withColumns({"_rank": F.row_number().over(copies), REPLACES: known_since})
+    return ranked.where("_rank = 1 AND NOT _known").select(*feed.columns, ARRIVAL, FINGERPRINT, REPLACES)

@@ -8,17 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.columns import require_columns
+from milepost.operators.columns import require_columns, union_by_name
 from milepost.operators.enrichment import attach_surveys, find_hot_places
-from milepost.operators.joins import without_partner
+from milepost.operators.joins import store_keys, without_partner
 from milepost.plans.roads.proximity import segment_readings
 from milepost.schemas import ACCIDENTS, ARRIVAL, SURVEY_SUFFIX, SURVEYS
 from milepost.session import concurrently
 from milepost.sources.batch_store import BatchStore
-from milepost.sources.storage import checkpoint_measured, stage
+from milepost.sources.storage import checkpoint_measured
 from milepost.sources.tables import read_road_tables, read_surveys
 from milepost.streaming.backfill import changed_years, open_store
-from milepost.streaming.history import FINGERPRINT, REPLACES, append_unseen
+from milepost.streaming.history import FINGERPRINT, REPLACES, Footprint, append_unseen
 
 ENRICHED_TABLE = "enriched"
 OUTDATED_TABLE = "outdated"
@@ -45,14 +45,13 @@ def merge_enrichment(store: BatchStore, accidents: DataFrame, surveys: DataFrame
         )
         outdated = new_accidents.select(FINGERPRINT, REPLACES).union(new_surveys.select(FINGERPRINT, REPLACES)).dropna()
         new_accidents, new_surveys = new_accidents.drop(REPLACES), new_surveys.drop(REPLACES)
-        old_accidents = survey_keys.read(store, ACCIDENTS.name, ACCIDENTS.key, new_accidents)
-        all_surveys = accident_keys.read(store, SURVEYS.name, SURVEYS.key, new_surveys).unionByName(new_surveys)
-        hot_keys = find_hot_places(old_accidents.unionByName(new_accidents), all_surveys)
-        fresh = attach_surveys(new_accidents, all_surveys, hot_keys).withColumn("late", F.lit(False))
-        late = attach_surveys(old_accidents, new_surveys, hot_keys, how="inner").withColumn("late", F.lit(True))
+        shared = Footprint.shared(
+            survey_keys.read(store, ACCIDENTS.name, ACCIDENTS.key, new_accidents).unionByName(new_accidents),
+            accident_keys.read(store, SURVEYS.name, SURVEYS.key, new_surveys).unionByName(new_surveys),
+        )
         concurrently(
             store.spark,
-            partial(batch.append, ENRICHED_TABLE, fresh.unionByName(late)),
+            partial(batch.append, ENRICHED_TABLE, _new_pairs(store, new_accidents, new_surveys, shared)),
             partial(batch.append, OUTDATED_TABLE, outdated),
         )
         batch.notes.update(note or {})
@@ -62,9 +61,11 @@ def read_enriched(store: BatchStore) -> DataFrame:
     """The enriched table as of the last applied batch. `updated_at` is when a row's later side arrived."""
     survey_arrival, survey_fingerprint = ARRIVAL + SURVEY_SUFFIX, FINGERPRINT + SURVEY_SUFFIX
     rows = store.appended(ENRICHED_TABLE).withColumn("unmatched", F.isnull(survey_arrival))
-    late_keys = rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct()
-    # Staged, the keys' true size is known, so that the table is shuffled only if they are too many to broadcast.
-    rows, outdated = without_partner(rows, stage(late_keys)), store.appended(OUTDATED_TABLE)
+    # The table is shuffled only if these keys are too many to broadcast.
+    late_keys = store_keys(rows.where("late").selectExpr(*ACCIDENTS.key, "true AS unmatched").distinct())
+    if late_keys is not None:
+        rows = without_partner(rows, late_keys)
+    outdated = store.appended(OUTDATED_TABLE)
     if not outdated.isEmpty():
         for side in ((FINGERPRINT, ARRIVAL), (survey_fingerprint, survey_arrival)):
             rows = without_partner(rows, outdated.toDF(*side))
@@ -105,3 +106,15 @@ def segment_condition_upsert(spark: SparkSession, data_dir: str, output: str | N
     for (surveys,), note in changed_years(store, read_surveys(spark, data_dir)):
         upsert_segment_conditions(store, surveys, note)
     return store.appended(SEGMENT_TABLE)
+
+
+def _new_pairs(store: BatchStore, accidents: DataFrame, surveys: DataFrame, shared: Footprint) -> DataFrame:
+    """What the new rows of both sides add to the enriched table. Only rows with a `shared` key are shuffled."""
+    new_accidents, new_surveys = shared.narrow(accidents, ACCIDENTS.key), shared.narrow(surveys, SURVEYS.key)
+    old_accidents = shared.read(store, ACCIDENTS.name, ACCIDENTS.key, accidents)
+    all_surveys = shared.read(store, SURVEYS.name, SURVEYS.key, surveys).unionByName(new_surveys)
+    hot_keys = find_hot_places(old_accidents.unionByName(new_accidents), all_surveys)
+    joined = attach_surveys(new_accidents, all_surveys, hot_keys, n_rows=shared.n_rows)
+    fresh = union_by_name([joined, shared.left_out(accidents, ACCIDENTS.key)])
+    late = attach_surveys(old_accidents, new_surveys, hot_keys, how="inner")
+    return fresh.withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))

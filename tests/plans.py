@@ -31,6 +31,13 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session's tasks have written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty(120_000)
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def assert_plans_scale(plans: list[str]) -> None:
     """No join pairs all rows with all rows, and no Python function is called row by row."""
     assert plans
