@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.dates import read_date
 from milepost.operators.cleaning import keep_complete
-from milepost.operators.columns import require_columns, select_existing
+from milepost.operators.columns import require_columns, select_existing, union_by_name
 from milepost.operators.enrichment import attach_surveys, find_hot_places, prepare_feed
 from milepost.plans.roads.accidents import is_flagged
 from milepost.schemas import ACCIDENTS, ARRIVAL, SURVEYS
@@ -59,8 +59,12 @@ def start_enrichment(
     def enrich(rows: DataFrame, batch: Batch) -> None:
         batch.notes["survey_rows"] = fixed.count
         fresh, footprint = append_unseen(store, batch, rows, ACCIDENTS)
-        sides = fresh.drop(ARRIVAL, FINGERPRINT, REPLACES), fixed.within(footprint)
-        batch.append(ENRICHED_TABLE, attach_surveys(*sides, find_hot_places(*sides)))
+        fresh = fresh.drop(ARRIVAL, FINGERPRINT, REPLACES)
+        # Most rows have no survey. They go from the scan straight to the output.
+        shared = Footprint.shared(fresh, fixed.within(footprint))
+        sides = shared.narrow(fresh, ACCIDENTS.key), fixed.within(shared)
+        joined = attach_surveys(*sides, find_hot_places(*sides), n_rows=shared.n_rows)
+        batch.append(ENRICHED_TABLE, union_by_name([joined, shared.left_out(fresh, ACCIDENTS.key)]))
 
     return start_stream(accidents, store, enrich, "append", pace)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.plans.roads import matching_sql, publishing_sql
 from milepost.schemas import ACCIDENTS, SURVEYS
+from milepost.session import temporary_settings
 from milepost.sources import batch_store
 from milepost.sources.batch_store import BatchStore
 from milepost.sources.storage import create_marker
@@ -20,7 +21,9 @@ from milepost.sources.tables import read_road_tables, read_surveys, read_table,
 from milepost.streaming import accidents, customers, matches, merges, results_sql, survey_folder
 from milepost.streaming.backfill import Inbox
 from tests.awkward import MICROSECOND, NEW_YEAR, loaded_table, tables, write_data_folder, write_files
+from tests.bulky import N_ROWS, N_SURVEYED, ROW_BYTES, bulky_sides
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
+from tests.plans import shuffled_bytes
 
 
 class Stop(Exception):
@@ -62,6 +65,17 @@ def test_the_enrichment_stream_resumes(spark, awkward_data, tmp_path):
     assert_matches_sql(store.appended(accidents.ENRICHED_TABLE), matching_sql.ENRICHED_ACCIDENTS, awkward_data)
 
 
+def test_the_enrichment_stream_shuffles_a_row_without_a_survey_once(spark, tmp_path):
+    store, (rows, surveys) = BatchStore(spark, tmp_path), bulky_sides(spark)
+    inbox, before = Inbox(store, [rows]), shuffled_bytes(spark)
+    inbox.deliver(rows)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        accidents.start_enrichment(*inbox.streams(), surveys, store).awaitTermination()
+    counts = store.appended(accidents.ENRICHED_TABLE).selectExpr("count(marca)", "count(data)")
+    assert tuples(counts) == [(N_ROWS, N_SURVEYED)]
+    assert 1 < (shuffled_bytes(spark) - before) / (N_ROWS * ROW_BYTES) < 1.3
+
+
 def test_the_daily_counts_resume(spark, awkward_data, tmp_path):
     store = deliver_with_stops(spark, awkward_data, "accidents", tmp_path, accidents.start_daily_counts)
     assert_matches_sql(store.current(accidents.DAILY_TABLE), results_sql.DAILY_COUNTS, awkward_data)
