@@ -9,7 +9,7 @@ from milepost.functions.numbers import read_number
 from milepost.functions.text import repaired_text
 from milepost.operators.cleaning import keep_complete
 from milepost.operators.columns import union_by_name
-from milepost.operators.joins import null_safe_join
+from milepost.operators.joins import PROBED_SHARE, find_hot_keys, null_safe_join, salted_join
 from milepost.operators.keys import read_join_key, read_place
 from milepost.schemas import ACCIDENTS, JOIN_KEY, PLACE, SURVEYS
 from milepost.sources.storage import checkpoint_measured
@@ -29,16 +29,20 @@ def is_flagged(column: str) -> Column:
 def summarize_accidents(accidents: DataFrame, surveys: DataFrame) -> DataFrame:
     """One row per accident id: its date, vehicles, people, casualties, causes and greatest surveyed `icm`.
 
-    The table is read once. People, vehicles and causes are made distinct together with the id before anything is
-    grouped by id alone, so an id with a great many rows is spread over all tasks.
+    The join is sized by the row counts and a sample of the keys, so that each of its tasks has few rows to group.
+    People, vehicles and causes are made distinct together with the id before anything is grouped by id alone, so an id
+    with a great many rows is spread over all tasks.
     """
     casualties = [is_flagged("mortos").alias("killed"), is_flagged("feridos_graves").alias("badly_hurt")]
     facts = {"vehicle": "id_veiculo", "person": "pesid", "cause": "causa_acidente"}
     rows = accidents.where("id IS NOT NULL").select("id", *read_join_key(ACCIDENTS), *facts.values(), *casualties)
     conditions = _survey_readings(surveys).groupBy(*JOIN_KEY).agg(F.max("icm").alias("icm"))
     one_each = F.stack(F.lit(len(facts)), *(cell for kind, name in facts.items() for cell in (F.lit(kind), name)))
+    probe = accidents.where("id IS NOT NULL").sample(PROBED_SHARE, seed=1).select(*read_join_key(ACCIDENTS))
+    # A key has one condition at most, so only accident rows can make it hot.
+    hot_keys = find_hot_keys(probe, probe.limit(0), share=PROBED_SHARE)
     return (
-        null_safe_join(rows, conditions, JOIN_KEY, "left")
+        salted_join(rows, conditions, JOIN_KEY, hot_keys, distinct=True, n_rows=max(accidents.count(), surveys.count()))
         .select("*", one_each.alias("kind", "name"))
         .groupBy("id", "kind", "name")
         .agg(

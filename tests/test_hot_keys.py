@@ -5,12 +5,15 @@ from datetime import timedelta
 import pytest
 
 from milepost.catalog import named_queries
+from milepost.operators import partitioning
 from milepost.operators.enrichment import find_hot_places
+from milepost.plans.roads.accidents import summarize_accidents
 from milepost.schemas import ACCIDENTS, SURVEYS
 from milepost.session import temporary_settings
 from milepost.sources.tables import read_road_tables
 from tests.awkward import NEW_YEAR, loaded_table, write_data_folder
 from tests.comparing import tuples
+from tests.plans import plan_of
 
 HOT_ACCIDENTS, HOT_SURVEYS, OTHER_ACCIDENTS = 400, 900, 50
 
@@ -53,3 +56,24 @@ def test_every_pair_and_every_unmatched_row_comes_once(spark, skewed_data, name,
         result = named_queries()[name](spark, skewed_data)
         counts = result.selectExpr("count(*)", f"count({survey_file})", f"count(DISTINCT id, {survey_file})")
         assert tuples(counts) == [(pairs + unmatched, pairs, pairs)]
+
+
+@pytest.mark.parametrize("n_rows", [50_000, 200_000], ids=["plain_key", "hot_key"])
+def test_the_summary_groups_in_more_tasks_as_the_rows_grow(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 5_000)
+    place = ("'1' AS latitude", "'2' AS longitude")
+    rows = spark.range(n_rows).toDF("n").selectExpr(
+        *place,
+        "'1/1/2021' AS data_inversa",
+        "string(n % 2) AS id",
+        "string(n) AS pesid",
+        "string(n % 6) AS id_veiculo",
+        "string(int(n < 4)) AS mortos",
+        "'0' AS feridos_graves",
+        "'chuva' AS causa_acidente",
+    )
+    summary = summarize_accidents(rows, spark.range(3).selectExpr(*place, "'1/1/2021' AS data", "string(id) AS icm"))
+    assert f", {n_rows // 5_000}), REPARTITION_BY_NUM" in plan_of(summary)
+    expected = [(name, 3, n_rows // 2, 2, 0, "chuva", 2.0) for name in "01"]
+    columns = ("id", "vehicles", "people", "killed", "badly_hurt", "array_join(causes, ',')", "max_icm")
+    assert sorted(tuples(summary.selectExpr(*columns))) == expected
