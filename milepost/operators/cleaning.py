@@ -1,7 +1,8 @@
 """Remove incomplete, blank and repeated rows, and count what goes.
 
-Rows compare as they are, nulls equal. Spark drops copies in each task before it shuffles, so even a row
-that makes up much of a table costs one row per task.
+Rows compare as they are, nulls equal. Most are distinct, so they are shuffled before they are grouped, and no task
+holds all that it scans. Only much-repeated rows are merged first, so even one that makes up much of a table costs one
+row per task.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.quoting import identifier
 from milepost.functions.text import fingerprint
+from milepost.operators.joins import PROBED_SHARE
+from milepost.operators.partitioning import ROWS_PER_TASK, deal_out
 from milepost.schemas import SOURCE_FILE
 
 CLEANING_COUNTS = ("rows_in", "blank_rows", "repeated_rows", "rows_kept")
@@ -44,14 +47,14 @@ def drop_blank_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def drop_repeated_rows(rows: DataFrame) -> DataFrame:
     """One of each set of equal rows. If the source file is a column, copies in other files are not equal."""
-    return rows.distinct()
+    return rows.distinct() if rows.isStreaming else _count_copies(rows).drop("_copies")
 
 
 def clean_rows(rows: DataFrame, counts: Observation | None = None) -> DataFrame:
     """The distinct rows that are not blank. The action that runs this fills `counts`, at no extra pass."""
     if counts is None:
         return drop_repeated_rows(drop_blank_rows(rows))
-    tally = _tally(rows, [is_blank(rows.columns).alias("_blank"), *map(identifier, rows.columns)])
+    tally = _count_copies(rows).withColumn("_blank", is_blank(rows.columns))
     return keep_rows(tally.observe(counts, *cleaning_measures()), F.expr("NOT _blank")).drop("_blank", "_copies")
 
 
@@ -72,5 +75,20 @@ def count_cleaning(rows: DataFrame) -> DataFrame:
     return tally_rows(rows).agg(*cleaning_measures())
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its `_copies`. A sample sizes the shuffle and finds the common rows; it changes no row."""
+    columns = [identifier(name) for name in rows.columns]
+    row_hash = F.xxhash64(*columns)
+    sampled = _tally(rows.sample(PROBED_SHARE, seed=1), [row_hash.alias("_hash")])
+    common_hashes = F.expr(f"collect_list(_hash) FILTER (WHERE _copies > {ROWS_PER_TASK * PROBED_SHARE})")
+    n_sampled, common = sampled.agg(F.expr("zeroifnull(sum(_copies))"), common_hashes).first()
+    counted = rows.withColumn("_copies", F.lit(1))
+    if common:
+        is_common = row_hash.isin(common)
+        counted = keep_rows(counted, ~is_common).union(_tally(keep_rows(rows, is_common), columns))
+    dealt = deal_out(counted, n_sampled / PROBED_SHARE, *columns)
+    return dealt.groupBy(*columns).agg(F.expr("sum(_copies) AS _copies"))
+
+
 def _tally(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return rows.groupBy(*by).agg(F.expr("count(*) AS _copies"))

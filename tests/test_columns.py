@@ -13,6 +13,7 @@ from milepost.operators.keys import coerce_keys, standardize_keys
 from milepost.plans.roads.cleaning import infer_types_and_nulls
 from milepost.sources.dialects import LATIN_1, UTF_8
 from tests.comparing import assert_same_rows, frame, run_sql, tuples
+from tests.plans import plan_of
 
 
 def misread(text: str) -> str:
@@ -83,6 +84,22 @@ def test_cleaning_counts_what_it_removes_and_can_be_repeated(spark):
     assert_same_rows(tuples(clean_rows(clean_rows(rows))), kept)
 
 
+def test_cleaning_groups_in_small_tasks_however_large_the_scan_tasks_are(spark):
+    cleaned = clean_rows(spark.range(2_000_000, numPartitions=2).selectExpr("string(id) AS x"))
+    assert "Aggregate" not in plan_of(cleaned).rpartition("Exchange")[2]
+    sizes = cleaned.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert tuples(sizes.selectExpr("sum(count)", "max(count) < 120000")) == [(2_000_000, True)]
+
+
+def test_a_much_repeated_row_is_merged_before_the_shuffle_and_still_counted(spark):
+    rows = spark.range(600_000).selectExpr("CASE WHEN id < 10 THEN string(id) WHEN id % 2 = 0 THEN 'same' END AS x")
+    counts = Observation()
+    cleaned = clean_rows(rows, counts)
+    assert "partial_count" in plan_of(cleaned).rpartition("Exchange")[2]
+    assert_same_rows(tuples(cleaned), [*zip("0123456789"), ("same",)])
+    assert counts.get == {"rows_in": 600_000, "blank_rows": 299_995, "repeated_rows": 299_994, "rows_kept": 11}
+
+
 def test_rows_whose_cells_only_run_together_alike_are_counted_apart(spark):
     rows = [("ab", ""), ("a", "b"), ("", "ab"), (None, "ab"), ("ab", None), ("þ", "ab"), ("aÿb", ""), ("a", "bÿ")]
     assert tuples(count_cleaning(frame(spark, rows * 2, "x string, y string"))) == [(16, 0, 8, 8)]
