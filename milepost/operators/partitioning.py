incremental_enrichment_merge: plan batches from key counts, not rescans

Symptom: Each batch read its delivery and the stored history again and again, mostly to learn sizes that it had already counted.
Evidence: In the stage profile, sampling for the range shuffle parsed and hashed each delivery up to twice more, the hot-key search scanned both sides in full, and the new rows were read back only to count their keys and to look for replaced ones.
Fix: Use the counts. They now set the shuffle's ranges, with busy keys still divided among tasks, and limit the hot-key search to days that can hold one. Replaced rows are counted during the write.
Effect: at 1 GB of input CPU 3494 -> 2865 s, shuffle 4.05 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 13.91 -> 8.95 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 247 -> 176 MB; at 6 GB of input CPU 12678 -> 10729 s, shuffle 26.06 -> 26.01 GB, spill 0.00 -> 0.00 GB, read 102.47 -> 64.79 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 461 -> 247 MB; with hot keys, at 1 GB of input CPU 3338 -> 2568 s, shuffle 4.10 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 14.32 -> 9.35 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 247 -> 210 MB.

@@ -7,7 +7,9 @@ so a task that sorts or groups such a share of them runs out of memory and spill
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+MIN_ROWS_PER_TASK = 10_000
 ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 500_000
 # For more partitions than this, Spark gathers a task's output in memory before it writes it. So tasks grow first.
@@ -17,10 +19,20 @@ _STREAMED_PARTITIONS = 200
 def deal_out(rows: DataFrame, n_rows: float, *by: str, in_order: bool = False) -> DataFrame:
     """Bring rows that are equal in `by` together, in tasks that stay small however large `n_rows`, an estimate, is.
 
-    With `in_order`, each task gets one range of `by`. If one task per core is enough, the number is left to Spark.
+    If one task per core is enough, the number is left to Spark.
+
+    With `in_order`, `by` is one column that says about how many rows come before a row. Each task gets an equal range
+    of it, and the column comes back as the task's number. `repartitionByRange` would compute the rows up to twice more
+    to find such ranges.
     """
     spark = rows.sparkSession
-    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     needed = max(min(ceil(n_rows / ROWS_PER_TASK), _STREAMED_PARTITIONS), ceil(n_rows / MAX_ROWS_PER_TASK))
-    shuffle = rows.repartitionByRange if in_order else rows.repartition
-    return shuffle(needed, *by) if needed > usual else shuffle(*by)
+    is_small = needed <= min(cores, partitions)
+    if not in_order:
+        return rows.repartition(*by) if is_small else rows.repartition(needed, *by)
+    # Spark does not merge numbered partitions, so few rows get few tasks here: two per core at most.
+    n_tasks = max(min(ceil(n_rows / MIN_ROWS_PER_TASK), 2 * cores, partitions), 1) if is_small else needed
+    (position,) = by
+    task = (F.col(position) * n_tasks / max(n_rows, 1)).cast("int")
+    return rows.withColumn(position, task).repartitionById(n_tasks, position)

@@ -17,7 +17,7 @@ from milepost.sources.sinks import part_folder, read_folders, write_parts
 from milepost.sources.storage import child, scratch_folder
 from milepost.sources.tables import read_accidents, read_road_tables
 from milepost.streaming.backfill import open_store, replay
-from milepost.streaming.history import FINGERPRINT, REPLACES, Footprint, append_unseen, month_of
+from milepost.streaming.history import FINGERPRINT, REPLACES, Footprint, append_unseen, key_sizes, month_of
 from milepost.streaming.runner import CATCH_UP, Pace, flag_first_arrivals, start_stream
 
 log = logging.getLogger(__name__)
@@ -58,10 +58,10 @@ def start_enrichment(
 
     def enrich(rows: DataFrame, batch: Batch) -> None:
         batch.notes["survey_rows"] = fixed.count
-        fresh, footprint = append_unseen(store, batch, rows, ACCIDENTS)
+        fresh, footprint, _ = append_unseen(store, batch, rows, ACCIDENTS)
         fresh = fresh.drop(ARRIVAL, FINGERPRINT, REPLACES)
         # Most rows have no survey. They go from the scan straight to the output.
-        shared = Footprint.shared(fresh, fixed.within(footprint))
+        shared = Footprint.shared(key_sizes(fresh, ACCIDENTS.key), key_sizes(fixed.within(footprint), SURVEYS.key))
         sides = shared.narrow(fresh, ACCIDENTS.key), fixed.within(shared)
         joined = attach_surveys(*sides, find_hot_places(*sides), n_rows=shared.n_rows)
         batch.append(ENRICHED_TABLE, union_by_name([joined, shared.left_out(fresh, ACCIDENTS.key)]))

@@ -5,19 +5,22 @@ that its own rows are dated in. Of those, only the rows with one of the batch's
 the fullest months of a very large batch.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from math import isqrt
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.text import fingerprint
 from milepost.operators.cleaning import drop_blank_rows, keep_rows
+from milepost.operators.joins import ROWS_PER_SLICE
 from milepost.operators.keys import read_join_key, standardize_keys
 from milepost.operators.partitioning import ROWS_PER_TASK, deal_out
-from milepost.schemas import ACCIDENTS, ARRIVAL, JOIN_KEY, SURVEYS, Feed
+from milepost.schemas import ARRIVAL, JOIN_KEY, Feed
 from milepost.sources.batch_store import Batch, BatchStore
 from milepost.sources.storage import checkpoint
 
@@ -27,6 +30,8 @@ REPLACES = "replaces"
 
 # Hashes of this many keys take about 100 MB as a broadcast.
 _MAX_BROADCAST_KEYS = 2_000_000
+# A key with more rows is busy. Any other has too few pairs to be hot, and is under a hundredth of a full task.
+_BUSY_ROWS = 2 * isqrt(ROWS_PER_SLICE)
 
 
 def month_of(date: str) -> Column:
@@ -34,40 +39,63 @@ def month_of(date: str) -> Column:
     return F.expr(f"coalesce(year({date}) * 100 + month({date}), 0)")
 
 
+def key_sizes(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Each row's typed key as `key_hash` and `key_date`, with the `size` 1 or else that in the column `weight`."""
+    size = F.col(weight) if weight else F.lit(1)
+    return rows.select(F.xxhash64(*key).alias("key_hash"), F.col(key[-1]).alias("key_date"), size.alias("size"))
+
+
 @dataclass(frozen=True)
 class Footprint:
-    """The hashes of a batch's join keys, their number in each month, and those with more rows than suit a task."""
+    """The `key_sizes` of a batch's distinct join keys, and the number of keys and rows in each month.
+
+    `busy` holds the rows of `hashes` for the busy keys, and `crowded` the hashes with more rows than suit a task.
+    """
 
     hashes: DataFrame
     keys_by_month: dict[int, int]
+    rows_by_month: Counter[int]
+    busy: list[Row]
     crowded: list[int]
-    n_rows: int
 
     @classmethod
     def of(cls, keys: DataFrame, weight: str | None = None) -> "Footprint":
         """The footprint of rows with a typed `JOIN_KEY`. A column `weight` says how many rows each stands for."""
-        return cls._from_sizes(keys.groupBy(*_hash_and_month(JOIN_KEY)).agg(F.sum(weight or F.lit(1)).alias("size")))
+        return cls._from_sizes(_add_up(key_sizes(keys, JOIN_KEY, weight)))
 
     @classmethod
     def shared(cls, accidents: DataFrame, surveys: DataFrame) -> "Footprint":
-        """The footprint of the prepared rows whose key both sides have. Only those need a shuffle to be joined."""
-        left = accidents.select(*_hash_and_month(ACCIDENTS.key), F.lit(True).alias("is_accident"))
-        right = surveys.select(*_hash_and_month(SURVEYS.key), F.lit(False).alias("is_accident"))
-        measures = F.expr("count(*) AS size"), F.expr("min(is_accident) != max(is_accident) AS is_shared")
-        return cls._from_sizes(left.union(right).groupBy("key_hash", "month").agg(*measures).where("is_shared"))
+        """The keys that the `key_sizes` of both sides have, with their `pairs`. Only their rows need to be joined.
+
+        The sizes may count more rows than are joined, such as copies, but not fewer.
+        """
+        both = accidents.withColumn("is_accident", F.lit(True)).union(surveys.withColumn("is_accident", F.lit(False)))
+        pairs = F.expr("sum(IF(is_accident, size, 0D)) * sum(IF(is_accident, 0D, size)) AS pairs")
+        return cls._from_sizes(_add_up(both, pairs).where("pairs > 0"))
 
     @classmethod
     def _from_sizes(cls, sizes: DataFrame) -> "Footprint":
-        hashes = checkpoint(sizes.select("key_hash", "month", "size"))
-        crowded = F.collect_list(F.when(F.col("size") > ROWS_PER_TASK, F.col("key_hash"))).alias("crowded")
-        months = hashes.groupBy("month").agg(F.count("*").alias("keys"), F.sum("size").alias("size"), crowded).collect()
+        hashes = checkpoint(sizes)
+        measures = (
+            F.count("*").alias("keys"),
+            F.sum("size").alias("size"),
+            F.collect_list(F.when(F.col("size") > _BUSY_ROWS, F.struct(*hashes.columns))).alias("busy"),
+            F.collect_list(F.when(F.col("size") > ROWS_PER_TASK, F.col("key_hash"))).alias("crowded"),
+        )
+        months = hashes.groupBy(month_of("key_date").alias("month")).agg(*measures).collect()
         return cls(
             hashes,
             {row.month: row.keys for row in months},
+            Counter({row.month: row.size for row in months}),
+            [key for row in months for key in row.busy],
             [key_hash for row in months for key_hash in row.crowded],
-            sum(row.size for row in months),
         )
 
+    @property
+    def n_rows(self) -> int:
+        """The rows of all keys."""
+        return self.rows_by_month.total()
+
     @property
     def months(self) -> set[int]:
         """The months that the batch's rows are dated in."""
@@ -90,6 +118,15 @@ class Footprint:
         """The rows of a table stored by month that can matter to the batch, in the columns of `like`."""
         return self.narrow(store.appended(table, like, self.months), key)
 
+    def on_hot_days(self, rows: DataFrame, date: str) -> DataFrame:
+        """The rows of the days on which a `shared` key has pairs enough to be hot.
+
+        A plain condition on the date lets the scan skip the files of other days. Without such days there is no scan.
+        """
+        days = {key.key_date for key in self.busy if key.pairs > ROWS_PER_SLICE}
+        is_listed = F.col(date).isin([F.expr(f"DATE '{day}'") for day in days if day])
+        return rows.where((is_listed | F.isnull(date)) if None in days else is_listed)
+
     @property
     def _whole_months(self) -> list[int]:
         """The fullest months, without which the keys fit a broadcast."""
@@ -101,15 +138,20 @@ class Footprint:
         """A semi or anti join to the keys, of the rows outside the `_whole_months`."""
         hashes = self.hashes
         if whole := self._whole_months:
-            hashes, stored = hashes.where(~F.col("month").isin(whole)), stored.where(~month_of(key[-1]).isin(whole))
+            hashes = hashes.where(~month_of("key_date").isin(whole))
+            stored = stored.where(~month_of(key[-1]).isin(whole))
         return stored.join(F.broadcast(hashes.select("key_hash")), F.xxhash64(*key) == F.col("key_hash"), how)
 
 
 class Delivery(NamedTuple):
-    """A batch's new rows of one side, prepared and with `fingerprint`, `replaces` and their first `received_at`."""
+    """A batch's new rows of one side, prepared and with `fingerprint`, `replaces` and their first `received_at`.
+
+    `footprint` is that of the rows as they came, copies included. `outdated` names the stored rows that are replaced.
+    """
 
     rows: DataFrame
     footprint: Footprint
+    outdated: DataFrame
 
 
 def append_unseen(
@@ -128,35 +170,63 @@ def append_unseen(
         is_crowded = F.xxhash64(*read_join_key(feed)).isin(footprint.crowded)
         thinned = keep_rows(filled, is_crowded).groupBy(*feed.columns).agg(F.min(ARRIVAL).alias(ARRIVAL))
         filled = keep_rows(filled, ~is_crowded).union(thinned)
-    unseen = _first_copies(filled, known, feed, footprint.n_rows).where(
+    unseen = _first_copies(filled, known, feed, footprint).where(
         f"{REPLACES} IS NULL OR ({keep_earlier} AND {ARRIVAL} < {REPLACES})"
     )
-    written = batch.append(feed.name, standardize_keys(unseen, feed.date), month_of(feed.date), in_order=True)
-    return Delivery(written, footprint)
+    seen = Observation()
+    prepared = standardize_keys(unseen, feed.date).observe(seen, F.count(REPLACES).alias("replaced"))
+    written = batch.append(feed.name, prepared, month_of(feed.date), in_order=True)
+    outdated = written.select(FINGERPRINT, REPLACES).dropna()
+    return Delivery(written, footprint, outdated if seen.get["replaced"] else outdated.limit(0))
 
 
-def _hash_and_month(key: Sequence[str]) -> list[Column]:
-    return [F.xxhash64(*key).alias("key_hash"), month_of(key[-1]).alias("month")]
+def _add_up(sizes: DataFrame, *measures: Column) -> DataFrame:
+    return sizes.groupBy("key_hash", "key_date").agg(F.sum("size").alias("size"), *measures)
 
 
-def _first_copies(rows: DataFrame, known: DataFrame, feed: Feed, n_rows: int) -> DataFrame:
-    """The earliest of each set of equal rows, with its `fingerprint` and, in `replaces`, its earliest known arrival.
+def _count_with_known(footprint: Footprint, known: DataFrame) -> tuple[Counter[int], list[int]]:
+    """The rows in each month and the busy keys' hashes, of a batch together with the `known` rows that it meets."""
+    keys = known.select(month_of("key_date").alias("month"), "key_hash")
+    groups = keys.groupingSets([["month"], ["key_hash"]], "month", "key_hash")
+    totals = groups.agg(F.count("*").alias("size")).where(f"month IS NOT NULL OR size > {_BUSY_ROWS}").collect()
+    sizes = footprint.rows_by_month + Counter({row.month: row.size for row in totals if row.month is not None})
+    return sizes, [row.key_hash for row in footprint.busy + totals if row.key_hash is not None]
 
-    One shuffle in order of date brings copies together, meets them with what is known, and leaves each task few
-    months to write. Rows of one key travel side by side, where they compress well. A fingerprint does not compress, so
-    a new row takes along only its start, which is enough to divide a busy key among tasks.
+
+def _deal_by_month(rows: DataFrame, digest: Column, sizes: Counter[int], busy: list[int]) -> DataFrame:
+    """Shuffle rows, given the `sizes` of their months, so that each `_task` gets an equal share, of few months.
+
+    Rows of one key travel side by side, where they compress well. Only a `busy` key is divided, by its rows' `digest`.
     """
-    route = ("_day", "_key_hash", "_start")
+    months = sorted(sizes)
+
+    def of_own_month(values: Iterable[int]) -> Column:
+        entries = ", ".join(f"{month}, {value}" for month, value in zip(months, values))
+        return F.expr(f"CAST(map({entries}) AS map<int, bigint>)")[month_of("key_date")]
 
-    def routing(key: Sequence[Column], digest: Column) -> list[Column]:
-        return [value.alias(name) for name, value in zip(route, (key[-1], F.xxhash64(*key), digest.substr(1, 2)))]
+    start, size = of_own_month(accumulate(map(sizes.get, months), initial=0)), of_own_month(map(sizes.get, months))
+    spread = F.when(F.col("key_hash").isin(busy), F.xxhash64(digest)).otherwise(F.col("key_hash"))
+    return deal_out(rows.withColumn("_task", start + F.pmod(spread, size)), sizes.total(), "_task", in_order=True)
+
+
+def _first_copies(rows: DataFrame, known: DataFrame, feed: Feed, footprint: Footprint) -> DataFrame:
+    """The earliest of each set of equal rows, with its `fingerprint` and, in `replaces`, its earliest known arrival.
+
+    One shuffle in order of month brings copies together, meets them with what is known, and leaves each task few
+    months to write. A fingerprint does not compress, so a new row gets its own only after the shuffle.
+    """
 
-    digest = fingerprint(feed.columns)
-    new = rows.select("*", *routing(read_join_key(feed), digest))
-    old = known.select(FINGERPRINT, ARRIVAL, *routing([F.col(name) for name in feed.key], F.col(FINGERPRINT)))
-    both = deal_out(new.unionByName(old, allowMissingColumns=True), n_rows, *route, in_order=True)
-    both = both.withColumns({"_known": F.isnotnull(FINGERPRINT), FINGERPRINT: F.coalesce(FINGERPRINT, digest)})
-    copies = Window.partitionBy(*route, FINGERPRINT).orderBy("_known", F.asc_nulls_last(ARRIVAL))
+    def routing(key: Sequence[Column]) -> list[Column]:
+        return [F.xxhash64(*key).alias("key_hash"), key[-1].alias("key_date")]
+
+    new = rows.select("*", *routing(read_join_key(feed)))
+    # One late row can bring many known ones along, so they are counted too. Kept, they cost one scan of the history.
+    old = checkpoint(known.select(FINGERPRINT, ARRIVAL, *routing([F.col(name) for name in feed.key])))
+    digest = F.coalesce(FINGERPRINT, fingerprint(feed.columns))
+    both = _deal_by_month(new.unionByName(old, allowMissingColumns=True), digest, *_count_with_known(footprint, old))
+    both = both.withColumns({"_known": F.isnotnull(FINGERPRINT), FINGERPRINT: digest})
+    copies = Window.partitionBy("key_date", "key_hash", "_task", FINGERPRINT)
+    copies = copies.orderBy("_known", F.asc_nulls_last(ARRIVAL))
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known_since = F.min(F.when(F.col("_known"), F.col(ARRIVAL))).over(all_copies)
     ranked = both.withColumns({"_rank": F.row_number().over(copies), REPLACES: known_since})

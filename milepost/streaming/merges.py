@@ -18,7 +18,7 @@ from milepost.sources.batch_store import BatchStore
 from milepost.sources.storage import checkpoint_measured
 from milepost.sources.tables import read_road_tables, read_surveys
 from milepost.streaming.backfill import changed_years, open_store
-from milepost.streaming.history import FINGERPRINT, REPLACES, Footprint, append_unseen
+from milepost.streaming.history import FINGERPRINT, REPLACES, Footprint, append_unseen, key_sizes
 
 ENRICHED_TABLE = "enriched"
 OUTDATED_TABLE = "outdated"
@@ -38,21 +38,23 @@ def merge_enrichment(store: BatchStore, accidents: DataFrame, surveys: DataFrame
     require_columns(accidents.columns, ACCIDENTS.key, ACCIDENTS.name)
     require_columns(surveys.columns, SURVEYS.key, SURVEYS.name)
     with store.batch(store.last_batch + 1) as batch:
-        (new_accidents, accident_keys), (new_surveys, survey_keys) = concurrently(
+        new_accidents, new_surveys = concurrently(
             store.spark,
             partial(append_unseen, store, batch, accidents, ACCIDENTS, keep_earlier=True),
             partial(append_unseen, store, batch, surveys, SURVEYS, keep_earlier=True),
         )
-        outdated = new_accidents.select(FINGERPRINT, REPLACES).union(new_surveys.select(FINGERPRINT, REPLACES)).dropna()
-        new_accidents, new_surveys = new_accidents.drop(REPLACES), new_surveys.drop(REPLACES)
+        old_accidents = new_surveys.footprint.read(store, ACCIDENTS.name, ACCIDENTS.key, new_accidents.rows)
+        old_surveys = new_accidents.footprint.read(store, SURVEYS.name, SURVEYS.key, new_surveys.rows)
+        # The surveys are counted as written, so that one sent again brings no stored accident rows to the join.
         shared = Footprint.shared(
-            survey_keys.read(store, ACCIDENTS.name, ACCIDENTS.key, new_accidents).unionByName(new_accidents),
-            accident_keys.read(store, SURVEYS.name, SURVEYS.key, new_surveys).unionByName(new_surveys),
+            key_sizes(old_accidents, ACCIDENTS.key).union(new_accidents.footprint.hashes),
+            key_sizes(old_surveys.unionByName(new_surveys.rows), SURVEYS.key),
         )
+        pairs = _new_pairs(store, new_accidents.rows.drop(REPLACES), new_surveys.rows.drop(REPLACES), shared)
         concurrently(
             store.spark,
-            partial(batch.append, ENRICHED_TABLE, _new_pairs(store, new_accidents, new_surveys, shared)),
-            partial(batch.append, OUTDATED_TABLE, outdated),
+            partial(batch.append, ENRICHED_TABLE, pairs),
+            partial(batch.append, OUTDATED_TABLE, new_accidents.outdated.union(new_surveys.outdated)),
         )
         batch.notes.update(note or {})
 
@@ -113,7 +115,10 @@ def _new_pairs(store: BatchStore, accidents: DataFrame, surveys: DataFrame, shar
     new_accidents, new_surveys = shared.narrow(accidents, ACCIDENTS.key), shared.narrow(surveys, SURVEYS.key)
     old_accidents = shared.read(store, ACCIDENTS.name, ACCIDENTS.key, accidents)
     all_surveys = shared.read(store, SURVEYS.name, SURVEYS.key, surveys).unionByName(new_surveys)
-    hot_keys = find_hot_places(old_accidents.unionByName(new_accidents), all_surveys)
+    hot_keys = find_hot_places(
+        shared.on_hot_days(old_accidents.unionByName(new_accidents), ACCIDENTS.date),
+        shared.on_hot_days(all_surveys, SURVEYS.date),
+    )
     joined = attach_surveys(new_accidents, all_surveys, hot_keys, n_rows=shared.n_rows)
     fresh = union_by_name([joined, shared.left_out(accidents, ACCIDENTS.key)])
     late = attach_surveys(old_accidents, new_surveys, hot_keys, how="inner")

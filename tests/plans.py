@@ -38,6 +38,19 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+@contextlib.contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the `with` block, holds how many rows each stage in it has read from files."""
+    context = spark._jsc.sc()
+    counts, first = [], context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty(120_000)
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
+        counts.append(stage.inputRecords())
+
+
 def assert_plans_scale(plans: list[str]) -> None:
     """No join pairs all rows with all rows, and no Python function is called row by row."""
     assert plans

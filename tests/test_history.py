@@ -1,13 +1,23 @@
 """A merge moves its rows as little as it can, and gives the same table whichever way they go."""
 
+from datetime import timedelta
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from milepost.operators import partitioning
 from milepost.operators.keys import standardize_keys
-from milepost.schemas import JOIN_KEY
+from milepost.schemas import ACCIDENTS, FEEDS, JOIN_KEY, SURVEYS
 from milepost.session import temporary_settings
 from milepost.sources.batch_store import BatchStore
+from milepost.sources.storage import stage
+from milepost.sources.tables import read_road_tables
 from milepost.streaming import history, merges, results_sql
+from tests.awkward import NEW_YEAR, loaded_table, write_data_folder
 from tests.bulky import N_ROWS, N_SURVEYED, ROW_BYTES, bulky_sides
 from tests.comparing import assert_matches_sql, tuples
-from tests.plans import shuffled_bytes
+from tests.plans import rows_read, shuffled_bytes
 
 
 def test_a_merge_shuffles_a_row_without_a_survey_once(spark, tmp_path):
@@ -39,3 +49,55 @@ def test_crowded_keys_and_months_that_are_read_whole_change_no_row(spark, awkwar
     monkeypatch.setattr(history, "ROWS_PER_TASK", 2)
     merged = merges.incremental_enrichment_merge(spark, awkward_data)
     assert_matches_sql(merged, results_sql.ENRICHED_WITH_ARRIVALS, awkward_data)
+
+
+def test_a_merge_reads_a_delivery_twice_to_store_it_and_twice_to_join_it(spark, tmp_path):
+    sides = [stage(rows) for rows in bulky_sides(spark)]
+    with rows_read(spark) as counts:
+        merges.merge_enrichment(BatchStore(spark, tmp_path), *sides)
+    assert N_ROWS < sum(counts) <= 4 * (N_ROWS + N_SURVEYED)
+
+
+def test_tasks_get_equal_shares_of_few_months_whether_a_busy_key_is_new_or_stored(spark, tmp_path, monkeypatch):
+    def deal_out(*arguments, **options):
+        dealt = partitioning.deal_out(*arguments, **options)
+        loads.append([rows for _, rows in tuples(dealt.groupBy(F.spark_partition_id()).count())])
+        return dealt
+
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(history, "deal_out", deal_out)
+    busy = [{"id": str(number), ACCIDENTS.date: "1/6/2021"} for number in range(4001)]
+    others = [{"latitude": str(number), ACCIDENTS.date: f"2/{number % 12 + 1}/2021"} for number in range(2400)]
+    store, loads = BatchStore(spark, tmp_path), []
+    for batch_id, rows in enumerate([busy[1:] + others, busy[:2]]):
+        with store.batch(batch_id) as batch:
+            history.append_unseen(store, batch, spark.createDataFrame(loaded_table(ACCIDENTS, rows)), ACCIDENTS)
+    assert list(map(len, loads)) == [16, 11] and max(map(max, loads)) < 500
+    files = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(files) == len(busy + others) and len(files) <= 16 + 12
+
+
+@pytest.mark.parametrize("hot_day", ["0001-01-01", None])
+def test_only_days_with_pairs_enough_are_searched_for_hot_keys(spark, hot_day):
+    def keys(rows_by_day: dict):
+        rows = [{SURVEYS.date: day} for day, count in rows_by_day.items() for _ in range(count)]
+        return standardize_keys(spark.createDataFrame(loaded_table(SURVEYS, rows)), SURVEYS.date)
+
+    left, right = keys({hot_day: 317, "2/1/2021": 2000, "3/1/2021": 2000}), keys({hot_day: 316, "2/1/2021": 1})
+    shared = history.Footprint.shared(*(history.key_sizes(rows, SURVEYS.key) for rows in (left, right)))
+    assert tuples(shared.on_hot_days(left, SURVEYS.date).selectExpr("string(data)")) == [(hot_day,)] * 317
+
+
+def test_null_keys_copies_and_an_earlier_arrival_under_a_busy_key_change_no_row(spark, tmp_path):
+    late, early = {"received_at": NEW_YEAR}, {"received_at": NEW_YEAR - timedelta(days=1)}
+    cells = {ACCIDENTS: [{"id": "1", "uf": str(number % 400)} for number in range(700)], SURVEYS: [{"uf": ""}] * 2}
+    tables = {
+        feed.table: loaded_table(feed, [{**row, **late} for row in [*cells[feed], {}]] + [{**cells[feed][0], **early}])
+        for feed in FEEDS
+    }
+    data_dir, store = write_data_folder(tmp_path, tables), BatchStore(spark, tmp_path / "store")
+    for arrival in (late, early):
+        is_due = F.col("received_at") == arrival["received_at"]
+        merges.merge_enrichment(store, *(rows.where(is_due) for rows in read_road_tables(spark, data_dir)))
+    assert store.appended(merges.OUTDATED_TABLE).count() == 2
+    assert_matches_sql(merges.read_enriched(store), results_sql.ENRICHED_WITH_ARRIVALS, data_dir)
