@@ -1,9 +1,9 @@
 """The jobs that turn delivery folders into published tables, the accident enrichment above all."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +38,15 @@ _MATCH_RATE_MESSAGE = "%(matched_rows)d of %(joined_rows)d rows found a survey:
 class PreparedFolder:
     """A side's clean rows with typed keys, what became of each of its files, and what cleaning removed."""
 
-    rows: DataFrame
+    _prepare: Callable[[], DataFrame]
     files: DataFrame
     cleaning: dict[str, int]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The clean rows. They are planned on first use, because sizing their shuffle takes a scan of the side."""
+        return self._prepare()
+
 
 @dataclass(frozen=True)
 class EnrichmentRun:
@@ -89,7 +94,8 @@ def run_enrichment(
         return stage(folder.rows(feed.columns)), folder.files.select(*FILE_REPORT)
 
     def account(rows: DataFrame, files: DataFrame, feed: Feed) -> PreparedFolder:
-        return _report(prepare_feed(rows, feed, dialect=dialect), files, feed, count_cleaning(rows).first().asDict())
+        prepare = partial(prepare_feed, rows, feed, dialect=dialect)
+        return _report(prepare, files, feed, count_cleaning(rows).first().asDict())
 
     def publish(accidents: DataFrame, surveys: DataFrame) -> DataFrame:
         enriched = enrich_accidents(accidents, surveys, match_null_keys=match_null_keys, dialect=dialect)
@@ -136,7 +142,7 @@ def prepare_folder(
     protect_inputs(spark, [location], output, [name])
     folder, counts = _open(spark, location, feed, dialect), Observation()
     rows = write_table(prepare_feed(folder.rows(feed.columns), feed, counts, dialect), output, name)
-    return _report(rows, folder.files.select(*FILE_REPORT), feed, counts.get)
+    return _report(lambda: rows, folder.files.select(*FILE_REPORT), feed, counts.get)
 
 
 def count_run(accidents: CsvFolder, surveys: CsvFolder) -> DataFrame:
@@ -196,9 +202,9 @@ def _open(spark: SparkSession, location: str, feed: Feed, dialect: Dialect, requ
     return folder
 
 
-def _report(rows: DataFrame, files: DataFrame, feed: Feed, counts: dict[str, int]) -> PreparedFolder:
+def _report(prepare: Callable[[], DataFrame], files: DataFrame, feed: Feed, counts: dict[str, int]) -> PreparedFolder:
     log.info(
         "%(side)s: %(rows_in)d rows read, %(blank_rows)d blank and %(repeated_rows)d repeated rows removed",
         {"side": feed.name, **counts},
     )
-    return PreparedFolder(rows, files, counts)
+    return PreparedFolder(prepare, files, counts)

@@ -22,6 +22,7 @@ from milepost.sources.storage import SHARED_FOLDER_SETTING, shared_folder, stage
 from milepost.sources.tables import read_accidents
 from tests.awkward import write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, frame, tuples
+from tests.plans import executed_plans
 
 ACCIDENT_FILES = {
     "2022.csv": b"ID;Data Inversa;UF;Latitude;Longitude\n1;2022-06-03;SP;-23,550521;-46,6\n;;;;\n2;x;RJ;;\n",
@@ -82,6 +83,17 @@ def test_the_enrichment_publishes_csv_and_reports_every_step(spark, folders, tmp
         assert message in caplog.text
 
 
+def test_the_enrichment_scans_for_a_sides_clean_rows_only_when_they_are_asked_for(spark, folders, tmp_path):
+    with executed_plans(spark) as plans:
+        run = run_enrichment(spark, *folders, str(tmp_path / "out"))
+    # Only the search for hot keys draws a sample.
+    assert sum(") Sample" in plan for plan in plans) == 1
+    accidents = run.accidents.rows.selectExpr("id", "string(data_inversa)", "latitude")
+    assert_same_rows(tuples(accidents), [("1", "2022-06-03", -23.55052), ("2", None, None)])
+    assert tuples(run.surveys.rows.select("uf", "arquivo_origem")) == [("sp", "june.csv")]
+    assert run.accidents.rows is run.accidents.rows
+
+
 def test_a_rerun_replaces_its_own_output_and_nothing_else(spark, folders, tmp_path):
     leftovers = {"result/part-9.csv": b"id\n9\n", "result/_temporary/part": b"", "other.csv": b"kept"}
     output = Path(write_files(tmp_path / "out", leftovers))
