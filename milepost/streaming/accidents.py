stream_accident_enrichment: reuse a batch's key counts for its join

Symptom: Each micro-batch read its freshly stored rows four times and the surveys three times to join them.
Evidence: In the stage profile, counting the batch's keys a second time read 1,433,825 rows, and the hot-key search read 2,266,503.
Fix: Find the shared keys from the counts taken before the batch was stored, and search for hot keys only on days where a key has pairs enough to be one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2619 -> 2047 s, shuffle 3.78 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.54 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 247 -> 176 MB; at 6 GB of input CPU 10400 -> 8644 s, shuffle 23.82 -> 23.83 GB, spill 0.00 -> 0.00 GB, read 41.51 -> 26.34 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 386 -> 319 MB; with hot keys, at 1 GB of input CPU 1838 -> 2242 s, shuffle 3.89 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 4.03 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 247 -> 210 MB.

@@ -11,7 +11,7 @@ from milepost.operators.cleaning import keep_complete
 from milepost.operators.columns import require_columns, select_existing, union_by_name
 from milepost.operators.enrichment import attach_surveys, find_hot_places, prepare_feed
 from milepost.plans.roads.accidents import is_flagged
-from milepost.schemas import ACCIDENTS, ARRIVAL, SURVEYS
+from milepost.schemas import ACCIDENTS, ARRIVAL, FEEDS, SURVEYS
 from milepost.sources.batch_store import Batch, BatchStore
 from milepost.sources.sinks import part_folder, read_folders, write_parts
 from milepost.sources.storage import child, scratch_folder
@@ -61,9 +61,10 @@ def start_enrichment(
         fresh, footprint, _ = append_unseen(store, batch, rows, ACCIDENTS)
         fresh = fresh.drop(ARRIVAL, FINGERPRINT, REPLACES)
         # Most rows have no survey. They go from the scan straight to the output.
-        shared = Footprint.shared(key_sizes(fresh, ACCIDENTS.key), key_sizes(fixed.within(footprint), SURVEYS.key))
+        shared = Footprint.shared(footprint.hashes, key_sizes(fixed.within(footprint), SURVEYS.key))
         sides = shared.narrow(fresh, ACCIDENTS.key), fixed.within(shared)
-        joined = attach_surveys(*sides, find_hot_places(*sides), n_rows=shared.n_rows)
+        hot_keys = find_hot_places(*(shared.on_hot_days(side, feed.date) for side, feed in zip(sides, FEEDS)))
+        joined = attach_surveys(*sides, hot_keys, n_rows=shared.n_rows)
         batch.append(ENRICHED_TABLE, union_by_name([joined, shared.left_out(fresh, ACCIDENTS.key)]))
 
     return start_stream(accidents, store, enrich, "append", pace)

@@ -23,7 +23,7 @@ from milepost.streaming.backfill import Inbox
 from tests.awkward import MICROSECOND, NEW_YEAR, loaded_table, tables, write_data_folder, write_files
 from tests.bulky import N_ROWS, N_SURVEYED, ROW_BYTES, bulky_sides
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
-from tests.plans import shuffled_bytes
+from tests.plans import rows_read, shuffled_bytes
 
 
 class Stop(Exception):
@@ -76,6 +76,27 @@ def test_the_enrichment_stream_shuffles_a_row_without_a_survey_once(spark, tmp_p
     assert 1 < (shuffled_bytes(spark) - before) / (N_ROWS * ROW_BYTES) < 1.3
 
 
+def test_the_enrichment_stream_reads_a_batch_twice_to_store_it_and_twice_to_join_it(spark, tmp_path):
+    store, (rows, surveys) = BatchStore(spark, tmp_path), bulky_sides(spark)
+    inbox, fixed = Inbox(store, [rows]), accidents.FixedSurveys(surveys)
+    inbox.deliver(rows)
+    with rows_read(spark) as counts:
+        accidents.start_enrichment(*inbox.streams(), fixed, store).awaitTermination()
+    assert N_ROWS < sum(counts) <= 4 * N_ROWS + 2 * N_SURVEYED
+
+
+def test_copies_and_blank_rows_add_nothing_to_the_stream_and_null_keys_match(spark, tmp_path):
+    first, second = {"id": "1"}, {"id": "1", "uf": "", "latitude": "0"}
+    batches = [spark.createDataFrame(loaded_table(ACCIDENTS, rows)) for rows in ([first] * 2, [first, {}, second])]
+    store, surveys = BatchStore(spark, tmp_path), spark.createDataFrame(loaded_table(SURVEYS, [{"icm": "7"}] * 2))
+    inbox, fixed = Inbox(store, batches[:1]), accidents.FixedSurveys(surveys)
+    for rows in batches:
+        inbox.deliver(rows)
+        accidents.start_enrichment(*inbox.streams(), fixed, store).awaitTermination()
+    enriched = store.appended(accidents.ENRICHED_TABLE).select("id", "uf", "icm")
+    assert_same_rows(tuples(enriched), [("1", None, "7"), ("1", "", None)])
+
+
 def test_the_daily_counts_resume(spark, awkward_data, tmp_path):
     store = deliver_with_stops(spark, awkward_data, "accidents", tmp_path, accidents.start_daily_counts)
     assert_matches_sql(store.current(accidents.DAILY_TABLE), results_sql.DAILY_COUNTS, awkward_data)
